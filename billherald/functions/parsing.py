@@ -31,22 +31,6 @@ def read_as(text: Column, data_type: str) -> Column:
     return text.try_cast(data_type)
 
 
-def parse_whole_json(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant.
-
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first entry of an array, and counts only if the end mark turns up as the second.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.filter(F.array(wrapped), lambda pair: F.try_variant_get(pair, "$[1]", "string") == _END_MARK)
-    return F.try_variant_get(F.get(complete, 0), "$[0]", "variant")
-
-
-def json_as(value: Column | str, data_type: str) -> Column:
-    """View a parsed JSON value as the given type. Keys match in exact case; other keys are ignored."""
-    return F.try_variant_get(value, "$", data_type)
-
-
 def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is costly to compute.
 
@@ -54,3 +38,19 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     decrypt each row several times. Filters are not pushed through the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add a parsed document for :func:`json_at`; null unless the text is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
+    first entry of an array, and counts only if the end mark turns up as the second.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+    return computed_once(rows, name, wrapped).withColumn(name, F.when(complete, F.col(name)))
+
+
+def json_at(document: Column | str, data_type: str, key: str | None = None) -> Column:
+    """A document, or its member ``key``, as the given type. Keys match in exact case; others are ignored."""
+    return F.try_variant_get(document, f"$[0].{key}" if key else "$[0]", data_type)

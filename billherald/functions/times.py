@@ -31,6 +31,11 @@ def plus_days(instant: Column | str, days: Column | int) -> Column:
     return shifted(instant, F.lit(days).cast("bigint") * MICROS_PER_DAY)
 
 
+def month_of(day: Column | str) -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")
+
+
 def month_label(day: Column | str, months_later: Column | int = 0) -> Column:
     """A month as messages show it, MM-yyyy; '' without a day."""
     return F.coalesce(F.date_format(F.add_months(day, months_later), "MM-yyyy"), F.lit(""))

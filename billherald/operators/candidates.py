@@ -6,14 +6,16 @@ few details that a message shows. It is made before any shuffle, so a large cand
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billherald.functions.money import MONEY
-from billherald.functions.parsing import computed_once, json_as, parse_whole_json, read_as
-from billherald.functions.text import non_empty
+from billherald.functions.parsing import json_at, read_as, with_json
+from billherald.functions.text import or_empty
 from billherald.sources.schemas import CandidateLayout, ddl, text_record
 
 SHOWN_DETAILS = 3
@@ -60,8 +62,8 @@ NOT_A_RECORD, BAD_DETAILS, BAD_DATE, BAD_NUMBER = "NOT_A_RECORD", "BAD_DETAILS",
 def brief(values: Mapping[str, Column], extra_fields: Sequence[str] = ()) -> Column:
     """Build a brief from the values at hand. A campaign's ``extra_fields`` go into ``extras`` as text."""
     extras = [part for name in extra_fields for part in (F.lit(name), values[name].cast("string"))]
-    known = {**values, "extras": F.create_map(*extras)}
-    return F.struct(*(known.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in BRIEF_FIELDS.items()))
+    known, unknown = {**values, "extras": F.create_map(*extras)}, F.lit(None)
+    return F.struct(*(known.get(name, unknown).cast(kind).alias(name) for name, kind in BRIEF_FIELDS.items()))
 
 
 def first_details(details: Column) -> Column:
@@ -69,50 +71,64 @@ def first_details(details: Column) -> Column:
     return F.slice(details, 1, SHOWN_DETAILS)
 
 
+def detail_entries(document: str, key: str | None = None, fields: Iterable[str] = SHOWN_DETAIL_FIELDS) -> Column:
+    """The details in a parsed document, with every value as text.
+
+    Details that are absent, null or '' give an empty array. Any other value but an array gives null, and
+    so does an entry that is no object.
+    """
+    no_details = F.when(or_empty(json_at(document, "string", key)) == "", F.array())
+    return F.coalesce(json_at(document, f"array<{text_record(fields)}>", key), no_details)
+
+
 def typed_details(entries: Column, fields: Mapping[str, str]) -> Column:
-    """Turn an array of details held as text into an array of typed structs."""
+    """Turn :func:`detail_entries` into an array of typed structs."""
     return F.transform(
         entries,
         lambda entry: F.struct(*(read_as(entry[name.upper()], kind).alias(name) for name, kind in fields.items())),
     )
 
 
-def summarize_records(rows: DataFrame, details_readable: Column, extra_fields: Sequence[str] = ()) -> DataFrame:
+def summarize_records(rows: DataFrame, details: Column, extra_fields: Sequence[str] = ()) -> DataFrame:
     """Add the ``candidate`` brief, and the ``problem`` that makes a candidate broken or null if it is sound.
 
-    Rows bring ``record``, a struct of the candidate's fields as text, and ``details``, parsed JSON.
+    Rows bring ``record``, a struct of the candidate's fields as text. ``details`` are its :func:`detail_entries`.
     """
-    record, entries = F.col("record"), F.col("entries")
+    record, entries, values = F.col("record"), F.col("entries"), F.col("values")
     texts = {name.lower(): record[name] for name in rows.schema["record"].dataType.names}
-    scalars = {name: read_as(texts[name], kind) for name, kind in BRIEF_SCALARS.items() if name in texts}
-
-    def unreadable(kind: str) -> Column:
-        lost = (non_empty(texts[n]).isNotNull() & v.isNull() for n, v in scalars.items() if BRIEF_SCALARS[n] == kind)
-        return F.array_contains(F.array(F.lit(False), *lost), True)
+    typed = {name: kind for name, kind in BRIEF_SCALARS.items() if name in texts and kind != "string"}
 
     def add_amount(so_far: Column, text: Column) -> Column:
-        return (so_far + read_as(F.coalesce(non_empty(text), F.lit("0")), MONEY)).try_cast(MONEY)
+        return F.when(text != "", (so_far + read_as(text, MONEY)).try_cast(MONEY)).otherwise(so_far)
+
+    def unreadable(kind: str) -> Column:
+        lost = ((texts[name] != "") & values[name].isNull() for name in typed if typed[name] == kind)
+        return reduce(operator.or_, lost, F.lit(False))
 
-    # Details that are absent, null or '' are no details; any other value but an array is null here.
-    listed = json_as("details", f"array<{text_record(SHOWN_DETAIL_FIELDS)}>")
-    no_details = F.when(non_empty(json_as("details", "string")).isNull(), F.array())
-    totalled = rows.withColumn("entries", F.coalesce(listed, no_details)).withColumn(
-        "entry_total", F.aggregate(entries.CREDIT_AMOUNT, F.lit(0).cast(MONEY), add_amount)
+    read = F.struct(
+        *(read_as(texts[name], kind).alias(name) for name, kind in typed.items()),
+        F.aggregate(entries.CREDIT_AMOUNT, F.lit(0).cast(MONEY), add_amount).alias("detail_total"),
     )
     problem = (
         F.when(record.isNull(), NOT_A_RECORD)
-        .when(~details_readable | entries.isNull() | F.exists(entries, F.isnull), BAD_DETAILS)
+        .when(entries.isNull() | F.exists(entries, F.isnull), BAD_DETAILS)
         .when(unreadable("date"), BAD_DATE)
-        .when(unreadable(MONEY) | F.col("entry_total").isNull(), BAD_NUMBER)
+        .when(unreadable(MONEY) | values.detail_total.isNull(), BAD_NUMBER)
     )
     stored_count, stored_total = (texts.get(name, F.lit(None)) for name in (STORED_COUNT, STORED_TOTAL))
-    from_details = {
-        "detail_count": F.coalesce(stored_count.try_cast("bigint"), F.size(entries)),
-        "detail_total": F.coalesce(stored_total.try_cast(MONEY), "entry_total"),
+    known = {
+        **texts,
+        **{name: values[name] for name in typed},
+        "detail_count": F.coalesce(stored_count.try_cast("bigint"), F.array_size(entries)),
+        "detail_total": F.coalesce(stored_total.try_cast(MONEY), values.detail_total),
         "first_details": typed_details(first_details(entries), SHOWN_DETAIL_FIELDS),
     }
-    candidate = brief({**texts, **scalars, **from_details}, extra_fields)
-    return totalled.withColumns({"problem": problem, "candidate": candidate}).drop("entries", "entry_total")
+    return (
+        rows.withColumn("entries", details)
+        .withColumn("values", read)
+        .withColumns({"problem": problem, "candidate": brief(known, extra_fields)})
+        .drop("entries", "values")
+    )
 
 
 def read_contexts(
@@ -122,13 +138,10 @@ def read_contexts(
 
     ``layouts`` gives, by campaign id, the layout that names the details field. The text is parsed once.
     """
-    texts = (*BRIEF_SCALARS, STORED_COUNT, STORED_TOTAL, *extra_fields)
-    fields = {name.upper(): "string" for name in texts}
-    details = F.lit(None).cast("variant")
+    details = F.array().cast(f"array<{text_record(SHOWN_DETAIL_FIELDS)}>")
     for campaign_id, layout in layouts.items():
-        key = layout.details_field.upper()
-        fields[key] = "variant"
-        details = F.when(F.col("campaign_id") == campaign_id, F.col("record")[key]).otherwise(details)
-    record = json_as(parse_whole_json(F.col("source_context")), f"struct<{ddl(fields)}>")
-    parsed = computed_once(items, "record", record).withColumn("details", details)
-    return summarize_records(parsed, F.lit(True), extra_fields).drop("source_context", "record", "details")
+        entries = detail_entries("document", layout.details_field.upper())
+        details = F.when(F.col("campaign_id") == campaign_id, entries).otherwise(details)
+    record = json_at("document", text_record([*BRIEF_SCALARS, STORED_COUNT, STORED_TOTAL, *extra_fields]))
+    parsed = with_json(items, "document", "source_context").withColumn("record", record)
+    return summarize_records(parsed, details, extra_fields).drop("source_context", "document", "record")

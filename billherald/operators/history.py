@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billherald.functions.messages import CHANNELS, derived_id, run_of, transaction_id
+from billherald.functions.times import month_of
 
 CONTACTED, SUPPRESSED, EXCLUDED, FAILED = "CONTACTED", "SUPPRESSED", "EXCLUDED", "FAILED"
 STATUSES = (CONTACTED, SUPPRESSED, EXCLUDED, FAILED)
@@ -45,6 +46,14 @@ def suppressed_rows(items: DataFrame) -> DataFrame:
     return history_rows(on_channels.withColumn("transaction_id", transaction_id("idempotency_key", "moc")), SUPPRESSED)
 
 
+def on_days(history: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Narrow a ledger to a span of days, so that its other files are not read. Other histories stay whole."""
+    if "contact_month" not in history.columns:
+        return history
+    in_months = F.col("contact_month").between(month_of(first), month_of(last))
+    return history.where(in_months & F.col("contact_date").between(first, last))
+
+
 def of_runs(history: DataFrame) -> DataFrame:
     """The rows that a run recorded, with its ``run_id``. Contacts made by hand name none."""
     return history.where(F.col("transaction_id").contains(":")).withColumn("run_id", run_of("transaction_id"))

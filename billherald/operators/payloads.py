@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from billherald.functions.messages import EMAIL, derived_id
 from billherald.functions.text import non_empty
@@ -40,9 +41,24 @@ def _column(shape: Any) -> Column:
     return F.lit(shape)
 
 
-def _json_list(entries: str, keys: Mapping[str, str]) -> Column:
-    renamed = F.transform(entries, lambda entry: _column({key: entry[name] for name, key in keys.items()}))
-    return F.to_variant_object(renamed)
+def _renamed(entries: str, keys: Mapping[str, str]) -> Column:
+    return F.transform(entries, lambda entry: _column({key: entry[name] for name, key in keys.items()}))
+
+
+def _attribute_list(attributes: StructType) -> Column:
+    """The members of the struct column ``attributes`` as a list of names and values.
+
+    Texts, numbers and lists cannot share a Spark array. So each entry has one member called ``value`` for
+    every type, and all but one of these are null and left out of the JSON.
+    """
+    kinds = list(dict.fromkeys(attribute.dataType for attribute in attributes))
+
+    def entry(attribute: StructField) -> str:
+        values = (f"attributes.`{attribute.name}`" if kind == attribute.dataType else "NULL" for kind in kinds)
+        members = ", ".join(f"{value} AS value" for value in values)
+        return f"struct('{attribute.name}' AS name, {members})"
+
+    return F.expr(f"array({', '.join(map(entry, attributes))})")
 
 
 def platform_name(settings: MessageSettings) -> Column:
@@ -58,15 +74,16 @@ def yes_or_no(flag: str) -> Column:
     return F.when(F.col(flag), "Y").otherwise("N")
 
 
-def event_payload(
+def with_payload(
+    messages: DataFrame,
     settings: MessageSettings,
     attributes: Mapping[str, Column],
     platform: Column | None = None,
     header: Mapping[str, Any] | None = None,
     sms_contact: Mapping[str, Any] | None = None,
     sms_attributes_on_recipient: bool = False,
-) -> Column:
-    """The payload of a row of :func:`~billherald.operators.content.fan_out_channels`.
+) -> DataFrame:
+    """Add the ``payload`` to each row of :func:`~billherald.operators.content.fan_out_channels`.
 
     Every message opens with the customer's name, platform, registration and masked account number, which
     ``attributes`` follow. ``header`` and ``sms_contact`` add to or replace members of those two blocks.
@@ -81,8 +98,8 @@ def event_payload(
         "banLast4": F.col("ban_last4"),
         **attributes,
     }
-    # Texts, numbers and lists share one array, so each value is a variant.
-    attribute_list = _column([{"name": name, "value": value.cast("variant")} for name, value in values.items()])
+    described = messages.withColumn("attributes", _column(values))
+    attribute_list = _attribute_list(described.schema["attributes"].dataType)
     on_recipient = ~by_email & F.lit(sms_attributes_on_recipient)
     email = {
         "subject": settings.subject,
@@ -109,14 +126,14 @@ def event_payload(
         "attribData": F.when(on_recipient, attribute_list),
     }
     event = {"recipientData": [recipient], "attribData": F.when(~on_recipient, attribute_list)}
-    return F.to_json(_column({"event": event}), {"ignoreNullFields": "true"})
+    payload = F.to_json(_column({"event": event}), {"ignoreNullFields": "true"})
+    return described.withColumn("payload", payload).drop("attributes")
 
 
 def credit_payloads(messages: DataFrame, settings: MessageSettings) -> DataFrame:
     """Add the ``payload`` that tells an account of its pending credits, by email or SMS."""
     header = {"scenarioName": F.when(F.col("moc") == EMAIL, settings.scenario), "mechid": settings.mechid}
-    payload = event_payload(settings, {"credits": _json_list("credits", CREDIT_KEYS)}, header=header)
-    return credit_list(messages).withColumn("payload", payload)
+    return with_payload(credit_list(messages), settings, {"credits": _renamed("credits", CREDIT_KEYS)}, header=header)
 
 
 def expiry_payloads(messages: DataFrame, settings: MessageSettings) -> DataFrame:
@@ -128,15 +145,15 @@ def expiry_payloads(messages: DataFrame, settings: MessageSettings) -> DataFrame
         "estimatedNextBillTotal": F.col("estimated_next_total"),
         "totalExpiringPromos": F.col("promo_count"),
         "totalExpiringAmount": F.col("expiring_total"),
-        "promoList": _json_list("promotions", PROMOTION_KEYS),
+        "promoList": _renamed("promotions", PROMOTION_KEYS),
     }
     request_id = F.concat("transaction_id", F.lit("-req-"), derived_id("transaction_id"))
-    payload = event_payload(
+    described = messages.transform(promo_list).transform(bill_months).transform(bill_impact)
+    return with_payload(
+        described.withColumn("bill_month", F.col("next_bill_month")),
         settings,
         attributes,
         platform=F.lit(""),
         sms_contact={"sysId": settings.system_id, "requestId": request_id},
         sms_attributes_on_recipient=True,
     )
-    described = messages.transform(promo_list).transform(bill_months).transform(bill_impact)
-    return described.withColumns({"bill_month": F.col("next_bill_month"), "payload": payload})

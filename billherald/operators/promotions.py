@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from billherald.functions.money import total
 from billherald.functions.text import normalized
+from billherald.functions.times import month_of
 from billherald.operators.eligibility import (
     ACTIVE,
     PROMOTION_KEY,
@@ -69,7 +70,7 @@ def upcoming_expiry(transactions: DataFrame, promotions: DataFrame, bills_ahead:
         .where((F.col("status") == ACTIVE) & credits_left.between(1, bills_ahead))
         .dropna(subset=["acct_id", "next_credit_date"])
     )
-    final_month = F.add_months(F.trunc("next_credit_date", "month"), (credits_left - 1).cast("int"))
+    final_month = F.add_months(month_of("next_credit_date"), (credits_left - 1).cast("int"))
     return ending.groupBy("acct_id", final_month.alias("final_month")).agg(
         F.count("*").alias("promo_count"),
         F.count_distinct("line_id").alias("line_count"),

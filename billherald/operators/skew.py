@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
@@ -18,17 +19,26 @@ def lookup(
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies
     on the join's partitioning. A table that was just grouped by the join key breaks the first condition,
-    and a grouping that follows breaks the second. Joining on a hash of the keys as well restores both.
-    There is no broadcast hint: Spark broadcasts the table when its measured size allows.
+    and a grouping that follows breaks the second. Also joining on a hash of the keys, salted with the table's
+    column names, restores both. There is no broadcast hint: Spark broadcasts when the table's size allows.
     """
-    key_hash = F.xxhash64(*keys)
-    rows, table = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    on = ["_key_hash", *keys]
-    if not nulls_match:
-        return rows.join(table, on, how).drop("_key_hash")
-    renamed = {key: f"_table_{key}" for key in on}
-    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop("_key_hash", *renamed.values())
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {list(keys)} need the same types on both sides, or their hashes would differ")
+    renamed = {key: f"_table_{key}" for key in keys}
+    salt, equals = zlib.crc32(" ".join(table.columns).encode()), "<=>" if nulls_match else "="
+    same_hash = " = ".join(f"xxhash64({salt}, {', '.join(side)})" for side in (keys, renamed.values()))
+    same_keys = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(f"{same_hash} AND {same_keys}"), how)
+    return joined.drop(*renamed.values())
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
+
+    A scan that already fills the cluster is left alone, so large inputs are not shuffled.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
 
 
 def nulls_high(names: Sequence[str]) -> Column:

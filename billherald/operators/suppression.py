@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billherald.functions.text import non_empty
 from billherald.functions.times import plus_days, utc_date
-from billherald.operators.history import CONTACTED
+from billherald.operators.history import CONTACTED, on_days
 from billherald.operators.skew import lookup, newest, running, top_k
 from billherald.settings import DEFAULT_WINDOW_DAYS
 
@@ -45,10 +45,8 @@ def contacted(history: DataFrame) -> DataFrame:
 
 
 def contacted_between(history: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Contacts from one instant to another, both included. A ledger's other days are not read."""
-    if "contact_date" in history.columns:
-        history = history.where(F.col("contact_date").between(utc_date(start), utc_date(end)))
-    return contacted(history).where(F.col("contact_ts").between(start, end))
+    """Contacts from one instant to another, both included."""
+    return contacted(on_days(history, utc_date(start), utc_date(end))).where(F.col("contact_ts").between(start, end))
 
 
 def recent_contacts(history: DataFrame, now: datetime, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billherald.functions.parsing import computed_once, json_as, parse_whole_json
-from billherald.functions.text import is_email, non_empty, stripped
+from billherald.functions.parsing import json_at, with_json
+from billherald.functions.text import is_email, non_empty, or_empty, stripped
 from billherald.sources.schemas import ddl
 
 REQUIRED_FIELDS = ("BAN", "ACCT_ID", "BILL_CLOSE_DAY", "CG_FIRST_NM", "CG_EMAIL", "CG_FN_IND")
@@ -17,7 +17,7 @@ MISSING_FIELD_ERROR = "Missing required field: {}"
 
 def _with_errors(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     missing = (
-        F.when(non_empty(stripped(value.cast("string"))).isNull(), MISSING_FIELD_ERROR.format(name))
+        F.when(stripped(or_empty(value.cast("string"))) == "", MISSING_FIELD_ERROR.format(name))
         for name, value in values.items()
     )
     checked = rows.withColumn("errors", F.array_compact(F.array(*missing).cast("array<string>")))
@@ -31,9 +31,9 @@ def validate_required(rows: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def validate_contexts(items: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """As :func:`validate_required`, for the top-level fields of each work item's ``source_context``."""
-    fields = json_as(parse_whole_json(F.col("source_context")), f"struct<{ddl(dict.fromkeys(required, 'string'))}>")
-    parsed = computed_once(items, "fields", fields)
-    return _with_errors(parsed, {name: F.col("fields")[name] for name in required}).drop("fields")
+    fields = json_at("document", f"struct<{ddl(dict.fromkeys(required, 'string'))}>")
+    parsed = with_json(items, "document", "source_context").withColumn("fields", fields)
+    return _with_errors(parsed, {name: F.col("fields")[name] for name in required}).drop("document", "fields")
 
 
 def validate_emails(profiles: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from billherald.functions.messages import derived_id, idempotency_key
 from billherald.functions.parsing import computed_once
 from billherald.functions.secrets import encrypt, try_decrypt
 from billherald.operators.candidates import read_contexts
-from billherald.operators.skew import lookup
+from billherald.operators.skew import lookup, spread
+from billherald.operators.validation import validate_contexts
 from billherald.sources.schemas import LAYOUTS, TABLES, CandidateLayout, ddl
 
 ACCEPTED, DUPLICATE, UNKNOWN_CAMPAIGN = "ACCEPTED", "DUPLICATE", "UNKNOWN_CAMPAIGN"
@@ -120,10 +121,12 @@ def triage(
     routes: Mapping[str, CandidateLayout | None] = STANDARD_ROUTES,
     seen: DataFrame | None = None,
     extra_fields: Sequence[str] = (),
+    required_fields: Sequence[str] = (),
 ) -> DataFrame:
     """Read each item's candidate and give it a ``verdict``; ``problem`` says why an INVALID one is.
 
-    ``routes`` lists the known campaigns, each with the layout of its details if it has any.
+    ``routes`` lists the known campaigns, each with the layout of its details if it has any. A candidate
+    that lacks one of the ``required_fields`` is INVALID as well; by default none is required.
     """
     layouts = {campaign_id: layout for campaign_id, layout in routes.items() if layout}
     verdict = (
@@ -133,7 +136,12 @@ def triage(
         .when(F.col("manual_run"), MANUAL)
         .otherwise(ACCEPTED)
     )
-    read = read_contexts(items.fillna(ENVELOPE_DEFAULTS), layouts, extra_fields)
+    envelopes = spread(items).fillna(ENVELOPE_DEFAULTS)
+    if required_fields:
+        checked = read_contexts(validate_contexts(envelopes, required_fields), layouts, extra_fields)
+        read = checked.withColumn("problem", F.coalesce("problem", F.get("errors", 0))).drop("errors", "is_valid")
+    else:
+        read = read_contexts(envelopes, layouts, extra_fields)
     return mark_duplicates(read, repeated_keys(items, seen)).withColumn("verdict", verdict).drop("duplicate")
 
 

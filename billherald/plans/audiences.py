@@ -20,7 +20,7 @@ from billherald.operators.rollup import Audience
 from billherald.operators.skew import lookup
 from billherald.settings import DEFAULT_BILLING_SYSTEM
 from billherald.sources.exports import write_candidates_csv
-from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT
+from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT, CandidateLayout
 from billherald.sources.tables import DayTable
 from billherald.sources.warehouse import Warehouse
 
@@ -45,6 +45,14 @@ PROMO_DETAIL_NAMES = {
 }
 
 
+def line_details(lines: DataFrame, layout: CandidateLayout) -> DataFrame:
+    """Give matched lines the column names that a campaign's candidates use."""
+    if layout == CREDIT_LAYOUT:
+        return lines.withColumnsRenamed(CREDIT_DETAIL_NAMES)
+    remaining = F.col("total_count") - F.col("applied_count")
+    return lines.withColumn("applications_remaining", remaining).withColumnsRenamed(PROMO_DETAIL_NAMES)
+
+
 def credit_audience(
     warehouse: Warehouse,
     first: date = date.min,
@@ -67,7 +75,7 @@ def credit_audience(
     )
     if not collapse_lookups:
         lines = multiplied(lines, F.coalesce("profile_count", F.lit(1)))
-    return Audience(CREDIT_LAYOUT, lines.withColumnsRenamed(CREDIT_DETAIL_NAMES))
+    return Audience(CREDIT_LAYOUT, line_details(lines, CREDIT_LAYOUT))
 
 
 def completed_trade_ins(warehouse: Warehouse, first: date = date.min, last: date = date.max) -> DataFrame:
@@ -89,13 +97,9 @@ def expiry_audience(
     An account comes once for each way in which its profiles pad its BAN, unless ``collapse_lookups`` is set.
     """
     completions = completed_trade_ins(warehouse, first, last)
-    lines = (
-        join_statement(small_business_lines(warehouse, billing_system, completions, ["line_id", "acct_id"]))
-        .withColumn("applications_remaining", F.col("total_count") - F.col("applied_count"))
-        .withColumnsRenamed(PROMO_DETAIL_NAMES)
-    )
+    lines = join_statement(small_business_lines(warehouse, billing_system, completions, ["line_id", "acct_id"]))
     contacts = collapse_contacts(warehouse.table("contact_profiles"), by_spelling=not collapse_lookups)
-    return Audience(EXPIRY_LAYOUT, lines, contacts)
+    return Audience(EXPIRY_LAYOUT, line_details(lines, EXPIRY_LAYOUT), contacts)
 
 
 def export_audience(audience: Audience, folder: str) -> DataFrame:

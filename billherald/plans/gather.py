@@ -6,19 +6,20 @@ import logging
 import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billherald.functions.parsing import json_as
 from billherald.operators.candidates import STORED_COUNT, STORED_TOTAL
 from billherald.operators.rollup import PAGE_SIZE, Audience
 from billherald.operators.work import union_work, work_items
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, active_campaigns
 from billherald.plans.queue import WorkQueue
+from billherald.session import concurrently
 from billherald.settings import DEFAULT_DOMAIN, Run
 from billherald.sources.exports import campaign_of_file, candidate_json, read_json_files, split_json_files
-from billherald.sources.schemas import CandidateLayout, text_record
+from billherald.sources.schemas import CandidateLayout
 from billherald.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,15 +66,9 @@ def gather_domain(
     campaigns: Sequence[Campaign] = STANDARD_CAMPAIGNS,
     domain_name: str = DEFAULT_DOMAIN,
 ) -> None:
-    """Gather each active campaign of a domain. One that fails doesn't keep the others from publishing."""
-    failures = []
-    for campaign in active_campaigns(campaigns, domain_name):
-        try:
-            gather(warehouse, queue, campaign, run)
-        except Exception as error:
-            failures.append(error)
-    if failures:
-        raise ExceptionGroup(f"Run {run.run_id} could not gather every campaign", failures)
+    """Gather a domain's active campaigns side by side. If one fails, the others still publish."""
+    active = active_campaigns(campaigns, domain_name)
+    concurrently(queue.spark, *(partial(gather, warehouse, queue, campaign, run) for campaign in active))
 
 
 def _contexts(chosen: Audience | DataFrame, page_size: int) -> tuple[DataFrame, DataFrame | None]:
@@ -104,12 +99,8 @@ def gather_json_texts(
     A file that is no complete array of objects publishes nothing and is recorded as FAILED.
     """
     started = datetime.now(timezone.utc)
-    ids = json_as("entry", text_record(["ban", "acct_id"]))
-    contexts = (
-        split_json_files(files)
-        .where("entry IS NOT NULL")
-        .withColumns({"ban": ids.BAN, "account_id": ids.ACCT_ID, "source_context": F.to_json("entry")})
-    )
+    entries = split_json_files(files).where("entry IS NOT NULL")
+    contexts = entries.selectExpr("file_name", "ids.BAN AS ban", "ids.ACCT_ID AS account_id", "entry AS source_context")
     stored = queue.publish_work(load_id, work_items(contexts, F.col("file_name"), campaign_of_file(), domain_name), now)
 
     # A readable file either published something or is an empty array, so no file is parsed a second time.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billherald.operators.contacts import collapse_contacts
 from billherald.operators.eligibility import expirations, scope_billing_system
-from billherald.operators.payloads import event_payload
+from billherald.operators.payloads import with_payload
 from billherald.operators.skew import lookup
 from billherald.plans.campaigns import Campaign
 from billherald.settings import CampaignSettings, MessageSettings, Run
@@ -32,7 +32,7 @@ def lapsed_accounts(warehouse: Warehouse, run: Run) -> DataFrame:
 
 def lapse_payloads(messages: DataFrame, settings: MessageSettings) -> DataFrame:
     """Add the ``payload`` that gives the day of the account's latest lapse."""
-    return messages.withColumn("payload", event_payload(settings, {"lapsedOn": F.col("candidate.extras.lapsed_on")}))
+    return with_payload(messages, settings, {"lapsedOn": F.col("candidate.extras.lapsed_on")})
 
 
 LAPSED_CAMPAIGN = Campaign(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -33,12 +34,14 @@ class WorkQueue:
         self.detail_pages = LoadTable(spark, f"{folder}/detail_pages", "run_id string, campaign_id string, body binary")
         self._key = key
         self._domain_keys = domain_keys
+        self._publishing = threading.Lock()
 
     def publish_work(self, load_id: str, envelopes: DataFrame, now: datetime) -> DataFrame:
-        """Put envelopes at the end of the queue and return them as stored. One gather publishes at a time."""
-        last_seq = self.items.read().agg(F.max("message_seq")).first()[0] if self.items.loads() else None
-        place = {"message_seq": F.monotonically_increasing_id() + (last_seq or 0) + 1, "enqueued_ts": F.lit(now)}
-        return self.store(load_id, envelopes.withColumns(place))
+        """Put envelopes at the end of the queue and return them as stored. One process publishes at a time."""
+        with self._publishing:
+            last_seq = self.items.read().agg(F.max("message_seq")).first()[0] if self.items.loads() else None
+            place = {"message_seq": F.monotonically_increasing_id() + (last_seq or 0) + 1, "enqueued_ts": F.lit(now)}
+            return self.store(load_id, envelopes.withColumns(place))
 
     def store(self, load_id: str, items: DataFrame) -> DataFrame:
         """Store items that already have their place in the queue."""

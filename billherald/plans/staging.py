@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from billherald.operators.eligibility import latest_versions, with_promo_key
 from billherald.operators.promotions import live_promotions, versioning_problem
-from billherald.session import concurrently, scratch_folder
+from billherald.session import concurrently, materialize
+from billherald.sources.schemas import TABLES, ddl
 from billherald.sources.tables import DayTable, KeyedTable, LoadTable
 from billherald.sources.warehouse import Warehouse, scan_source
 
 TRANSACTION_SLICE = "SELECT * FROM {promo_transactions} WHERE load_ts >= :start AND load_ts < :end"
 
+STATE_SCHEMA = ddl({**TABLES["promo_transactions"], "promo_key": "string"})
+# Sorts after every month.
 UNDATED_LOAD = "undated"
 
 
@@ -34,7 +37,7 @@ class PromotionState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.versions = KeyedTable(spark, f"{folder}/versions", latest_versions)
+        self.versions = KeyedTable(spark, f"{folder}/versions", latest_versions, STATE_SCHEMA)
         self.rejects = LoadTable(spark, f"{folder}/rejects")
 
     def merge(self, load_id: str, transactions: DataFrame) -> None:
@@ -52,10 +55,8 @@ class PromotionState:
         month = F.coalesce(F.date_format(F.to_date("load_ts"), "yyyy-MM"), F.lit(UNDATED_LOAD))
         waiting = transactions.withColumn("load_month", month).where(~F.col("load_month").isin(sorted(finished)))
         # Splitting the rows once lets each load read only its own month.
-        months = LoadTable(self.spark, scratch_folder(self.spark, "months"), partition_by="load_month")
-        split = months.append("waiting", waiting)
-        names = sorted(row.load_month for row in split.select("load_month").distinct().collect())
-        for name in names or ([] if finished else ["empty"]):
+        split = materialize(waiting, "months", partition_by="load_month")
+        for name in sorted(row.load_month for row in split.select("load_month").distinct().collect()):
             self.merge(name, split.where(F.col("load_month") == name).drop("load_month"))
 
     def read(self) -> DataFrame:

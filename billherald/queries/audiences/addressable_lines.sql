@@ -1,10 +1,7 @@
 -- Small-business subscriptions with their account, its statements and their bill cycle.
--- uses: numbered_organizations
-SELECT s.*, a.ban, a.market_id, a.statements, c.bill_close_day
-FROM (
-    SELECT *, CASE WHEN regexp_full_match(curr_fan_id, ' *[0-9]+ *') THEN trim(curr_fan_id, ' ')::BIGNUM::VARCHAR END AS fan
-    FROM subscriptions
-) s
-JOIN accounts a USING (acct_id, bill_sys_geo_id)
-JOIN bill_cycles c USING (bill_cycle_id, market_id)
-WHERE s.bill_sys_geo_id = 2 AND s.fan IN (SELECT fan FROM numbered_organizations WHERE small_business)
+-- uses: keep_segment
+SELECT *
+FROM keep_segment
+JOIN accounts USING (acct_id, bill_sys_geo_id)
+JOIN bill_cycles USING (bill_cycle_id, market_id)
+WHERE bill_sys_geo_id = 2

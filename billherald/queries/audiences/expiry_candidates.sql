@@ -1,12 +1,6 @@
 -- One day's promotion-expiry accounts, once for each spelling of their BAN among the profiles.
--- uses: daily_expiry_accounts
-SELECT a.* EXCLUDE (load_date, promo_details), p.* EXCLUDE (ban), a.promo_details
+-- uses: daily_expiry_accounts, collapse_contacts
+SELECT a.* EXCLUDE (load_date, promo_details, detail_total), p.* EXCLUDE (ban, profile_count), promo_details, detail_total
 FROM daily_expiry_accounts a
-LEFT JOIN (
-    SELECT ban, max(email) AS cg_email, max(first_name) AS cg_first_nm, max(phone) AS cg_phone_nbr,
-        max(profile_login) AS cg_profile_slid, max(responder_ind) AS cg_fn_ind
-    FROM contact_profiles
-    WHERE account_type = 'WIRELESS'
-    GROUP BY ban
-) p ON trim(p.ban, ' ') = trim(a.ban, ' ')
+LEFT JOIN collapse_contacts p ON trim(p.ban, ' ') = trim(a.ban, ' ')
 WHERE a.load_date = DATE '2026-09-04'

@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billherald.queries import audiences, estimates, files, history, messages, notifications, promotions, streams
+from billherald.queries import audiences, estimates, files, history, messages, notifications, promotions, steps, streams
 
-TOPICS = (audiences, files, messages, notifications, history, promotions, streams, estimates)
+TOPICS = (audiences, files, messages, notifications, history, promotions, streams, estimates, steps)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

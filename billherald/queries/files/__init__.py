@@ -18,7 +18,8 @@ from billherald.plans.gather import gather_json_texts
 from billherald.plans.queue import WorkQueue
 from billherald.queries.example import RUN, WORK_KEY
 from billherald.session import scratch_folder
-from billherald.sources.exports import csv_exports
+from billherald.sources.exports import exports_of, parse_json_files, typed_candidates
+from billherald.sources.schemas import CREDIT_LAYOUT
 from billherald.sources.warehouse import Warehouse
 
 DRY_RUN_ID = "manual-run-1"
@@ -32,7 +33,7 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dry_run(spark: SparkSession, data_dir: str, campaign: Campaign) -> DataFrame:
     job = dry_run.DryRun(campaign, scratch_folder(spark, "dry-run"), DRY_RUN_ID, DRY_RUN_DAY)
-    return job.over_lines(csv_exports(_exports(spark, data_dir), campaign.layout))
+    return job.over_lines(exports_of(_exports(spark, data_dir), campaign.layout))
 
 
 def credit_csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,13 @@ def preview_first_candidates(spark: SparkSession, data_dir: str, limit: int = PR
     return dry_run.preview_exports(_exports(spark, data_dir), limit)
 
 
+def read_candidates_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound pending-credit candidates in the JSON exports, typed, with the number of their details."""
+    files = _exports(spark, data_dir).transform(exports_of, CREDIT_LAYOUT, ".json")
+    candidates = typed_candidates(parse_json_files(files, CREDIT_LAYOUT), CREDIT_LAYOUT).where("problem IS NULL")
+    return candidates.select("file_name", *CREDIT_LAYOUT.fields, F.size("credit_details").alias("detail_count"))
+
+
 def gather_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the candidates of the JSON exports, and return the items as read back from the queue."""
     queue = WorkQueue(spark, scratch_folder(spark, "queue"), WORK_KEY)

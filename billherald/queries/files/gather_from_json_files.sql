@@ -1,12 +1,7 @@
-WITH files AS (
-    SELECT file_name, starts_with(file_name, 'credits_') AS is_credit,
-        json_extract(if(json_valid(raw_text), raw_text, '[]'), '$[*]') AS entries
-    FROM candidate_exports
-    WHERE ends_with(file_name, '.json')
-)
+-- uses: json_candidates
 SELECT file_name AS run_id, if(is_credit, 'PENDING_CREDITS', 'PROMOTION_EXPIRY') AS campaign_id,
     coalesce(c ->> 'BAN', '') AS ban, coalesce(c ->> 'CURR_FAN_ID', '') AS fan,
     coalesce(c ->> 'CG_FIRST_NM', '') AS first_name,
     concat(run_id, ':', campaign_id, ':', if(ban = '', c ->> 'ACCT_ID', ban)) AS idempotency_key,
     coalesce(json_array_length(c, if(is_credit, '$.CREDIT_DETAILS', '$.PROMO_DETAILS')), 0)::INT AS detail_count
-FROM (SELECT file_name, is_credit, unnest(entries) AS c FROM files WHERE len([e FOR e IN entries IF json_type(e) <> 'OBJECT']) = 0)
+FROM json_candidates

@@ -74,7 +74,7 @@ def append_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     in_second = F.col("contact_ts") >= SECOND_LOAD_FROM
     for load_id, belongs in (("first", ~in_second), ("second", in_second), ("second", in_second)):
         ledger.append_outcomes(load_id, reported.where(belongs))
-    return ledger.read().drop("transaction_id", "created_ts")
+    return ledger.read().drop("transaction_id", "created_ts", "contact_month")
 
 
 def relational_history_store(spark: SparkSession, data_dir: str) -> DataFrame:

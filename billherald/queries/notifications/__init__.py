@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billherald.functions.messages import work_key_of
 from billherald.operators.candidates import read_contexts
 from billherald.operators.content import estimated_next_total, fan_out_channels
-from billherald.operators.outcomes import RECORD_KEY
+from billherald.operators.outcomes import RECORD_KEY, outcome_counts
 from billherald.operators.skew import lookup
 from billherald.operators.work import STANDARD_ROUTES
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, configure, route_campaigns
@@ -77,6 +77,14 @@ def gather_campaign_work(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gather_and_process_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather both campaigns, let the processor drain the encrypted queue with no endpoint, and count the outcomes."""
+    warehouse, queue = Warehouse(spark, data_dir), WorkQueue(spark, scratch_folder(spark, "queue"), WORK_KEY)
+    gather_domain(warehouse, queue, RUN, configure(CAMPAIGN_SETTINGS))
+    processor = Processor(_new_store(spark), HASH_KEY, prior_history=warehouse.table("contact_history"))
+    return outcome_counts(ProcessWork(processor, queue).drain(queue.items.stream()))
+
+
 def pending_credit_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the queued pending-credit work, and return the history rows that this adds."""
     warehouse = Warehouse(spark, data_dir)

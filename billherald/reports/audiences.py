@@ -12,6 +12,7 @@ from billherald.operators.eligibility import PROMOTION_KEY
 from billherald.operators.lines import small_business_lines
 from billherald.operators.rollup import Audience
 from billherald.operators.skew import lookup, top_k
+from billherald.session import materialize
 from billherald.sources.warehouse import Warehouse
 
 
@@ -140,9 +141,15 @@ def organizations_losing_credit(completions: DataFrame, lines: DataFrame, top: i
 
 
 def withdrawn_completions(completions: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The completions whose promotion has a later version that is deleted or no longer finished."""
-    announced = completions.selectExpr(*PROMOTION_KEY, "acct_id AS announced_to", "update_ts AS announced_ts")
-    later = lookup(eligibility.with_promo_key(transactions), announced, PROMOTION_KEY, "inner", nulls_match=True)
+    """The completions whose promotion has a later version that is deleted or no longer finished.
+
+    Versions from before the earliest completion, which are most of the table, are dropped at the scan.
+    """
+    announced = materialize(
+        completions.selectExpr(*PROMOTION_KEY, "acct_id AS announced_to", "update_ts AS announced_ts"), "completions"
+    )
+    recent = transactions.where(F.col("update_ts") > announced.agg(F.min("announced_ts")).scalar())
+    later = lookup(eligibility.with_promo_key(recent), announced, PROMOTION_KEY, "inner", nulls_match=True)
     latest = eligibility.latest_versions(later.where("update_ts > announced_ts"), within=["announced_to"])
     reopened = ~normalized("status_cd").eqNullSafe(eligibility.FINISHED)
     return latest.select(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billherald.functions.money import as_money, total
+from billherald.functions.times import month_of
 
 SHARP_INCREASE = Decimal("20.00")
 
@@ -26,7 +27,7 @@ def estimate_accuracy(changes: DataFrame) -> DataFrame:
 
     return (
         changes.where("ended_count > 0")
-        .groupBy(F.trunc("cycle_date", "month").alias("bill_month"))
+        .groupBy(month_of("cycle_date").alias("bill_month"))
         .agg(
             F.count("*").alias("pair_count"),
             mean(error).alias("mean_error"),
@@ -40,7 +41,7 @@ def estimate_accuracy(changes: DataFrame) -> DataFrame:
 def increase_quantiles(finished: DataFrame) -> DataFrame:
     """Per month, estimated quantiles of the credit that accounts lose through finished trade-ins."""
     percents = (50, 90, 99)
-    accounts = finished.groupBy(F.trunc("status_date", "month").alias("end_month"), "acct_id").agg(
+    accounts = finished.groupBy(month_of("status_date").alias("end_month"), "acct_id").agg(
         total(-F.col("credit_amount")).alias("increase")
     )
     # The sketch holds doubles, which are exact for whole cents.

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billherald.functions.parsing import computed_once, json_as, parse_whole_json, read_as
+from billherald.functions.parsing import computed_once, json_at, read_as, with_json
 from billherald.functions.text import non_empty
-from billherald.operators.candidates import summarize_records, typed_details
-from billherald.operators.skew import top_k
+from billherald.operators.candidates import detail_entries, summarize_records, typed_details
+from billherald.operators.skew import spread, top_k
 from billherald.settings import PENDING_CREDITS, PROMOTION_EXPIRY
 from billherald.sources.schemas import CandidateLayout, ddl, text_record
 
@@ -37,11 +37,11 @@ def campaign_of_file() -> Column:
     return F.when(F.col("file_name").startswith(CREDIT_FILE_PREFIX), PENDING_CREDITS).otherwise(PROMOTION_EXPIRY)
 
 
-def csv_exports(exports: DataFrame, layout: CandidateLayout) -> DataFrame:
-    """The lines of one campaign's CSV files among the rows of all exports."""
+def exports_of(exports: DataFrame, layout: CandidateLayout, extension: str = ".csv") -> DataFrame:
+    """The rows of one campaign's files of one kind among the rows of all exports."""
     is_credits = F.col("file_name").startswith(CREDIT_FILE_PREFIX)
     of_campaign = is_credits if layout.campaign_id == PENDING_CREDITS else ~is_credits
-    return exports.where(F.col("file_name").endswith(".csv") & of_campaign)
+    return exports.where(F.col("file_name").endswith(extension) & of_campaign)
 
 
 def _numbered(rows: DataFrame, text: Column | str) -> DataFrame:
@@ -87,55 +87,60 @@ def recover_details(rows: DataFrame, text: Column) -> DataFrame:
 
     Some exports double their quotes twice. Text that is no JSON is tried again with that undone.
     """
-    as_written = F.col("details_as_written")
+    as_written, repaired = F.col("as_written"), F.col("repaired")
     state = (
         F.when(non_empty(text).isNull(), EMPTY)
         .when(as_written.isNotNull(), PARSED)
-        .when(F.col("details").isNotNull(), REPAIRED)
+        .when(repaired.isNotNull(), REPAIRED)
         .otherwise(UNREADABLE)
     )
-    repaired = parse_whole_json(F.replace(text, F.lit('""'), F.lit('"')))
-    tried = computed_once(rows, "details_as_written", parse_whole_json(text))
-    recovered = computed_once(tried, "details", F.coalesce(as_written, repaired))
-    return recovered.withColumn("details_state", state).drop("details_as_written")
+    return (
+        rows.transform(with_json, "as_written", text)
+        .transform(with_json, "repaired", F.when(as_written.isNull(), F.replace(text, F.lit('""'), F.lit('"'))))
+        .withColumns({"details": F.coalesce(as_written, repaired), "details_state": state})
+        .drop("as_written", "repaired")
+    )
+
+
+def _parse_records(rows: DataFrame, record: Column, layout: CandidateLayout) -> DataFrame:
+    recovered = recover_details(computed_once(rows, "record", record), F.col("record")[layout.details_field.upper()])
+    return summarize_records(recovered, F.when(F.col("details_state") != UNREADABLE, detail_entries("details")))
 
 
 def parse_csv_lines(lines: DataFrame, layout: CandidateLayout, limit: int = 0) -> DataFrame:
     """One row per data line with its ``record`` of texts, ``details``, ``candidate`` brief and ``problem``."""
     text = F.col("raw_text")
     record = F.when(text.rlike(CSV_RECORD_PATTERN), F.from_csv(text, text_record(layout.columns), CSV_OPTIONS))
-    split = computed_once(limit_candidates(data_lines(lines), limit), "record", record)
-    recovered = recover_details(split, F.col("record")[layout.details_field.upper()])
-    return summarize_records(recovered, F.col("details_state") != UNREADABLE)
+    taken = limit_candidates(data_lines(lines), limit)
+    return _parse_records(taken if limit else spread(taken), record, layout)
 
 
 def split_json_files(files: DataFrame) -> DataFrame:
-    """One row per candidate of each file, as the parsed ``entry``, with whether the file is ``readable``.
+    """One row per candidate of each file, as the JSON text ``entry``, with whether the file is ``readable``.
 
-    A file that is empty, or is no complete array of objects, gives one row without an entry.
+    The candidate's BAN and account id are in ``ids``. A file that is empty, or is no complete array of
+    objects, gives one row without an entry.
     """
-    entries = F.col("entries")
-    all_objects = F.forall(entries, lambda entry: json_as(entry, "struct<>").isNotNull())
-    parsed = computed_once(files, "entries", json_as(parse_whole_json(F.col("raw_text")), "array<variant>"))
-    checked = parsed.withColumn("readable", F.coalesce(all_objects, F.lit(False)))
-    return checked.select("file_name", "readable", F.explode_outer(F.when(F.col("readable"), entries)).alias("entry"))
+    ids = json_at("document", f"array<{text_record(['ban', 'acct_id'])}>")
+    parsed = with_json(spread(files), "document", "raw_text").withColumn("all_ids", ids)
+    checked = parsed.withColumn("readable", F.coalesce(F.forall("all_ids", F.isnotnull), F.lit(False)))
+    entries = F.arrays_zip(json_at("document", "array<string>").alias("entry"), F.col("all_ids").alias("ids"))
+    return checked.select("file_name", "readable", F.inline_outer(F.when(F.col("readable"), entries)))
 
 
 def parse_json_files(files: DataFrame, layout: CandidateLayout) -> DataFrame:
     """As :func:`parse_csv_lines`, for the candidates in JSON files. An unreadable file is one broken row."""
-    entries = split_json_files(files).where("entry IS NOT NULL OR NOT readable")
-    record = json_as("entry", text_record({*layout.fields, "current_promo_count"}))
-    details = F.try_variant_get("entry", f"$.{layout.details_field.upper()}", "variant")
-    return summarize_records(computed_once(entries, "record", record).withColumn("details", details), F.lit(True))
+    entries = with_json(split_json_files(files).where("entry IS NOT NULL OR NOT readable"), "document", "entry")
+    record = json_at("document", text_record([*layout.columns, "current_promo_count"]))
+    return _parse_records(entries, record, layout).drop("readable", "entry", "ids", "document")
 
 
 def typed_candidates(parsed: DataFrame, layout: CandidateLayout) -> DataFrame:
     """Turn parsed rows' ``record`` and ``details`` into the layout's typed columns, null where unreadable."""
-    record = F.col("record")
+    record, fields = F.col("record"), layout.all_detail_fields
     columns = {name: read_as(record[name.upper()], kind) for name, kind in layout.fields.items()}
-    entries = json_as("details", f"array<{text_record(layout.all_detail_fields)}>")
-    columns[layout.details_field] = F.coalesce(typed_details(entries, layout.all_detail_fields), F.array())
-    return parsed.withColumns(columns).drop("record", "details", "entry")
+    columns[layout.details_field] = typed_details(detail_entries("details", fields=fields), fields)
+    return parsed.withColumns(columns).drop("record", "details")
 
 
 def read_candidates_csv(spark: SparkSession, path: str, layout: CandidateLayout, multiline: bool = False) -> DataFrame:

@@ -97,12 +97,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame],
+        schema: str | None = None,
+        snapshot_every: int = 16,
     ):
         self.combine = combine
         self.snapshot_every = snapshot_every
-        self._changes = LoadTable(spark, f"{path}/changes")
-        self._snapshots = LoadTable(spark, f"{path}/snapshots")
+        self._changes = LoadTable(spark, f"{path}/changes", schema)
+        self._snapshots = LoadTable(spark, f"{path}/snapshots", schema)
 
     def loads(self) -> list[str]:
         """Ids of the merged loads, oldest first."""

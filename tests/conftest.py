@@ -4,6 +4,8 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from billherald.session import build_session
+from tests.odd_tables import OddTables
+from tests.support import write_tables
 
 settings.register_profile(
     "spark", max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -27,6 +29,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_rows():
+    return OddTables(seed=1).build()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_rows, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

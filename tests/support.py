@@ -5,9 +5,42 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from billherald.queries.statements import statement
-from billherald.sources.schemas import TABLES
+from billherald.sources.schemas import TABLES, ddl
+
+
+def arrow_table(schema, rows):
+    """Rows given as dicts, with the named input table's schema or a written one. Missing values are null."""
+    columns = StructType.fromDDL(ddl(TABLES[schema]) if schema in TABLES else schema)
+    return pa.Table.from_pylist(rows, to_arrow_schema(columns))
+
+
+def frame(spark, schema, rows):
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def add_file(data_dir, name, rows):
+    """Add one more file of rows to a table."""
+    folder = Path(data_dir, f"{name}.parquet")
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def write_tables(data_dir, tables):
+    for name, rows in tables.items():
+        add_file(data_dir, name, rows)
+    return str(data_dir)
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """What a function of one column gives for each of the values."""
+    rows = frame(spark, f"place int, value {data_type}", [dict(place=n, value=v) for n, v in enumerate(values)])
+    return [row["result"] for row in records(rows.orderBy("place").select(expression(rows.value).alias("result")))]
 
 
 def database(data_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from billherald.queries.catalog import QUERIES
 from billherald.queries.statements import has_statement
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, session_settings
 
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -13,3 +13,10 @@ STATED = [name for name in QUERIES if has_statement(name)]
 def test_on_sample_tables(spark, data_root, name):
     data_dir = f"{data_root}/sf0.01"
     assert assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir) > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_in_another_time_zone_without_broadcasts(spark, odd_dir, name):
+    unusual = {"spark.sql.session.timeZone": "Pacific/Marquesas", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unusual):
+        assert assert_matches_statement(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
