@@ -16,6 +16,9 @@ from billherald.operators.eligibility import scope_billing_system
 from billherald.operators.skew import lookup
 from billherald.sources.warehouse import Warehouse
 
+ACCOUNT_KEY = ("acct_id", "bill_sys_geo_id")
+CYCLE_KEY = ("bill_cycle_id", "market_id")
+
 # Company-paid organizations that are named, report to an account and are classed as small.
 SMALL_BUSINESS = """
     liability_cd = 'CRU' AND reporting_acct_nbr IS NOT NULL AND fan_name IS NOT NULL
@@ -44,25 +47,27 @@ def join_subscription(facts: DataFrame, subscriptions: DataFrame, keys: Sequence
     return lookup(facts, subscriptions.select(*added), keys, "inner")
 
 
-def join_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add each line's ``ban``, ``market_id`` and ``bill``: the count and maxima of its current statements."""
-    current = F.col("current")
-    bill = F.struct(
+def _current_bill() -> Column:
+    """The number of an accounts row's current statements, and the maxima of their values."""
+    current = current_statements()
+    months = F.transform(current.cycle_date, lambda day: F.date_format(day, "MMM yyyy"))
+    return F.struct(
         F.size(current).cast("bigint").alias("statement_count"),
         F.array_max(current.cycle_date).alias("current_bill_cycle_date"),
-        F.array_max(F.transform(current.cycle_date, lambda day: F.date_format(day, "MMM yyyy"))).alias(
-            "current_bill_month_year"
-        ),
+        F.array_max(months).alias("current_bill_month_year"),
         F.array_max(current.balance_due).alias("current_total_balance_due"),
     )
-    keys = ["acct_id", "bill_sys_geo_id"]
-    billed = accounts.withColumn("current", current_statements())
-    return lookup(lines, billed.select(*keys, "ban", "market_id", bill.alias("bill")), keys, "inner")
+
+
+def join_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each line's ``ban``, ``market_id`` and current ``bill``. The statements are reduced before the join."""
+    billed = accounts.select(*ACCOUNT_KEY, "ban", "market_id", _current_bill().alias("bill"))
+    return lookup(lines, billed, ACCOUNT_KEY, "inner")
 
 
 def join_bill_cycle(lines: DataFrame, bill_cycles: DataFrame) -> DataFrame:
     """Add the day on which each line's bill closes in its market."""
-    return lookup(lines, bill_cycles, ["bill_cycle_id", "market_id"], "inner")
+    return lookup(lines, bill_cycles, CYCLE_KEY, "inner")
 
 
 def join_statement(lines: DataFrame) -> DataFrame:
@@ -102,3 +107,30 @@ def small_business_lines(
         .transform(join_account, scope_billing_system(warehouse.table("accounts"), billing_system))
         .transform(join_bill_cycle, warehouse.table("bill_cycles"))
     )
+
+
+def distinct_lines(
+    warehouse: Warehouse, billing_system: int, columns: Sequence[str], named: DataFrame | None = None
+) -> DataFrame:
+    """The distinct values of some columns of :func:`small_business_lines`, or of its ``named`` lines only.
+
+    ``billed`` says whether the account has a current statement. Since repeats don't matter here, each side
+    is made distinct before it is joined, and two tables that repeat one key don't multiply.
+    """
+
+    def narrowed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.select(*(name for name in rows.columns if name in (*keys, *columns))).distinct()
+
+    lines = scope_billing_system(warehouse.table("subscriptions"), billing_system)
+    if named is not None:
+        lines = lookup(lines, named.distinct(), named.columns, "left_semi")
+    if "line_id" not in columns:
+        lines = narrowed(lines, *ACCOUNT_KEY, *CYCLE_KEY, "curr_fan_id")
+    accounts = scope_billing_system(warehouse.table("accounts"), billing_system)
+    billed = accounts.withColumn("billed", F.size(current_statements()) > 0)
+    placed = (
+        keep_segment(lines, warehouse.table("organizations"))
+        .transform(lookup, narrowed(billed, *ACCOUNT_KEY, *CYCLE_KEY), ACCOUNT_KEY, "inner")
+        .transform(lookup, warehouse.table("bill_cycles"), CYCLE_KEY, "left_semi")
+    )
+    return placed.select(*columns).distinct()

@@ -6,11 +6,13 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billherald.functions.times import time_slice
 
+_SALTS = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -63,11 +65,17 @@ def top_k(
 ) -> DataFrame:
     """The first ``k`` rows per key, numbered from 1. With ``ties``, equal rows share their number.
 
-    The filter directly follows the ranking, so for ``k`` up to 1,000 Spark keeps only ``k`` rows per key
-    in each task before it shuffles.
+    The filter directly follows the ranking, so Spark keeps only ``k`` rows per key in each task before it
+    shuffles. It does that only for a small ``k``; for a larger one, keys are first cut down in salted parts.
     """
-    number = (F.dense_rank() if ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, number).where(F.col(rank) <= k)
+
+    def firsts(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        number = (F.dense_rank() if ties else F.row_number()).over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(rank, number).where(F.col(rank) <= k)
+
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = firsts(rows, *keys, F.pmod(F.xxhash64(F.struct("*").cast("string")), F.lit(_SALTS)))
+    return firsts(rows, *keys)
 
 
 def running(
@@ -76,19 +84,19 @@ def running(
     order: Sequence[str],
     aggregates: Mapping[str, Callable[[str], Column]],
     inclusive: bool = True,
-    slice_width: timedelta = timedelta(minutes=1),
+    slice_of: Column | None = None,
 ) -> DataFrame:
     """Replace columns by their running ``sum`` or ``max`` per key, in the given order.
 
-    ``order`` starts with a timestamp that is never null, and is unique within a key. A plain window would
-    pass all of a key's rows through one task. Here each slice of time is a window of its own, which
-    opens with one extra row holding the aggregate of the key's earlier slices.
+    A plain window would pass all of a key's rows through one task. Here each slice of the order is a window
+    of its own, which opens with one extra row holding the aggregate of the key's earlier slices. ``order`` is
+    unique within a key and never null. Unless ``slice_of`` is given, it starts with a time, sliced by minute.
     """
 
-    def over(window) -> dict[str, Column]:
+    def over(window: WindowSpec) -> dict[str, Column]:
         return {name: combine(name).over(window) for name, combine in aggregates.items()}
 
-    sliced = points.withColumn("_slice", time_slice(order[0], slice_width))
+    sliced = points.withColumn("_slice", time_slice(order[0], timedelta(minutes=1)) if slice_of is None else slice_of)
     slices = sliced.groupBy(*keys, "_slice").agg(*(combine(n).alias(n) for n, combine in aggregates.items()))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     within_slice = (

@@ -23,8 +23,8 @@ from billherald.settings import DEFAULT_WINDOW_DAYS
 ACCOUNT = ("campaign_id", "ban_hash")
 DEFAULT_REASON = "RECENT_CAMPAIGN_CONTACT"
 
-# The most items of one account that one task decides at a time.
-TURN_LENGTH = 1000
+# The most items of one account that one task decides at a time. Every map task may hand it that many.
+TURN_LENGTH = 100
 
 
 def window_days(by_campaign: Mapping[str, int], default: int | None = DEFAULT_WINDOW_DAYS) -> Column:

@@ -73,7 +73,7 @@ def protect_work(items: DataFrame, key: bytes, domain_keys: Mapping[str, bytes]
 
 
 def unprotect_work(stored: DataFrame, key: bytes) -> DataFrame:
-    """Restore envelopes, with defaults for nulls. Bodies that fail authentication are not ``readable``."""
+    """Restore envelopes, with defaults for nulls. Only bodies that are not ``readable`` with the key are kept."""
     envelope = F.col("envelope")
     readable = envelope.isNotNull()
     restored = (
@@ -81,7 +81,8 @@ def unprotect_work(stored: DataFrame, key: bytes) -> DataFrame:
         for name in ENVELOPE
     )
     opened = computed_once(stored, "envelope", unpack_work(try_decrypt(F.col("body"), key)))
-    return opened.select(*stored.columns, readable.alias("readable"), *restored)
+    unopened = opened.withColumn("body", F.when(~readable, F.col("body")))
+    return unopened.select(*stored.columns, readable.alias("readable"), *restored)
 
 
 def readable_items(opened: DataFrame) -> DataFrame:

@@ -54,12 +54,14 @@ class WorkQueue:
     def read_detail_pages(self) -> DataFrame:
         return self.detail_pages.read().withColumn("source_context", try_decrypt(F.col("body"), self._key)).drop("body")
 
+    def decrypt(self, stored: DataFrame) -> DataFrame:
+        """Stored items with their envelopes restored, and whether each was ``readable``."""
+        return unprotect_work(stored, self._key)
+
+    def set_aside(self, load_id: str, decrypted: DataFrame) -> None:
+        """Copy the items that were not readable to the quarantine."""
+        self.quarantine.append(load_id, decrypted.where("NOT readable"))
+
     def readable(self) -> DataFrame:
         """All work items on the queue that pass authentication."""
-        return readable_items(unprotect_work(self.items.read(), self._key))
-
-    def receive(self, load_id: str, stored: DataFrame) -> DataFrame:
-        """Decrypt stored items, and copy those that are not ``readable`` to the quarantine."""
-        opened = unprotect_work(stored, self._key)
-        self.quarantine.append(load_id, opened.where("NOT readable"))
-        return opened
+        return readable_items(self.decrypt(self.items.read()))

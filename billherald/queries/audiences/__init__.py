@@ -105,12 +105,10 @@ def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contact_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, how many small-business accounts can be reached on each channel."""
-    return reports.contact_reachability(small_business_lines(spark, data_dir), account_contact_book(spark, data_dir))
+    return reports.contact_reachability(Warehouse(spark, data_dir), RUN.billing_system)
 
 
 def top_organizations_losing_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, the ten organizations that lose the most monthly credit on the run's day."""
     completions = completed_trade_in_promotions(spark, data_dir)
-    named = completions.select("line_id", "acct_id").distinct()
-    their_lines = lines.small_business_lines(Warehouse(spark, data_dir), RUN.billing_system, named, named.columns)
-    return reports.organizations_losing_credit(completions, their_lines)
+    return reports.organizations_losing_credit(Warehouse(spark, data_dir), RUN.billing_system, completions)

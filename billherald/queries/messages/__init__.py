@@ -117,21 +117,19 @@ def protect_work_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store work under each domain's key and read it with the billing key, quarantining what that can't open."""
     folder = scratch_folder(spark, "queue")
     writer = WorkQueue(spark, folder, OTHER_DOMAINS_KEY, {DEFAULT_DOMAIN: WORK_KEY})
-    stored = writer.store(RUN.run_id, Warehouse(spark, data_dir).table("work_items"))
-    return (
-        WorkQueue(spark, folder, WORK_KEY)
-        .receive(RUN.run_id, stored)
-        .selectExpr(
-            "message_seq",
-            "readable",
-            "run_id",
-            "campaign_id",
-            "ban",
-            "idempotency_key",
-            "attempt_count",
-            "manual_run",
-            "sha2(source_context, 256) AS context_sha256",
-        )
+    reader = WorkQueue(spark, folder, WORK_KEY)
+    decrypted = reader.decrypt(writer.store(RUN.run_id, Warehouse(spark, data_dir).table("work_items")))
+    reader.set_aside(RUN.run_id, decrypted)
+    return decrypted.select(
+        "message_seq",
+        "readable",
+        "run_id",
+        "campaign_id",
+        "ban",
+        "idempotency_key",
+        "attempt_count",
+        "manual_run",
+        F.sha2("source_context", 256).alias("context_sha256"),
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from billherald.functions.money import as_money, total
 from billherald.functions.text import normalized
 from billherald.operators import eligibility
+from billherald.operators.contacts import contact_book
 from billherald.operators.eligibility import PROMOTION_KEY
-from billherald.operators.lines import small_business_lines
+from billherald.operators.lines import distinct_lines
 from billherald.operators.rollup import Audience
 from billherald.operators.skew import lookup, top_k
 from billherald.session import materialize
@@ -31,7 +32,7 @@ def credit_exclusion_reasons(warehouse: Warehouse, billing_system: int) -> DataF
     activity = (
         _mark_trade_ins(warehouse.table("pending_activity"), warehouse.table("promotions"), allow_blank=True)
         .transform(_mark, eligibility.expired_pairs(warehouse.table("promo_transactions")), "expired")
-        .transform(_mark, small_business_lines(warehouse, billing_system).select("line_id").distinct(), "has_line")
+        .transform(_mark, distinct_lines(warehouse, billing_system, ["line_id"]), "has_line")
     )
     reason = (
         F.when(~F.col("bill_sys_geo_id").eqNullSafe(billing_system), "OTHER_SYSTEM")
@@ -63,14 +64,11 @@ def expiry_exclusion_reasons(warehouse: Warehouse, billing_system: int) -> DataF
 
     completions = eligibility.trade_in_completions(transactions, promotions)
     latest = eligibility.latest_versions(completions, ["load_date"], through="acct_id", versions=F.count("*"))
-    lines = (
-        small_business_lines(warehouse, billing_system)
-        .groupBy("line_id", "acct_id")
-        .agg(F.bool_or(F.col("bill.statement_count") > 0).alias("billed"))
-    )
-    judged = lookup(latest, lines, ["line_id", "acct_id"]).withColumn(
-        "verdict", F.when(F.col("billed"), "ELIGIBLE").when(~F.col("billed"), "NO_STATEMENT").otherwise("NO_ELIGIBLE_LINE")
-    )
+    line = ["line_id", "acct_id"]
+    lines = distinct_lines(warehouse, billing_system, [*line, "billed"])
+    billed = F.col("billed")
+    verdict = F.when(billed, "ELIGIBLE").when(~billed, "NO_STATEMENT").otherwise("NO_ELIGIBLE_LINE")
+    judged = lookup(latest, lines.groupBy(*line).agg(F.max(billed).alias("billed")), line).withColumn("verdict", verdict)
     versions = judged.selectExpr("load_date", "stack(2, verdict, 1L, 'OLDER_VERSION', versions - 1) AS (reason, rows)")
     counted = removed.unionByName(versions.where("rows > 0"))
     return counted.groupBy("load_date", "reason").agg(F.sum("rows").alias("transaction_count"))
@@ -106,12 +104,13 @@ def campaign_overlap(credits: Audience, expiries: Audience) -> DataFrame:
     )
 
 
-def contact_reachability(lines: DataFrame, book: DataFrame) -> DataFrame:
-    """Per market, the accounts that can be reached by email, by SMS, by both or by neither."""
-    accounts = lines.select("market_id", F.trim("ban").alias("ban")).where("ban != ''").distinct()
+def contact_reachability(warehouse: Warehouse, billing_system: int) -> DataFrame:
+    """Per market, the small-business accounts that can be reached by email, by SMS, by both or by neither."""
+    placed = distinct_lines(warehouse, billing_system, ["market_id", "ban"])
+    accounts = placed.withColumn("ban", F.trim("ban")).where("ban != ''").distinct()
     by_email, by_sms = F.col("email").isNotNull(), F.col("phone").isNotNull()
     return (
-        lookup(accounts, book, ["ban"])
+        lookup(accounts, contact_book(warehouse.table("contact_profiles")), ["ban"])
         .groupBy("market_id")
         .agg(
             F.count("*").alias("account_count"),
@@ -124,11 +123,15 @@ def contact_reachability(lines: DataFrame, book: DataFrame) -> DataFrame:
     )
 
 
-def organizations_losing_credit(completions: DataFrame, lines: DataFrame, top: int = 10) -> DataFrame:
+def organizations_losing_credit(
+    warehouse: Warehouse, billing_system: int, completions: DataFrame, top: int = 10
+) -> DataFrame:
     """Per market, the organizations that lose the most monthly credit through the given completions."""
-    placed = lines.select("line_id", "acct_id", "market_id", "fan").distinct()
+    line = ["line_id", "acct_id"]
+    ended = materialize(completions.select(*line, "credit_amount"), "completions")
+    placed = distinct_lines(warehouse, billing_system, [*line, "market_id", "fan"], ended.select(*line))
     losses = (
-        lookup(completions, placed, ["line_id", "acct_id"], "inner")
+        lookup(ended, placed, line, "inner")
         .groupBy("market_id", "fan")
         .agg(
             F.count_distinct("acct_id").alias("account_count"),

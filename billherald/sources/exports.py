@@ -53,14 +53,19 @@ def _numbered(rows: DataFrame, text: Column | str) -> DataFrame:
 
 
 def read_csv_lines(spark: SparkSession, path: str, layout: CandidateLayout, multiline: bool = False) -> DataFrame:
-    """Read the records of CSV exports. A missing path is an error.
+    """Read the records of CSV exports that share one header. A missing path is an error.
 
+    Columns are found by name, in any case and order; missing ones are empty and unknown ones are ignored.
     With ``multiline``, quoted fields may hold line breaks, at the price that a file is read by one task.
     """
-    if not multiline:
+    records = spark.read.options(**CSV_OPTIONS).csv(path, header=True, enforceSchema=False, multiLine=multiline)
+    header = {name.lower(): name for name in records.columns}
+    if list(header) == layout.columns and not multiline:
         return _numbered(spark.read.text(path), F.col("value"))
-    records = spark.read.options(**CSV_OPTIONS).csv(path, text_record(layout.columns), multiLine=True)
-    return _numbered(records, F.to_csv(F.struct(*records.columns), CSV_OPTIONS))
+    if header and "ban" not in header:
+        raise ValueError(f"The files at {path} have no header with a BAN column")
+    cells = (F.col(header[name]) if name in header else F.lit("") for name in layout.columns)
+    return _numbered(records, F.to_csv(F.struct(*cells), CSV_OPTIONS))
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -74,12 +79,10 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def limit_candidates(lines: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` lines of each file, numbered in ``row_nbr``. 0 means all, and numbers none."""
+    """The first ``limit`` lines of each file, or all if it is 0."""
     if limit < 0:
         raise ValueError("A row limit cannot be negative")
-    if limit == 0:
-        return lines.withColumn("row_nbr", F.lit(None).cast("int"))
-    return top_k(lines, ["file_name"], ["record_id"], limit, "row_nbr")
+    return top_k(lines, ["file_name"], ["record_id"], limit, "row_nbr") if limit else lines
 
 
 def recover_details(rows: DataFrame, text: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billherald.functions.money import total
 from billherald.functions.times import plus_days
 from billherald.operators import eligibility
-from billherald.operators.lines import small_business_lines
+from billherald.operators.lines import distinct_lines
 from billherald.operators.skew import lookup
 from billherald.operators.suppression import contacted, latest_contact, suppression_reason
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_WINDOW_DAYS
@@ -71,10 +71,9 @@ class FirstCredits(StreamJob):
     def apply(self, load_id: str, batch: DataFrame) -> None:
         trade_ins = eligibility.keep_trade_ins(batch, self.warehouse.table("promotions"), allow_blank=True)
         credits = eligibility.drop_ever_expired(trade_ins, self.warehouse.table("promo_transactions"))
-        lines = small_business_lines(self.warehouse, self.billing_system, batch.select("line_id").distinct())
-        owners = lines.where("ban != ''").select("line_id", "ban").distinct()
+        owners = distinct_lines(self.warehouse, self.billing_system, ["line_id", "ban"], batch.select("line_id"))
         by_line = _add_up_credits(credits, ("added_date", "line_id"))
-        self.accounts.merge(load_id, lookup(by_line, owners, ["line_id"], "inner"))
+        self.accounts.merge(load_id, lookup(by_line, owners.where("ban != ''"), ["line_id"], "inner"))
 
     def result(self) -> DataFrame:
         return self.accounts.read()

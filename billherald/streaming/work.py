@@ -31,7 +31,16 @@ class ProcessWork(StreamJob):
         self.queue = queue
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        self.processor.process(load_id, readable_items(self.queue.receive(load_id, batch)) if self.queue else batch)
+        if not self.queue:
+            self.processor.process(load_id, batch)
+            return
+        # Several steps read the batch, and keeping it spares decrypting it for each.
+        decrypted = self.queue.decrypt(batch).persist()
+        try:
+            self.queue.set_aside(load_id, decrypted)
+            self.processor.process(load_id, readable_items(decrypted))
+        finally:
+            decrypted.unpersist()
 
     def result(self) -> DataFrame:
         return self.processor.store.outcomes.read()
