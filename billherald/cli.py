@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 from billherald.plans import audiences, gather
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, configure
+from billherald.plans.daily import run_campaigns
 from billherald.plans.dry_run import DryRun
-from billherald.plans.processing import NotificationStore, Processor
+from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
+from billherald.plans.store import NotificationStore
 from billherald.queries.catalog import QUERIES
 from billherald.session import build_session
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_DOMAIN, PENDING_CREDITS, Run, read_settings
@@ -129,7 +131,7 @@ def process(spark: SparkSession, args: Namespace) -> None:
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Go from the input tables straight to notifications, without a queue."""
     processor = _processor(spark, args)
-    processor.run_campaigns(Warehouse(spark, args.tables), _run(args))
+    run_campaigns(Warehouse(spark, args.tables), processor, _run(args))
     runs = processor.store.runs.read()
     runs.where(runs.run_id == args.run_id).show(truncate=False)
 

@@ -10,7 +10,6 @@ from billherald.functions.money import MONEY
 # How candidates write numbers, dates and times.
 PLAIN_NUMBER_PATTERN = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-LOCAL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 ZONED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] Z"
 
 _END_MARK = "end of text"

@@ -43,7 +43,9 @@ def fit(examples: DataFrame) -> PipelineModel:
     """
     counts = materialize(examples.groupBy(*TRAITS, F.col("rejected").cast("double").alias("label")).count(), "traits")
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=2**14)
-    regression = LogisticRegression(family="binomial", weightCol="count", regParam=1e-4, standardization=False, tol=1e-4)
+    regression = LogisticRegression(
+        family="binomial", weightCol="count", regParam=1e-4, standardization=False, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression]).fit(counts)
 
 

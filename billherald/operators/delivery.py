@@ -40,6 +40,12 @@ def has_failed() -> Column:
     return F.col("result").isin(REJECTED, EXHAUSTED)
 
 
+def dead_letters(messages: DataFrame, results: DataFrame) -> DataFrame:
+    """The messages that failed for good, whole, each with how it ended."""
+    failed = results.where(has_failed()).select("transaction_id", "result", "attempts", "last_status", "last_sent_ts")
+    return messages.join(failed, "transaction_id")
+
+
 def deliver(
     routed: DataFrame, transport: Transport, keep: Sequence[str] = (), max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:

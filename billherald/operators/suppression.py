@@ -8,7 +8,7 @@ have to be decided in queue order.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -101,19 +101,34 @@ def flag_suppressed(items: DataFrame, history: DataFrame, days: Column | int = D
     return with_last_contact(items, history, days).withColumns(flags).drop("last_contact")
 
 
+def since_window_opened(ledger: DataFrame, items: DataFrame, days: Column | int) -> DataFrame:
+    """A ledger from the first day of any item's window on."""
+    first_day = items.agg(F.min(utc_date(plus_days("enqueued_ts", -F.lit(days))))).first()[0]
+    return on_days(ledger, F.lit(first_day or date.max), F.lit(date.max))
+
+
+def flag_already_reached(items: DataFrame, earlier_contacts: DataFrame, days: Column | int) -> DataFrame:
+    """Add ``already_reached``, for contacts that are known to have been made before the items are processed.
+
+    The window has no upper end here, so an item that comes late is held back by a contact timed after it.
+    """
+    latest = contacted(earlier_contacts).groupBy(*ACCOUNT).agg(F.max("contact_ts").alias("reached_ts"))
+    reached = F.coalesce(plus_days("reached_ts", days) >= F.col("enqueued_ts"), F.lit(False))
+    return lookup(items, latest, ACCOUNT).withColumn("already_reached", reached).drop("reached_ts")
+
+
 def with_turn(items: DataFrame, days: Column | int) -> DataFrame:
     """Add ``account`` and ``turn``: an item's place in the queue, its time, and until when it blocks others.
 
-    Times are epoch microseconds. An item with a null window is an account of its own.
+    Times are epoch microseconds.
     """
-    owner = F.when(F.lit(days).isNotNull(), F.col("ban_hash")).otherwise(F.col("message_seq").cast("string"))
     turn = F.struct(
         "account",
         "message_seq",
         F.unix_micros("enqueued_ts").alias("queued"),
         F.unix_micros(plus_days("enqueued_ts", days)).alias("until"),
     )
-    return items.withColumn("account", F.concat_ws(":", owner, "campaign_id")).withColumn("turn", turn)
+    return items.withColumn("account", F.concat_ws(":", "ban_hash", "campaign_id")).withColumn("turn", turn)
 
 
 def take_turns(

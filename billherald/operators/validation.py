@@ -37,7 +37,7 @@ def validate_contexts(items: DataFrame, required: Sequence[str] = REQUIRED_FIELD
 
 
 def validate_emails(profiles: DataFrame) -> DataFrame:
-    """Judge each profile's email, its login, and whichever of the two a message would go to."""
+    """Check each profile's email, its login, and whichever of the two a message would go to."""
     checked = profiles.withColumns({"email_valid": is_email("email"), "login_valid": is_email("profile_login")})
     return checked.withColumn("recipient_valid", F.nvl2(non_empty("profile_login"), "login_valid", "email_valid"))
 

@@ -17,7 +17,6 @@ from billherald.operators.eligibility import (
 )
 from billherald.operators.lines import attach_platform, join_statement, multiplied, small_business_lines
 from billherald.operators.rollup import Audience
-from billherald.operators.skew import lookup
 from billherald.settings import DEFAULT_BILLING_SYSTEM
 from billherald.sources.exports import write_candidates_csv
 from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT, CandidateLayout

@@ -55,7 +55,8 @@ class Campaign:
         chosen = self.candidates(warehouse, run)
         if isinstance(chosen, Audience):
             return chosen.materialized().briefs(self.extra_fields)
-        return chosen.select(brief({name: chosen[name] for name in chosen.columns}, self.extra_fields).alias("candidate"))
+        values = {name: F.col(name) for name in chosen.columns}
+        return chosen.select(brief(values, self.extra_fields).alias("candidate"))
 
     def messages(self, items: DataFrame) -> DataFrame:
         """One row with its ``payload`` per item and usable channel."""
@@ -105,7 +106,9 @@ EXPIRY_CAMPAIGN = Campaign(
 STANDARD_CAMPAIGNS = (CREDIT_CAMPAIGN, EXPIRY_CAMPAIGN)
 
 
-def configure(entries: Iterable[Mapping[str, Any]], campaigns: Sequence[Campaign] = STANDARD_CAMPAIGNS) -> list[Campaign]:
+def configure(
+    entries: Iterable[Mapping[str, Any]], campaigns: Sequence[Campaign] = STANDARD_CAMPAIGNS
+) -> list[Campaign]:
     """The campaigns named in settings entries, with those settings. One without an active flag is inactive."""
     known = {campaign.campaign_id: campaign for campaign in campaigns}
     configured = []

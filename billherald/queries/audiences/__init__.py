@@ -66,7 +66,14 @@ def credit_audience_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = audiences.backfill_credit_audiences(Warehouse(spark, data_dir), scratch_folder(spark, "credit-backfill"))
     accounts = table.read().where("page = 0").withColumnRenamed("detail_total", "credit_total")
     return accounts.select(
-        "added_date", "ban", "acct_id", "current_credit_count", "line_count", "credit_total", "bill_close_day", "cg_email"
+        "added_date",
+        "ban",
+        "acct_id",
+        "current_credit_count",
+        "line_count",
+        "credit_total",
+        "bill_close_day",
+        "cg_email",
     )
 
 
@@ -100,7 +107,8 @@ def withdrawn_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who would hear of a new credit, of an ending one, or of both together."""
     warehouse = Warehouse(spark, data_dir)
-    return reports.campaign_overlap(CREDIT_CAMPAIGN.candidates(warehouse, RUN), EXPIRY_CAMPAIGN.candidates(warehouse, RUN))
+    credits, expiries = CREDIT_CAMPAIGN.candidates(warehouse, RUN), EXPIRY_CAMPAIGN.candidates(warehouse, RUN)
+    return reports.campaign_overlap(credits, expiries)
 
 
 def contact_reachability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ def approx_suppression_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of recent contacts, and screen the queued work against it."""
     warehouse, path = Warehouse(spark, data_dir), scratch_folder(spark, "contact-summary")
     screening.summarize_contacts(recent_contacts(warehouse.table("contact_history"), RUN.now)).write.parquet(path)
-    screened = screening.screen(with_ban_hash(warehouse.table("work_items"), HASH_KEY), screening.read_summary(spark, path))
+    items = with_ban_hash(warehouse.table("work_items"), HASH_KEY)
+    screened = screening.screen(items, screening.read_summary(spark, path))
     return screened.select("message_seq", "campaign_id", "ban_hash", "maybe_suppressed")
 
 

@@ -38,7 +38,8 @@ def _dry_run(spark: SparkSession, data_dir: str, campaign: Campaign) -> DataFram
 
 def credit_csv_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the payloads for the pending-credit CSV exports, and return what each says."""
-    shown_total = F.aggregate("credits.credit_amount", as_money(F.lit(0)), lambda so_far, amount: as_money(so_far + amount))
+    zero = as_money(F.lit(0))
+    shown_total = F.aggregate("credits.credit_amount", zero, lambda so_far, amount: as_money(so_far + amount))
     return _dry_run(spark, data_dir, CREDIT_CAMPAIGN).select(
         "transaction_id",
         "moc",

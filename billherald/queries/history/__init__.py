@@ -127,4 +127,4 @@ def pseudonymize_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrub_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history so that transaction ids no longer reveal account numbers."""
     scrubbed = _published(privacy.scrub_history(_history(spark, data_dir), HASH_KEY), "scrubbed-history")
-    return scrubbed.select("history_id", "ban_hash", "campaign_id", "status", "contact_ts", "transaction_hash", "leaked")
+    return scrubbed.drop("channel_type", "reason_code", "created_ts")

@@ -41,7 +41,8 @@ def fan_out_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_message_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits that each pending-credit message shows, with the month in which each will post."""
-    return content.credit_list(accepted_items(spark, data_dir, PENDING_CREDITS)).select("message_seq", F.inline("credits"))
+    items = accepted_items(spark, data_dir, PENDING_CREDITS)
+    return content.credit_list(items).select("message_seq", F.inline("credits"))
 
 
 def expiry_message_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,13 @@ from billherald.operators.outcomes import RECORD_KEY, outcome_counts
 from billherald.operators.skew import lookup
 from billherald.operators.work import STANDARD_ROUTES
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, configure, route_campaigns
+from billherald.plans.daily import run_campaigns
 from billherald.plans.gather import gather_domain
 from billherald.plans.lapsed_campaign import LAPSED_CAMPAIGN
 from billherald.plans.outbox import Outbox
-from billherald.plans.processing import NotificationStore, Processor
+from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
+from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY, RUN, WORK_KEY, accepted_items
 from billherald.session import materialize, scratch_folder
 from billherald.settings import PENDING_CREDITS, PROMOTION_EXPIRY
@@ -122,7 +124,7 @@ def daily_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both campaigns for a day with no endpoint configured, and return the outbox."""
     warehouse, store = Warehouse(spark, data_dir), _new_store(spark)
     campaigns, history = configure(CAMPAIGN_SETTINGS), warehouse.table("contact_history")
-    Processor(store, HASH_KEY, campaigns=campaigns, prior_history=history).run_campaigns(warehouse, RUN)
+    run_campaigns(warehouse, Processor(store, HASH_KEY, campaigns=campaigns, prior_history=history), RUN)
     states = store.audience.read().select(*RECORD_KEY, "handoff_status")
     return lookup(store.outbox.read(), states, RECORD_KEY).select(
         "transaction_id", "campaign_id", "ban", "moc", "address", "detail_total", "bill_month", "handoff_status"
@@ -132,8 +134,9 @@ def daily_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a user's own campaign twice, every send succeeding, and return the history of both runs."""
     store = _new_store(spark)
+    processor = Processor(store, HASH_KEY, AcceptEverything(), [LAPSED_CAMPAIGN])
     for run in LAPSE_RUNS:
-        Processor(store, HASH_KEY, AcceptEverything(), [LAPSED_CAMPAIGN]).run_campaigns(Warehouse(spark, data_dir), run)
+        run_campaigns(Warehouse(spark, data_dir), processor, run)
     history = store.ledger.read().withColumn("idempotency_key", work_key_of(F.col("transaction_id")))
     accounts = store.intake.read().select("idempotency_key", "run_id", "ban")
     return history.join(accounts, "idempotency_key").select("run_id", "ban", "channel_type", "status")

@@ -149,7 +149,8 @@ def promo_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest contact per campaign and account inside the window that ends with the run."""
-    return suppression.latest_contact(suppression.recent_contacts(*_tables(spark, data_dir, "contact_history"), RUN.now))
+    recent = suppression.recent_contacts(*_tables(spark, data_dir, "contact_history"), RUN.now)
+    return suppression.latest_contact(recent)
 
 
 def classify_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,11 @@ def expiry_exclusion_reasons(warehouse: Warehouse, billing_system: int) -> DataF
     completions = eligibility.trade_in_completions(transactions, promotions)
     latest = eligibility.latest_versions(completions, ["load_date"], through="acct_id", versions=F.count("*"))
     line = ["line_id", "acct_id"]
-    lines = distinct_lines(warehouse, billing_system, [*line, "billed"])
     billed = F.col("billed")
+    lines = distinct_lines(warehouse, billing_system, [*line, "billed"])
+    billed_anywhere = lines.groupBy(*line).agg(F.bool_or(billed).alias("billed"))
     verdict = F.when(billed, "ELIGIBLE").when(~billed, "NO_STATEMENT").otherwise("NO_ELIGIBLE_LINE")
-    judged = lookup(latest, lines.groupBy(*line).agg(F.max(billed).alias("billed")), line).withColumn("verdict", verdict)
+    judged = lookup(latest, billed_anywhere, line).withColumn("verdict", verdict)
     versions = judged.selectExpr("load_date", "stack(2, verdict, 1L, 'OLDER_VERSION', versions - 1) AS (reason, rows)")
     counted = removed.unionByName(versions.where("rows > 0"))
     return counted.groupBy("load_date", "reason").agg(F.sum("rows").alias("transaction_count"))
@@ -87,7 +88,9 @@ def campaign_overlap(credits: Audience, expiries: Audience) -> DataFrame:
     starting = credits.summary().selectExpr("ban", "current_credit_count", "detail_total AS starting")
     ending = expiries.without_contacts().summary().selectExpr("ban", "completed_promo_count", "detail_total AS ending")
     membership = (
-        F.when(F.col("ending").isNull(), "CREDITS_ONLY").when(F.col("starting").isNull(), "EXPIRY_ONLY").otherwise("BOTH")
+        F.when(F.col("ending").isNull(), "CREDITS_ONLY")
+        .when(F.col("starting").isNull(), "EXPIRY_ONLY")
+        .otherwise("BOTH")
     )
     return (
         starting.where("ban != ''")

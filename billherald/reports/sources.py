@@ -29,15 +29,15 @@ def _without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> D
 
 def source_integrity(warehouse: Warehouse) -> DataFrame:
     """Count the rows whose broken links or repeated keys silently drop or double audience rows."""
-    lines = warehouse.table("subscriptions")
+    activity, transactions, lines = map(warehouse.table, ("pending_activity", "promo_transactions", "subscriptions"))
     accounts = warehouse.table("accounts").withColumn("ban", F.trim("ban"))
     profiles = wireless_contacts(warehouse.table("contact_profiles")).withColumn("ban", F.trim("ban"))
     line_key, rows = ["line_id", "bill_sys_geo_id"], F.count("*").alias("count")
     repeated = F.expr("count(*) > 1 AND line_id IS NOT NULL AND bill_sys_geo_id IS NOT NULL AS failed")
     shared = F.expr("ban != '' AND min(acct_id) != max(acct_id) AS failed")
     checks = {
-        "activity_without_line": _without_match(warehouse.table("pending_activity"), lines, line_key),
-        "transaction_without_line": _without_match(warehouse.table("promo_transactions"), lines, ["line_id", "acct_id"]),
+        "activity_without_line": _without_match(activity, lines, line_key),
+        "transaction_without_line": _without_match(transactions, lines, ["line_id", "acct_id"]),
         "line_without_account": _without_match(lines, accounts, ["acct_id", "bill_sys_geo_id"]),
         "line_repeated": lines.groupBy(*line_key).agg(rows, repeated),
         "ban_shared": accounts.groupBy("ban").agg(rows, shared),
@@ -49,7 +49,8 @@ def source_integrity(warehouse: Warehouse) -> DataFrame:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
     totals = (rows_where(F.lit(True)).alias("checked_rows"), rows_where(F.col("failed")).alias("failed_rows"))
-    return reduce(DataFrame.union, (found.agg(F.lit(name).alias("check_name"), *totals) for name, found in checks.items()))
+    findings = (found.agg(F.lit(name).alias("check_name"), *totals) for name, found in checks.items())
+    return reduce(DataFrame.union, findings)
 
 
 def late_load_profile(warehouse: Warehouse) -> DataFrame:
@@ -60,9 +61,10 @@ def late_load_profile(warehouse: Warehouse) -> DataFrame:
         )
         for name, day in BUSINESS_DAYS.items()
     )
-    counts = reduce(DataFrame.union, lags).dropna().groupBy("source_table", "lag_days").agg(F.count("*").alias("row_count"))
+    counts = reduce(DataFrame.union, lags).dropna().groupBy("source_table", "lag_days").count()
     table = Window.partitionBy("source_table")
-    return counts.withColumn("loaded_share", F.sum("row_count").over(table.orderBy("lag_days")) / F.sum("row_count").over(table))
+    share = F.sum("count").over(table.orderBy("lag_days")) / F.sum("count").over(table)
+    return counts.withColumn("loaded_share", share).withColumnRenamed("count", "row_count")
 
 
 def dominant_values(transactions: DataFrame, least_share: float = 0.0075) -> DataFrame:

@@ -41,10 +41,12 @@ def one_account(lines=1, profiles=1):
     return {name: [] for name in TABLES} | dict(
         promotions=[dict(promotion_id=1, trade_required_ind="Y", sub_type_cd="T", catalog_promo_id="T1")],
         bill_cycles=[dict(bill_cycle_id=1, market_id=1, bill_close_day=20)],
-        organizations=[dict(fan_id="7", liability_cd="CRU", reporting_acct_nbr="R", fan_name="Shop", entity_type_cd="SBA")],
+        organizations=[
+            dict(fan_id="7", liability_cd="CRU", reporting_acct_nbr="R", fan_name="Shop", entity_type_cd="SBA")
+        ],
         accounts=[dict(acct_id=1, ban="1001", bill_sys_geo_id=2, market_id=1, statements=[statement])],
         subscriptions=[dict(line_id=n, phone_number=f"202555{n:04d}", **subscription) for n in numbers],
-        contact_profiles=[dict(ban="1001", account_type="WIRELESS", email="ada@example.com", first_name="Ada")] * profiles,
+        contact_profiles=[dict(ban="1001", account_type="WIRELESS", email="ada@example.com")] * profiles,
         pending_activity=[dict(line_id=n, promo_id="T1", **first_credit) for n in numbers],
         promo_transactions=[
             dict(line_id=n, acct_id=1, promo_id="T1", load_ts=datetime(2026, 9, 4), **last_credit) for n in numbers

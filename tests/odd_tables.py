@@ -236,7 +236,9 @@ class OddTables:
             correlation_id=self.maybe(f"c{number}"),
             attempt_count=self.maybe(0, 2),
             idempotency_key=f"{run}:{campaign}:{ban or self.one('', '5')}",
-            source_context=self.one(*[text] * 50, None, "", "[]", "{}", "null", text[:-1], text + "}", f"{text},{text}"),
+            source_context=self.one(
+                *[text] * 50, None, "", "[]", "{}", "null", text[:-1], text + "}", f"{text},{text}"
+            ),
             manual_run=self.maybe(*[False] * 12, True),
         )
 

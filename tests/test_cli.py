@@ -3,7 +3,7 @@
 import pytest
 
 from billherald import cli
-from billherald.plans.processing import NotificationStore
+from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY, WORK_KEY
 from billherald.sources.tables import DayTable
 from tests.builders import one_account
@@ -26,8 +26,12 @@ def run(spark, folder, monkeypatch, capsys):
 
 
 def test_an_export_feeds_a_dry_run(run):
-    assert "1 candidates" in run("export-audience --tables ~/tables --campaign PROMOTION_EXPIRY --day 2026-09-04 --out ~/a")
-    assert "1 payloads" in run("dry-run --campaign PROMOTION_EXPIRY --files ~/a/csv --out ~/b --run-id m --day 2026-09-05")
+    assert "1 candidates" in run(
+        "export-audience --tables ~/tables --campaign PROMOTION_EXPIRY --day 2026-09-04 --out ~/a"
+    )
+    assert "1 payloads" in run(
+        "dry-run --campaign PROMOTION_EXPIRY --files ~/a/csv --out ~/b --run-id m --day 2026-09-05"
+    )
 
 
 def test_gathered_work_is_processed_as_it_arrives(spark, run, folder, tmp_path):

@@ -31,7 +31,9 @@ SCRIPT = {
 @pytest.fixture
 def outbox(spark, folder):
     outbox = Outbox(spark, folder)
-    outbox.add("first", frame(spark, MESSAGE_SCHEMA, [dict(transaction_id=key, payload=f"for {key}") for key in SCRIPT]))
+    outbox.add(
+        "first", frame(spark, MESSAGE_SCHEMA, [dict(transaction_id=key, payload=f"for {key}") for key in SCRIPT])
+    )
     return outbox
 
 
@@ -85,7 +87,8 @@ def test_a_slow_service_gets_installments_that_are_recorded_one_by_one(outbox, f
 
 def test_the_live_query_leaves_every_message_pending_without_an_endpoint(spark, odd_dir):
     expected = database(odd_dir).sql(statement("fan_out_channels")).select("transaction_id, 'PENDING', 0").fetchall()
-    assert sorted(deliver_to_live_service(spark, odd_dir).select("transaction_id", "result", "attempts").collect()) == sorted(expected)
+    results = deliver_to_live_service(spark, odd_dir).select("transaction_id", "result", "attempts")
+    assert sorted(results.collect()) == sorted(expected)
 
 
 class Wire:

@@ -30,7 +30,8 @@ def assert_quantiles(ascending, found):
 
 
 def test_rolling_reach(spark, data_dir):
-    days = "SELECT campaign_id, contact_ts::DATE, list(ban_hash) FROM contact_history WHERE status = 'CONTACTED' GROUP BY ALL"
+    days = """SELECT campaign_id, contact_ts::DATE, list(ban_hash)
+        FROM contact_history WHERE status = 'CONTACTED' GROUP BY ALL"""
     exact = {(campaign, day): hashes for campaign, day, hashes in database(data_dir).sql(days).fetchall()}
     rows = estimates.approx_rolling_reach(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((*key, len(hashes)) for key, hashes in exact.items())
@@ -47,7 +48,8 @@ def test_reach_beyond_the_size_of_the_sketch_ignores_repeats_and_order(spark):
         F.col("id").cast("string").alias("ban_hash"),
         (F.lit(START) + F.make_dt_interval((F.col("id") / 50_000).cast("int"))).alias("contact_ts"),
     )
-    once, twice = (sorted(rolling_reach(rows).drop("contact_count").collect()) for rows in (history, history.union(history).repartition(3)))
+    doubled = history.union(history).repartition(3)
+    once, twice = (sorted(rolling_reach(rows).drop("contact_count").collect()) for rows in (history, doubled))
     assert once == twice
     assert [row.accounts_30_days for row in once] == pytest.approx([50_000, 100_000, 150_000], rel=0.03)
 
@@ -66,8 +68,11 @@ def test_latency_percentiles(spark, data_dir):
 
 
 def test_bill_increase_quantiles(spark, data_dir):
-    finished = database(data_dir).sql(statement("finished_trade_ins")).filter("acct_id IS NOT NULL AND status_date IS NOT NULL")
-    accounts = finished.aggregate("date_trunc('month', status_date)::DATE AS m, acct_id, -coalesce(sum(credit_amount), 0) AS rise")
+    placed = "acct_id IS NOT NULL AND status_date IS NOT NULL"
+    finished = database(data_dir).sql(statement("finished_trade_ins")).filter(placed)
+    accounts = finished.aggregate(
+        "date_trunc('month', status_date)::DATE AS m, acct_id, -coalesce(sum(credit_amount), 0) AS rise"
+    )
     exact = dict(accounts.aggregate("m, list(rise ORDER BY rise)").fetchall())
     for row in estimates.approx_bill_increase_quantiles(spark, data_dir).collect():
         increases = exact.pop(row.end_month)
@@ -101,7 +106,8 @@ def test_dominant_values_among_far_more_than_the_sketch_tracks(spark):
 def test_the_screen_misses_no_recent_contact_and_marks_few_others(spark, data_dir):
     tables = database(data_dir)
     recent = set(tables.sql(statement("latest_contact")).select("campaign_id, ban_hash").fetchall())
-    items = {seq: (campaign, ban_hash(ban)) for seq, campaign, ban in tables.sql("SELECT message_seq, campaign_id, ban FROM work_items").fetchall()}
+    queued = tables.sql("SELECT message_seq, campaign_id, ban FROM work_items").fetchall()
+    items = {seq: (campaign, ban_hash(ban)) for seq, campaign, ban in queued}
     rows = estimates.approx_suppression_screen(spark, data_dir).collect()
     assert sorted(row[:3] for row in rows) == sorted((seq, *pair) for seq, pair in items.items())
     marked, cleared = ({row[1:3] for row in rows if row.maybe_suppressed is answer} for answer in (True, False))

@@ -46,7 +46,8 @@ def test_an_exported_audience_is_sorted_and_reads_back_the_same(spark, data_root
     stored = export_audience(campaign.candidates(Warehouse(spark, f"{data_root}/sf0.01"), RUN), folder)
     first_part = min(Path(folder, "csv").glob("part-*"))
     assert first_part.read_text().splitlines()[0] == ",".join(layout.columns).upper()
-    read = read_candidates_csv(spark, f"{folder}/csv", layout).where("problem IS NULL").orderBy("file_name", "record_id")
+    sound = read_candidates_csv(spark, f"{folder}/csv", layout).where("problem IS NULL")
+    read = sound.orderBy("file_name", "record_id")
     rows = records(read.select(*layout.columns).to(stored.schema))
     assert [row["ban"] or "" for row in rows] == sorted(row["ban"] or "" for row in rows)
     # CSV doesn't tell an empty field from a missing one.
@@ -97,7 +98,9 @@ def test_a_missing_file_is_an_error_and_earlier_output_is_kept(spark, tmp_path):
 
 
 def test_json_candidates_are_typed_and_a_cut_off_file_is_marked(spark, tmp_path):
-    text = json.dumps([{"BAN": "007", "ACCT_ID": "5", "NOTE": 1, "CREDIT_DETAILS": [{"PHONE_NUMBER": 2025550101}]}], indent=1)
+    text = json.dumps(
+        [{"BAN": "007", "ACCT_ID": "5", "NOTE": 1, "CREDIT_DETAILS": [{"PHONE_NUMBER": 2025550101}]}], indent=1
+    )
     (tmp_path / "whole.json").write_text(text)
     (tmp_path / "cut.json").write_text(text[:-5])
     cut, whole = records(read_candidates_json(spark, str(tmp_path), CREDIT_LAYOUT).orderBy("file_name"))
@@ -108,13 +111,17 @@ def test_json_candidates_are_typed_and_a_cut_off_file_is_marked(spark, tmp_path)
 def test_every_loaded_line_is_in_exactly_one_table(spark, odd_dir, folder):
     read = load_candidates(Warehouse(spark, odd_dir).table("candidate_exports"), folder)
     sound, rejects = (spark.read.parquet(f"{folder}/{name}") for name in ("candidates", "rejects"))
-    assert_same_rows(records(sound.select("record_id").union(rejects.select("record_id"))), records(read.select("record_id")))
+    assert_same_rows(
+        records(sound.select("record_id").union(rejects.select("record_id"))), records(read.select("record_id"))
+    )
     assert rejects.count() == rejects.dropna().count() > 0
     assert sound.where("credit_details IS NULL AND promo_details IS NULL").isEmpty()
 
 
 def test_a_preview_without_a_limit_numbers_every_line(spark):
     texts = [HEADER, *(line(str(number)) for number in range(30))]
-    rows = [dict(record_id=number * 70_001, file_name="credits_a.csv", raw_text=text) for number, text in enumerate(texts)]
+    rows = [
+        dict(record_id=number * 70_001, file_name="credits_a.csv", raw_text=text) for number, text in enumerate(texts)
+    ]
     preview = preview_exports(frame(spark, "candidate_exports", rows), limit=0)
     assert preview.count() == preview.where(F.col("row_nbr") == F.col("ban").try_cast("int") + 1).count() == 30

@@ -27,7 +27,9 @@ def test_keyed_hash_equals_the_standard_library(spark, key, values):
 
 
 def test_padding_does_not_change_an_account_hash(spark):
-    padded, plain, null, empty = evaluate(spark, lambda ban: secrets.account_hash(ban, KEY), ["\t1\xa0 ", "1", None, ""])
+    padded, plain, null, empty = evaluate(
+        spark, lambda ban: secrets.account_hash(ban, KEY), ["\t1\xa0 ", "1", None, ""]
+    )
     assert padded == plain != null == empty
 
 
@@ -107,4 +109,5 @@ def test_the_sender_and_the_reports_class_every_status_alike(spark):
 
 
 def test_median_of_a_sorted_array(spark):
-    assert evaluate(spark, money.median_of, [[], [1.0], [1.0, 2.0], [1.0, 2.0, 9.0]], "array<double>") == [None, 1, 1.5, 2]
+    arrays = [[], [1.0], [1.0, 2.0], [1.0, 2.0, 9.0]]
+    assert evaluate(spark, money.median_of, arrays, "array<double>") == [None, 1, 1.5, 2]

@@ -66,14 +66,17 @@ def test_a_failed_gather_is_recorded_and_a_restart_publishes_nothing_twice(wareh
         gather_domain(warehouse, queue, RUN)
     gather_domain(warehouse, queue, RUN)
     assert runs(queue)[0] == ("PENDING_CREDITS", "COMPLETED", 1) and len(runs(queue)) == 3
-    assert [row.campaign_id for row in queue.readable().orderBy("message_seq").collect()] == ["PROMOTION_EXPIRY", "PENDING_CREDITS"]
+    in_queue_order = queue.readable().orderBy("message_seq").collect()
+    assert [row.campaign_id for row in in_queue_order] == ["PROMOTION_EXPIRY", "PENDING_CREDITS"]
 
 
 def test_an_account_too_large_for_one_item_gives_the_same_message_and_loses_no_detail(spark, warehouse, queue, folder):
     paging = WorkQueue(spark, f"{folder}/paging", WORK_KEY)
     gather(warehouse, queue, CREDIT_CAMPAIGN, RUN)
     gather(warehouse, paging, CREDIT_CAMPAIGN, RUN, page_size=10)
-    whole, abridged = (records(read_contexts(each.readable(), STANDARD_ROUTES).select("candidate")) for each in (queue, paging))
+    whole, abridged = (
+        records(read_contexts(each.readable(), STANDARD_ROUTES).select("candidate")) for each in (queue, paging)
+    )
     assert whole == abridged and whole[0]["candidate"]["detail_total"] == -400
 
     def details(rows):
@@ -86,12 +89,16 @@ def test_an_account_too_large_for_one_item_gives_the_same_message_and_loses_no_d
 
 def test_each_json_file_is_a_run(queue, tmp_path):
     # The last file is cut off on purpose.
-    files = {"credits_a.json": '[{"BAN": "007"},\n {"ACCT_ID": 5}]', "expiry_b.json": "[ ]\n", "expiry_c.json": '[{"BAN"'}
+    files = {
+        "credits_a.json": '[{"BAN": "007"},\n {"ACCT_ID": 5}]', "expiry_b.json": "[ ]\n", "expiry_c.json": '[{"BAN"'
+    }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     for _ in range(2):
         gather_json_files(f"{tmp_path}/*.json", queue, "files", RUN.now)
-    assert runs(queue, "run_id") == [("credits_a.json", "COMPLETED", 2), ("expiry_b.json", "COMPLETED", 0), ("expiry_c.json", "FAILED", 0)]
+    assert runs(queue, "run_id") == [
+        ("credits_a.json", "COMPLETED", 2), ("expiry_b.json", "COMPLETED", 0), ("expiry_c.json", "FAILED", 0)
+    ]
     keys = sorted(row.idempotency_key for row in queue.readable().collect())
     assert keys == ["credits_a.json:PENDING_CREDITS:007", "credits_a.json:PENDING_CREDITS:5"]
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -74,7 +74,9 @@ def test_running_aggregates_equal_a_plain_window(spark, inclusive):
     points = frame(spark, "key string, at timestamp, total bigint, peak int", rows)
     window = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     plain = points.withColumns({"total": F.sum("total").over(window), "peak": F.max("peak").over(window)})
-    assert_same_rows(records(running(points, ["key"], ["at"], {"total": F.sum, "peak": F.max}, inclusive)), records(plain))
+    assert_same_rows(
+        records(running(points, ["key"], ["at"], {"total": F.sum, "peak": F.max}, inclusive)), records(plain)
+    )
 
 
 @pytest.mark.parametrize("turn_length", [2, 1000])

@@ -28,12 +28,15 @@ def reported_quality(folder):
 def area_under_roc(rows):
     delivered = sorted(row.rejection_probability for row in rows if not row.rejected)
     scores = (row.rejection_probability for row in rows if row.rejected)
-    return fmean((bisect_left(delivered, score) + bisect_right(delivered, score)) / 2 / len(delivered) for score in scores)
+    return fmean(
+        (bisect_left(delivered, score) + bisect_right(delivered, score)) / 2 / len(delivered) for score in scores
+    )
 
 
 def test_the_next_bill_model_beats_repeating_the_last_bill(spark, data_root, folder):
     tables = Warehouse(spark, f"{data_root}/sf0.01")
-    rows = next_bill.train_and_evaluate(account_bills(tables.table("accounts"), 2), tables.table("promo_transactions"), folder).collect()
+    bills = account_bills(tables.table("accounts"), 2)
+    rows = next_bill.train_and_evaluate(bills, tables.table("promo_transactions"), folder).collect()
     model_error = fmean(abs(float(row.actual_balance) - row.predicted_balance) for row in rows)
     plain_error = fmean(abs(row.actual_balance - row.previous_balance) for row in rows)
     assert len(rows) > 1000 and model_error <= 0.8 * plain_error
@@ -42,7 +45,9 @@ def test_the_next_bill_model_beats_repeating_the_last_bill(spark, data_root, fol
 
 def test_held_out_bills_and_later_loads_change_no_prediction(spark, odd_dir, folder):
     rows = sorted(estimates.next_bill_model(spark, odd_dir).collect())
-    newest = database(odd_dir).sql(statement("bill_pairs")).aggregate("acct_id, max(cycle_date), max_by(increase, cycle_date)")
+    newest = database(odd_dir).sql(statement("bill_pairs")).aggregate(
+        "acct_id, max(cycle_date), max_by(increase, cycle_date)"
+    )
     assert [(*row[:2], row.actual_balance - row.previous_balance) for row in rows] == sorted(newest.fetchall())
     assert all(math.isfinite(row.predicted_balance) for row in rows)
 
@@ -75,7 +80,8 @@ def test_held_out_answers_change_no_score_and_a_new_domain_gets_one(spark, folde
         rows = [dict(address=a, result=r, enqueued_ts=START - timedelta(1)) for a, r in past.items()] * 30
         rows += [dict(transaction_id=a, address=a, result=r, enqueued_ts=START) for a, r in zip(later, later_results)]
         results = frame(spark, "transaction_id string, address string, result string, enqueued_ts timestamp", rows)
-        scored = rejection.train_and_evaluate(results.withColumn("moc", F.lit("email")), START, f"{folder}/{name}").collect()
+        emails = results.withColumn("moc", F.lit("email"))
+        scored = rejection.train_and_evaluate(emails, START, f"{folder}/{name}").collect()
         assert reported_quality(f"{folder}/{name}")["area_under_roc"] == pytest.approx(area_under_roc(scored))
         return {row.transaction_id: row.rejection_probability for row in scored}
 

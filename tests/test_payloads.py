@@ -26,7 +26,9 @@ def payloads(spark, campaign, day=0, **candidate):
 
 def attributes(payload):
     event = payload["event"]
-    return {entry["name"]: entry["value"] for entry in event.get("attribData") or event["recipientData"][0]["attribData"]}
+    return {
+        entry["name"]: entry["value"] for entry in event.get("attribData") or event["recipientData"][0]["attribData"]
+    }
 
 
 def named(**values):
@@ -34,21 +36,28 @@ def named(**values):
 
 
 def email_block(subject):
-    to, sender = {"name": 'Zoë "Z"', "address": "ada@example.com"}, {"name": "Billing", "address": "billing@example.com"}
-    return {"subject": subject, "address": {"to": [to], "cc": [], "bcc": [], "from": sender, "replyTo": {"address": ""}}}
+    to = {"name": 'Zoë "Z"', "address": "ada@example.com"}
+    sender = {"name": "Billing", "address": "billing@example.com"}
+    return {
+        "subject": subject, "address": {"to": [to], "cc": [], "bcc": [], "from": sender, "replyTo": {"address": ""}}
+    }
 
 
 def test_credit_payloads_in_full(spark):
     details = [{"PHONE_NUMBER": 2025550199, "CREDIT_AMOUNT": "-25.5"}]
     written = payloads(spark, CREDIT_CAMPAIGN, BILL_CLOSE_DAY=1, CREDIT_DETAILS=details)
-    credit = dict(creditType="Trade In", creditName="Trade In", creditAmount=-25.5, lineLast4="0199", postingDate="06-2026")
+    credit = dict(
+        creditType="Trade In", creditName="Trade In", creditAmount=-25.5, lineLast4="0199", postingDate="06-2026"
+    )
     customer = dict(customerFirstName='Zoë "Z"', customerPlatform="portal", onlineRegistered="N", banLast4="1234")
     blocks = {
         "email": ({"scenarioName": ""}, {"emaildata": email_block("Your promotional credit update")}),
         "sms": ({}, {"smsData": {"details": {"contactData": {"phoneNumber": {"number": "2025550101"}}}}}),
     }
     for moc, (more, block) in blocks.items():
-        header = dict(source="billing", templateId="credit", transactionId=f"run-1:PENDING_CREDITS:90001234-{moc}", mechid="")
+        header = dict(
+            source="billing", templateId="credit", transactionId=f"run-1:PENDING_CREDITS:90001234-{moc}", mechid=""
+        )
         recipient = {"header": header | more, "notificationOption": [{"moc": moc}], **block}
         listed = named(**customer, credits=[{"sequence": 1, **credit}])
         assert written[moc] == {"event": {"recipientData": [recipient], "attribData": listed}}
@@ -70,7 +79,10 @@ def test_expiry_payloads_in_full(spark):
 
     def recipient(moc, template):
         ids = dict(templateId=template, transactionId=f"run-1:PROMOTION_EXPIRY:90001234-{moc}")
-        return {"header": dict(source="billing", scenarioName="PromotionExpiry", **ids), "notificationOption": [{"moc": moc}]}
+        return {
+            "header": dict(source="billing", scenarioName="PromotionExpiry", **ids),
+            "notificationOption": [{"moc": moc}],
+        }
 
     by_email = {**recipient("email", "expiry"), "emaildata": email_block("Your promotion is expiring")}
     assert written["email"] == {"event": {"recipientData": [by_email], "attribData": listed}}
@@ -81,14 +93,18 @@ def test_expiry_payloads_in_full(spark):
     assert written["sms"] == {"event": {"recipientData": [by_sms]}}
 
 
-@pytest.mark.parametrize(("close_day", "month"), [(15, "12-2026"), ("14", "01-2027"), (None, "01-2027"), ("x", "01-2027")])
+@pytest.mark.parametrize(
+    ("close_day", "month"), [(15, "12-2026"), ("14", "01-2027"), (None, "01-2027"), ("x", "01-2027")]
+)
 def test_a_credit_posts_next_month_once_the_bill_has_closed(spark, close_day, month):
     written = payloads(spark, CREDIT_CAMPAIGN, DECEMBER_15, BILL_CLOSE_DAY=close_day, CREDIT_DETAILS=[{}])
     assert attributes(written["sms"])["credits"][0]["postingDate"] == month
 
 
 def test_texts_and_ids_are_settings(spark):
-    texts = {"subject": "News", "source": "shop", "email_template": "t9", "default_platform": "app", "sender_name": "Us"}
+    texts = {
+        "subject": "News", "source": "shop", "email_template": "t9", "default_platform": "app", "sender_name": "Us"
+    }
     campaign = replace(CREDIT_CAMPAIGN, settings=overlay(CREDIT_CAMPAIGN.settings, {"message": texts}))
     text = json.dumps(payloads(spark, campaign)["email"])
     assert all(f'"{value}"' in text for value in texts.values())
@@ -108,13 +124,19 @@ def test_every_payload_reads_back_as_the_stated_values(spark, odd_dir, data_root
     data_dir = odd_dir if tables == "odd" else f"{data_root}/sf0.01"
     written = {row["transaction_id"]: row for row in records(getattr(queries, f"{kind}_payloads")(spark, data_dir))}
     lines, impacts = stated(data_dir, f"{kind}_message_lines"), stated(data_dir, "expiry_bill_impact")
-    impact_order = ("curr_bill_month", "next_bill_month", "current_total", "estimated_next_total", "promo_count", "expiring_total")
+    impact_order = (
+        "curr_bill_month", "next_bill_month", "current_total", "estimated_next_total", "promo_count", "expiring_total"
+    )
     for seq, messages in stated(data_dir, "fan_out_channels").items():
         for message in (each for each in messages if each["campaign_id"] == campaign_id):
             row = written.pop(message["transaction_id"])
-            name, platform, registered, last4, *bill, shown = attributes(json.loads(row["payload"], parse_float=Decimal)).values()
-            assert (name, registered, last4) == (message["first_name"], "NY"[message["online_registered"]], message["ban_last4"])
+            payload = json.loads(row["payload"], parse_float=Decimal)
+            name, platform, registered, last4, *bill, shown = attributes(payload).values()
+            assert (name, registered, last4) == (
+                message["first_name"], "NY"[message["online_registered"]], message["ban_last4"]
+            )
             assert bill == [impact[column] for impact in impacts[seq] for column in impact_order]
             assert [list(entry.values()) for entry in shown] == [list(line.values()) for line in lines[seq]]
-            assert (row["address"], row.get("platform", ""), row["shown_count"]) == (message["address"], platform, len(shown))
+            assert row["address"] == message["address"]
+            assert (row.get("platform", ""), row["shown_count"]) == (platform, len(shown))
     assert not written

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from billherald.operators.suppression import flag_suppressed
 from billherald.operators.privacy import with_ban_hash
+from billherald.operators.suppression import flag_suppressed
 from billherald.plans.campaigns import CREDIT_CAMPAIGN, EXPIRY_CAMPAIGN, STANDARD_CAMPAIGNS
 from billherald.queries.example import HASH_KEY, RUN, accepted_items
 from billherald.sources.exports import exports_of, parse_csv_lines
@@ -18,7 +18,9 @@ UNSCALABLE = re.compile("Cartesian|NestedLoop|EvalPython|SinglePartition|Broadca
 @pytest.fixture
 def warehouse(spark, data_root):
     """The sample tables, planned as if none were small enough to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"}):
+    with session_settings(
+        spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "999"}
+    ):
         yield Warehouse(spark, f"{data_root}/sf0.001")
 
 
@@ -32,19 +34,24 @@ def test_audiences_and_payloads_force_no_broadcast_single_task_or_python(warehou
 def test_the_day_and_billing_system_reach_the_scans(warehouse):
     credits = physical_plan(CREDIT_CAMPAIGN.candidates(warehouse, RUN).nested(), "formatted")
     assert "GreaterThanOrEqual(added_date,2026-09-02)" in credits and "EqualTo(bill_sys_geo_id,2)" in credits
-    assert "statements" not in credits and "struct<line_id:bigint,promo_id:string,status_cd:string,deleted_ind:string>" in credits
+    assert "statements" not in credits
+    assert "struct<line_id:bigint,promo_id:string,status_cd:string,deleted_ind:string>" in credits
     expiries = physical_plan(EXPIRY_CAMPAIGN.candidates(warehouse, RUN).nested(), "formatted")
     assert "LessThan(load_ts,2026-09-05T00:00)" in expiries
 
 
 def test_a_candidate_is_parsed_once_however_it_is_filtered(warehouse):
-    messages = EXPIRY_CAMPAIGN.messages(accepted_items(warehouse.spark, warehouse.location, EXPIRY_CAMPAIGN.campaign_id))
+    messages = EXPIRY_CAMPAIGN.messages(
+        accepted_items(warehouse.spark, warehouse.location, EXPIRY_CAMPAIGN.campaign_id)
+    )
     assert physical_plan(messages).count("parseJson") == 1
     lines = exports_of(warehouse.table("candidate_exports"), EXPIRY_CAMPAIGN.layout)
     assert physical_plan(parse_csv_lines(lines, EXPIRY_CAMPAIGN.layout).where("problem IS NULL")).count("from_csv") == 1
 
 
 def test_suppression_never_pairs_items_with_contacts(warehouse):
-    flagged = flag_suppressed(with_ban_hash(warehouse.table("work_items"), HASH_KEY), warehouse.table("contact_history"))
+    flagged = flag_suppressed(
+        with_ban_hash(warehouse.table("work_items"), HASH_KEY), warehouse.table("contact_history")
+    )
     plan = physical_plan(flagged, "formatted")
     assert set(re.findall("Join condition: (.*)", plan)) == {"None"} and not UNSCALABLE.search(plan)

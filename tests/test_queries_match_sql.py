@@ -1,5 +1,7 @@
 """Every query with a SQL statement gives exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from billherald.queries.catalog import QUERIES
@@ -9,14 +11,34 @@ from tests.support import assert_matches_statement, session_settings
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir) > 0
+def compare_selected(request, spark, data_dir):
+    """Compare the queries of the selected tests side by side, since one small query leaves most cores idle."""
 
+    def compare(name):
+        return assert_matches_statement(QUERIES[name](spark, data_dir), name, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_in_another_time_zone_without_broadcasts(spark, odd_dir, name):
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_matches(request, spark, data_root):
+    return compare_selected(request, spark, f"{data_root}/sf0.01")
+
+
+@pytest.fixture(scope="module")
+def odd_matches(request, spark, odd_dir):
     unusual = {"spark.sql.session.timeZone": "Pacific/Marquesas", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, unusual):
-        assert assert_matches_statement(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
+        return compare_selected(request, spark, odd_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_tables(sample_matches, name):
+    assert sample_matches[name].result() > 0
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_in_another_time_zone_without_broadcasts(odd_matches, name):
+    assert odd_matches[name].result() > 0

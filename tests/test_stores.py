@@ -4,8 +4,8 @@ from datetime import date, timedelta
 
 import pytest
 
-from billherald.operators.suppression import flag_suppressed, window_days
 from billherald.operators.privacy import with_ban_hash
+from billherald.operators.suppression import flag_suppressed, window_days
 from billherald.operators.validation import validate_required
 from billherald.plans.audiences import backfill_credit_audiences
 from billherald.plans.ledger import AudienceStates, ContactLedger
@@ -30,9 +30,13 @@ def test_the_ledger_takes_each_outcome_once_and_names_what_it_refuses(spark, fol
 
 def test_suppression_reads_the_ledger_with_each_campaigns_window(spark, folder):
     ledger = ContactLedger(spark, folder)
-    ledger.append_contacts("first", frame(spark, "contact_history", [contact(c, campaign_id=c) for c in ("SHORT", "USUAL")]))
+    ledger.append_contacts(
+        "first", frame(spark, "contact_history", [contact(c, campaign_id=c) for c in ("SHORT", "USUAL")])
+    )
     items = [work_item(1, day=day, campaign=campaign) for campaign in ("SHORT", "USUAL") for day in (-1, 3, 30, 31)]
-    flagged = flag_suppressed(with_ban_hash(frame(spark, "work_items", items), HASH_KEY), ledger.read(), window_days({"SHORT": 3}))
+    flagged = flag_suppressed(
+        with_ban_hash(frame(spark, "work_items", items), HASH_KEY), ledger.read(), window_days({"SHORT": 3})
+    )
     found = [row.suppressed for row in flagged.orderBy("campaign_id", "enqueued_ts").collect()]
     assert found == [False, True, False, False, False, True, True, False]
 
@@ -75,7 +79,8 @@ def test_query_parameters_are_values_and_never_sql(spark, odd_dir):
 
 
 def test_catalog_tables_get_the_declared_schema(spark, odd_dir):
-    spark.sql("SELECT 1 AS MARKET_ID, '2' AS BILL_CYCLE_ID, 3L AS BILL_CLOSE_DAY, 4 AS MORE").createOrReplaceGlobalTempView("bill_cycles")
+    foreign = spark.sql("SELECT 1 AS MARKET_ID, '2' AS BILL_CYCLE_ID, 3L AS BILL_CLOSE_DAY, 4 AS MORE")
+    foreign.createOrReplaceGlobalTempView("bill_cycles")
     cycles = CatalogWarehouse(spark, "global_temp").table("bill_cycles")
     assert cycles.collect() == [(2, 1, 3)] and cycles.dtypes == Warehouse(spark, odd_dir).table("bill_cycles").dtypes
 
@@ -90,7 +95,9 @@ def test_the_relational_history_needs_a_connection_and_counts_a_rewritten_row_on
 
 
 def test_required_columns_may_be_zero_or_false_but_not_blank_null_or_absent(spark):
-    rows = frame(spark, "zero int, no boolean, blank string, null_text string", [dict(zero=0, no=False, blank="\xa0\t")])
+    rows = frame(
+        spark, "zero int, no boolean, blank string, null_text string", [dict(zero=0, no=False, blank="\xa0\t")]
+    )
     checked = validate_required(rows, ["null_text", "zero", "no", "blank", "absent"]).first()
     assert checked.errors == [f"Missing required field: {name}" for name in ("null_text", "blank", "absent")]
     assert not checked.is_valid and validate_required(rows, []).first().is_valid

@@ -4,7 +4,8 @@ from collections import namedtuple
 
 import pytest
 
-from billherald.plans.processing import NotificationStore, Processor
+from billherald.plans.processing import Processor
+from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY
 from billherald.queries.statements import statement
 from billherald.sources.transports import RecordedAnswers
