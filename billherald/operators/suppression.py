@@ -141,22 +141,39 @@ def take_turns(
     Then a join drops every later item that a release blocks, and the others wait for the next pass.
     Ordinary accounts are done after one. Returns the decided rows of all passes.
     """
-    waiting, decided = rows, None
-    for number in count():
-        passed = decide(number, top_k(waiting, ["account"], ["message_seq"], turn_length, "place", ties=True))
-        decided = passed if decided is None else decided.unionByName(passed)
-        if passed.where(F.col("place") == turn_length).isEmpty():
-            return decided
-        progress = decided.groupBy("turn.account").agg(
-            F.max("turn.message_seq").alias("decided_to"),
-            F.max(F.when(F.col("released"), F.col("turn.until"))).alias("blocked_until"),
-            F.max_by("place", "turn.message_seq").alias("last_place"),
-        )
-        waiting = (
-            lookup(rows, progress.where(F.col("last_place") == turn_length), ["account"], "inner")
-            .where("message_seq > decided_to AND (blocked_until IS NULL OR turn.queued > blocked_until)")
-            .select(*rows.columns)
-        )
+
+    def next_pass(number: int, waiting: DataFrame) -> DataFrame:
+        return decide(number, top_k(waiting, ["account"], ["message_seq"], turn_length, "place", ties=True))
+
+    def some_turn_was_full(decided: DataFrame) -> bool:
+        return not decided.where(F.col("place") == turn_length).isEmpty()
+
+    first = next_pass(0, rows)
+    if not some_turn_was_full(first):
+        return first
+    # Later passes concern only the busy accounts, and don't read the rest of the batch again.
+    busy = materialize(_still_waiting(rows, first, turn_length), "waiting")
+    later = last = next_pass(1, busy)
+    for number in count(2):
+        if not some_turn_was_full(last):
+            break
+        last = next_pass(number, _still_waiting(busy, later, turn_length))
+        later = later.unionByName(last)
+    return first.unionByName(later)
+
+
+def _still_waiting(rows: DataFrame, decided: DataFrame, turn_length: int) -> DataFrame:
+    """The rows after those decided so far that no release blocks."""
+    progress = decided.groupBy("turn.account").agg(
+        F.max("turn.message_seq").alias("decided_to"),
+        F.max(F.when(F.col("released"), F.col("turn.until"))).alias("blocked_until"),
+        F.max_by("place", "turn.message_seq").alias("last_place"),
+    )
+    return (
+        lookup(rows, progress.where(F.col("last_place") == turn_length), ["account"], "inner")
+        .where("message_seq > decided_to AND (blocked_until IS NULL OR turn.queued > blocked_until)")
+        .select(*rows.columns)
+    )
 
 
 def release_in_order(heads: DataFrame) -> DataFrame:

@@ -58,6 +58,7 @@ class PromotionState:
         split = materialize(waiting, "months", partition_by="load_month")
         for name in sorted(row.load_month for row in split.select("load_month").distinct().collect()):
             self.merge(name, split.where(F.col("load_month") == name).drop("load_month"))
+        self.versions.snapshot()
 
     def read(self) -> DataFrame:
         return live_promotions(self.versions.read())
