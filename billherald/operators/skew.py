@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from billherald.functions.times import time_slice
 
 _SALTS = 256
+_PIECES_PER_SPLIT = 8
 
 
 def lookup(
@@ -37,10 +38,11 @@ def lookup(
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
 
-    A scan that already fills the cluster is left alone, so large inputs are not shuffled.
+    A scan that already fills the cluster is left alone, so large inputs are not shuffled. A small one is
+    cut into only a few pieces per split, so that a large cluster doesn't turn it into countless small files.
     """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() <= cores else scanned
+    cores, splits = scanned.sparkSession.sparkContext.defaultParallelism, scanned.rdd.getNumPartitions()
+    return scanned.repartition(min(cores, _PIECES_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else scanned
 
 
 def nulls_high(names: Sequence[str]) -> Column:
