@@ -5,6 +5,7 @@ Keys come from the environment and not from arguments, which other users of a ma
 
 from __future__ import annotations
 
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -173,4 +174,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for option in (*required, *further):
             command.add_argument(f"--{option}", required=option in required, **OPTIONS[option])
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.action(build_session(), args)

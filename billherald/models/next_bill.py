@@ -16,6 +16,9 @@ from billherald.functions.money import median_of
 from billherald.operators.bills import CHANGE_KINDS, promotion_changes, with_promotion_changes
 from billherald.session import materialize
 
+# The changes in promotions, and how far the previous bill lay from the usual and from the lowest one.
+INPUT_COUNT = len(CHANGE_KINDS) + 2
+
 # Bills scatter in proportion to their size, but those below about this amount no less than it does.
 _SMALL_BILL = 100.0
 
@@ -37,10 +40,14 @@ def examples(bills: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> LinearRegressionModel:
-    """Fit the change from the previous bill by weighted least squares, in one pass over the examples."""
-    change = (F.col("actual_balance") - F.col("previous_balance")).cast("double")
-    labelled = training.withColumns({"features": array_to_vector("inputs"), "label": change})
-    return LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-3).fit(labelled)
+    """Fit the change from the previous bill by weighted least squares, in one pass over the examples.
+
+    One neutral example is added, so that without any others the model repeats the previous bill.
+    """
+    labelled = training.selectExpr("inputs", "double(actual_balance - previous_balance) AS label", "weight")
+    neutral = training.sparkSession.range(1).select(F.array_repeat(F.lit(0.0), INPUT_COUNT), F.lit(0.0), F.lit(1.0))
+    regression = LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, regParam=1e-3)
+    return regression.fit(labelled.union(neutral).withColumn("features", array_to_vector("inputs")))
 
 
 def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:

@@ -39,9 +39,12 @@ def with_traits(messages: DataFrame) -> DataFrame:
 def fit(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression on hashed traits, so that an unseen domain needs no entry in a dictionary.
 
-    Like examples are counted first, and the solver then passes over the counts instead of the messages.
+    Like examples are counted first, and the solver then passes over the counts instead of the messages. Half a
+    message of each outcome is added as a prior, so that there is a model even if one outcome never occurred.
     """
-    counts = materialize(examples.groupBy(*TRAITS, F.col("rejected").cast("double").alias("label")).count(), "traits")
+    observed = examples.groupBy(*TRAITS, F.col("rejected").cast("double").alias("label")).count()
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS count")
+    counts = materialize(observed.unionByName(prior, allowMissingColumns=True), "traits")
     hasher = FeatureHasher(inputCols=TRAITS, outputCol="features", numFeatures=2**14)
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=1e-4, standardization=False, tol=1e-4

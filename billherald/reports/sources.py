@@ -83,14 +83,14 @@ def dominant_values(transactions: DataFrame, least_share: float = 0.0075) -> Dat
             *(F.call_function("approx_top_k_accumulate", value, size).alias(kind) for kind, value in values.items()),
         )
     )
-    merged = filled.agg(
+    # Spark cannot combine no sketches at all. With a grouping, a task that gets none gives no row instead.
+    merged = filled.groupBy(F.lit(True)).agg(
         F.sum("rows").alias("total_rows"),
         *(F.call_function("approx_top_k_combine", F.col(kind), size).alias(kind) for kind in values),
     )
     estimates = (F.call_function("approx_top_k_estimate", F.col(kind), most_reported).alias(kind) for kind in values)
     return (
-        merged.where("total_rows > 0")
-        .select("total_rows", *estimates)
+        merged.select("total_rows", *estimates)
         .unpivot("total_rows", list(values), "kind", "estimates")
         .select("kind", F.inline("estimates").alias("key_text", "estimated_rows"), "total_rows")
         .where(F.col("key_text").isNotNull() & (F.col("estimated_rows") >= least_share * F.col("total_rows")))

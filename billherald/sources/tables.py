@@ -7,6 +7,7 @@ deleted. Like streaming checkpoints, this needs a file system that renames folde
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+log = logging.getLogger(__name__)
+
 LOAD_COLUMN = "load_id"
 
 
@@ -85,6 +88,7 @@ class LoadTable:
         target, _ = self._locate(self._folder(load_id))
         if files.exists(target) or not files.rename(source, target):
             raise OSError(f"Could not publish load {load_id} of {self.path}; is another job writing it?")
+        log.info("Published load %s of %s", load_id, self.path)
 
 
 class KeyedTable:

@@ -13,7 +13,7 @@ from billherald.reports.contacts import rolling_reach
 from billherald.reports.sources import dominant_values
 from tests.builders import START
 from tests.odd_tables import ban_hash
-from tests.support import database, frame
+from tests.support import database, frame, session_settings
 
 
 @pytest.fixture(params=["odd", "sf0.1"])
@@ -103,6 +103,13 @@ def test_dominant_values_among_far_more_than_the_sketch_tracks(spark):
     assert found == pytest.approx({"-1": 150_000, "EARLY": 4500}, abs=451)
 
 
+@pytest.mark.parametrize("count", [0, 3])
+def test_dominant_values_when_some_tasks_get_no_rows(spark, count):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = dominant_values(frame(spark, "promo_transactions", [dict(acct_id=7)] * count)).collect()
+    assert found == [("account", "7", 3, 3)][:count]
+
+
 def test_the_screen_misses_no_recent_contact_and_marks_few_others(spark, data_dir):
     tables = database(data_dir)
     recent = set(tables.sql(statement("latest_contact")).select("campaign_id, ban_hash").fetchall())

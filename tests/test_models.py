@@ -90,6 +90,15 @@ def test_held_out_answers_change_no_score_and_a_new_domain_gets_one(spark, folde
     assert first["a@good.example"] < first["a@new.example"] < first["a@gone.example"]
 
 
+def test_models_with_nothing_to_learn_from_fall_back_on_their_priors(spark, folder):
+    statements = [dict(cycle_date=date(2026, month, 1), balance_due=Decimal(10 * month)) for month in (1, 2)]
+    bills = account_bills(frame(spark, "accounts", [dict(acct_id=1, bill_sys_geo_id=2, statements=statements)]), 2)
+    predicted = next_bill.train_and_evaluate(bills, frame(spark, "promo_transactions", []), folder)
+    assert predicted.first().predicted_balance == 10
+    message = rejection.with_traits(frame(spark, "moc string, address string, rejected boolean", [dict(address="1")]))
+    assert rejection.score(rejection.fit(message.limit(0)), message).first().rejection_probability == pytest.approx(0.5)
+
+
 def test_planted_charges_are_unusual_and_ended_promotions_are_not(spark):
     draw, accounts, transactions = random.Random(4), [], []
     for number in range(600):
