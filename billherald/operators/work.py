@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billherald.functions.messages import derived_id, idempotency_key
+from billherald.functions.messages import derived_id, idempotency_key, run_of
 from billherald.functions.parsing import computed_once
 from billherald.functions.secrets import encrypt, try_decrypt
 from billherald.operators.candidates import read_contexts
@@ -26,6 +26,8 @@ ENVELOPE_DEFAULTS = {"ban": "", "account_id": "", "attempt_count": 0, "manual_ru
 
 STANDARD_ROUTES = {layout.campaign_id: layout for layout in LAYOUTS}
 
+_FEW_RUNS = 100
+
 # Spark's JSON reader otherwise refuses texts of over 20 million characters.
 _ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
@@ -90,17 +92,29 @@ def readable_items(opened: DataFrame) -> DataFrame:
     return opened.where("readable").select(*QUEUE_COLUMNS, *ENVELOPE)
 
 
+def with_key_run(items: DataFrame) -> DataFrame:
+    """Add ``key_run``, the run that an item's key names. A table of seen keys is searched by it."""
+    return items.withColumn("key_run", run_of("idempotency_key"))
+
+
+def _of_same_runs(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """Equal keys name the same run. If a batch has few runs, Parquet can skip the keys of all the others."""
+    runs = with_key_run(items).select("key_run").distinct().take(_FEW_RUNS + 1)
+    return seen.where(F.col("key_run").isin([row.key_run for row in runs])) if len(runs) <= _FEW_RUNS else seen
+
+
 def repeated_keys(items: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """The idempotency keys that come more than once, each with the ``first_seq`` that may pass.
 
-    For a key that is already in ``seen`` none may, and ``first_seq`` is null. Only two narrow columns are
-    read, and only repeated keys are kept, so the result is small next to the items.
+    For a key among the ``seen`` items, stored :func:`with_key_run`, none may and ``first_seq`` is null. Only
+    two narrow columns are read, and only repeated keys are kept, so the result is small next to the items.
     """
     keys = items.groupBy("idempotency_key").agg(F.min("message_seq").alias("first_seq"), F.count("*").alias("times"))
     if seen is not None:
         # The batch is the side that is built or broadcast, so the keys of the past need no shuffle.
-        known = seen.select("idempotency_key").join(keys, "idempotency_key", "left_semi").distinct()
-        keys = keys.join(known.withColumn("known", F.lit(True)), "idempotency_key", "left").selectExpr(
+        known = _of_same_runs(seen, items).join(keys, "idempotency_key", "left_semi")
+        marks = known.selectExpr("idempotency_key", "true AS known").distinct()
+        keys = keys.join(marks, "idempotency_key", "left").selectExpr(
             "idempotency_key", "IF(known, NULL, first_seq) AS first_seq", "IF(known, times + 1, times) AS times"
         )
     return keys.where("times > 1")

@@ -9,7 +9,7 @@ from billherald.functions.text import stripped
 from billherald.operators.privacy import with_ban_hash
 from billherald.operators.skew import lookup
 from billherald.operators.suppression import TURN_LENGTH, release_in_order, take_turns, with_blocker, with_turn
-from billherald.operators.work import dedupe_work, readable_items
+from billherald.operators.work import dedupe_work, readable_items, with_key_run
 from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
 from billherald.session import materialize
@@ -54,14 +54,15 @@ class DedupeWork(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.first_items = LoadTable(spark, f"{folder}/first_items", ddl(TABLES["work_items"]))
+        schema = ddl({**TABLES["work_items"], "key_run": "string"})
+        self.first_items = LoadTable(spark, f"{folder}/first_items", schema)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         seen = self.first_items.read() if self.first_items.loads() else None
-        self.first_items.append(load_id, dedupe_work(batch, seen))
+        self.first_items.append(load_id, with_key_run(dedupe_work(batch, seen)))
 
     def result(self) -> DataFrame:
-        return self.first_items.read()
+        return self.first_items.read().drop("key_run")
 
 
 def dedupe_within(stream: DataFrame, delay: str) -> DataFrame:

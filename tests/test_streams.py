@@ -4,6 +4,7 @@ from collections import namedtuple
 
 import pytest
 
+from billherald.operators.work import dedupe_work, with_key_run
 from billherald.plans.processing import Processor
 from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY
@@ -15,7 +16,7 @@ from billherald.streaming.feeds import CompletedPromotions, FirstCredits, Latest
 from billherald.streaming.work import DedupeWork, ProcessWork, SuppressWork, dedupe_within
 from tests.builders import work_item
 from tests.fake_service import stopped_at
-from tests.support import add_file, assert_matches_statement, database
+from tests.support import add_file, assert_matches_statement, database, frame
 
 
 def processor(tables, folder):
@@ -86,6 +87,13 @@ def test_either_source_of_overdue_work_may_run_ahead(spark, odd_rows, odd_dir, f
     assert_stated_result(result, "overdue_work_stream", odd_dir)
 
 
+@pytest.mark.parametrize("run_count", [4, 300])
+def test_seen_keys_are_found_whether_a_batch_has_few_runs_or_many(spark, run_count):
+    items = frame(spark, "work_items", [work_item(seq) for seq in range(run_count)])
+    fresh = dedupe_work(items, seen=with_key_run(items.where("message_seq != 2")))
+    assert [row.message_seq for row in fresh.collect()] == [2]
+
+
 def test_deduplication_with_bounded_state(spark, folder):
     for rows in ([work_item(1), work_item(2)], [work_item(3, run="run-1", day=1), work_item(4, day=1)]):
         add_file(folder, "work_items", rows)
