@@ -3,7 +3,9 @@ SELECT *,
     upper(trim(promo_id, ' ')) AS promo_key,
     upper(trim(status_cd, ' ')) AS status,
     coalesce(upper(trim(deleted_ind, ' ')) = 'Y', false) AS deleted,
-    coalesce(applied_count = total_count AND total_count > 0 AND credit_start_seq = 1 AND status = 'F', false) AS completed,
+    coalesce(
+        applied_count = total_count AND total_count > 0 AND credit_start_seq = 1 AND status = 'F', false
+    ) AS completed,
     load_ts::DATE AS load_date,
     row_number() OVER (
         PARTITION BY line_id, promo_key, promo_seq

@@ -6,7 +6,9 @@ SELECT a.added_date, l.ban, max(l.acct_id) AS acct_id, max(l.curr_fan_id) AS cur
     max(p.email) AS cg_email, max(p.first_name) AS cg_first_nm, max(p.phone) AS cg_phone_nbr,
     max(p.profile_login) AS cg_profile_slid, max(p.responder_ind) AS cg_fn_ind,
     list(
-        struct_pack(a.promo_id, l.phone_number, srv_accs_id := l.line_id, a.credit_amount, a.effective_date, a.added_date)
+        struct_pack(
+            a.promo_id, l.phone_number, srv_accs_id := l.line_id, a.credit_amount, a.effective_date, a.added_date
+        )
         ORDER BY l.phone_number, a.promo_id, l.line_id, a.credit_amount, a.effective_date
     ) AS credit_details,
     count(DISTINCT l.line_id) AS line_count,

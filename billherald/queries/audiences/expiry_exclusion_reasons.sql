@@ -3,10 +3,13 @@ SELECT load_date, reason, count(*) AS transaction_count
 FROM (
     SELECT load_date,
         CASE
-            WHEN NOT EXISTS (FROM trade_in_ids p WHERE p.promo_key = t.promo_key AND p.promo_key <> '') THEN 'NOT_TRADE_IN'
+            WHEN NOT EXISTS (FROM trade_in_ids p WHERE p.promo_key = t.promo_key AND p.promo_key <> '')
+                THEN 'NOT_TRADE_IN'
             WHEN NOT completed THEN 'NOT_COMPLETED'
             WHEN deleted THEN 'DELETED'
-            WHEN version_nbr > min(version_nbr) OVER (PARTITION BY load_date, line_id, promo_key, promo_seq, completed, deleted)
+            WHEN version_nbr > min(version_nbr) OVER (
+                PARTITION BY load_date, line_id, promo_key, promo_seq, completed, deleted
+            )
                 THEN 'OLDER_VERSION'
             WHEN NOT EXISTS (FROM addressable_lines l WHERE l.line_id = t.line_id AND l.acct_id = t.acct_id)
                 THEN 'NO_ELIGIBLE_LINE'

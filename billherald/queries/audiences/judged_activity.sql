@@ -7,7 +7,8 @@ SELECT a.*,
         WHEN NOT EXISTS (FROM trade_in_ids p WHERE p.promo_key = upper(trim(a.promo_id, ' '))) THEN 'NOT_TRADE_IN'
         WHEN EXISTS (
             FROM coded_transactions t
-            WHERE t.line_id = a.line_id AND t.promo_key = upper(trim(a.promo_id, ' ')) AND t.status = 'E' AND NOT t.deleted
+            WHERE t.line_id = a.line_id AND t.promo_key = upper(trim(a.promo_id, ' ')) AND t.status = 'E'
+                AND NOT t.deleted
         ) THEN 'EVER_EXPIRED'
     END AS failed_rule
 FROM pending_activity a

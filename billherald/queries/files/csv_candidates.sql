@@ -20,7 +20,10 @@ named AS (
             WHEN json_valid(replace(rest[6], '""', '"')) THEN 'REPAIRED'
             ELSE 'UNREADABLE'
         END AS details_state,
-        CASE details_state WHEN 'PARSED' THEN rest[6] WHEN 'REPAIRED' THEN replace(rest[6], '""', '"') END AS details_text
+        CASE details_state
+            WHEN 'PARSED' THEN rest[6]
+            WHEN 'REPAIRED' THEN replace(rest[6], '""', '"')
+        END AS details_text
     FROM split
 )
 SELECT *, coalesce(json_extract(details_text, '$[*]'), []) AS details,

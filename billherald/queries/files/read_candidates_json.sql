@@ -1,7 +1,10 @@
 -- uses: json_candidates
-SELECT file_name, c ->> 'BAN' AS ban, try_cast(c ->> 'ACCT_ID' AS BIGINT) AS acct_id, c ->> 'CURR_FAN_ID' AS curr_fan_id,
-    c ->> 'PLATFORM_HANDLER' AS platform_handler, try_cast(c ->> 'CURRENT_CREDIT_COUNT' AS BIGINT) AS current_credit_count,
-    try_cast(c ->> 'BILL_CYCLE_ID' AS BIGINT) AS bill_cycle_id, try_cast(c ->> 'BILL_CLOSE_DAY' AS INT) AS bill_close_day,
+SELECT file_name, c ->> 'BAN' AS ban, try_cast(c ->> 'ACCT_ID' AS BIGINT) AS acct_id,
+    c ->> 'CURR_FAN_ID' AS curr_fan_id,
+    c ->> 'PLATFORM_HANDLER' AS platform_handler,
+    try_cast(c ->> 'CURRENT_CREDIT_COUNT' AS BIGINT) AS current_credit_count,
+    try_cast(c ->> 'BILL_CYCLE_ID' AS BIGINT) AS bill_cycle_id,
+    try_cast(c ->> 'BILL_CLOSE_DAY' AS INT) AS bill_close_day,
     c ->> 'CG_EMAIL' AS cg_email, c ->> 'CG_FIRST_NM' AS cg_first_nm, c ->> 'CG_PHONE_NBR' AS cg_phone_nbr,
     c ->> 'CG_PROFILE_SLID' AS cg_profile_slid,
     CASE c ->> 'CG_FN_IND' WHEN 'true' THEN true WHEN 'false' THEN false END AS cg_fn_ind,

@@ -7,8 +7,12 @@ SELECT *,
     END AS finding
 FROM (
     SELECT transaction_id,
-        (SELECT count(*) FROM contact_history h WHERE h.transaction_id = t.transaction_id AND status = 'CONTACTED') AS recorded_count,
-        (SELECT count(*) FROM delivery_attempts a WHERE a.transaction_id = t.transaction_id AND http_status < 300) AS accepted_count
+        (
+            SELECT count(*) FROM contact_history h WHERE h.transaction_id = t.transaction_id AND status = 'CONTACTED'
+        ) AS recorded_count,
+        (
+            SELECT count(*) FROM delivery_attempts a WHERE a.transaction_id = t.transaction_id AND http_status < 300
+        ) AS accepted_count
     FROM (SELECT transaction_id FROM contact_history UNION SELECT transaction_id FROM delivery_attempts) t
     WHERE transaction_id IS NOT NULL AND split_part(transaction_id, ':', 1) IN (
         SELECT split_part(transaction_id, ':', 1) FROM contact_history WHERE transaction_id IS NOT NULL

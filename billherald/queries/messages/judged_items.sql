@@ -12,9 +12,12 @@ SELECT * EXCLUDE (source_context, details_value),
         WHEN json_type(c) <> 'OBJECT'
             OR json_type(details_value) NOT IN ('ARRAY', 'NULL') AND details_value::VARCHAR <> '""'
             OR len([d FOR d IN details IF json_type(d) <> 'OBJECT']) > 0
-            OR (c ->> 'CURRENT_BILL_CYCLE_DATE') <> '' AND try_strptime(c ->> 'CURRENT_BILL_CYCLE_DATE', '%Y-%m-%d') IS NULL
+            OR (c ->> 'CURRENT_BILL_CYCLE_DATE') <> ''
+                AND try_strptime(c ->> 'CURRENT_BILL_CYCLE_DATE', '%Y-%m-%d') IS NULL
             OR len([
-                n FOR n IN [c ->> 'CURRENT_TOTAL_BALANCE_DUE', c ->> 'CURRENT_PROMO_COUNT', c ->> 'COMPLETED_PROMO_COUNT']
+                n FOR n IN [
+                    c ->> 'CURRENT_TOTAL_BALANCE_DUE', c ->> 'CURRENT_PROMO_COUNT', c ->> 'COMPLETED_PROMO_COUNT'
+                ]
                     || [d ->> 'CREDIT_AMOUNT' FOR d IN details]
                 IF NOT regexp_full_match(n, '(-?([0-9]+\.?[0-9]*|\.[0-9]+))?')
             ]) > 0

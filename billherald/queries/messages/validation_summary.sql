@@ -2,7 +2,9 @@
 WITH checked AS (FROM validate_required_fields JOIN work_items USING (message_seq)),
 commonest AS (
     SELECT run_id, campaign_id, list(text ORDER BY times DESC, text)[:3] AS top_errors
-    FROM (SELECT *, count(*) AS times FROM (SELECT run_id, campaign_id, unnest(errors) AS text FROM checked) GROUP BY ALL)
+    FROM (
+        SELECT *, count(*) AS times FROM (SELECT run_id, campaign_id, unnest(errors) AS text FROM checked) GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT run_id, campaign_id, count(*) FILTER (is_valid) AS valid_count, count(*) FILTER (NOT is_valid) AS invalid_count,

@@ -13,4 +13,5 @@ walk AS (
         if(NOT now_held AND q.delivered_count > 0, q.enqueued_ts, w.reached_ts)
     FROM walk w JOIN queue q ON q.ban_hash = w.ban_hash AND q.place = w.place + 1
 )
-SELECT message_seq, idempotency_key, ban_hash, campaign_id, enqueued_ts, held FROM queue JOIN walk USING (ban_hash, place)
+SELECT message_seq, idempotency_key, ban_hash, campaign_id, enqueued_ts, held FROM queue JOIN walk
+    USING (ban_hash, place)

@@ -15,5 +15,6 @@ pairs AS (
 )
 SELECT p.*, count(f.acct_id) AS ended_count, (-coalesce(sum(f.credit_amount), 0))::DECIMAL(18, 2) AS explained
 FROM pairs p
-LEFT JOIN finished_trade_ins f ON f.acct_id = p.acct_id AND f.status_date >= p.previous_date AND f.status_date < p.cycle_date
+LEFT JOIN finished_trade_ins f ON f.acct_id = p.acct_id AND f.status_date >= p.previous_date
+    AND f.status_date < p.cycle_date
 GROUP BY ALL

@@ -18,5 +18,6 @@ periods AS (
     GROUP BY ALL
 )
 SELECT line_id, promo_key, promo_seq, valid_from,
-    lead(valid_from) OVER (PARTITION BY line_id, promo_key, promo_seq ORDER BY valid_from) AS valid_to, status, event_days
+    lead(valid_from) OVER (PARTITION BY line_id, promo_key, promo_seq ORDER BY valid_from) AS valid_to, status,
+    event_days
 FROM periods
