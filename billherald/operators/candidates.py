@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +94,17 @@ def summarize_records(rows: DataFrame, details: Column, extra_fields: Sequence[s
 
     Rows bring ``record``, a struct of the candidate's fields as text. ``details`` are its :func:`detail_entries`.
     """
+    names = tuple(rows.schema["record"].dataType.names)
+    values, problem, candidate = _summary_columns(names, tuple(extra_fields))
+    read = rows.withColumn("entries", details).withColumn("values", values)
+    return read.withColumns({"problem": problem, "candidate": candidate}).drop("entries", "values")
+
+
+@cache
+def _summary_columns(record_fields: tuple[str, ...], extra_fields: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """The typed ``values``, the problem and the brief. They are kept, since every batch needs the same."""
     record, entries, values = F.col("record"), F.col("entries"), F.col("values")
-    texts = {name.lower(): record[name] for name in rows.schema["record"].dataType.names}
+    texts = {name.lower(): record[name] for name in record_fields}
     typed = {name: kind for name, kind in BRIEF_SCALARS.items() if name in texts and kind != "string"}
 
     def add_amount(so_far: Column, text: Column) -> Column:
@@ -123,12 +132,7 @@ def summarize_records(rows: DataFrame, details: Column, extra_fields: Sequence[s
         "detail_total": F.coalesce(stored_total.try_cast(MONEY), values.detail_total),
         "first_details": typed_details(first_details(entries), SHOWN_DETAIL_FIELDS),
     }
-    return (
-        rows.withColumn("entries", details)
-        .withColumn("values", read)
-        .withColumns({"problem": problem, "candidate": brief(known, extra_fields)})
-        .drop("entries", "values")
-    )
+    return read, problem, brief(known, extra_fields)
 
 
 def read_contexts(

@@ -72,14 +72,14 @@ class Audience:
 
     def nested(self) -> DataFrame:
         """Whole candidates in the campaign's layout, details sorted. An account's details must fit in a row."""
-        accounts = self.summary(**{self.layout.details_field: self._nest_details(F.col("copies"))})
+        accounts = self.summary(**{self.layout.details_field: self._nest_details("copies")})
         return accounts.select(*self.keys[:-1], *(n for n in self.layout.columns if n in accounts.columns))
 
     def abridged(self) -> DataFrame:
         """The summary, with only the details that a message shows."""
         order = [F.col(name).asc_nulls_last() for name in self._detail_order]
         firsts = top_k(self.lines, self.keys, order, SHOWN_DETAILS, "place").groupBy(*self.keys)
-        shown = first_details(self._nest_details(F.least("copies", F.lit(SHOWN_DETAILS))))
+        shown = first_details(self._nest_details(f"least(copies, {SHOWN_DETAILS})"))
         return lookup(self.summary(), firsts.agg(shown.alias(self.layout.details_field)), self.keys, nulls_match=True)
 
     def detail_pages(self, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -95,9 +95,8 @@ class Audience:
             "dealt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(batch)))
         )
         page = F.pmod(F.xxhash64(*fields, "dealt"), F.coalesce("pages", F.lit(1)))
-        copies = F.least(F.col("copies") - F.col("dealt"), F.lit(batch))
         return batches.groupBy(*self.keys, page.alias("page")).agg(
-            self._nest_details(copies).alias(self.layout.details_field)
+            self._nest_details(f"least(copies - dealt, {batch})").alias(self.layout.details_field)
         )
 
     def paged(self, page_size: int = PAGE_SIZE, **aggregates: Column) -> DataFrame:
@@ -122,12 +121,12 @@ class Audience:
         leading = self.layout.detail_order
         return [*leading, *(name for name in self.layout.detail_fields if name not in leading)]
 
-    def _nest_details(self, copies: Column) -> Column:
-        """Aggregate: the sorted details of a group. Copies are made only after the shuffle and the sort."""
-        counted = F.struct(nulls_high(self._detail_order).alias("detail"), copies.cast("int").alias("copies"))
+    def _nest_details(self, copies: str) -> Column:
+        """Aggregate: a group's sorted details, each as often as the SQL expression ``copies`` says.
 
-        def repeated(entry: Column) -> Column:
-            detail = F.struct(*(entry.detail[name].alias(name) for name in self.layout.detail_fields))
-            return F.array_repeat(detail, entry.copies)
-
-        return F.flatten(F.transform(F.sort_array(F.collect_list(counted)), repeated))
+        The copies are made only after the shuffle and the sort.
+        """
+        counted = f"struct({nulls_high(self._detail_order)} AS detail, int({copies}) AS copies)"
+        detail = ", ".join(f"entry.detail.{name} AS {name}" for name in self.layout.detail_fields)
+        repeated = f"entry -> array_repeat(struct({detail}), entry.copies)"
+        return F.expr(f"flatten(transform(sort_array(collect_list({counted})), {repeated}))")

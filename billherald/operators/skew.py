@@ -45,10 +45,10 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(min(cores, _PIECES_PER_SPLIT * splits)) if 0 < 2 * splits <= cores else scanned
 
 
-def nulls_high(names: Sequence[str]) -> Column:
-    """The named columns as a struct that compares them in order, with null above every value."""
+def nulls_high(names: Sequence[str]) -> str:
+    """SQL for a struct of the named columns that compares them in order, with null above every value."""
     members = ", ".join(f"`{name}` IS NULL AS `{name}_is_null`, `{name}`" for name in names)
-    return F.expr(f"struct({members})")
+    return f"struct({members})"
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -57,7 +57,7 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggrega
     This is an aggregate and not a window, so each task reduces its own rows before the shuffle.
     """
     grouped = rows.groupBy(*keys).agg(
-        F.max(nulls_high(order)).alias("_newest"), *(value.alias(name) for name, value in aggregates.items())
+        F.expr(f"max({nulls_high(order)}) AS _newest"), *(value.alias(name) for name, value in aggregates.items())
     )
     return grouped.select(*keys, *(f"_newest.{name}" for name in order), *aggregates)
 

@@ -147,6 +147,16 @@ def promo_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _account_summary(EXPIRY_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN))
 
 
+def nest_credit_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's pending credits in sorted pages, which hold an account of any size."""
+    return CREDIT_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).materialized().detail_pages()
+
+
+def nest_promo_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's ended promotions in sorted pages, which hold an account of any size."""
+    return EXPIRY_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).materialized().detail_pages()
+
+
 def latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest contact per campaign and account inside the window that ends with the run."""
     recent = suppression.recent_contacts(*_tables(spark, data_dir, "contact_history"), RUN.now)

@@ -11,11 +11,13 @@ from billherald.operators import suppression
 from billherald.operators.linking import connected_components, linked_accounts
 from billherald.operators.skew import lookup, running, top_k
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS
+from billherald.queries import steps
 from billherald.queries.example import RUN
+from billherald.queries.statements import statement
 from billherald.session import materialize
 from billherald.sources.warehouse import Warehouse
 from tests.builders import START, one_account
-from tests.support import assert_same_rows, frame, physical_plan, records, session_settings, write_tables
+from tests.support import assert_same_rows, database, frame, physical_plan, records, session_settings, write_tables
 
 # Makes a few hundred thousand rows count as a large, skewed join.
 SMALL_THRESHOLDS = {
@@ -114,6 +116,15 @@ def test_pages_and_briefs_hold_what_whole_candidates_do(spark, odd_dir, campaign
     assert_same_rows(records(audience.abridged().select(*whole.columns)), records(shown))
 
 
+@pytest.mark.parametrize(
+    ("query", "audience"),
+    [(steps.nest_credit_details, "pending_credit_audience"), (steps.nest_promo_details, "promotion_expiry_audience")],
+)
+def test_an_ordinary_account_has_all_its_details_in_order_on_one_page(spark, odd_dir, query, audience):
+    stated = database(odd_dir).sql(f"SELECT DISTINCT ban, 0 AS page, COLUMNS('_details') FROM ({statement(audience)})")
+    assert_same_rows(records(query(spark, odd_dir)), stated.to_arrow_table().to_pylist())
+
+
 def test_even_copies_of_one_detail_are_spread_over_pages(spark, folder):
     warehouse = Warehouse(spark, write_tables(folder, one_account(lines=1, profiles=2000)))
     pages = STANDARD_CAMPAIGNS[0].candidates(warehouse, RUN).detail_pages(page_size=200)

@@ -1,6 +1,7 @@
 """Every query with a SQL statement gives exactly that statement's rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,11 @@ from tests.support import assert_matches_statement, session_settings
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+def test_a_query_without_a_statement_has_a_test_of_its_own():
+    tests = "".join(path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in QUERIES if name not in STATED and name not in tests] == []
+
+
 def compare_selected(request, spark, data_dir):
     """Compare the queries of the selected tests side by side, since one small query leaves most cores idle."""
 
