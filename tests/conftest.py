@@ -15,8 +15,9 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
+    """A session that, like a cluster, runs a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """Stand-ins for the notification service, and a way to stop a job part-way. None of them opens a port."""
 
 import json
+import os
 import sys
 import uuid
 from contextlib import contextmanager
@@ -47,6 +48,22 @@ class ScriptedService(Transport):
         return len(list(self.folder.iterdir()))
 
 
+class LosingAWorker(ScriptedService):
+    """Ends its own worker process once, just after the service has taken the message with the given key."""
+
+    def __init__(self, folder, script, fatal_key):
+        super().__init__(folder, script)
+        self.fatal_key = fatal_key
+        self.lost = Path(folder, "lost")
+
+    def send(self, request):
+        answer = super().send(request)
+        if request.idempotency_key == self.fatal_key and not self.lost.exists():
+            self.lost.touch()
+            os._exit(1)
+        return answer
+
+
 @contextmanager
 def stopped_at(table_path, published):
     """Expect the job inside to die as it writes the table, just before or just after the load is published."""
