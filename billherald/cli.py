@@ -59,7 +59,7 @@ OPTIONS = {
     "collapse-lookups": dict(action="store_true", help="let no second profile or platform row double a line"),
     "limit": dict(type=int, default=0, help="lines to take from each file; 0 takes all"),
     "multiline": dict(action="store_true", help="allow line breaks inside quoted fields"),
-    "interval": dict(help="keep running and look for work this often, as in '30 seconds'"),
+    "interval": dict(help="keep running and look for work this often, as in '10 minutes'"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
 }
 _RUN = ("run-id", "now", "activity-date", "load-date")

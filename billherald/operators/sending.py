@@ -24,6 +24,14 @@ HELD = "HELD"
 CONSUMED_COLUMNS = ("payload", "route", "tries_used")
 
 
+class Message(NamedTuple):
+    transaction_id: str
+    payload: str
+    route: Any
+    tries_used: int = 0
+    turn: dict[str, Any] | None = None
+
+
 class Outcome(NamedTuple):
     result: str
     attempts: int
@@ -31,14 +39,14 @@ class Outcome(NamedTuple):
     last_sent_micros: int | None = None
 
 
-OUTCOME_SCHEMA = pa.schema(zip(Outcome._fields, (pa.string(), pa.int32(), pa.int32(), pa.int64()), strict=True))
+OUTCOME_TYPE = pa.struct(zip(Outcome._fields, (pa.string(), pa.int32(), pa.int32(), pa.int64()), strict=True))
 
 
-def try_message(transport: Transport, message: dict[str, Any], max_attempts: int) -> Outcome:
+def try_message(transport: Transport, message: Message, max_attempts: int) -> Outcome:
     """Try one message until it is accepted or refused, its tries are used up, or no answer comes."""
-    outcome = Outcome(PENDING, message["tries_used"])
-    while outcome.result == PENDING and message["route"] is not None:
-        request = Request(message["transaction_id"], message["payload"], outcome.attempts + 1, message["route"])
+    outcome = Outcome(PENDING, message.tries_used)
+    while outcome.result == PENDING and message.route is not None:
+        request = Request(message.transaction_id, message.payload, outcome.attempts + 1, message.route)
         try:
             answer = transport.send(request)
         except Exception as error:
@@ -70,16 +78,21 @@ def send_partition(
     with closing(transport):
         for batch in batches:
             outcomes = []
-            for message in batch.select(["transaction_id", "turn", *CONSUMED_COLUMNS]).to_pylist():
-                turn = message["turn"]
-                if turn and reached and _blocks(reached, turn):
-                    outcome = Outcome(HELD, message["tries_used"])
+            for message in _messages(batch):
+                if message.turn and reached and _blocks(reached, message.turn):
+                    outcome = Outcome(HELD, message.tries_used)
                 else:
                     outcome = try_message(transport, message, max_attempts)
-                    reached = turn if outcome.result == DELIVERED else reached
-                outcomes.append(outcome._asdict())
-            kept, added = batch.drop_columns(CONSUMED_COLUMNS), pa.RecordBatch.from_pylist(outcomes, OUTCOME_SCHEMA)
-            yield pa.RecordBatch.from_arrays(kept.columns + added.columns, kept.schema.names + added.schema.names)
+                    reached = message.turn if outcome.result == DELIVERED else reached
+                outcomes.append(outcome)
+            kept = batch.drop_columns(CONSUMED_COLUMNS)
+            added = pa.array(outcomes, OUTCOME_TYPE).flatten()
+            yield pa.RecordBatch.from_arrays([*kept.columns, *added], [*kept.schema.names, *Outcome._fields])
+
+
+def _messages(batch: pa.RecordBatch) -> Iterator[Message]:
+    """A batch's rows. Converting whole columns through pandas is several times faster than value by value."""
+    return map(Message, *(batch[name].to_pandas(integer_object_nulls=True) for name in Message._fields))
 
 
 def _blocks(reached: dict[str, Any], turn: dict[str, Any]) -> bool:

@@ -112,7 +112,7 @@ def gather_json_texts(
         "campaign_id": campaign_of_file(),
         "status": F.when(readable, COMPLETED).otherwise(FAILED),
         "published_count": F.coalesce("count", F.lit(0)),
-        "error": F.when(~readable, "Not a complete JSON array of objects"),
+        "error": F.when(~readable, "Not a complete JSON array of objects, or too large to parse"),
         "start_ts": F.lit(started),
         "end_ts": F.current_timestamp(),
     }

@@ -8,6 +8,7 @@ deleted. Like streaming checkpoints, this needs a file system that renames folde
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -34,8 +35,10 @@ class LoadTable:
     def loads(self) -> list[str]:
         """Ids of the stored loads, in text order."""
         pattern, files = self._locate(f"{self.path}/{LOAD_COLUMN}=*")
-        folders = (status.getPath().getName() for status in files.globStatus(pattern) or ())
-        return sorted(unquote(folder.partition("=")[2]) for folder in folders)
+        # The listing leaves the JVM as one text, since a stream's table may have thousands of loads.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(pattern))
+        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(unquote, re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)", listing)))
 
     def has(self, load_id: str) -> bool:
         folder, files = self._locate(self._folder(load_id))

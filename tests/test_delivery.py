@@ -7,7 +7,7 @@ from unittest.mock import Mock, patch
 
 import pytest
 
-from billherald.operators.sending import try_message
+from billherald.operators.sending import Message, try_message
 from billherald.plans.outbox import MESSAGE_SCHEMA, Outbox
 from billherald.queries.notifications import deliver_to_live_service
 from billherald.queries.statements import statement
@@ -117,7 +117,7 @@ class Wire:
 
 
 def post(wire, key="run:C:1-email"):
-    message = dict(transaction_id=key, payload='{"name": "Zoë"}', route="", tries_used=0)
+    message = Message(key, payload='{"name": "Zoë"}', route="")
     with patch.object(HttpEndpoint, "connect", wire.connect), patch("time.sleep") as sleep:
         outcome = try_message(HttpEndpoint(URL, TOKEN), message, max_attempts=5)
     return outcome, [call.args[0] for call in sleep.call_args_list]

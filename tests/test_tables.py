@@ -21,12 +21,12 @@ def test_a_load_is_stored_once_and_whole_or_not_at_all(spark, folder):
     table = LoadTable(spark, f"{folder}/table", "id bigint")
     assert table.read().count() == 0
     with stopped_at("table", published=False):
-        table.append("run/1: *", spark.range(5))
+        table.append("run/1: *, [x]", spark.range(5))
     assert table.loads() == [] and table.read().count() == 0
-    table.append("run/1: *", spark.range(3))
-    assert table.append("run/1: *", spark.range(100)).count() == 3
+    table.append("run/1: *, [x]", spark.range(3))
+    assert table.append("run/1: *, [x]", spark.range(100)).count() == 3
     table.append("2", spark.range(0))
-    assert table.loads() == ["2", "run/1: *"]
+    assert table.loads() == ["2", "run/1: *, [x]"]
     assert LoadTable(spark, f"{folder}/table").read().count() == spark.read.parquet(f"{folder}/table").count() == 3
 
 
