@@ -166,6 +166,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[st
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command named in the arguments, or on the command line."""
     parser = ArgumentParser(prog="billherald", description="Billing audiences and customer notifications on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (action, required, further) in COMMANDS.items():

@@ -19,6 +19,7 @@ CHANGE_KINDS = ("finished", "expired", "started")
 
 
 def bill_order() -> WindowSpec:
+    """An account's bills, oldest first."""
     return Window.partitionBy("acct_id").orderBy("cycle_date")
 
 

@@ -26,6 +26,7 @@ VERSION_ORDER = (
 
 
 def with_promo_key(facts: DataFrame) -> DataFrame:
+    """Add ``promo_key``, under which all spellings of a promotion id are one."""
     return facts.withColumn("promo_key", normalized("promo_id"))
 
 

@@ -18,6 +18,7 @@ MAX_ACCOUNTS_PER_CONTACT = 50
 
 
 def comparable_email(address: Column | str) -> Column:
+    """An email address without the case and padding that make no difference to it."""
     return F.lower(F.trim(address))
 
 

@@ -67,10 +67,12 @@ def platform_name(settings: MessageSettings) -> Column:
 
 
 def template_id(settings: MessageSettings) -> Column:
+    """The template of each message's channel."""
     return F.when(F.col("moc") == EMAIL, settings.email_template).otherwise(settings.sms_template)
 
 
 def yes_or_no(flag: str) -> Column:
+    """A flag as the service writes it."""
     return F.when(F.col(flag), "Y").otherwise("N")
 
 

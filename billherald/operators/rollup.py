@@ -40,6 +40,7 @@ class Audience:
         return replace(self, keys=(day_column, *self.keys))
 
     def without_contacts(self) -> Audience:
+        """The audience before contacts are attached to its accounts, which may repeat them."""
         return replace(self, contacts=None)
 
     def materialized(self) -> Audience:

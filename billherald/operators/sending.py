@@ -25,6 +25,8 @@ CONSUMED_COLUMNS = ("payload", "route", "tries_used")
 
 
 class Message(NamedTuple):
+    """The columns of a message that sending reads."""
+
     transaction_id: str
     payload: str
     route: Any
@@ -33,6 +35,8 @@ class Message(NamedTuple):
 
 
 class Outcome(NamedTuple):
+    """Where a message stands after its tries, with the last answer if there was one."""
+
     result: str
     attempts: int
     last_status: int | None = None

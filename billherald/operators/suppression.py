@@ -37,6 +37,7 @@ def window_days(by_campaign: Mapping[str, int], default: int | None = DEFAULT_WI
 
 
 def suppression_reason(reason_code: Column | str) -> Column:
+    """The reason that a suppressing contact gives, or the general one."""
     return F.coalesce(non_empty(reason_code), F.lit(DEFAULT_REASON))
 
 

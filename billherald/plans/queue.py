@@ -52,6 +52,7 @@ class WorkQueue:
         self.detail_pages.append(load_id, pages.withColumn("body", encrypt(F.col("source_context"), self._key)))
 
     def read_detail_pages(self) -> DataFrame:
+        """All stored pages of details, decrypted."""
         return self.detail_pages.read().withColumn("source_context", try_decrypt(F.col("body"), self._key)).drop("body")
 
     def decrypt(self, stored: DataFrame) -> DataFrame:

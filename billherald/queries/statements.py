@@ -16,6 +16,7 @@ def _texts() -> dict[str, str]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL states the result of the query with this name."""
     return name in _texts()
 
 

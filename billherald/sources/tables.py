@@ -41,6 +41,7 @@ class LoadTable:
         return sorted(map(unquote, re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)", listing)))
 
     def has(self, load_id: str) -> bool:
+        """Whether a load has been published."""
         folder, files = self._locate(self._folder(load_id))
         return files.exists(folder)
 
@@ -64,6 +65,7 @@ class LoadTable:
         return self.read_with_load_ids(loads).drop(LOAD_COLUMN)
 
     def read_with_load_ids(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """As :meth:`read`, with each row's ``load_id``."""
         folders = [self.path] if loads is None and self.loads() else [self._folder(name) for name in loads or ()]
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is None:

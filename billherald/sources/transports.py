@@ -128,6 +128,7 @@ class HttpEndpoint(Transport):
             raise ValueError("The delivery endpoint needs a token")
 
     def connect(self) -> http.client.HTTPConnection:
+        """Make the connection. Override this for a proxy or a private certificate authority."""
         return http.client.HTTPSConnection(urlsplit(self.url).netloc, timeout=self.timeout_seconds)
 
     def send(self, request: Request) -> Answer:

@@ -1,8 +1,9 @@
-"""The ledger, the audience states, the promotion state, staging and the relational history."""
+"""The input tables, the ledger, the audience and promotion states, backfills and the relational history."""
 
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from billherald.operators.privacy import with_ban_hash
 from billherald.operators.suppression import flag_suppressed, window_days
@@ -10,12 +11,21 @@ from billherald.operators.validation import validate_required
 from billherald.plans.audiences import backfill_credit_audiences
 from billherald.plans.ledger import AudienceStates, ContactLedger
 from billherald.plans.staging import PromotionState
+from billherald.queries.audiences import pending_credit_audience, promotion_expiry_audience
 from billherald.queries.example import HASH_KEY, RUN
 from billherald.sources.relational import RelationalHistory, configured_url
 from billherald.sources.warehouse import CatalogWarehouse, Warehouse, scan_source
 from tests.builders import START, contact, one_account, work_item
 from tests.fake_service import stopped_at
-from tests.support import assert_matches_statement, assert_same_rows, frame, records, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_statement,
+    assert_same_rows,
+    frame,
+    records,
+    session_settings,
+    write_tables,
+)
 
 
 def test_the_ledger_takes_each_outcome_once_and_names_what_it_refuses(spark, folder):
@@ -101,3 +111,17 @@ def test_required_columns_may_be_zero_or_false_but_not_blank_null_or_absent(spar
     checked = validate_required(rows, ["null_text", "zero", "no", "blank", "absent"]).first()
     assert checked.errors == [f"Missing required field: {name}" for name in ("null_text", "blank", "absent")]
     assert not checked.is_valid and validate_required(rows, []).first().is_valid
+
+
+def test_an_audience_does_not_depend_on_row_order_or_on_how_tables_are_split(spark, odd_rows, odd_dir, folder):
+    for name, rows in odd_rows.items():
+        for part in range(3):
+            add_file(folder, name, rows[::-1][part::3])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        for query in (pending_credit_audience, promotion_expiry_audience):
+            assert_matches_statement(query(spark, folder), query.__name__, odd_dir)
+
+
+def test_streaming_a_missing_table_is_an_error(spark, folder):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Warehouse(spark, folder).stream("work_items")
