@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,7 +54,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         shared = tempfile.mkdtemp(prefix="billherald-")
         spark.sparkContext.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if (in_scope := _scope_folders.get()) is not None:
+        in_scope.append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
@@ -59,8 +68,35 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Leave no intermediate data behind: the scratch folders made inside the block are removed at its end.
+
+    Shuffle files go as soon as the action that wrote them has ended. The value is a :func:`materialize` for
+    results that must outlive the block; they belong to the enclosing scope, if there is one.
+    """
+    keep = partial(copy_context().run, materialize)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    opened = _scope_folders.set(folders := [])
+    try:
+        yield keep
+    finally:
+        _scope_folders.reset(opened)
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        for folder in folders:
+            location, files = locate(spark, folder)
+            files.delete(location, True)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """A path as Hadoop knows it, and its file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All run to their end before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
