@@ -2,17 +2,62 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billherald.llm import bpe
+from billherald.llm.decontamination import flag_contaminated
 from billherald.llm.documents import read_table
 from billherald.llm.katz import score_katz, train_katz
+from billherald.llm.licenses import scan_licenses
+from billherald.llm.near_duplicates import group_near_duplicates
+from billherald.llm.pseudonyms import pseudonymize
 from billherald.llm.quality import classify_quality
+from billherald.llm.toxicity import score_toxicity, train_toxicity
+from billherald.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from billherald.session import scratch_scope
 
+# Spark hides settings whose name holds "secret" from its logs.
+PSEUDONYM_KEY_SETTING = "spark.billherald.pseudonyms.secret"
+# A made-up key that protects nothing, for sessions without that setting.
+EXAMPLE_PSEUDONYM_KEY = "example-pseudonym-key"
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.7
+
+# The site rules by which the pages are judged.
+SITE_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+# The notice phrases whose places the licence report counts.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    """The key in the session's settings, or the example one."""
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, EXAMPLE_PSEUDONYM_KEY).encode()
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that are labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and their number and spans."""
+    rewritten = pseudonymize(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    return rewritten.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"), "spans")
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +72,61 @@ def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         return keep(scores, "katz-scores")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict by the site rules on its host as written, or else by the words in that host."""
+    return judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES, bare_hosts=False)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence labels and restriction, and where it has the base phrases."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
+    return scanned.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a model of two thirds of the labels; the other documents are ``held_out``."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _fold(3) == 1
+    model = train_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scores = score_toxicity(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by shingles of four words, and whether it is the one to keep."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+    return groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of what they decode to."""
+    return bpe.encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_path()).selectExpr(
+        "doc_id",
+        "length(packed_ids) div 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and which and where."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity and whether to keep it, trusting the documents that are labelled as good."""
-    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
-    return classify_quality(read_table(spark, data_dir, "documents"), trusted).drop("text_hash")
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).drop("text_hash")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
