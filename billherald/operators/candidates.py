@@ -53,9 +53,6 @@ BRIEF_FIELDS = {
     "extras": "map<string,string>",
 }
 
-# A candidate whose details are too many to carry gives their count and sum in these fields.
-STORED_COUNT, STORED_TOTAL = "stored_detail_count", "stored_detail_total"
-
 NOT_A_RECORD, BAD_DETAILS, BAD_DATE, BAD_NUMBER = "NOT_A_RECORD", "BAD_DETAILS", "BAD_DATE", "BAD_NUMBER"
 
 
@@ -124,12 +121,11 @@ def _summary_columns(record_fields: tuple[str, ...], extra_fields: tuple[str, ..
         .when(unreadable("date"), BAD_DATE)
         .when(unreadable(MONEY) | values.detail_total.isNull(), BAD_NUMBER)
     )
-    stored_count, stored_total = (texts.get(name, F.lit(None)) for name in (STORED_COUNT, STORED_TOTAL))
     known = {
         **texts,
         **{name: values[name] for name in typed},
-        "detail_count": F.coalesce(stored_count.try_cast("bigint"), F.array_size(entries)),
-        "detail_total": F.coalesce(stored_total.try_cast(MONEY), values.detail_total),
+        "detail_count": F.array_size(entries),
+        "detail_total": values.detail_total,
         "first_details": typed_details(first_details(entries), SHOWN_DETAIL_FIELDS),
     }
     return read, problem, brief(known, extra_fields)
@@ -146,6 +142,6 @@ def read_contexts(
     for campaign_id, layout in layouts.items():
         entries = detail_entries("document", layout.details_field.upper())
         details = F.when(F.col("campaign_id") == campaign_id, entries).otherwise(details)
-    record = json_at("document", text_record([*BRIEF_SCALARS, STORED_COUNT, STORED_TOTAL, *extra_fields]))
+    record = json_at("document", text_record([*BRIEF_SCALARS, *extra_fields]))
     parsed = with_json(items, "document", "source_context").withColumn("record", record)
     return summarize_records(parsed, details, extra_fields).drop("source_context", "document", "record")

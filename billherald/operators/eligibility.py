@@ -100,14 +100,22 @@ def expirations(transactions: DataFrame) -> DataFrame:
     return drop_soft_deleted(transactions.where(normalized("status_cd") == EXPIRED))
 
 
-def expired_pairs(transactions: DataFrame) -> DataFrame:
-    """The distinct pairs of line and promotion that expired at any time."""
-    return with_promo_key(expirations(transactions)).select("line_id", "promo_key").distinct()
+def expired_pairs(transactions: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of line and promotion that expired at any time, on any line or only on the given ones."""
+    expired = with_promo_key(expirations(transactions)).select("line_id", "promo_key")
+    if lines is not None:
+        expired = lookup(expired, lines.select("line_id"), ["line_id"], "left_semi")
+    return expired.distinct()
+
+
+def drop_expired_pairs(facts: DataFrame, expired: DataFrame) -> DataFrame:
+    """Drop the facts whose line and ``promo_key`` are among the :func:`expired_pairs`."""
+    return lookup(facts, expired, ["line_id", "promo_key"], "left_anti")
 
 
 def drop_ever_expired(facts: DataFrame, transactions: DataFrame) -> DataFrame:
     """Drop the facts whose line and ``promo_key`` ever expired."""
-    return lookup(facts, expired_pairs(transactions), ["line_id", "promo_key"], "left_anti")
+    return drop_expired_pairs(facts, expired_pairs(transactions))
 
 
 def latest_versions(
@@ -131,7 +139,9 @@ def first_trade_in_credits(
 ) -> DataFrame:
     """First credits of trade-in promotions that never expired on their line. Repeats are kept."""
     credits = first_credits_on(scope_billing_system(activity, billing_system), first, last)
-    return drop_ever_expired(keep_trade_ins(credits, promotions, allow_blank=True), transactions)
+    # A day has few lines, so the history of all the others is dropped before it is grouped.
+    expired = expired_pairs(transactions, credits)
+    return drop_expired_pairs(keep_trade_ins(credits, promotions, allow_blank=True), expired)
 
 
 def trade_in_completions(transactions: DataFrame, promotions: DataFrame) -> DataFrame:

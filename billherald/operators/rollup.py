@@ -15,8 +15,8 @@ from billherald.operators.skew import lookup, nulls_high, top_k
 from billherald.session import materialize
 from billherald.sources.schemas import CandidateLayout
 
-# The most details that one stored row or one work item holds.
-PAGE_SIZE = 10_000
+# Details sort by phone number first, so its leading characters cut them into ranges of about a thousand numbers.
+_RANGE_CHARACTERS = 7
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,8 @@ class Audience:
     ``lines`` has a row per matched line with the layout's fields and the number of ``copies`` that the
     row stands for. ``contacts``, if given, are attached after the rollup. ``keys`` identify a candidate.
 
-    Only :meth:`nested` gathers all of an account's details in one row. The other forms stay bounded
-    however large an account is.
+    Only :meth:`nested` gathers all of an account's details in one row, which Spark limits to 2 GB; a larger
+    account fails the job. The other forms stay bounded however large an account is.
     """
 
     layout: CandidateLayout
@@ -49,61 +49,36 @@ class Audience:
         lines = self.lines.select(*(name for name in self.lines.columns if name in wanted))
         return replace(self, lines=materialize(lines, "audience"))
 
-    def split_at(self, detail_count: int) -> tuple[Audience, Audience | None]:
-        """The accounts with at most so many details, and the others if there are any."""
-        sizes = self.lines.groupBy(*self.keys).agg(F.sum("copies").alias("size"))
-        large = sizes.where(F.col("size") > detail_count).drop("size")
-        if large.isEmpty():
-            return self, None
-        small_lines, large_lines = (
-            lookup(self.lines, large, self.keys, how, nulls_match=True) for how in ("left_anti", "left_semi")
-        )
-        return replace(self, lines=small_lines), replace(self, lines=large_lines)
-
-    def summary(self, **aggregates: Column) -> DataFrame:
+    def summary(self) -> DataFrame:
         """Per account, the number of details, their ``detail_total`` and the maximum of each other field."""
-        scalars = [name for name in self.layout.fields if name in self.lines.columns and name not in self.keys]
-        accounts = self.lines.groupBy(*self.keys).agg(
-            F.sum("copies").alias(self.layout.count_field),
-            total(F.col("credit_amount") * F.col("copies")).alias("detail_total"),
-            *(F.max(name).alias(name) for name in scalars),
-            *(value.alias(name) for name, value in aggregates.items()),
-        )
-        return accounts if self.contacts is None else attach_contacts(accounts, self.contacts)
+        return self._with_contacts(self._rolled_up(self._counted_lines, self.keys))
 
-    def nested(self) -> DataFrame:
-        """Whole candidates in the campaign's layout, details sorted. An account's details must fit in a row."""
-        accounts = self.summary(**{self.layout.details_field: self._nest_details("copies")})
-        return accounts.select(*self.keys[:-1], *(n for n in self.layout.columns if n in accounts.columns))
+    def nested(self, with_total: bool = False) -> DataFrame:
+        """Whole candidates in the campaign's layout with all details in order, and on request ``detail_total``."""
+        details = self.layout.details_field
+        in_order = f"sort_array(collect_list(struct({nulls_high(['detail_range'])}, entries))).entries"
+        gathered = self._copied(f"flatten({in_order})").alias(details)
+        accounts = self._with_contacts(self._rolled_up(self.sorted_ranges(), self.keys, gathered))
+        wanted = [*self.keys[:-1], *self.layout.columns, *(["detail_total"] if with_total else [])]
+        return accounts.select(*(name for name in wanted if name in accounts.columns))
+
+    def sorted_ranges(self) -> DataFrame:
+        """The summary and the sorted ``entries`` of each range of an account's details.
+
+        A large account is thus sorted by many tasks, and the task that makes its row only lines the ranges up.
+        """
+        ranged = self._counted_lines.withColumn(
+            "detail_range", F.left(self.layout.detail_order[0], F.lit(_RANGE_CHARACTERS))
+        )
+        return self._rolled_up(ranged, [*self.keys, "detail_range"], F.expr(f"{self._entries('copies')} AS entries"))
 
     def abridged(self) -> DataFrame:
         """The summary, with only the details that a message shows."""
         order = [F.col(name).asc_nulls_last() for name in self._detail_order]
         firsts = top_k(self.lines, self.keys, order, SHOWN_DETAILS, "place").groupBy(*self.keys)
-        shown = first_details(self._nest_details(f"least(copies, {SHOWN_DETAILS})"))
+        shown = first_details(self._copied(self._entries(f"least(copies, {SHOWN_DETAILS})")))
         return lookup(self.summary(), firsts.agg(shown.alias(self.layout.details_field)), self.keys, nulls_match=True)
 
-    def detail_pages(self, page_size: int = PAGE_SIZE) -> DataFrame:
-        """All details, in sorted pages of about ``page_size``. An ordinary account has one page, number 0."""
-        fields = list(self.layout.detail_fields)
-        details = self.lines.groupBy(*self.keys, *(n for n in fields if n not in self.keys)).agg(
-            F.sum("copies").alias("copies")
-        )
-        sizes = self.lines.groupBy(*self.keys).agg(F.ceil(F.sum("copies") / page_size).alias("pages"))
-        # The copies of one detail are dealt out in small batches, so that they too spread over the pages.
-        batch = max(page_size // 100, 1)
-        batches = lookup(details, sizes.where("pages > 1"), self.keys, nulls_match=True).withColumn(
-            "dealt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1, F.lit(batch)))
-        )
-        page = F.pmod(F.xxhash64(*fields, "dealt"), F.coalesce("pages", F.lit(1)))
-        return batches.groupBy(*self.keys, page.alias("page")).agg(
-            self._nest_details(f"least(copies - dealt, {batch})").alias(self.layout.details_field)
-        )
-
-    def paged(self, page_size: int = PAGE_SIZE, **aggregates: Column) -> DataFrame:
-        """Whole candidates for accounts of any size: the summary, repeated on each page of details."""
-        return lookup(self.detail_pages(page_size), self.summary(**aggregates), self.keys, "inner", nulls_match=True)
-
     def briefs(self, extra_fields: Sequence[str] = ()) -> DataFrame:
         """One ``candidate`` brief per account."""
 
@@ -122,12 +97,32 @@ class Audience:
         leading = self.layout.detail_order
         return [*leading, *(name for name in self.layout.detail_fields if name not in leading)]
 
-    def _nest_details(self, copies: str) -> Column:
-        """Aggregate: a group's sorted details, each as often as the SQL expression ``copies`` says.
+    @property
+    def _counted_lines(self) -> DataFrame:
+        sums = {self.layout.count_field: F.col("copies"), "detail_total": F.col("credit_amount") * F.col("copies")}
+        return self.lines.withColumns(sums)
+
+    def _rolled_up(self, rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+        count = self.layout.count_field
+        scalars = [name for name in self.layout.fields if name in rows.columns and name not in (*keys, count)]
+        return rows.groupBy(*keys).agg(
+            F.sum(count).alias(count),
+            total("detail_total").alias("detail_total"),
+            *(F.max(name).alias(name) for name in scalars),
+            *aggregates,
+        )
+
+    def _with_contacts(self, accounts: DataFrame) -> DataFrame:
+        return accounts if self.contacts is None else attach_contacts(accounts, self.contacts)
 
-        The copies are made only after the shuffle and the sort.
-        """
+    def _entries(self, copies: str) -> str:
+        """SQL aggregate: a group's details in order, each with the number of ``copies`` that it stands for."""
         counted = f"struct({nulls_high(self._detail_order)} AS detail, int({copies}) AS copies)"
-        detail = ", ".join(f"entry.detail.{name} AS {name}" for name in self.layout.detail_fields)
-        repeated = f"entry -> array_repeat(struct({detail}), entry.copies)"
-        return F.expr(f"flatten(transform(sort_array(collect_list({counted})), {repeated}))")
+        detail = ", ".join(f"line.detail.{name} AS {name}" for name in self.layout.detail_fields)
+        plain = f"line -> struct(struct({detail}) AS detail, line.copies AS copies)"
+        return f"transform(sort_array(collect_list({counted})), {plain})"
+
+    @staticmethod
+    def _copied(entries: str) -> Column:
+        """The details of :meth:`_entries` with their copies, which are thus made after all shuffles and sorts."""
+        return F.expr(f"flatten(transform({entries}, entry -> array_repeat(entry.detail, entry.copies)))")

@@ -119,11 +119,12 @@ def backfill_credit_audiences(
 ) -> DayTable:
     """Rebuild the pending-credit audience of each given day in one pass, replacing only those days.
 
-    An account has a row for each page of its details, and ``line_count`` counts its distinct lines.
+    An account has one row per day with all of its details, and ``line_count`` counts its distinct lines.
     """
-    audience = credit_audience(warehouse, first, last, billing_system).by("added_date").materialized()
+    audience = credit_audience(warehouse, first, last, billing_system).by("added_date")
+    line_count = F.size(F.array_distinct("credit_details.srv_accs_id")).cast("bigint")
     table = DayTable(warehouse.spark, path, "added_date")
-    table.replace(audience.paged(line_count=F.count_distinct("srv_accs_id")), first, last)
+    table.replace(audience.nested(with_total=True).withColumn("line_count", line_count), first, last)
     return table
 
 
@@ -137,7 +138,7 @@ def backfill_expiry_audiences(
     """Rebuild each given day's promotion-expiry accounts, without contacts, replacing only those days."""
     audience = expiry_audience(warehouse, first, last, billing_system).without_contacts().by("load_date")
     table = DayTable(warehouse.spark, path, "load_date")
-    table.replace(audience.materialized().paged(), first, last)
+    table.replace(audience.nested(with_total=True), first, last)
     return table
 
 

@@ -11,15 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billherald.operators.candidates import STORED_COUNT, STORED_TOTAL
-from billherald.operators.rollup import PAGE_SIZE, Audience
-from billherald.operators.work import union_work, work_items
+from billherald.operators.rollup import Audience
+from billherald.operators.work import work_items
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, active_campaigns
 from billherald.plans.queue import WorkQueue
 from billherald.session import concurrently
 from billherald.settings import DEFAULT_DOMAIN, Run
 from billherald.sources.exports import campaign_of_file, candidate_json, read_json_files, split_json_files
-from billherald.sources.schemas import CandidateLayout
 from billherald.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,14 +26,13 @@ COMPLETED, FAILED = "COMPLETED", "FAILED"
 _EMPTY_ARRAY_PATTERN = r"\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
 
 
-def gather(warehouse: Warehouse, queue: WorkQueue, campaign: Campaign, run: Run, page_size: int = PAGE_SIZE) -> None:
+def gather(warehouse: Warehouse, queue: WorkQueue, campaign: Campaign, run: Run) -> None:
     """Publish one work item per candidate of a campaign, and record the run.
 
     An inactive campaign gathers nothing. A failure is recorded as a FAILED run and raised. Starting the
     same run again publishes only if it has not published yet.
 
-    An item carries its whole candidate. For an account with more than ``page_size`` details it carries
-    their count, their sum and those that a message shows, and all of them go to the queue's detail pages.
+    An item carries its whole candidate, whatever its size.
     """
     if not campaign.settings.active_flag:
         log.info("Campaign %s is inactive and gathers nothing", campaign.campaign_id)
@@ -45,9 +42,7 @@ def gather(warehouse: Warehouse, queue: WorkQueue, campaign: Campaign, run: Run,
     run_row = {**of_run, "start_ts": F.lit(datetime.now(timezone.utc)), "end_ts": F.current_timestamp()}
     try:
         if not queue.items.has(load_id):
-            contexts, pages = _contexts(campaign.candidates(warehouse, run), page_size)
-            if pages is not None:
-                queue.store_detail_pages(load_id, pages.withColumns(of_run))
+            contexts = _as_contexts(campaign.candidates(warehouse, run))
             envelopes = work_items(contexts, run.run_id, campaign.campaign_id, campaign.settings.domain_name)
             queue.publish_work(load_id, envelopes, run.now)
     except Exception as error:
@@ -71,20 +66,8 @@ def gather_domain(
     concurrently(queue.spark, *(partial(gather, warehouse, queue, campaign, run) for campaign in active))
 
 
-def _contexts(chosen: Audience | DataFrame, page_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The candidates as JSON, and the pages of details of those that are too large, if any are."""
-    if not isinstance(chosen, Audience):
-        return _as_contexts(chosen, None), None
-    layout = chosen.layout
-    ordinary, large = chosen.materialized().split_at(page_size)
-    if large is None:
-        return _as_contexts(ordinary.nested(), layout), None
-    totals = (F.col(layout.count_field).alias(STORED_COUNT), F.col("detail_total").alias(STORED_TOTAL))
-    parts = (ordinary.nested(), large.abridged().select(*layout.columns, *totals))
-    return union_work(_as_contexts(part, layout) for part in parts), _as_contexts(large.detail_pages(page_size), layout)
-
-
-def _as_contexts(candidates: DataFrame, layout: CandidateLayout | None) -> DataFrame:
+def _as_contexts(chosen: Audience | DataFrame) -> DataFrame:
+    candidates, layout = (chosen.nested(), chosen.layout) if isinstance(chosen, Audience) else (chosen, None)
     account_id = F.col("acct_id") if "acct_id" in candidates.columns else F.lit(None)
     return candidates.select(
         "ban", account_id.cast("string").alias("account_id"), candidate_json(candidates, layout).alias("source_context")
@@ -112,7 +95,7 @@ def gather_json_texts(
         "campaign_id": campaign_of_file(),
         "status": F.when(readable, COMPLETED).otherwise(FAILED),
         "published_count": F.coalesce("count", F.lit(0)),
-        "error": F.when(~readable, "Not a complete JSON array of objects, or too large to parse"),
+        "error": F.when(~readable, "Not a complete JSON array of objects"),
         "start_ts": F.lit(started),
         "end_ts": F.current_timestamp(),
     }

@@ -9,7 +9,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billherald.functions.secrets import encrypt, try_decrypt
 from billherald.operators.work import protect_work, readable_items, unprotect_work
 from billherald.sources.tables import LoadTable
 
@@ -21,9 +20,7 @@ RUN_SCHEMA = """
 
 
 class WorkQueue:
-    """The tables under one folder: ``items``, the gather's ``runs``, the ``quarantine`` of bodies that fail
-    authentication, and ``detail_pages`` with the details of accounts too large for one item.
-    """
+    """The tables under one folder: ``items``, the gather's ``runs``, and the ``quarantine`` of unreadable bodies."""
 
     def __init__(self, spark: SparkSession, folder: str, key: bytes, domain_keys: Mapping[str, bytes] | None = None):
         """Items are read with ``key``, and written with it unless their domain is in ``domain_keys``."""
@@ -31,7 +28,6 @@ class WorkQueue:
         self.items = LoadTable(spark, f"{folder}/items", ITEM_SCHEMA)
         self.runs = LoadTable(spark, f"{folder}/runs", RUN_SCHEMA)
         self.quarantine = LoadTable(spark, f"{folder}/quarantine", ITEM_SCHEMA)
-        self.detail_pages = LoadTable(spark, f"{folder}/detail_pages", "run_id string, campaign_id string, body binary")
         self._key = key
         self._domain_keys = domain_keys
         self._publishing = threading.Lock()
@@ -47,14 +43,6 @@ class WorkQueue:
         """Store items that already have their place in the queue."""
         return self.items.append(load_id, protect_work(items, self._key, self._domain_keys))
 
-    def store_detail_pages(self, load_id: str, pages: DataFrame) -> None:
-        """Store pages of details, each given as ``source_context`` with its run and campaign."""
-        self.detail_pages.append(load_id, pages.withColumn("body", encrypt(F.col("source_context"), self._key)))
-
-    def read_detail_pages(self) -> DataFrame:
-        """All stored pages of details, decrypted."""
-        return self.detail_pages.read().withColumn("source_context", try_decrypt(F.col("body"), self._key)).drop("body")
-
     def decrypt(self, stored: DataFrame) -> DataFrame:
         """Stored items with their envelopes restored, and whether each was ``readable``."""
         return unprotect_work(stored, self._key)

@@ -64,7 +64,7 @@ def account_contact_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_audience_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the pending-credit audience of every day, as after missed schedules."""
     table = audiences.backfill_credit_audiences(Warehouse(spark, data_dir), scratch_folder(spark, "credit-backfill"))
-    accounts = table.read().where("page = 0").withColumnRenamed("detail_total", "credit_total")
+    accounts = table.read().withColumnRenamed("detail_total", "credit_total")
     return accounts.select(
         "added_date",
         "ban",

@@ -148,13 +148,14 @@ def promo_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nest_credit_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's pending credits in sorted pages, which hold an account of any size."""
-    return CREDIT_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).materialized().detail_pages()
+    """Each account's pending credits, all in one sorted array."""
+    return CREDIT_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).nested().select("ban", "credit_details")
 
 
 def nest_promo_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's ended promotions in sorted pages, which hold an account of any size."""
-    return EXPIRY_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).materialized().detail_pages()
+    """Each account's ended promotions, all in one sorted array."""
+    audience = EXPIRY_CAMPAIGN.candidates(Warehouse(spark, data_dir), RUN).without_contacts()
+    return audience.nested().select("ban", "promo_details")
 
 
 def latest_contact(spark: SparkSession, data_dir: str) -> DataFrame:

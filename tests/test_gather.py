@@ -17,7 +17,7 @@ from billherald.settings import read_settings
 from billherald.sources.warehouse import Warehouse
 from tests.builders import one_account, work_item
 from tests.fake_service import stopped_at
-from tests.support import evaluate, frame, records, write_tables
+from tests.support import evaluate, frame, write_tables
 
 
 @pytest.fixture
@@ -70,21 +70,10 @@ def test_a_failed_gather_is_recorded_and_a_restart_publishes_nothing_twice(wareh
     assert [row.campaign_id for row in in_queue_order] == ["PROMOTION_EXPIRY", "PENDING_CREDITS"]
 
 
-def test_an_account_too_large_for_one_item_gives_the_same_message_and_loses_no_detail(spark, warehouse, queue, folder):
-    paging = WorkQueue(spark, f"{folder}/paging", WORK_KEY)
-    gather(warehouse, queue, CREDIT_CAMPAIGN, RUN)
-    gather(warehouse, paging, CREDIT_CAMPAIGN, RUN, page_size=10)
-    whole, abridged = (
-        records(read_contexts(each.readable(), STANDARD_ROUTES).select("candidate")) for each in (queue, paging)
-    )
-    assert whole == abridged and whole[0]["candidate"]["detail_total"] == -400
-
-    def details(rows):
-        return [json.loads(row.source_context)["CREDIT_DETAILS"] for row in rows.collect()]
-
-    pages = details(paging.read_detail_pages())
-    assert len(details(paging.readable())[0]) == 3 and len(pages) > 1
-    assert [sorted(sum(pages, []), key=lambda detail: detail["PHONE_NUMBER"])] == details(queue.readable())
+def test_no_key_of_a_candidate_overrides_the_count_and_sum_of_its_details(spark):
+    item = work_item(1, CREDIT_DETAILS=[{"CREDIT_AMOUNT": -10}], DETAIL_TOTAL=-999, STORED_DETAIL_TOTAL=-999)
+    candidate = read_contexts(frame(spark, "work_items", [item]), STANDARD_ROUTES).first().candidate
+    assert (candidate.detail_count, candidate.detail_total) == (1, -10)
 
 
 def test_each_json_file_is_a_run(queue, tmp_path):

@@ -11,13 +11,11 @@ from billherald.operators import suppression
 from billherald.operators.linking import connected_components, linked_accounts
 from billherald.operators.skew import lookup, running, top_k
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS
-from billherald.queries import steps
 from billherald.queries.example import RUN
-from billherald.queries.statements import statement
 from billherald.session import materialize
 from billherald.sources.warehouse import Warehouse
-from tests.builders import START, one_account
-from tests.support import assert_same_rows, database, frame, physical_plan, records, session_settings, write_tables
+from tests.builders import START
+from tests.support import assert_same_rows, frame, physical_plan, records, session_settings
 
 # Makes a few hundred thousand rows count as a large, skewed join.
 SMALL_THRESHOLDS = {
@@ -105,33 +103,13 @@ def test_taking_turns_equals_walking_the_queue(spark, turn_length):
 
 
 @pytest.mark.parametrize("campaign", STANDARD_CAMPAIGNS, ids=lambda campaign: campaign.campaign_id)
-def test_pages_and_briefs_hold_what_whole_candidates_do(spark, odd_dir, campaign):
+def test_briefs_hold_what_whole_candidates_do(spark, odd_dir, campaign):
     audience = campaign.candidates(Warehouse(spark, odd_dir), RUN).without_contacts().materialized()
-    details = campaign.layout.details_field
-    whole, paged = audience.nested(), audience.paged(page_size=2)
-    assert paged.count() > whole.count()
-    flat = (records(rows.select(*whole.columns).withColumn(details, F.explode(details))) for rows in (paged, whole))
-    assert_same_rows(*flat)
+    details, whole = campaign.layout.details_field, audience.nested()
     shown = whole.withColumn(details, F.slice(details, 1, 3))
     assert_same_rows(records(audience.abridged().select(*whole.columns)), records(shown))
 
 
-@pytest.mark.parametrize(
-    ("query", "audience"),
-    [(steps.nest_credit_details, "pending_credit_audience"), (steps.nest_promo_details, "promotion_expiry_audience")],
-)
-def test_an_ordinary_account_has_all_its_details_in_order_on_one_page(spark, odd_dir, query, audience):
-    stated = database(odd_dir).sql(f"SELECT DISTINCT ban, 0 AS page, COLUMNS('_details') FROM ({statement(audience)})")
-    assert_same_rows(records(query(spark, odd_dir)), stated.to_arrow_table().to_pylist())
-
-
-def test_even_copies_of_one_detail_are_spread_over_pages(spark, folder):
-    warehouse = Warehouse(spark, write_tables(folder, one_account(lines=1, profiles=2000)))
-    pages = STANDARD_CAMPAIGNS[0].candidates(warehouse, RUN).detail_pages(page_size=200)
-    sizes = [len(page["credit_details"]) for page in records(pages)]
-    assert sum(sizes) == 2000 and max(sizes) < 300
-
-
 def test_components_of_long_chains_and_random_links(spark):
     draw = random.Random(3)
     chain = draw.sample(range(1000, 1400), 400)
