@@ -43,7 +43,7 @@ def test_settings_get_defaults_and_unknown_ones_are_ignored(spark, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps(entries, indent=1))
     campaigns = configure(read_settings(spark, str(tmp_path / "settings.json")))
     assert active_campaigns(campaigns) == [CREDIT_CAMPAIGN] and active_campaigns(campaigns, "PAYMENTS") == []
-    assert (campaigns[0].settings.suppression_window_days, campaigns[0].settings.run_frequency) == (30, "DAILY")
+    assert (campaigns[0].settings.suppression_window_days, campaigns[0].settings.domain_name) == (30, "BILLING")
 
 
 @pytest.mark.parametrize("entry", [{"active_flag": "false"}, {"suppression_window_days": 0}])
