@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billherald.functions.money import as_money, median_of
+from billherald.functions.money import MONEY, median_of
 from billherald.operators.bills import promotion_changes, with_promotion_changes
 from billherald.operators.skew import lookup
 from billherald.session import materialize
@@ -20,7 +20,7 @@ _LEAST_SPREAD = 1.0
 
 
 def score_current_bills(bills: DataFrame, transactions: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
-    """Score each current bill that has an earlier one, in standard deviations from what was expected.
+    """Score each current bill in standard deviations from what was expected. A first bill has a null score.
 
     The expected balance is the median of the account's earlier bills, each adjusted for the promotions
     that started or ended since. A few bills say little about their scatter, so the account's own is
@@ -30,7 +30,6 @@ def score_current_bills(bills: DataFrame, transactions: DataFrame, unusual_score
     own_deviations = F.sort_array(F.transform(levels, lambda level: F.abs(level - expected)))
     compared = (
         with_promotion_changes(bills, promotion_changes(transactions), known_beforehand=False)
-        .where("previous_date IS NOT NULL")
         .withColumn("expected", median_of(levels))
         .withColumns(
             {
@@ -55,7 +54,7 @@ def score_current_bills(bills: DataFrame, transactions: DataFrame, unusual_score
         "acct_id",
         "cycle_date",
         F.col("balance").alias("balance_due"),
-        as_money(expected).alias("expected_balance"),
+        expected.cast(MONEY).alias("expected_balance"),
         "promotion_change",
         "earlier_bills",
         score.alias("score"),

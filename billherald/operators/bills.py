@@ -95,7 +95,7 @@ def promotion_changes(transactions: DataFrame) -> DataFrame:
 def with_promotion_changes(bills: DataFrame, changes: DataFrame, known_beforehand: bool) -> DataFrame:
     """Add each kind of change since the previous bill, and ``earlier_levels``.
 
-    The levels are up to twelve earlier bills, each as it would be with the promotions that run now. With
+    The levels are all earlier bills, each as it would be with the promotions that run now. With
     ``known_beforehand``, only changes that were loaded before a bill's day count for it.
     """
     counted = F.col("load_date") < F.col("cycle_date") if known_beforehand else F.lit(True)
@@ -106,6 +106,7 @@ def with_promotion_changes(bills: DataFrame, changes: DataFrame, known_beforehan
         .withColumn("promotion_change", as_money(sum(map(F.col, CHANGE_KINDS))))
         .withColumn("drift", F.sum("promotion_change").over(bill_order()))
     )
-    undrifted = F.collect_list(F.col("balance") - F.col("drift")).over(bill_order().rowsBetween(-12, -1))
+    earlier = bill_order().rowsBetween(Window.unboundedPreceding, -1)
+    undrifted = F.collect_list(F.col("balance") - F.col("drift")).over(earlier)
     levels = F.sort_array(F.transform("earlier_levels", lambda level: (level + F.col("drift")).cast("double")))
     return changed.withColumn("earlier_levels", undrifted).withColumn("earlier_levels", levels).drop("drift")

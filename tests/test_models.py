@@ -120,6 +120,21 @@ def test_planted_charges_are_unusual_and_ended_promotions_are_not(spark):
     assert len(scores) == 600 and unusual >= set(range(30)) and len(unusual) <= 33
 
 
-def test_odd_bills_all_get_a_finite_score(spark, odd_dir):
+def test_every_earlier_bill_counts_and_a_first_bill_has_no_score(spark):
+    def account(number, balances):
+        statements = [
+            dict(cycle_date=date(2024, 1, 1) + timedelta(30 * month), balance_due=Decimal(balance), current_ind="N")
+            for month, balance in enumerate(balances)
+        ]
+        statements[-1]["current_ind"] = "Y"
+        return dict(acct_id=number, bill_sys_geo_id=2, statements=statements)
+
+    bills = account_bills(frame(spark, "accounts", [account(1, [100] * 7 + [200] * 7), account(2, [50])]), 2)
+    old, new = sorted(unusual_bills.score_current_bills(bills, frame(spark, "promo_transactions", [])).collect())
+    assert (old.earlier_bills, old.expected_balance) == (13, 100)
+    assert (new.earlier_bills, new.expected_balance, new.score, new.unusual) == (0, None, None, None)
+
+
+def test_odd_bills_get_a_finite_score_unless_they_are_the_first(spark, odd_dir):
     scores = estimates.unusual_bill_scores(spark, odd_dir).collect()
-    assert scores and all(math.isfinite(row.score) for row in scores)
+    assert scores and all(math.isfinite(row.score) if row.earlier_bills else row.score is None for row in scores)
