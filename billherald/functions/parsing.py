@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billherald.functions.money import MONEY
@@ -12,7 +14,13 @@ PLAIN_NUMBER_PATTERN = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 ZONED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] Z"
 
-_END_MARK = "end of text"
+# Spark's JSON reader otherwise refuses texts of over 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# A variant holds 128 MB at most. JSON texts longer than this are read member by member instead, to the same result.
+MAX_BYTES_PARSED_AT_ONCE = 8 << 20
+
+_STRICT_JSON = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def read_as(text: Column, data_type: str) -> Column:
@@ -40,16 +48,36 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: Column | str) -> DataFrame:
-    """Add a parsed document for :func:`json_at`; null unless the text is exactly one JSON value.
+    """Add a parsed document of any size for :func:`json_at`; null unless the text is exactly one JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
-    first entry of an array, and counts only if the end mark turns up as the second.
+    If an object repeats a key, its last value counts. Spark offers that only as a session setting, which this sets.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first entry of
+    an array, and counts only if the second is the text's own hash, which the text cannot hold.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return computed_once(rows, name, wrapped).withColumn(name, F.when(complete, F.col(name)))
+    for session in (rows.sparkSession, SparkSession.active()):
+        session.conf.set(_REPEATED_KEYS_SETTING, "true")
+    end_mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
+    is_long = F.octet_length(text) > MAX_BYTES_PARSED_AT_ONCE
+    document = F.struct(
+        F.when(~is_long, F.try_parse_json(wrapped)).alias("tree"),
+        F.when(is_long, F.concat(F.lit('{"value":'), text, F.lit("}"))).alias("long_text"),
+        F.when(is_long, F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1)).alias("after_long_text"),
+        end_mark.alias("end_mark"),
+    )
+    parsed = F.col(name)
+    second_entry = F.coalesce(F.try_variant_get(parsed.tree, "$[1]", "string"), parsed.after_long_text)
+    return computed_once(rows, name, document).withColumn(name, F.when(second_entry == parsed.end_mark, parsed))
 
 
-def json_at(document: Column | str, data_type: str, key: str | None = None) -> Column:
-    """A document, or its member ``key``, as the given type. Keys match in exact case; others are ignored."""
-    return F.try_variant_get(document, f"$[0].{key}" if key else "$[0]", data_type)
+def json_at(document: str, data_type: str, key: str | None = None) -> Column:
+    """A document, or its member ``key``, as text, a struct of texts, or an array of either.
+
+    Keys match in exact case; others are ignored. A value of another shape gives null.
+    """
+    parsed = F.col(document)
+    at_once = F.try_variant_get(parsed.tree, f"$[0].{key}" if key else "$[0]", data_type)
+    # Each entry or member becomes a variant of its own, which keeps numbers exact.
+    pieces = "array<variant>" if data_type.startswith("array") else re.sub("string(?=[,>])", "variant", data_type)
+    value = F.from_json(parsed.long_text, f"value struct<{key}: {pieces}>" if key else f"value {pieces}", _STRICT_JSON)
+    return F.coalesce(at_once, (value["value"][key] if key else value["value"]).try_cast(data_type))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billherald.functions.messages import derived_id, idempotency_key, run_of
-from billherald.functions.parsing import computed_once
+from billherald.functions.parsing import ANY_LENGTH, computed_once
 from billherald.functions.secrets import encrypt, try_decrypt
 from billherald.operators.candidates import read_contexts
 from billherald.operators.skew import lookup, spread
@@ -28,9 +28,6 @@ STANDARD_ROUTES = {layout.campaign_id: layout for layout in LAYOUTS}
 
 _FEW_RUNS = 100
 
-# Spark's JSON reader otherwise refuses texts of over 20 million characters.
-_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
-
 
 def work_items(rows: DataFrame, run_id: Column | str, campaign_id: Column | str, domain_name: str) -> DataFrame:
     """Complete the envelope of rows that have a ``ban`` and an ``account_id``."""
@@ -60,7 +57,7 @@ def pack_work() -> Column:
 
 def unpack_work(text: Column) -> Column:
     """The envelope in a packed text. Unknown keys are dropped."""
-    return F.from_json(text, ddl(ENVELOPE), _ANY_LENGTH)
+    return F.from_json(text, ddl(ENVELOPE), ANY_LENGTH)
 
 
 def protect_work(items: DataFrame, key: bytes, domain_keys: Mapping[str, bytes] | None = None) -> DataFrame:

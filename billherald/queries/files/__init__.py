@@ -11,7 +11,7 @@ from billherald.functions.money import as_money
 from billherald.functions.text import or_empty
 from billherald.operators.candidates import read_contexts
 from billherald.operators.payloads import platform_name, yes_or_no
-from billherald.operators.work import STANDARD_ROUTES
+from billherald.operators.work import STANDARD_ROUTES, union_work
 from billherald.plans import dry_run
 from billherald.plans.campaigns import CREDIT_CAMPAIGN, EXPIRY_CAMPAIGN, Campaign
 from billherald.plans.gather import gather_json_texts
@@ -19,7 +19,7 @@ from billherald.plans.queue import WorkQueue
 from billherald.queries.example import RUN, WORK_KEY
 from billherald.session import scratch_folder
 from billherald.sources.exports import exports_of, parse_json_files, typed_candidates
-from billherald.sources.schemas import CREDIT_LAYOUT
+from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT, LAYOUTS, CandidateLayout
 from billherald.sources.warehouse import Warehouse
 
 DRY_RUN_ID = "manual-run-1"
@@ -102,10 +102,19 @@ def preview_first_candidates(spark: SparkSession, data_dir: str, limit: int = PR
 
 
 def read_candidates_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound pending-credit candidates in the JSON exports, typed, with the number of their details."""
-    files = _exports(spark, data_dir).transform(exports_of, CREDIT_LAYOUT, ".json")
-    candidates = typed_candidates(parse_json_files(files, CREDIT_LAYOUT), CREDIT_LAYOUT).where("problem IS NULL")
-    return candidates.select("file_name", *CREDIT_LAYOUT.fields, F.size("credit_details").alias("detail_count"))
+    """Both campaigns' candidates in the JSON exports. A broken one, or an unreadable file, has its ``problem``."""
+
+    def candidates(layout: CandidateLayout) -> DataFrame:
+        files = exports_of(_exports(spark, data_dir), layout, ".json")
+        return typed_candidates(parse_json_files(files, layout), layout).select(
+            "file_name",
+            F.lit(layout.campaign_id).alias("campaign_id"),
+            *(name for name in CREDIT_LAYOUT.fields if name in EXPIRY_LAYOUT.fields),
+            F.when(F.isnull("problem"), F.size(layout.details_field)).alias("detail_count"),
+            "problem",
+        )
+
+    return union_work(map(candidates, LAYOUTS))
 
 
 def gather_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,6 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # If a JSON object repeats a key, its last value counts. Without this such a candidate is set aside as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # A batch of the processor compiles more stages than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",

@@ -6,6 +6,9 @@ that holds their text are parsed by the same steps, and a rejected line can be s
 
 from __future__ import annotations
 
+import re
+from os.path import commonprefix
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ EMPTY, PARSED, REPAIRED, UNREADABLE = "EMPTY", "PARSED", "REPAIRED", "UNREADABLE
 
 def campaign_of_file() -> Column:
     """The campaign that an export's name stands for."""
-    return F.when(F.col("file_name").startswith(CREDIT_FILE_PREFIX), PENDING_CREDITS).otherwise(PROMOTION_EXPIRY)
+    is_credits = F.substring_index("file_name", "/", -1).startswith(CREDIT_FILE_PREFIX)
+    return F.when(is_credits, PENDING_CREDITS).otherwise(PROMOTION_EXPIRY)
 
 
 def exports_of(exports: DataFrame, layout: CandidateLayout, extension: str = ".csv") -> DataFrame:
@@ -45,23 +49,38 @@ def exports_of(exports: DataFrame, layout: CandidateLayout, extension: str = ".c
 
 
 def _numbered(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Name each row's file and its place in it: the start of its split, then its place in the task."""
+    """Name each row's file and its place in it: the start of its split, then its place in the task.
+
+    A name starts below the folder that all the files share, so equally named files in two folders stay apart.
+    """
+    depth = len(commonprefix([re.split("/+", path)[:-1] for path in rows.inputFiles()]))
+    folders = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]*+/++){{{depth}}}(.*/)?", 1)
+    name = F.concat(folders, "_metadata.file_name")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return rows.withColumns({"file_name": F.col("_metadata.file_name"), "record_id": place, "raw_text": text}).select(
-        "file_name", "record_id", "raw_text"
-    )
+    numbered = rows.withColumns({"file_name": name, "record_id": place, "raw_text": text})
+    return numbered.select("file_name", "record_id", "raw_text")
+
+
+def _require_one_header(lines: DataFrame) -> None:
+    header = F.lower(F.regexp_replace(F.min_by("raw_text", "record_id"), r'[\x{FEFF}"]', "")).alias("header")
+    files = lines.where(F.trim("raw_text") != "").groupBy("file_name").agg(header)
+    examples = files.agg(F.min(F.struct("header", "file_name")), F.max(F.struct("header", "file_name"))).first()
+    if examples[0] and examples[0].header != examples[1].header:
+        raise ValueError(f"{examples[0].file_name} and {examples[1].file_name} have different headers; read them apart")
 
 
 def read_csv_lines(spark: SparkSession, path: str, layout: CandidateLayout, multiline: bool = False) -> DataFrame:
-    """Read the records of CSV exports that share one header. A missing path is an error.
+    """Read the records of CSV exports. A missing path is an error, and so are files whose headers differ.
 
     Columns are found by name, in any case and order; missing ones are empty and unknown ones are ignored.
     With ``multiline``, quoted fields may hold line breaks, at the price that a file is read by one task.
     """
+    lines = _numbered(spark.read.text(path), F.col("value"))
+    _require_one_header(lines)
     records = spark.read.options(**CSV_OPTIONS).csv(path, header=True, enforceSchema=False, multiLine=multiline)
     header = {name.lower(): name for name in records.columns}
     if list(header) == layout.columns and not multiline:
-        return _numbered(spark.read.text(path), F.col("value"))
+        return lines
     if header and "ban" not in header:
         raise ValueError(f"The files at {path} have no header with a BAN column")
     cells = (F.col(header[name]) if name in header else F.lit("") for name in layout.columns)
@@ -105,9 +124,9 @@ def recover_details(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _parse_records(rows: DataFrame, record: Column, layout: CandidateLayout) -> DataFrame:
-    recovered = recover_details(computed_once(rows, "record", record), F.col("record")[layout.details_field.upper()])
-    return summarize_records(recovered, F.when(F.col("details_state") != UNREADABLE, detail_entries("details")))
+def _summarized(rows: DataFrame, layout: CandidateLayout, document: str, key: str | None, legible: Column) -> DataFrame:
+    summarized = summarize_records(rows, F.when(legible, detail_entries(document, key)))
+    return summarized.withColumn("details", detail_entries(document, key, layout.all_detail_fields))
 
 
 def parse_csv_lines(lines: DataFrame, layout: CandidateLayout, limit: int = 0) -> DataFrame:
@@ -115,34 +134,42 @@ def parse_csv_lines(lines: DataFrame, layout: CandidateLayout, limit: int = 0) -
     text = F.col("raw_text")
     record = F.when(text.rlike(CSV_RECORD_PATTERN), F.from_csv(text, text_record(layout.columns), CSV_OPTIONS))
     taken = limit_candidates(data_lines(lines), limit)
-    return _parse_records(taken if limit else spread(taken), record, layout)
+    records = computed_once(taken if limit else spread(taken), "record", record)
+    recovered = recover_details(records, F.col("record")[layout.details_field.upper()])
+    return _summarized(recovered, layout, "details", None, F.col("details_state") != UNREADABLE)
 
 
 def split_json_files(files: DataFrame) -> DataFrame:
     """One row per candidate of each file, as the JSON text ``entry``, with whether the file is ``readable``.
 
-    The candidate's BAN and account id are in ``ids``. A file that is empty, or is no complete array of
-    objects, gives one row without an entry.
+    The candidate's BAN and account id are in ``ids``, and its place in ``record_id``. A file that is empty, or is no
+    complete array of objects, gives one row without an entry.
     """
     ids = json_at("document", f"array<{text_record(['ban', 'acct_id'])}>")
     parsed = with_json(spread(files), "document", "raw_text").withColumn("all_ids", ids)
     checked = parsed.withColumn("readable", F.coalesce(F.forall("all_ids", F.isnotnull), F.lit(False)))
     entries = F.arrays_zip(json_at("document", "array<string>").alias("entry"), F.col("all_ids").alias("ids"))
-    return checked.select("file_name", "readable", F.inline_outer(F.when(F.col("readable"), entries)))
+    placed = F.posexplode_outer(F.when(F.col("readable"), entries)).alias("record_id", "found")
+    return checked.select("file_name", "readable", placed).select("file_name", "readable", "record_id", "found.*")
 
 
 def parse_json_files(files: DataFrame, layout: CandidateLayout) -> DataFrame:
-    """As :func:`parse_csv_lines`, for the candidates in JSON files. An unreadable file is one broken row."""
-    entries = with_json(split_json_files(files).where("entry IS NOT NULL OR NOT readable"), "document", "entry")
-    record = json_at("document", text_record([*layout.columns, "current_promo_count"]))
-    return _parse_records(entries, record, layout).drop("readable", "entry", "ids", "document")
+    """As :func:`parse_csv_lines`, for the candidates in JSON files, whose ``record_id`` is their place in the array.
+
+    An unreadable file is one broken row without a place or text.
+    """
+    entries = split_json_files(files).where("entry IS NOT NULL OR NOT readable").withColumnRenamed("entry", "raw_text")
+    record = json_at("document", text_record([*layout.fields, "current_promo_count"]))
+    records = computed_once(with_json(entries, "document", "raw_text"), "record", record)
+    parsed = _summarized(records, layout, "document", layout.details_field.upper(), F.col("readable"))
+    return parsed.drop("readable", "ids", "document")
 
 
 def typed_candidates(parsed: DataFrame, layout: CandidateLayout) -> DataFrame:
     """Turn parsed rows' ``record`` and ``details`` into the layout's typed columns, null where unreadable."""
     record, fields = F.col("record"), layout.all_detail_fields
     columns = {name: read_as(record[name.upper()], kind) for name, kind in layout.fields.items()}
-    columns[layout.details_field] = typed_details(detail_entries("details", fields=fields), fields)
+    columns[layout.details_field] = typed_details(F.col("details"), fields)
     return parsed.withColumns(columns).drop("record", "details")
 
 
@@ -157,7 +184,7 @@ def read_candidates_json(spark: SparkSession, path: str, layout: CandidateLayout
 
 
 def broken_lines(parsed: DataFrame) -> DataFrame:
-    """The CSV lines that are set aside, as they were written, with the reason."""
+    """The CSV lines or JSON candidates that are set aside, with their text and the reason."""
     return parsed.where("problem IS NOT NULL").selectExpr("file_name", "record_id", "raw_text", "problem AS reason")
 
 
