@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billherald.operators.work import protect_work, readable_items, unprotect_work
+from billherald.session import list_paths, locate
 from billherald.sources.tables import LoadTable
 
 ITEM_SCHEMA = "message_seq bigint, enqueued_ts timestamp, published_by string, body binary"
@@ -18,6 +20,10 @@ RUN_SCHEMA = """
     start_ts timestamp, end_ts timestamp
 """
 
+# An item's number is its publication's, then its task's, then its place in the task, with these many bits for the
+# last two. Spark's own row ids keep the place in 33 bits, which would leave room for few publications.
+_TASK_BITS, _PLACE_BITS, _SPARK_PLACE_BITS = 17, 26, 33
+
 
 class WorkQueue:
     """The tables under one folder: ``items``, the gather's ``runs``, and the ``quarantine`` of unreadable bodies."""
@@ -30,14 +36,13 @@ class WorkQueue:
         self.quarantine = LoadTable(spark, f"{folder}/quarantine", ITEM_SCHEMA)
         self._key = key
         self._domain_keys = domain_keys
-        self._publishing = threading.Lock()
+        self._publications = f"{folder}/publications"
+        self._reserving = threading.Lock()
 
     def publish_work(self, load_id: str, envelopes: DataFrame, now: datetime) -> DataFrame:
         """Put envelopes at the end of the queue and return them as stored. One process publishes at a time."""
-        with self._publishing:
-            last_seq = self.items.read().agg(F.max("message_seq")).first()[0] if self.items.loads() else None
-            place = {"message_seq": F.monotonically_increasing_id() + (last_seq or 0) + 1, "enqueued_ts": F.lit(now)}
-            return self.store(load_id, envelopes.withColumns(place))
+        place = {"message_seq": _item_numbers(self._reserve_publication()), "enqueued_ts": F.lit(now)}
+        return self.store(load_id, envelopes.withColumns(place))
 
     def store(self, load_id: str, items: DataFrame) -> DataFrame:
         """Store items that already have their place in the queue."""
@@ -54,3 +59,22 @@ class WorkQueue:
     def readable(self) -> DataFrame:
         """All work items on the queue that pass authentication."""
         return readable_items(self.decrypt(self.items.read()))
+
+    def _reserve_publication(self) -> int:
+        """Take the next number, by leaving an empty file with it. No item is read, and no writer waits for another."""
+        with self._reserving:
+            taken = re.findall(r"/publications/number-(\d+)", list_paths(self.spark, f"{self._publications}/number-*"))
+            number = max(map(int, taken), default=0) + 1
+            marker, files = locate(self.spark, f"{self._publications}/number-{number}")
+            files.create(marker, False).close()
+            return number
+
+
+def _item_numbers(publication: int) -> Column:
+    def number(row_id: Column) -> Column:
+        task, place = F.shiftright(row_id, _SPARK_PLACE_BITS), row_id % (1 << _SPARK_PLACE_BITS)
+        fits = (place < 1 << _PLACE_BITS) & (task < 1 << _TASK_BITS)
+        too_large = F.raise_error("A publication has too many tasks, or a task too many items")
+        return F.when(fits, (task + (publication << _TASK_BITS)) * (1 << _PLACE_BITS) + place).otherwise(too_large)
+
+    return F.transform(F.array(F.monotonically_increasing_id()), number)[0]

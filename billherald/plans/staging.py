@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from billherald.operators.eligibility import latest_versions, with_promo_key
 from billherald.operators.promotions import live_promotions, versioning_problem
-from billherald.session import concurrently, materialize
+from billherald.session import concurrently, materialize, scratch_scope
 from billherald.sources.schemas import TABLES, ddl
-from billherald.sources.tables import DayTable, KeyedTable, LoadTable
+from billherald.sources.tables import DayTable, KeyedTable, LoadTable, bucket_of
 from billherald.sources.warehouse import Warehouse, scan_source
 
 TRANSACTION_SLICE = "SELECT * FROM {promo_transactions} WHERE load_ts >= :start AND load_ts < :end"
@@ -37,27 +38,42 @@ class PromotionState:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.versions = KeyedTable(spark, f"{folder}/versions", latest_versions, STATE_SCHEMA)
+        by_line = bucket_of("line_id")
+        self.versions = KeyedTable(spark, f"{folder}/versions", latest_versions, STATE_SCHEMA, partition=by_line)
         self.rejects = LoadTable(spark, f"{folder}/rejects")
 
-    def merge(self, load_id: str, transactions: DataFrame) -> None:
-        """Insert, update and delete promotions, and set aside the rows that cannot be placed."""
+    def merge(self, load_id: str, transactions: DataFrame, overlaps: Sequence[str] = ()) -> None:
+        """Insert, update and delete promotions, and set aside the rows that cannot be placed.
+
+        Rows that the earlier loads named in ``overlaps`` have set aside are not set aside again.
+        """
         checked = with_promo_key(transactions).withColumn("problem", versioning_problem())
+        unplaced = checked.where("problem IS NOT NULL")
+        if overlaps:
+            unplaced = unplaced.exceptAll(self.rejects.read(overlaps).select(*unplaced.columns))
         concurrently(
             self.spark,
-            partial(self.rejects.append, load_id, checked.where("problem IS NOT NULL")),
+            partial(self.rejects.append, load_id, unplaced),
             partial(self.versions.merge, load_id, checked.where("problem IS NULL")),
         )
 
     def merge_by_month(self, transactions: DataFrame) -> None:
-        """Merge a closed history, one load per month of ``load_ts``, from the first unfinished load on."""
-        finished = set(self.versions.loads()) & set(self.rejects.loads())
+        """Merge a history that only grows, one load per month of ``load_ts``.
+
+        A load is named by its month and its number of rows. So a finished month is skipped until it has new rows.
+        """
+        set_aside = self.rejects.loads()
+        finished = set(self.versions.loads()) & set(set_aside)
         month = F.coalesce(F.date_format(F.to_date("load_ts"), "yyyy-MM"), F.lit(UNDATED_LOAD))
-        waiting = transactions.withColumn("load_month", month).where(~F.col("load_month").isin(sorted(finished)))
-        # Splitting the rows once lets each load read only its own month.
-        split = materialize(waiting, "months", partition_by="load_month")
-        for name in sorted(row.load_month for row in split.select("load_month").distinct().collect()):
-            self.merge(name, split.where(F.col("load_month") == name).drop("load_month"))
+        dated = transactions.withColumn("load_month", month)
+        loads = {name: f"{name}:{rows}" for name, rows in sorted(dated.groupBy("load_month").count().collect())}
+        waiting = [name for name, load_id in loads.items() if load_id not in finished]
+        with scratch_scope(self.spark):
+            # Splitting the rows once lets each load read only its own month.
+            split = materialize(dated.where(F.col("load_month").isin(waiting)), "months", partition_by="load_month")
+            for name in waiting:
+                overlaps = [load_id for load_id in set_aside if load_id.startswith(f"{name}:")]
+                self.merge(loads[name], split.where(F.col("load_month") == name).drop("load_month"), overlaps)
         self.versions.snapshot()
 
     def read(self) -> DataFrame:

@@ -93,6 +93,13 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def list_paths(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a pattern. They leave the JVM as one text, since there may be thousands."""
+    location, files = locate(spark, pattern)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(location))
+    return spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. All run to their end before any error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -10,17 +10,21 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from billherald.session import list_paths, locate
+
 log = logging.getLogger(__name__)
 
-LOAD_COLUMN = "load_id"
+LOAD_COLUMN, PART_COLUMN = "load_id", "state_part"
+
+KEY_BUCKETS, RUN_BUCKETS = 64, 4096
 
 
 class LoadTable:
@@ -34,15 +38,18 @@ class LoadTable:
 
     def loads(self) -> list[str]:
         """Ids of the stored loads, in text order."""
-        pattern, files = self._locate(f"{self.path}/{LOAD_COLUMN}=*")
-        # The listing leaves the JVM as one text, since a stream's table may have thousands of loads.
-        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(pattern))
-        listing = self.spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        listing = list_paths(self.spark, f"{self.path}/{LOAD_COLUMN}=*")
         return sorted(map(unquote, re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)", listing)))
 
+    def newest_partitions(self) -> dict[int, str]:
+        """For a table partitioned by a number: each number with the last load that has it."""
+        listing = list_paths(self.spark, f"{self.path}/{LOAD_COLUMN}=*/{self.partition_by}=*")
+        found = re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)/{self.partition_by}=(\d+)", listing)
+        return {int(number): unquote(load_id) for load_id, number in sorted(found)}
+
     def has(self, load_id: str) -> bool:
         """Whether a load has been published."""
-        folder, files = self._locate(self._folder(load_id))
+        folder, files = locate(self.spark, self._folder(load_id))
         return files.exists(folder)
 
     def append(self, load_id: str, rows: DataFrame) -> DataFrame:
@@ -67,6 +74,14 @@ class LoadTable:
     def read_with_load_ids(self, loads: Sequence[str] | None = None) -> DataFrame:
         """As :meth:`read`, with each row's ``load_id``."""
         folders = [self.path] if loads is None and self.loads() else [self._folder(name) for name in loads or ()]
+        return self._read_folders(folders)
+
+    def read_partitions(self, loads: Mapping[int, str]) -> DataFrame:
+        """Read each numbered partition from the load that is given for it."""
+        folders = [f"{self._folder(load_id)}/{self.partition_by}={number}" for number, load_id in loads.items()]
+        return self._read_folders(folders).drop(LOAD_COLUMN)
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is None:
             if not folders:
@@ -84,25 +99,28 @@ class LoadTable:
     def _folder(self, load_id: str) -> str:
         return f"{self.path}/{LOAD_COLUMN}={quote(load_id, safe='')}"
 
-    def _locate(self, path: str):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location, location.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def _publish(self, draft: str, load_id: str) -> None:
-        source, files = self._locate(draft)
-        target, _ = self._locate(self._folder(load_id))
+        source, files = locate(self.spark, draft)
+        target, _ = locate(self.spark, self._folder(load_id))
         if files.exists(target) or not files.rename(source, target):
             raise OSError(f"Could not publish load {load_id} of {self.path}; is another job writing it?")
         log.info("Published load %s of %s", load_id, self.path)
 
 
+def bucket_of(key: Column | str, buckets: int = KEY_BUCKETS) -> Column:
+    """A partition for :class:`KeyedTable`. The best key is one of which a batch has few values, such as the run."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class KeyedTable:
     """A table that is kept up to date by merging changes into it, by one writer at a time.
 
     ``combine`` reduces any mix of stored and new rows to the current ones, and must give the same
     answer however they are grouped into loads. A merge writes only its own combined changes, so it costs
-    what the changes cost and not what the table does. Reading combines the last snapshot with the
-    changes since, and every ``snapshot_every`` merges that result becomes the new snapshot.
+    what the changes cost and not what the table does. Reading combines the snapshots with the changes since.
+
+    ``partition`` is the :func:`bucket_of` some part of the key. Every ``snapshot_every`` merges, the partitions that
+    have changed get a new snapshot and the others keep theirs. Reading by keys opens only their partitions.
     """
 
     def __init__(
@@ -112,11 +130,14 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         schema: str | None = None,
         snapshot_every: int = 16,
+        partition: Column | None = None,
     ):
         self.combine = combine
         self.snapshot_every = snapshot_every
+        self._partition = F.lit(0) if partition is None else partition
+        schema = schema and f"{schema}, {PART_COLUMN} int"
         self._changes = LoadTable(spark, f"{path}/changes", schema)
-        self._snapshots = LoadTable(spark, f"{path}/snapshots", schema)
+        self._snapshots = LoadTable(spark, f"{path}/snapshots", schema, partition_by=PART_COLUMN)
 
     def loads(self) -> list[str]:
         """Ids of the merged loads, oldest first."""
@@ -125,29 +146,43 @@ class KeyedTable:
     def merge(self, load_id: str, rows: DataFrame) -> None:
         """Insert new keys and update known ones. A load that was already merged is skipped."""
         if load_id not in self.loads():
-            self._changes.append(f"{_next_version(self._changes)}_{load_id}", self.combine(rows))
-            if len(self._current_parts()[1]) >= self.snapshot_every:
+            # Sorting lets Parquet's statistics skip other partitions, without a small file for each.
+            changes = self.combine(rows).withColumn(PART_COLUMN, self._partition).sortWithinPartitions(PART_COLUMN)
+            self._changes.append(f"{_next_version(self._changes)}_{load_id}", changes)
+            if len(self._recent_changes()) >= self.snapshot_every:
                 self.snapshot()
 
     def snapshot(self) -> None:
-        """Store the current rows, so that readers no longer need the changes so far."""
-        _, changes = self._current_parts()
-        if changes:
-            self._snapshots.append(changes[-1], self.read())
+        """Store the current rows of the changed partitions, so that readers no longer need the changes so far."""
+        if changes := self._recent_changes():
+            current = self.combine(self._stored_rows(self._partitions_of(self._changes.read(changes))))
+            self._snapshots.append(changes[-1], current.withColumn(PART_COLUMN, self._partition))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``keys``."""
-        snapshot, changes = self._current_parts()
-        rows = self._snapshots.read(snapshot) if snapshot else self._changes.read(changes)
-        if snapshot and changes:
-            rows = rows.unionByName(self._changes.read(changes))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return rows if len(snapshot) + len(changes) == 1 else self.combine(rows)
-
-    def _current_parts(self) -> tuple[list[str], list[str]]:
-        snapshot = self._snapshots.loads()[-1:]
-        return snapshot, [name for name in self._changes.loads() if not snapshot or name > snapshot[0]]
+        if keys is None:
+            rows = self._stored_rows()
+        else:
+            rows = self._stored_rows(self._partitions_of(keys)).join(keys, keys.columns, "left_semi")
+        return rows if bool(self._snapshots.loads()) + len(self._recent_changes()) == 1 else self.combine(rows)
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.select(self._partition).distinct().collect()}
+
+    def _stored_rows(self, partitions: set[int] | None = None) -> DataFrame:
+        snapshots, changes = self._snapshots.newest_partitions(), self._recent_changes()
+        # Without recent changes, the last load only lends its columns.
+        rows = self._changes.read(changes) if changes else self._changes.read(self._changes.loads()[-1:]).limit(0)
+        if partitions is not None:
+            rows = rows.where(F.col(PART_COLUMN).isin(sorted(partitions)))
+            snapshots = {number: load_id for number, load_id in snapshots.items() if number in partitions}
+        if snapshots:
+            rows = rows.unionByName(self._snapshots.read_partitions(snapshots))
+        return rows.drop(PART_COLUMN)
+
+    def _recent_changes(self) -> list[str]:
+        last_snapshot = max(self._snapshots.loads(), default="")
+        return [name for name in self._changes.loads() if name > last_snapshot]
 
 
 class DayTable:

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billherald.functions.messages import PERMANENT, RETRYABLE, SUCCESS, channel_of, work_key_of
+from billherald.functions.messages import PERMANENT, RETRYABLE, SUCCESS, channel_of, run_of, work_key_of
 from billherald.functions.times import shifted
 from billherald.operators.delivery import MAX_ATTEMPTS, classify_deliveries, counts_by_class
 from billherald.operators.sending import DELIVERED, EXHAUSTED
 from billherald.operators.skew import lookup, running, top_k
 from billherald.operators.work import STANDARD_ROUTES
 from billherald.session import concurrently, materialize
-from billherald.sources.tables import KeyedTable, LoadTable
+from billherald.sources.tables import RUN_BUCKETS, KeyedTable, LoadTable, bucket_of
 from billherald.streaming.job import StreamJob, as_of, from_latest_batch
 
 RETRY, DEAD_LETTER = "RETRY", "DEAD_LETTER"
@@ -57,9 +57,10 @@ class RetryLists(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, max_attempts: int = MAX_ATTEMPTS):
         super().__init__(spark, folder)
         self.max_attempts = max_attempts
-        self.attempts = KeyedTable(spark, f"{folder}/attempts", partial(first_attempts, max_attempts=max_attempts))
+        by_run = partial(KeyedTable, spark, partition=bucket_of(run_of("transaction_id"), RUN_BUCKETS))
+        self.attempts = by_run(f"{folder}/attempts", partial(first_attempts, max_attempts=max_attempts))
         latest = partial(from_latest_batch, keys=("transaction_id",))
-        self.tables = {name: KeyedTable(spark, f"{folder}/{name.lower()}", latest) for name in (RETRY, DEAD_LETTER)}
+        self.tables = {name: by_run(f"{folder}/{name.lower()}", latest) for name in (RETRY, DEAD_LETTER)}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("transaction_id", "attempt_id", "sent_ts", "http_status")

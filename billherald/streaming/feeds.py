@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from billherald.functions.money import total
 from billherald.functions.times import plus_days
@@ -15,8 +16,9 @@ from billherald.operators import eligibility
 from billherald.operators.lines import distinct_lines
 from billherald.operators.skew import lookup
 from billherald.operators.suppression import contacted, latest_contact, suppression_reason
+from billherald.session import materialize, scratch_scope
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_WINDOW_DAYS
-from billherald.sources.tables import KeyedTable
+from billherald.sources.tables import RUN_BUCKETS, KeyedTable, bucket_of
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.job import StreamJob
 
@@ -27,7 +29,7 @@ class LatestContacts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = DEFAULT_WINDOW_DAYS):
         super().__init__(spark, folder)
         self.window_days = window_days
-        self.contacts = KeyedTable(spark, f"{folder}/contacts", latest_contact)
+        self.contacts = KeyedTable(spark, f"{folder}/contacts", latest_contact, partition=bucket_of("ban_hash"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return contacted(stream).drop("transaction_id", "created_ts")
@@ -50,13 +52,26 @@ def _add_up_credits(rows: DataFrame, keys: tuple[str, ...] = ("added_date", "ban
 
 
 class FirstCredits(StreamJob):
-    """Each day's accounts with first trade-in credits, from the activity feed, late loads included."""
+    """Each day's accounts with first trade-in credits, from the activity feed, late loads included.
+
+    The expired promotions are looked up once at each start, so that a batch need not scan their whole history.
+    """
 
     def __init__(self, warehouse: Warehouse, folder: str, billing_system: int = DEFAULT_BILLING_SYSTEM):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.billing_system = billing_system
-        self.accounts = KeyedTable(self.spark, f"{folder}/accounts", _add_up_credits)
+        by_day = bucket_of("added_date", RUN_BUCKETS)
+        self.accounts = KeyedTable(self.spark, f"{folder}/accounts", _add_up_credits, partition=by_day)
+        self._expired: DataFrame | None = None
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._expired = materialize(eligibility.expired_pairs(self.warehouse.table("promo_transactions")), "expired")
+        return super().start(stream, interval)
+
+    def drain(self, stream: DataFrame) -> DataFrame:
+        with scratch_scope(self.spark):
+            return super().drain(stream)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return eligibility.first_credits_on(eligibility.scope_billing_system(stream, self.billing_system)).selectExpr(
@@ -70,7 +85,7 @@ class FirstCredits(StreamJob):
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         trade_ins = eligibility.keep_trade_ins(batch, self.warehouse.table("promotions"), allow_blank=True)
-        credits = eligibility.drop_ever_expired(trade_ins, self.warehouse.table("promo_transactions"))
+        credits = eligibility.drop_expired_pairs(trade_ins, self._expired)
         owners = distinct_lines(self.warehouse, self.billing_system, ["line_id", "ban"], batch.select("line_id"))
         by_line = _add_up_credits(credits, ("added_date", "line_id"))
         self.accounts.merge(load_id, lookup(by_line, owners.where("ban != ''"), ["line_id"], "inner"))
@@ -91,7 +106,8 @@ class CompletedPromotions(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        self.completions = KeyedTable(self.spark, f"{folder}/completions", _combine_completions)
+        by_line = bucket_of("line_id")
+        self.completions = KeyedTable(self.spark, f"{folder}/completions", _combine_completions, partition=by_line)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return eligibility.drop_soft_deleted(eligibility.completed_promotions(stream.where("load_ts IS NOT NULL")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billherald.operators.skew import newest
+from billherald.session import scratch_scope
 
 
 class StreamJob(ABC):
@@ -43,7 +44,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.apply(f"batch-{number:010d}", batch))
+            .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,6 +55,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(f"batch-{number:010d}", batch)
+
 
 def as_of(rows: DataFrame, load_id: str) -> DataFrame:
     """Mark rows with the batch that wrote them, for :func:`from_latest_batch`."""

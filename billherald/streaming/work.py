@@ -15,7 +15,7 @@ from billherald.plans.queue import WorkQueue
 from billherald.session import materialize
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES, ddl
-from billherald.sources.tables import KeyedTable, LoadTable
+from billherald.sources.tables import KeyedTable, LoadTable, bucket_of
 from billherald.streaming.job import StreamJob
 
 
@@ -92,7 +92,8 @@ class SuppressWork(StreamJob):
         self.window_days = window_days
         self.turn_length = turn_length
         self.decisions = LoadTable(spark, f"{folder}/decisions")
-        self.last_releases = KeyedTable(spark, f"{folder}/last_releases", _last_releases)
+        by_account = bucket_of("account")
+        self.last_releases = KeyedTable(spark, f"{folder}/last_releases", _last_releases, partition=by_account)
         self._hash_key = hash_key
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -58,15 +58,19 @@ def test_audience_states_do_not_depend_on_how_loads_are_cut_or_ordered(spark, od
     assert_matches_statement(AudienceStates(spark, folder).read(), "upsert_audience_records", odd_dir)
 
 
-def test_the_promotion_state_resumes_at_the_first_unfinished_month(spark, odd_dir, folder):
+def test_the_promotion_state_merges_only_unfinished_months_and_those_with_new_rows(spark, odd_dir, folder):
+    def months(state):
+        return [load_id.partition(":")[0] for load_id in state.versions.loads()]
+
     transactions = Warehouse(spark, odd_dir).table("promo_transactions")
     with stopped_at("rejects", published=False):
         PromotionState(spark, f"{folder}/stopped").merge_by_month(transactions)
     resumed, at_once = PromotionState(spark, f"{folder}/stopped"), PromotionState(spark, f"{folder}/at-once")
-    assert resumed.versions.loads() == ["2026-07"]
+    assert months(resumed) == ["2026-07"]
+    resumed.merge_by_month(transactions.where("load_ts < '2026-09-04'"))
     resumed.merge_by_month(transactions)
     at_once.merge("all", transactions)
-    assert resumed.versions.loads() == ["2026-07", "2026-08", "2026-09", "undated"]
+    assert months(resumed) == ["2026-07", "2026-08", "2026-09", "2026-09", "undated"]
     assert_same_rows(records(resumed.read().select(*at_once.read().columns)), records(at_once.read()))
     assert_same_rows(records(resumed.rejects.read()), records(at_once.rejects.read()))
 

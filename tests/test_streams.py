@@ -1,6 +1,7 @@
 """Streams give their stated result however they are cut into batches, stopped and replayed."""
 
 from collections import namedtuple
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from billherald.plans.processing import Processor
 from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY
 from billherald.queries.statements import statement
+from billherald.session import scratch_folder
 from billherald.sources.transports import RecordedAnswers
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.answers import DeliveryHealth, OverdueWork, RetryLists, work_and_answers
@@ -58,6 +60,8 @@ def test_three_batches_with_a_stop_after_the_second_was_written(spark, odd_rows,
         job = case.make_job(Warehouse(spark, odd_dir), f"{folder}/job")
         return job.drain(Warehouse(spark, folder).stream(case.feed, max_files_per_batch=1))
 
+    shared = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    intermediate = set(shared.rglob("*.parquet"))
     first, second, third = thirds(odd_rows[case.feed])
     add_file(folder, case.feed, first[::-1])
     run()
@@ -66,6 +70,7 @@ def test_three_batches_with_a_stop_after_the_second_was_written(spark, odd_rows,
         run()
     add_file(folder, case.feed, third[::-1])
     assert_stated_result(run(), name, odd_dir)
+    assert set(shared.rglob("*.parquet")) == intermediate
 
 
 def test_either_source_of_overdue_work_may_run_ahead(spark, odd_rows, odd_dir, folder):

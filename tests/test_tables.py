@@ -7,8 +7,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from billherald.session import materialize, scratch_folder
-from billherald.sources.tables import DayTable, KeyedTable, LoadTable
+from billherald.session import concurrently, materialize, scratch_folder, scratch_scope
+from billherald.sources.tables import DayTable, KeyedTable, LoadTable, bucket_of
 from tests.fake_service import stopped_at
 from tests.support import frame
 
@@ -44,6 +44,17 @@ def test_merges_count_once_across_snapshots_and_restarts(spark, folder):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_small_batch_reads_and_rewrites_only_its_partition_of_a_large_state(spark, folder):
+    table = KeyedTable(spark, folder, sums, snapshot_every=1, partition=bucket_of("id", 16))
+    table.merge("large", spark.range(50_000).withColumn("amount", F.lit(1)))
+    before = set(Path(folder, "snapshots").rglob("*.parquet"))
+    table.merge("small", spark.range(7, 8).withColumn("amount", F.lit(1)))
+    (rewritten,) = set(Path(folder, "snapshots").rglob("*.parquet")) - before
+    found = table.read(spark.range(7, 8))
+    assert len(before) == 16 and [Path(file).name for file in found.inputFiles()] == [rewritten.name]
+    assert found.collect() == [(7, 2)] and table.read().agg(F.count("*"), F.sum("amount")).first() == (50_000, 50_001)
+
+
 @pytest.mark.parametrize("part", ["changes", "snapshots"])
 def test_a_stop_during_a_merge_leaves_the_table_readable(spark, folder, part):
     table, rows = KeyedTable(spark, folder, sums, snapshot_every=2), spark.range(1).withColumn("amount", F.lit(1))
@@ -73,6 +84,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scope_removes_its_own_folders_and_hands_kept_ones_to_the_scope_around_it(spark):
+    def stored(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = materialize(spark.range(1), "numbers")
+    with scratch_scope(spark):
+        with scratch_scope(spark) as keep:
+            (inner,) = concurrently(spark, lambda: materialize(earlier, "numbers"))
+            kept = keep(inner, "numbers")
+        assert stored(kept) and not stored(inner)
+    assert stored(earlier) and not stored(kept)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
