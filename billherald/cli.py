@@ -13,19 +13,21 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from billherald.operators.outcomes import outcome_counts
 from billherald.plans import audiences, gather
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, configure
 from billherald.plans.daily import run_campaigns
 from billherald.plans.dry_run import DryRun
-from billherald.plans.processing import Processor
+from billherald.plans.processing import EPOCH, Processor
 from billherald.plans.queue import WorkQueue
 from billherald.plans.store import NotificationStore
 from billherald.queries.catalog import QUERIES
-from billherald.session import build_session
+from billherald.session import build_session, scratch_scope
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_DOMAIN, PENDING_CREDITS, Run, read_settings
+from billherald.sources.relational import URL_SETTING, RelationalHistory
 from billherald.sources.schemas import TABLES, ddl
 from billherald.sources.transports import configured_transport
-from billherald.sources.warehouse import Warehouse
+from billherald.sources.warehouse import CatalogWarehouse, Warehouse
 from billherald.streaming.work import ProcessWork
 
 HASH_KEY_VARIABLE = "BILLHERALD_HASH_KEY"
@@ -40,6 +42,7 @@ def _instant(text: str) -> datetime:
 
 OPTIONS = {
     "tables": dict(help="folder of the input tables"),
+    "catalog": dict(action="store_true", help="take --tables as the namespace of a Spark catalog instead"),
     "out": dict(help="folder to write to"),
     "queue": dict(help="folder of the work queue"),
     "store": dict(help="folder of the processor's tables"),
@@ -50,6 +53,7 @@ OPTIONS = {
     "domain": dict(default=DEFAULT_DOMAIN),
     "run-id": dict(help="names the run; a run that is started again adds nothing twice"),
     "now": dict(type=_instant, help="time of the run"),
+    "since": dict(type=_instant, default=EPOCH, help="leave alone what was queued before this time"),
     "day": dict(type=date.fromisoformat),
     "first": dict(type=date.fromisoformat, default=date.min, help="first day"),
     "last": dict(type=date.fromisoformat, default=date.max, help="last day"),
@@ -63,7 +67,7 @@ OPTIONS = {
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
 }
 _RUN = ("run-id", "now", "activity-date", "load-date")
-_AUDIENCE = ("billing-system", "collapse-lookups")
+_AUDIENCE = ("catalog", "billing-system", "collapse-lookups")
 
 
 def _key(variable: str) -> bytes:
@@ -84,20 +88,31 @@ def _run(args: Namespace) -> Run:
     return Run(args.run_id, args.now, args.activity_date, args.load_date, args.billing_system, args.collapse_lookups)
 
 
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return (CatalogWarehouse if args.catalog else Warehouse)(spark, args.tables)
+
+
 def _queue(spark: SparkSession, args: Namespace) -> WorkQueue:
     return WorkQueue(spark, args.queue, _key(WORK_KEY_VARIABLE))
 
 
 def _processor(spark: SparkSession, args: Namespace) -> Processor:
     history = spark.read.schema(ddl(TABLES["contact_history"])).parquet(args.history) if args.history else None
-    store = NotificationStore(spark, args.store)
-    return Processor(store, _key(HASH_KEY_VARIABLE), configured_transport(spark), _campaigns(spark, args), history)
+    url = spark.conf.get(URL_SETTING, None)
+    return Processor(
+        NotificationStore(spark, args.store),
+        _key(HASH_KEY_VARIABLE),
+        configured_transport(spark),
+        _campaigns(spark, args),
+        prior_history=history,
+        shared_history=RelationalHistory(spark, url) if url else None,
+    )
 
 
 def export_audience(spark: SparkSession, args: Namespace) -> None:
     """Write one day's audience as Parquet and as CSV."""
     choose = audiences.credit_audience if args.campaign == PENDING_CREDITS else audiences.expiry_audience
-    audience = choose(Warehouse(spark, args.tables), args.day, args.day, args.billing_system, args.collapse_lookups)
+    audience = choose(_warehouse(spark, args), args.day, args.day, args.billing_system, args.collapse_lookups)
     print(f"{audiences.export_audience(audience, args.out).count()} candidates written to {args.out}")
 
 
@@ -105,13 +120,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the audiences of a span of days."""
     of_credits = args.campaign == PENDING_CREDITS
     rebuild = audiences.backfill_credit_audiences if of_credits else audiences.backfill_expiry_audiences
-    rebuild(Warehouse(spark, args.tables), args.out, args.first, args.last, args.billing_system)
+    rebuild(_warehouse(spark, args), args.out, args.first, args.last, args.billing_system)
 
 
 def gather_tables(spark: SparkSession, args: Namespace) -> None:
     """Publish the audiences of the active campaigns, or of one, to the work queue."""
     queue = _queue(spark, args)
-    gather.gather_domain(Warehouse(spark, args.tables), queue, _run(args), _campaigns(spark, args), args.domain)
+    gather.gather_domain(_warehouse(spark, args), queue, _run(args), _campaigns(spark, args), args.domain)
     runs = queue.runs.read()
     runs.where(runs.run_id == args.run_id).show(truncate=False)
 
@@ -129,10 +144,15 @@ def process(spark: SparkSession, args: Namespace) -> None:
     ProcessWork(_processor(spark, args), queue).start(queue.items.stream(), args.interval).awaitTermination()
 
 
+def resend(spark: SparkSession, args: Namespace) -> None:
+    """Send the messages that earlier runs left pending or out of tries, checking suppression again."""
+    outcome_counts(_processor(spark, args).resend(args.run_id, args.now, args.since)).show(truncate=False)
+
+
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Go from the input tables straight to notifications, without a queue."""
     processor = _processor(spark, args)
-    run_campaigns(Warehouse(spark, args.tables), processor, _run(args))
+    run_campaigns(_warehouse(spark, args), processor, _run(args))
     runs = processor.store.runs.read()
     runs.where(runs.run_id == args.run_id).show(truncate=False)
 
@@ -155,10 +175,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 # Each command with its required and its further options.
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str], Sequence[str]]] = {
     "export-audience": (export_audience, ("tables", "campaign", "day", "out"), _AUDIENCE),
-    "backfill": (backfill, ("tables", "campaign", "out"), ("first", "last", "billing-system")),
+    "backfill": (backfill, ("tables", "campaign", "out"), ("first", "last", "catalog", "billing-system")),
     "gather": (gather_tables, ("tables", "queue", *_RUN), ("campaign", "domain", "settings", *_AUDIENCE)),
     "gather-files": (gather_files, ("files", "queue", "run-id", "now"), ()),
     "process": (process, ("queue", "store"), ("history", "settings", "interval")),
+    "resend": (resend, ("store", "run-id", "now"), ("since", "history", "settings")),
     "daily-run": (daily_run, ("tables", "store", *_RUN), ("history", "settings", *_AUDIENCE)),
     "dry-run": (dry_run, ("campaign", "files", "out", "run-id", "day"), ("limit", "multiline", "settings")),
     "query": (query, ("name", "tables"), ("out",)),
@@ -177,4 +198,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    args.action(build_session(), args)
+    spark = build_session()
+    with scratch_scope(spark):
+        args.action(spark, args)

@@ -49,6 +49,11 @@ def encrypt(text: Column, key: bytes) -> Column:
     return F.aes_encrypt(text, _aes_key(key), F.lit("GCM"))
 
 
+def decrypt(body: Column, key: bytes) -> Column:
+    """Decrypt text; an error if the body was altered or written under another key."""
+    return F.aes_decrypt(body, _aes_key(key), F.lit("GCM")).cast("string")
+
+
 def try_decrypt(body: Column, key: bytes) -> Column:
     """Decrypt text; null if the body was altered or written under another key."""
     return F.try_aes_decrypt(body, _aes_key(key), F.lit("GCM")).cast("string")

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from billherald.functions.messages import PERMANENT, RETRYABLE, SUCCESS, answer_class
-from billherald.operators.sending import CONSUMED_COLUMNS, EXHAUSTED, PENDING, REJECTED, send_partition
-from billherald.sources.transports import NoEndpoint, RecordedAnswers, Transport
+from billherald.operators.sending import CONSUMED_COLUMNS, DELIVERED, EXHAUSTED, PENDING, REJECTED, send_partition
+from billherald.sources.transports import KnownAnswers, RecordedAnswers, Transport
 
 MAX_ATTEMPTS = 5
 
-_OUTCOME = "result string, attempts int, last_status int, last_sent_micros bigint"
+_OUTCOME = "result string, attempts int, last_status int, last_sent_micros bigint, last_response string"
 
 
 def classify_deliveries(attempts: DataFrame) -> DataFrame:
@@ -41,9 +41,9 @@ def has_failed() -> Column:
 
 
 def dead_letters(messages: DataFrame, results: DataFrame) -> DataFrame:
-    """The messages that failed for good, whole, each with how it ended."""
-    failed = results.where(has_failed()).select("transaction_id", "result", "attempts", "last_status", "last_sent_ts")
-    return messages.join(failed, "transaction_id")
+    """The messages that failed for good, whole, each with how it ended and what the service last said."""
+    ending = ("result", "attempts", "last_status", "last_sent_ts", "last_response")
+    return messages.join(results.where(has_failed()).select("transaction_id", *ending), "transaction_id")
 
 
 def deliver(
@@ -53,12 +53,12 @@ def deliver(
 
     The messages are sent each time the result is computed, so it must be written once and then read back.
     A failure touches only its own message. Optional columns: ``tries_used`` counts earlier tries, and those
-    of :func:`~billherald.operators.suppression.with_turn` make an account's items go in order.
+    of :func:`~billherald.operators.suppression.with_turn` make an account's calls go in order.
     """
-    in_turns = "turn" in routed.columns
+    in_turns, makes_calls = "turn" in routed.columns, not isinstance(transport, KnownAnswers)
     # A task makes one call at a time, so the number of partitions limits the concurrent calls.
     calls = [transport.max_concurrent_calls] if transport.max_concurrent_calls else []
-    if in_turns:
+    if in_turns and makes_calls:
         routed = routed.repartition(*calls, "account").sortWithinPartitions("account", "message_seq", "transaction_id")
     elif calls:
         routed = routed.repartition(*calls, "transaction_id")
@@ -66,16 +66,30 @@ def deliver(
     messages = routed.withColumns({n: v for n, v in optional.items() if n not in routed.columns}).select(
         "transaction_id", *keep, "turn", *CONSUMED_COLUMNS
     )
-    if isinstance(transport, NoEndpoint):
-        untried = F.struct(F.lit(PENDING), "tries_used", F.lit(None), F.lit(None)).cast(f"struct<{_OUTCOME}>")
-        results = messages.select("*", F.inline(F.array(untried))).drop(*CONSUMED_COLUMNS)
-    else:
+    if makes_calls:
         schema = StructType([*messages.drop(*CONSUMED_COLUMNS).schema, *StructType.fromDDL(_OUTCOME)])
         results = messages.mapInArrow(partial(send_partition, transport=transport, max_attempts=max_attempts), schema)
+    else:
+        results = messages.select("*", F.inline(_known_outcome(max_attempts))).drop(*CONSUMED_COLUMNS)
     timed = results.withColumn("last_sent_ts", F.timestamp_micros("last_sent_micros")).drop("last_sent_micros")
     return timed if in_turns else timed.drop("turn")
 
 
+def _known_outcome(max_attempts: int) -> Column:
+    """An array with the one outcome that trying the answers in ``route`` would give. The first final one decides."""
+    tries = F.filter("route", lambda answer: answer.place > F.col("tries_used"))
+    final = F.filter(tries, lambda answer: answer_class(answer.http_status) != RETRYABLE)
+
+    def outcome(last: Column) -> Column:
+        kind = answer_class(last.http_status)
+        settled = F.when(kind == SUCCESS, DELIVERED).when(kind == PERMANENT, REJECTED)
+        result = settled.when(last.place >= max_attempts, EXHAUSTED).otherwise(PENDING)
+        return F.struct(result, F.coalesce(last.place, "tries_used"), last.http_status, last.sent_micros, last.text)
+
+    deciding = F.coalesce(F.get(final, 0), F.try_element_at(tries, F.lit(-1)))
+    return F.transform(F.array(deciding), outcome).cast(f"array<struct<{_OUTCOME}>>")
+
+
 def replay(messages: DataFrame, attempts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The results that the service's logged answers give to messages. Nothing is sent, so no payload is needed."""
     log = RecordedAnswers(attempts)

@@ -41,9 +41,10 @@ class Outcome(NamedTuple):
     attempts: int
     last_status: int | None = None
     last_sent_micros: int | None = None
+    last_response: str | None = None
 
 
-OUTCOME_TYPE = pa.struct(zip(Outcome._fields, (pa.string(), pa.int32(), pa.int32(), pa.int64()), strict=True))
+OUTCOME_TYPE = pa.struct(zip(Outcome._fields, ("string", "int32", "int32", "int64", "string"), strict=True))
 
 
 def try_message(transport: Transport, message: Message, max_attempts: int) -> Outcome:
@@ -55,7 +56,7 @@ def try_message(transport: Transport, message: Message, max_attempts: int) -> Ou
             answer = transport.send(request)
         except Exception as error:
             logging.getLogger(__name__).warning("Transport error: %s", type(error).__name__)
-            answer = Answer.now(None)
+            answer = Answer.now(None, type(error).__name__)
         if answer is None:
             break
         unsettled = PENDING if request.attempt < max_attempts else EXHAUSTED

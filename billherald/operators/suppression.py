@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date, datetime, timedelta, timezone
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billherald.functions.messages import work_key_of
 from billherald.functions.text import non_empty
 from billherald.functions.times import plus_days, utc_date
 from billherald.operators.history import CONTACTED, on_days
@@ -24,8 +25,10 @@ from billherald.settings import DEFAULT_WINDOW_DAYS
 ACCOUNT = ("campaign_id", "ban_hash")
 DEFAULT_REASON = "RECENT_CAMPAIGN_CONTACT"
 
-# The most items of one account that one task decides at a time. Every map task may hand it that many.
+# How many items of one account one task decides at first. Every map task may hand it that many.
 TURN_LENGTH = 100
+# While an account's items all fail, each turn is this many times as long as the last, up to the longest.
+TURN_GROWTH, LONGEST_TURN = 10, 1_000_000
 
 
 def window_days(by_campaign: Mapping[str, int], default: int | None = DEFAULT_WINDOW_DAYS) -> Column:
@@ -103,20 +106,29 @@ def flag_suppressed(items: DataFrame, history: DataFrame, days: Column | int = D
     return with_last_contact(items, history, days).withColumns(flags).drop("last_contact")
 
 
-def since_window_opened(ledger: DataFrame, items: DataFrame, days: Column | int) -> DataFrame:
-    """A ledger from the first day of any item's window on."""
-    first_day = items.agg(F.min(utc_date(plus_days("enqueued_ts", -F.lit(days))))).first()[0]
-    return on_days(ledger, F.lit(first_day or date.max), F.lit(date.max))
+def first_window_day(items: DataFrame, days: Column | int) -> date:
+    """The first day of any item's window, or the last possible day if there are no items."""
+    return items.agg(F.min(utc_date(plus_days("enqueued_ts", -F.lit(days))))).first()[0] or date.max
 
 
 def flag_already_reached(items: DataFrame, earlier_contacts: DataFrame, days: Column | int) -> DataFrame:
     """Add ``already_reached``, for contacts that are known to have been made before the items are processed.
 
-    The window has no upper end here, so an item that comes late is held back by a contact timed after it.
+    The window has no upper end here, so an item that comes late is held back by a contact timed after it. An item's
+    own contacts don't count, so one that is taken up again is not held back by its other channel.
     """
-    latest = contacted(earlier_contacts).groupBy(*ACCOUNT).agg(F.max("contact_ts").alias("reached_ts"))
-    reached = F.coalesce(plus_days("reached_ts", days) >= F.col("enqueued_ts"), F.lit(False))
-    return lookup(items, latest, ACCOUNT).withColumn("already_reached", reached).drop("reached_ts")
+    made_by = work_key_of(F.col("transaction_id")).alias("made_by")
+    by_item = contacted(earlier_contacts).groupBy(*ACCOUNT, made_by).agg(F.max("contact_ts").alias("contact_ts"))
+    # If the latest contact is the item's own, the one before it decides.
+    last_two = top_k(by_item, ACCOUNT, [F.desc("contact_ts")], 2, "recency").groupBy(*ACCOUNT)
+    latest = last_two.agg(F.collect_list(F.struct("made_by", "contact_ts")).alias("latest"))
+
+    def holds_back(contact: Column) -> Column:
+        in_window = plus_days(contact.contact_ts, days) >= F.col("enqueued_ts")
+        return in_window & ~contact.made_by.eqNullSafe(F.col("idempotency_key"))
+
+    reached = F.coalesce(F.exists("latest", holds_back), F.lit(False))
+    return lookup(items, latest, ACCOUNT).withColumn("already_reached", reached).drop("latest")
 
 
 def with_turn(items: DataFrame, days: Column | int) -> DataFrame:
@@ -141,41 +153,36 @@ def take_turns(
     Each pass gives ``decide`` its number and the rows of the first ``turn_length`` waiting items of every
     account. It must store and return them with ``turn``, ``place`` and whether they were ``released``.
     Then a join drops every later item that a release blocks, and the others wait for the next pass.
-    Ordinary accounts are done after one. Returns the decided rows of all passes.
+    Ordinary accounts are done after one. A busy one needs a pass per window in which it is reached, and while it is
+    not reached its turns grow, so those passes go with the logarithm of its items. Returns the rows of all passes.
     """
-
-    def next_pass(number: int, waiting: DataFrame) -> DataFrame:
-        return decide(number, top_k(waiting, ["account"], ["message_seq"], turn_length, "place", ties=True))
-
-    def some_turn_was_full(decided: DataFrame) -> bool:
-        return not decided.where(F.col("place") == turn_length).isEmpty()
-
-    first = next_pass(0, rows)
-    if not some_turn_was_full(first):
-        return first
-    # Later passes concern only the busy accounts, and don't read the rest of the batch again.
-    busy = materialize(_still_waiting(rows, first, turn_length), "waiting")
-    later = last = next_pass(1, busy)
-    for number in count(2):
-        if not some_turn_was_full(last):
-            break
-        last = next_pass(number, _still_waiting(busy, later, turn_length))
-        later = later.unionByName(last)
-    return first.unionByName(later)
-
-
-def _still_waiting(rows: DataFrame, decided: DataFrame, turn_length: int) -> DataFrame:
-    """The rows after those decided so far that no release blocks."""
-    progress = decided.groupBy("turn.account").agg(
-        F.max("turn.message_seq").alias("decided_to"),
-        F.max(F.when(F.col("released"), F.col("turn.until"))).alias("blocked_until"),
-        F.max_by("place", "turn.message_seq").alias("last_place"),
-    )
-    return (
-        lookup(rows, progress.where(F.col("last_place") == turn_length), ["account"], "inner")
-        .where("message_seq > decided_to AND (blocked_until IS NULL OR turn.queued > blocked_until)")
-        .select(*rows.columns)
-    )
+    passes: list[DataFrame] = []
+    while True:
+        passes.append(decide(len(passes), top_k(rows, ["account"], ["message_seq"], turn_length, "place", ties=True)))
+        if passes[-1].where(F.col("place") == turn_length).isEmpty():
+            return reduce(DataFrame.unionByName, passes)
+        progress = passes[-1].groupBy("turn.account").agg(
+            F.max("turn.message_seq").alias("decided_to"),
+            F.max(F.when(F.col("released"), F.col("turn.until"))).alias("blocked_until"),
+            F.max("place").alias("last_place"),
+        )
+        busy = progress.where(F.col("last_place") == turn_length)
+        # Only what still waits is carried on, so no pass reads the rest of the batch or an earlier pass.
+        rows = materialize(_still_waiting(rows, busy), "waiting")
+        if not busy.where("blocked_until IS NULL").isEmpty():
+            turn_length = min(turn_length * TURN_GROWTH, LONGEST_TURN)
+
+
+def _still_waiting(rows: DataFrame, busy: DataFrame) -> DataFrame:
+    """The busy accounts' rows after those decided so far that no release blocks."""
+    waits = "message_seq > decided_to AND (blocked_until IS NULL OR turn.queued > blocked_until)"
+    return lookup(rows, busy, ["account"], "inner").where(waits).select(*rows.columns)
+
+
+def releases_among(items: DataFrame, turn_length: int = TURN_LENGTH) -> DataFrame:
+    """The ``turn`` of each item that goes out, if every item that is not blocked gets through."""
+    decided = take_turns(items, lambda _, heads: materialize(release_in_order(heads), "releases"), turn_length)
+    return decided.where("released")
 
 
 def release_in_order(heads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from billherald.operators.work import ACCEPTED, union_work, work_items
 from billherald.plans.campaigns import Campaign
 from billherald.plans.gather import COMPLETED
 from billherald.plans.processing import Processor
-from billherald.session import concurrently
+from billherald.session import concurrently, scratch_scope
 from billherald.settings import Run
 from billherald.sources.warehouse import Warehouse
 
@@ -26,14 +26,15 @@ def run_campaigns(warehouse: Warehouse, processor: Processor, run: Run) -> None:
     active = [campaign for campaign in processor.campaigns if campaign.settings.active_flag]
     if not active or store.runs.has(run.run_id):
         return
-    items = union_work(concurrently(store.spark, *(partial(_items, warehouse, campaign, run) for campaign in active)))
     admitted = {
         "message_seq": F.monotonically_increasing_id(),
         "enqueued_ts": F.lit(run.now),
         "verdict": F.lit(ACCEPTED),
         "problem": F.lit(None).cast("string"),
     }
-    counts = outcome_counts(processor.notify(run.run_id, items.withColumns(admitted), queued=False))
+    with scratch_scope(store.spark):
+        items = concurrently(store.spark, *(partial(_items, warehouse, campaign, run) for campaign in active))
+        counts = outcome_counts(processor.notify(run.run_id, union_work(items).withColumns(admitted), queued=False))
     runs = store.spark.range(1).select(
         F.lit(run.run_id).alias("run_id"),
         F.explode(F.lit([campaign.campaign_id for campaign in active])).alias("campaign_id"),

@@ -26,9 +26,9 @@ from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
 from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY, RUN, WORK_KEY, accepted_items
-from billherald.session import materialize, scratch_folder
+from billherald.session import materialize, scratch_folder, scratch_scope
 from billherald.settings import PENDING_CREDITS, PROMOTION_EXPIRY
-from billherald.sources.transports import AcceptEverything, RecordedAnswers, Transport, configured_transport
+from billherald.sources.transports import AcceptEverything, NoEndpoint, RecordedAnswers, Transport, configured_transport
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.work import ProcessWork
 
@@ -38,6 +38,8 @@ CAMPAIGN_SETTINGS = (
     {"campaign_id": "PLAN_CHANGE"},
 )
 
+RESEND_TIME = datetime(2026, 9, 15, tzinfo=timezone.utc)
+
 LAPSE_RUNS = (
     replace(RUN, run_id="run-1", now=datetime(2026, 8, 1, tzinfo=timezone.utc)),
     replace(RUN, run_id="run-2", now=datetime(2026, 8, 29, tzinfo=timezone.utc)),
@@ -56,9 +58,10 @@ def _replaying_processor(warehouse: Warehouse) -> Processor:
 def _send_accepted(spark: SparkSession, data_dir: str, transport: Transport) -> DataFrame:
     items = accepted_items(spark, data_dir).select("campaign_id", "idempotency_key", "enqueued_ts", "candidate")
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
-    outbox.add(RUN.run_id, route_campaigns(fan_out_channels(materialize(items, "accepted")), STANDARD_CAMPAIGNS))
+    with scratch_scope(spark):
+        outbox.add(RUN.run_id, route_campaigns(fan_out_channels(materialize(items, "accepted")), STANDARD_CAMPAIGNS))
     outbox.send(RUN.run_id, transport)
-    return outbox.status()
+    return outbox.status().drop("last_response")
 
 
 def gather_campaign_work(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +123,14 @@ def process_work_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("message_seq", "campaign_id", "outcome", "delivered_count")
 
 
+def resend_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the queue with no endpoint, then send what that left pending, and return each such item's outcome."""
+    warehouse = Warehouse(spark, data_dir)
+    processor = _replaying_processor(warehouse)
+    replace(processor, transport=NoEndpoint()).process(RUN.run_id, warehouse.table("work_items"))
+    return processor.resend("resend-1", RESEND_TIME).select("message_seq", "campaign_id", "outcome", "delivered_count")
+
+
 def daily_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both campaigns for a day with no endpoint configured, and return the outbox."""
     warehouse, store = Warehouse(spark, data_dir), _new_store(spark)

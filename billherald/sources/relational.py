@@ -10,7 +10,6 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billherald.functions.times import plus_days
 from billherald.operators.history import CONTACTED
 from billherald.session import runs_locally, scratch_folder
 from billherald.settings import DEFAULT_WINDOW_DAYS
@@ -18,12 +17,6 @@ from billherald.sources.schemas import TABLES
 
 URL_SETTING = "spark.billherald.history.url"
 
-# STRING becomes the database's own type for text of any length.
-COLUMN_TYPES = """
-    history_id VARCHAR(255), ban_hash VARCHAR(255), campaign_id VARCHAR(255), channel_type VARCHAR(255),
-    status VARCHAR(255), reason_code STRING, transaction_id STRING, contact_ts TIMESTAMP, created_ts TIMESTAMP
-"""
-
 
 @dataclass(frozen=True, repr=False)
 class RelationalHistory:
@@ -40,20 +33,25 @@ class RelationalHistory:
             raise ValueError("The relational history needs a JDBC URL")
 
     def append(self, history: DataFrame) -> None:
-        """Add history rows, creating the table if it isn't there."""
+        """Add history rows. A missing table is created, with the database's own type for text of any length."""
         writer = history.select(*TABLES["contact_history"]).write.format("jdbc").options(**self._options())
-        writer.options(createTableColumnTypes=COLUMN_TYPES, batchsize=10_000).mode("append").save()
+        writer.options(batchsize=10_000).mode("append").save()
 
     def recent_contacts(self, now: datetime, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-        """The contacts in the window that ends now, read in parallel slices of time."""
-        end = now.astimezone(timezone.utc).replace(tzinfo=None)
-        slices = {"partitionColumn": "contact_ts", "lowerBound": str(end - timedelta(days)), "upperBound": str(end)}
-        stored = self.spark.read.format("jdbc").options(**self._options(), **slices, fetchsize=10_000).load()
-        in_window = stored.where(F.col("contact_ts").between(plus_days(F.lit(now), -days), now))
-        # Many databases ignore trailing spaces when they compare text, so the status is compared as bytes.
-        exact = in_window.where(F.col("status").cast("binary") == CONTACTED.encode())
+        """The contacts in the window that ends now."""
+        contacts = self.contacts_since(now.astimezone(timezone.utc) - timedelta(days), days)
         # A task that is lost just after its commit writes its rows a second time.
-        return exact.drop("transaction_id", "created_ts").distinct()
+        return contacts.where(F.col("contact_ts") <= now).drop("transaction_id", "created_ts").distinct()
+
+    def contacts_since(self, start: datetime, expected_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+        """All contacts from an instant on, read in parallel slices of the days over which they are expected."""
+        first = start.astimezone(timezone.utc).replace(tzinfo=None)
+        bounds = {"lowerBound": str(first), "upperBound": str(first + timedelta(expected_days))}
+        reader = self.spark.read.format("jdbc").options(**self._options(), **bounds, partitionColumn="contact_ts")
+        stored = reader.option("fetchsize", 10_000).load()
+        # Databases may ignore trailing spaces or refuse to compare long text, so all text is compared in Spark.
+        texts = {name: F.col(name).cast("binary").cast("string") for name, kind in stored.dtypes if kind == "string"}
+        return stored.withColumns(texts).where((F.col("contact_ts") >= start) & (F.col("status") == CONTACTED))
 
     def _options(self) -> dict[str, str]:
         return {**self.properties, "url": self.url, "dbtable": self.table, "numPartitions": str(self.connections)}

@@ -35,14 +35,15 @@ class Request(NamedTuple):
 
 
 class Answer(NamedTuple):
-    """The service's answer, with no status after a transport error, and the time in epoch microseconds."""
+    """The service's answer, with no status after a transport error, its time in epoch microseconds and its text."""
 
     http_status: int | None
     sent_micros: int
+    text: str | None = None
 
     @classmethod
-    def now(cls, http_status: int | None) -> Answer:
-        return cls(http_status, time.time_ns() // 1000)
+    def now(cls, http_status: int | None, text: str | None = None) -> Answer:
+        return cls(http_status, time.time_ns() // 1000, text)
 
 
 class Transport(ABC):
@@ -63,16 +64,22 @@ class Transport(ABC):
         return None
 
 
-class NoEndpoint(Transport):
-    """Sends nothing, so that every message stays pending."""
+class KnownAnswers(Transport):
+    """Makes no calls. A message's ``route`` already lists its answers, so Spark itself works out the result."""
 
-    def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
-        return messages.withColumn("route", F.lit(None).cast("string"))
+    ROUTE = "array<struct<place int, http_status int, sent_micros bigint, text string>>"
 
     def send(self, request: Request) -> None:
         return None
 
 
+class NoEndpoint(KnownAnswers):
+    """Has no answers, so that every message stays pending."""
+
+    def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
+        return messages.withColumn("route", F.lit(None).cast(self.ROUTE))
+
+
 class AcceptEverything(Transport):
     """Treats every message as accepted without sending it, to rehearse a campaign."""
 
@@ -80,28 +87,18 @@ class AcceptEverything(Transport):
         return Answer.now(http.HTTPStatus.ACCEPTED.value)
 
 
-class RecordedAnswers(Transport):
+class RecordedAnswers(KnownAnswers):
     """Answers from the service's log, to replay a run: a message's n-th try gets its n-th logged answer."""
 
     def __init__(self, attempts: DataFrame):
         self._attempts = attempts
 
-    def __getstate__(self) -> dict[str, Any]:
-        """The log reaches tasks through the join in :meth:`route`, not inside the transport."""
-        return {}
-
     def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("sent_ts", "attempt_id"))
         firsts = self._attempts.withColumn("place", place).where(F.col("place") <= max_attempts)
-        answer = F.struct("place", "http_status", F.unix_micros("sent_ts").alias("sent_micros"))
-        answers = firsts.groupBy("transaction_id").agg(F.sort_array(F.collect_list(answer)).alias("route"))
-        return messages.join(answers, "transaction_id", "left")
-
-    def send(self, request: Request) -> Answer | None:
-        if request.attempt > len(request.route):
-            return None
-        logged = request.route[request.attempt - 1]
-        return Answer(logged["http_status"], logged["sent_micros"])
+        answer = F.struct("place", "http_status", F.unix_micros("sent_ts"), "response_text")
+        route = F.sort_array(F.collect_list(answer)).cast(self.ROUTE).alias("route")
+        return messages.join(firsts.groupBy("transaction_id").agg(route), "transaction_id", "left")
 
 
 @dataclass
@@ -146,13 +143,13 @@ class HttpEndpoint(Transport):
         try:
             self._connection.request("POST", path, request.payload.encode(), headers)
             response = self._connection.getresponse()
-            response.read()
+            text = response.read().decode(errors="replace")
         except Exception:
             self.close()
             raise
         asked = response.getheader("Retry-After", "")
         self._asked_wait_seconds = float(asked) if asked.isdecimal() else 0.0
-        return Answer.now(response.status)
+        return Answer.now(response.status, text)
 
     def close(self) -> None:
         if self._connection:

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from billherald.functions.text import stripped
 from billherald.operators.privacy import with_ban_hash
 from billherald.operators.skew import lookup
-from billherald.operators.suppression import TURN_LENGTH, release_in_order, take_turns, with_blocker, with_turn
+from billherald.operators.suppression import TURN_LENGTH, releases_among, with_blocker, with_turn
 from billherald.operators.work import dedupe_work, readable_items, with_key_run
 from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
-from billherald.session import materialize
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES, ddl
 from billherald.sources.tables import KeyedTable, LoadTable, bucket_of
@@ -112,13 +111,9 @@ class SuppressWork(StreamJob):
             last = self.last_releases.read(items.select("account").distinct()).withColumnRenamed("turn", "last")
             items = lookup(items, last, ["account"])
             earlier_blocker = F.when(F.col("turn.queued") <= F.col("last.until"), F.col("last.message_seq"))
-        decided = take_turns(
-            items.where(earlier_blocker.isNull()),
-            lambda _, heads: materialize(release_in_order(heads), "releases"),
-            self.turn_length,
-        )
+        releases = releases_among(items.where(earlier_blocker.isNull()), self.turn_length)
         blocked_by = F.coalesce("blocked_by", earlier_blocker)
-        return with_blocker(items, decided.where("released")).select(
+        return with_blocker(items, releases).select(
             "message_seq",
             "campaign_id",
             blocked_by.isNull().alias("released"),

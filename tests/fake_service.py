@@ -36,7 +36,7 @@ class ScriptedService(Transport):
             return None
         if statuses[request.attempt - 1] == "timeout":
             raise TimeoutError
-        return Answer.now(statuses[request.attempt - 1])
+        return Answer.now(statuses[request.attempt - 1], f"answer {request.attempt}")
 
     def calls(self):
         return [json.loads(line) for notes in self.folder.iterdir() for line in notes.read_text().splitlines()]

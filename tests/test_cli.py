@@ -5,6 +5,7 @@ import pytest
 from billherald import cli
 from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY, WORK_KEY
+from billherald.sources.schemas import TABLES
 from billherald.sources.tables import DayTable
 from tests.builders import one_account
 from tests.support import write_tables
@@ -45,9 +46,12 @@ def test_gathered_work_is_processed_as_it_arrives(spark, run, folder, tmp_path):
     assert outcomes.select("ban", "outcome").collect() == [("1001", "PENDING"), ("2002", "NO_ADDRESS")]
 
 
-def test_daily_run_backfill_and_query(spark, run, folder):
+def test_daily_run_resend_backfill_from_a_catalog_and_query(spark, run, folder):
     assert run(f"daily-run --tables ~/tables --store ~/store {RUN}").count("COMPLETED") == 2
-    run("backfill --tables ~/tables --campaign PROMOTION_EXPIRY --out ~/days --first 2026-09-01")
+    assert "PROMOTION_EXPIRY" in run("resend --store ~/store --run-id again --now 2026-09-06")
+    for name in TABLES:
+        spark.read.parquet(f"{folder}/tables/{name}.parquet").createOrReplaceGlobalTempView(name)
+    run("backfill --catalog --tables global_temp --campaign PROMOTION_EXPIRY --out ~/days --first 2026-09-01")
     assert DayTable(spark, f"{folder}/days", "load_date").read().first().completed_promo_count == 2
     assert "ada@example.com" in run("query --name account_contact_book --tables ~/tables")
 

@@ -7,14 +7,16 @@ from unittest.mock import Mock, patch
 
 import pytest
 
+from billherald.operators.delivery import replay
 from billherald.operators.sending import Message, try_message
 from billherald.plans.outbox import MESSAGE_SCHEMA, Outbox
 from billherald.queries.notifications import deliver_to_live_service
 from billherald.queries.statements import statement
 from billherald.sources import transports
 from billherald.sources.transports import HttpEndpoint, NoEndpoint, configured_transport
+from tests.builders import START
 from tests.fake_service import ScriptedService, stopped_at
-from tests.support import database, frame, session_settings
+from tests.support import database, frame, physical_plan, session_settings
 
 # A made-up token and a host that doesn't exist.
 TOKEN, URL = "made-up-token", "https://notify.example.com/api/"
@@ -52,7 +54,20 @@ def test_each_message_has_its_own_tries_and_result(outbox, folder):
         "no answer yet": ("PENDING", 1, 500),
     }
     assert all(payload == f"for {key}" for key, payload in service.calls())
-    assert sorted(row.payload for row in outbox.dead_letters.read().collect()) == ["for never", "for refused"]
+    letters = outbox.dead_letters.read().select("payload", "last_response")
+    assert sorted(letters.collect()) == [("for never", "answer 5"), ("for refused", "answer 2")]
+
+
+def test_logged_answers_give_what_calls_with_those_answers_give(spark, outbox, folder):
+    log = [
+        dict(transaction_id=key, attempt_id=number, sent_ts=START, http_status=None if answer == "timeout" else answer)
+        for key, answers in SCRIPT.items()
+        for number, answer in enumerate(answers)
+    ]
+    replayed = replay(outbox.messages.read(), frame(spark, "delivery_attempts", log))
+    outbox.send("first", ScriptedService(folder, SCRIPT))
+    assert {row[0]: row[1:4] for row in replayed.collect()} == status(outbox)
+    assert "Arrow" not in physical_plan(replayed)
 
 
 def test_a_restart_sends_only_what_is_still_pending(spark, outbox, folder):
