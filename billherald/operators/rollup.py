@@ -49,9 +49,10 @@ class Audience:
         lines = self.lines.select(*(name for name in self.lines.columns if name in wanted))
         return replace(self, lines=materialize(lines, "audience"))
 
-    def summary(self) -> DataFrame:
+    def summary(self, **aggregates: Column) -> DataFrame:
         """Per account, the number of details, their ``detail_total`` and the maximum of each other field."""
-        return self._with_contacts(self._rolled_up(self._counted_lines, self.keys))
+        further = (value.alias(name) for name, value in aggregates.items())
+        return self._with_contacts(self._rolled_up(self._counted_lines, self.keys, *further))
 
     def nested(self, with_total: bool = False) -> DataFrame:
         """Whole candidates in the campaign's layout with all details in order, and on request ``detail_total``."""
