@@ -142,7 +142,9 @@ def test_triage_writes_each_rejected_item_with_its_reason(spark, data_dir, folde
     assert sorted(rejects.collect()) == [(2, "DUPLICATE", "DUPLICATE"), (3, "INVALID", "BAD_DETAILS")]
 
 
-@pytest.mark.parametrize(("name", "count"), [("credit_payloads", 2), ("expiry_payloads", 1), ("message_review_sample", 3)])
+@pytest.mark.parametrize(
+    ("name", "count"), [("credit_payloads", 2), ("expiry_payloads", 1), ("message_review_sample", 3)]
+)
 def test_payload_files_hold_a_line_for_each_returned_message(spark, data_dir, folder, monkeypatch, name, count):
     monkeypatch.setattr(messages, "scratch_folder", lambda *_: f"{folder}/written")
     keys = [row.transaction_id for row in QUERIES[name](spark, data_dir).collect()]
