@@ -15,6 +15,7 @@ _NO_TOKEN = -1
 _NEVER = 1 << 62
 _CACHED_ANSWERS = 1 << 17
 _WORDS_PER_TRIE = 10_000
+_TRIE_DEPTH = 64
 
 
 class TrieEncoder:
@@ -43,13 +44,13 @@ class TrieEncoder:
         return encodings
 
     def _trie(self, words: Sequence[str]) -> dict:
-        """Nested dictionaries by symbol. A word's last symbol leads to the word itself."""
+        """Nested dictionaries by edge. The last edge leads to the word, and holds all the rest of a very long one."""
         root: dict = {}
         for word in words:
-            node = root
-            for character in word[:-1]:
+            node, depth = root, min(len(word) - 1, _TRIE_DEPTH)
+            for character in word[:depth]:
                 node = node.get(character) or node.setdefault(character, {})
-            node[word[-1] + self._word_end] = word
+            node[(*word[depth:-1], word[-1] + self._word_end)] = word
         return root
 
     def _walk(self, trie: dict, encodings: dict[str, list[int]]) -> None:
@@ -58,20 +59,23 @@ class TrieEncoder:
         last, path = [_NO_TOKEN], [("", iter(trie.items()))]
         while path:
             tail, children = path[-1]
-            for symbol, child in children:
-                next_tail, candidates = advance(tail, symbol)
-                for token, length in candidates:
-                    if may_follow(last[-length], token):
-                        break
-                if isinstance(child, dict):
+            for edge, child in children:
+                next_tail = tail
+                for symbol in edge:
+                    next_tail, candidates = advance(next_tail, symbol)
+                    for token, length in candidates:
+                        if may_follow(last[-length], token):
+                            break
                     last.append(token)
+                if isinstance(child, dict):
                     path.append((next_tail, iter(child.items())))
                     break
-                tokens, depth = [token], len(last) - length
+                tokens, depth = [], len(last) - 1
                 while depth:
                     tokens.append(last[depth])
                     depth -= lengths[last[depth]]
                 encodings[child] = tokens[::-1]
+                del last[len(path) :]
             else:
                 last.pop()
                 path.pop()
