@@ -5,7 +5,7 @@
 3. A bucket of n nodes gives a star of n - 1 candidates around its most central node, not all pairs. Each candidate
    is confirmed on the full sets, and the links form groups.
 4. A star misses a link between two nodes that are both unlike its hub. So where a bucket still holds several groups,
-   an exact prefix filter finds the links between them. No bucket is capped or skipped.
+   an exact prefix filter on the nodes' differences from the hub finds the links between them. No bucket is capped.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billherald.llm.batches import as_lists, map_column
@@ -30,6 +30,8 @@ MIN_PERCENT = 80
 # Two sets with a similarity of 0.8 share no bucket with a probability of (1 - 0.8^6)^48, about one in two million.
 BANDS, BINS_PER_BAND = 48, 6
 
+_DIFFERENCE = ("hub", "shingle")
+
 
 def group_near_duplicates(
     documents: DataFrame,
@@ -118,16 +120,15 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> Dat
     return map_column(own_texts.select("node", "text").distinct(), "text", shingle, "shingles array<long>")
 
 
-def _is_enough(overlap: Column, size: Column, other_size: Column, min_percent: int) -> Column:
-    """Whether two sets with this overlap are similar enough, in exact integers."""
-    return 100 * overlap.cast("long") >= min_percent * (size.cast("long") + other_size - overlap)
+def _with_sets(pairs: DataFrame, sets: DataFrame, other: str) -> DataFrame:
+    return lookup(lookup(pairs, sets, ["node"], "inner"), sets.toDF(other, "other_shingles"), [other], "inner")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs of ``node`` and ``other`` whose full sets are similar enough, as ``high`` and ``low``."""
-    paired = lookup(lookup(pairs, sets, ["node"], "inner"), sets.toDF("other", "other_shingles"), ["other"], "inner")
-    overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-    linked = paired.where(_is_enough(overlap, F.size("shingles"), F.size("other_shingles"), min_percent))
+    overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
+    sizes = F.size("shingles").cast("long") + F.size("other_shingles")
+    linked = _with_sets(pairs, sets, "other").where((100 + min_percent) * overlap >= min_percent * sizes)
     return linked.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
 
 
@@ -136,40 +137,65 @@ def _with_groups(nodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _unsettled(spokes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The nodes, with their groups, of the buckets whose spokes did not all end up in one group."""
+    """The nodes, with their hubs and groups, of the buckets whose spokes did not all end up in one group."""
     placed = _with_groups(spokes, groups)
     buckets = placed.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("divided")).where("divided")
-    return lookup(placed, buckets, ["bucket"], "left_semi").select("node", "group").distinct()
+    return lookup(placed, buckets, ["bucket"], "left_semi").select("hub", "node", "group").distinct()
+
 
+def _prefixes(spokes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """The differences from its hub at which a node's link to another group can start.
 
-def _prefixes(nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The shingles at which a link to another group can start (Xiao and others, "Efficient Similarity Joins", 2008).
+    With a threshold of p percent, let a node's ``cost`` be 100 for each shingle of the hub that it lacks and p for each
+    that it adds. It links with the hub if that is at most (100 - p) per shingle of the hub, and has an ``excess``
+    otherwise. Two nodes link exactly if 100 + p times the number of differences that they have in common makes up for
+    the cost of one and the excess of the other.
 
-    Only shingles that several groups hold can be common to such a link. Taken from the rarest on, the first common
-    one must have enough of them ``left`` to reach the threshold. Nodes that merely share boilerplate have too few.
+    So edited copies must share edits, and not just the original's text. Taking differences from the rarest on, the
+    first common one must have enough ``left`` (Xiao and others, "Efficient Similarity Joins", 2008): either for the
+    node to be the ``nearer`` of the two to the hub, or the ``farther``, which is never linked with the hub.
     """
-    held = sets.join(nodes, "node").selectExpr("node", "group", "size(shingles) AS size", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("min(group) != max(group) AS bridges"))
-    bridging = lookup(held, holders.where("bridges").drop("bridges"), ["shingle"], "inner")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
-    return bridging.withColumn("left", left).where(_is_enough(F.col("left"), F.col("size"), F.col("left"), min_percent))
+    lacking, added = F.array_except("other_shingles", "shingles"), F.array_except("shingles", "other_shingles")
+    compared = _with_sets(spokes, sets, "hub").withColumns({"lacking": lacking, "added": added})
+    cost = 100 * F.size("lacking").cast("long") + min_percent * F.size("added").cast("long")
+    differences = compared.select(
+        *spokes.columns,
+        cost.alias("cost"),
+        (cost - (100 - min_percent) * F.size("other_shingles").cast("long")).alias("excess"),
+        F.concat("lacking", "added").alias("shingle"),
+    )
+    held = materialize(differences, "differences").withColumn("shingle", F.explode("shingle"))
+
+    # Only a difference that several groups have can be common to a link between groups.
+    bridges = F.expr("min(group) != max(group) AS bridges")
+    holders = held.groupBy(*_DIFFERENCE).agg(F.count("*").alias("holders"), bridges).where("bridges").drop("bridges")
+    left = F.row_number().over(Window.partitionBy("hub", "node").orderBy(F.desc("holders"), F.desc("shingle")))
+    ranked = lookup(held, holders, _DIFFERENCE, "inner").withColumn("left", left.cast("long"))
+    roles = {
+        "nearer": (100 + min_percent) * F.col("left") >= F.expr("cost + greatest(excess, 1)"),
+        "farther": F.expr("excess > 0 AND 100 * left >= excess"),
+    }
+    return ranked.withColumns(roles).where("nearer OR farther")
 
 
 def _pairs_across_groups(prefixes: DataFrame, min_percent: int) -> DataFrame:
-    """Nodes of different groups that share a prefix shingle early enough. Nodes of one group are never paired."""
-    # Shingles with the same nodes give the same pairs, and the rarest of them passes every test that the others do.
-    company = prefixes.groupBy("holders", "shingle").agg(F.bit_xor(F.xxhash64("node")).alias("company"))
-    needed = company.groupBy("company").agg(F.min(F.struct("holders", "shingle"))["shingle"].alias("shingle"))
-    kept = lookup(prefixes, needed.select("shingle"), ["shingle"], "left_semi")
-
-    size, other_size = F.col("size"), F.col("other_size")
-    smaller = kept.where(_is_enough(F.col("left"), size, size, min_percent))
-    others = kept.selectExpr("shingle", "group AS other_group", "node AS other", "size AS other_size", "left AS rest")
-    other_groups = others.select("shingle", "other_group").distinct()
-    probes = lookup(smaller, other_groups, ["shingle"], "inner").where("group != other_group")
-    paired = lookup(probes, others, ["shingle", "other_group"], "inner")
-    possible = (size <= other_size) & _is_enough(F.least("left", "rest"), size, other_size, min_percent)
-    return paired.where(possible).selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    """Nodes of different groups that share a difference early enough. Nodes of one group are never paired."""
+    # Differences with the same nodes give the same pairs, and the rarest of them passes every test that the others do.
+    companies = prefixes.groupBy(*_DIFFERENCE, "holders").agg(
+        F.bit_xor(F.xxhash64("node")).alias("company"), F.expr("any(nearer) AND any(farther) AS gives_pairs")
+    )
+    rarest = F.min(F.struct("holders", "shingle"))["shingle"].alias("shingle")
+    needed = companies.where("gives_pairs").groupBy("hub", "company").agg(rarest)
+    kept = lookup(prefixes, needed.select(*_DIFFERENCE), _DIFFERENCE, "left_semi")
+
+    others = kept.where("farther").selectExpr(
+        *_DIFFERENCE, "group AS other_group", "node AS other", "excess AS other_excess", "left AS other_left"
+    )
+    other_groups = others.select(*_DIFFERENCE, "other_group").distinct()
+    probes = lookup(kept.where("nearer"), other_groups, _DIFFERENCE, "inner").where("group != other_group")
+    paired = lookup(probes, others, [*_DIFFERENCE, "other_group"], "inner").where("excess <= other_excess")
+    possible = paired.where((100 + min_percent) * F.least("left", "other_left") >= F.expr("cost + other_excess"))
+    return possible.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
 
 
 def _with_components(members: DataFrame, groups: DataFrame) -> DataFrame:
