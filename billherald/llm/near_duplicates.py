@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billherald.llm.batches import as_lists, map_column
-from billherald.llm.documents import KEY, key_of, keyed_texts, without
+from billherald.llm.documents import KEY, key_of, keyed_texts
 from billherald.llm.minhash import band_buckets, shingle_sets
 from billherald.operators.linking import connected_components
 from billherald.operators.skew import lookup, top_k
@@ -75,10 +75,10 @@ def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     Of rows with the same id and text, the one whose other columns have the least hash stays.
     """
     copies = group_near_duplicates(documents, **settings).where("NOT is_representative")
-    remaining = without(documents, copies)
-    whole_rows = remaining.select(*key_of(remaining), F.struct("*").alias("document"))
-    once = top_k(whole_rows, KEY, [F.xxhash64(F.col("document").cast("string"))], 1, "copy")
-    return once.select("document.*")
+    keyed = documents.select(F.struct(*key_of(documents)).alias("key"), F.struct("*").alias("document"))
+    # Each task drops its own repeats first, and the join reuses this partitioning, so the texts are shuffled once.
+    once = top_k(keyed, ["key"], [F.xxhash64(F.col("document").cast("string"))], 1, "copy")
+    return once.join(copies.select(F.struct(*KEY).alias("key")).distinct(), "key", "left_anti").select("document.*")
 
 
 def _sketches(texts: DataFrame, shingle_words: int, bands: int, bins_per_band: int) -> DataFrame:
