@@ -165,7 +165,9 @@ class OverdueWork(StreamJob):
         super().__init__(spark, folder)
         self.allowed_micros = allowed // timedelta(microseconds=1)
         self.events = LoadTable(spark, f"{folder}/events")
-        self.items = KeyedTable(spark, f"{folder}/items", partial(from_latest_batch, keys=("message_seq",)))
+        by_stretch_of_queue = bucket_of(F.expr("message_seq DIV 1000000"), RUN_BUCKETS)
+        latest = partial(from_latest_batch, keys=("message_seq",))
+        self.items = KeyedTable(spark, f"{folder}/items", latest, partition=by_stretch_of_queue)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         items = answers = self.events.append(load_id, batch)
