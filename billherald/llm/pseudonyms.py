@@ -138,9 +138,11 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     number = _digits_of(value)
     if value.startswith("+") and number[0] != "1":
         return _with_digits(value, number[:2] + _permute_digits(number[2:], cipher, f"phone {number[:2]}"))
-    if number[-10] in "01":
+    # No area code starts with 0 or 1, but a plus sign or brackets make even a mistyped number a phone's.
+    first_digits = digits[:2] if number[-10] in digits[:2] else digits[2:]
+    if first_digits == digits[:2] and not set(value) & set("+("):
         return None
-    national = cipher.permute_symbols(number[-10:], [digits[2:], *[digits] * 9], "phone")
+    national = cipher.permute_symbols(number[-10:], [first_digits, *[digits] * 9], "phone")
     return _with_digits(value, number[:-10] + "".join(national))
 
 

@@ -20,6 +20,7 @@ KINDS = {
     "078-05-1120": "ssn",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "+1 (017) 555-0143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ip",
     "1985-12-10": "date",
@@ -68,6 +69,7 @@ def test_equal_values_stay_linked_however_they_are_written():
 
 def test_what_fails_its_check_is_left_alone():
     text = "4111111111111112 DE00370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-30 v2.0 in 1985 a@b"
+    text += " 100 200 3000"
     assert rewrite(text, FORWARDS) == (text, [])
 
 

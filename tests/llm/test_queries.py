@@ -1,5 +1,7 @@
 """The queries against their SQL statements, and the pipeline from end to end."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -25,14 +27,21 @@ def test_a_query_gives_what_its_statement_gives(spark, data_root, query):
     assert_matches_sql(query(spark, f"{data_root}/sf0.01"), STATED[query], f"{data_root}/sf0.01")
 
 
+def is_card(number):
+    digits = [int(digit) for digit in number]
+    luhn_sum = sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])
+    return 2 <= digits[0] <= 6 and luhn_sum % 10 == 0
+
+
 def test_the_sample_table_loses_its_personal_data_and_nothing_else(spark, data_root):
     before = queries.read_table(spark, f"{data_root}/sf0.01", "documents").withColumnRenamed("text", "old")
-    values = r"regexp_extract_all(old, r'\S+@\S+|\d{16}|555-\d{4}|\d+\.\d+\.\d+\.\d+', 0)"
-    both = queries.pseudonymized_texts(spark, f"{data_root}/sf0.01").join(before, "doc_id")
-    rows = both.selectExpr("old", "text", "n_replaced", f"{values} AS private").collect()
+    rows = queries.pseudonymized_texts(spark, f"{data_root}/sf0.01").join(before, "doc_id").collect()
+    for row in rows:
+        numbers = re.findall(r"\b\d{16}\b", row.old)
+        private = [*re.findall(r"\w+@\S+|555-\d{4}|\d+\.\d+\.\d+\.\d+", row.old), *filter(is_card, numbers)]
+        assert row.n_replaced == len(private) and (private or row.text == row.old)
+        assert [value for value in private + numbers if value in row.text] == [n for n in numbers if not is_card(n)]
     assert sum(row.n_replaced for row in rows) > 50
-    assert all(row.text == row.old for row in rows if not row.private)
-    assert not any(value in row.text for row in rows for value in row.private)
 
 
 def test_quality_verdicts_agree_with_the_sample_labels(spark, data_root):
@@ -65,3 +74,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, folder):
     expected = [*clean, (None, rewrite(private[1], Feistel(b"made-up key"))[0])]
     assert len(rows) == len(expected) and expected[-1] != private
     assert {row.doc_id: row.token_ids for row in rows} == {i: library.encode(text).ids for i, text in expected}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_passes_an_empty_table_on_with_its_columns(spark, data_root, name, stage):
+    nothing = queries.read_table(spark, f"{data_root}/sf0.001", "documents").where("doc_id < 0")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        result = stage(spark, nothing, f"{data_root}/sf0.001")
+    tokens = [("doc_id", "bigint"), ("token_ids", "array<int>"), ("n_tokens", "bigint")]
+    assert result.collect() == [] and result.dtypes == (tokens if name == "tokens" else nothing.dtypes)
