@@ -7,6 +7,7 @@ n-gram of each order. Words and n-grams are told apart by 64-bit hashes. No word
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from billherald.session import materialize
 START, END, UNSEEN, _FIRST_WORD = range(4)
 MAX_SHORT_CODES = 1 << 20
 TOKENS_PER_SHARD = 2_000_000
+# Texts are joined with a model in this many turns. Only one turn's shuffle files take up disk at a time.
+WAVES = 2
 
 Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # For one order and for each token: the ``count`` of the n-gram that ends there, and the measures of its context.
@@ -170,9 +173,16 @@ def sum_over_tokens(
             yield row | {name: values[number].item() for name, values in sums.items()}
 
     blocks = map_batches(texts, to_block, f"rows array<struct<{declared}>>, tokens binary")
+    wave = (F.spark_partition_id() + F.col("block")) % WAVES
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id()).withColumn("wave", wave)
     # Storing the blocks fixes their numbers and contents, whatever tasks are run again later.
-    stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
-    return join_levels(stored, levels, ngrams_of, add_up, f"{declared}, n_tokens long, {added}")
+    stored = materialize(numbered, "token-blocks", partition_by="wave")
+    schema, sums = f"{declared}, n_tokens long, {added}", []
+    for number in range(WAVES):
+        own = stored.where(F.col("wave") == number).drop("wave")
+        if not sums or not own.isEmpty():
+            sums.append(materialize(join_levels(own, levels, ngrams_of, add_up, schema), "token-sums"))
+    return reduce(DataFrame.union, sums)
 
 
 def store(table: ShardedTable, write: Callable[..., DataFrame]) -> ShardedTable:
