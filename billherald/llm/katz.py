@@ -19,7 +19,7 @@ from billherald.llm import ngrams
 from billherald.llm.batches import Record
 from billherald.llm.documents import texts_of
 from billherald.llm.ngrams import Evidence, Level, Vocabulary
-from billherald.llm.shards import PIECE, ShardedTable, regroup, scatter, sum_by_key, unpack
+from billherald.llm.shards import PIECE, ShardedTable, regroup, scatter, store, sum_by_key, unpack
 from billherald.llm.words import lower_case_words
 from billherald.session import scratch_scope
 
@@ -49,13 +49,13 @@ def train_katz(documents: DataFrame, order: int = ORDER, max_short_codes: int =
     texts = texts_of(documents)
     with scratch_scope(documents.sparkSession) as keep:
         vocabulary = ngrams.build_vocabulary(texts, lower_case_words, max_short_codes)
-        counts = [ngrams.store(ngrams.count_ngrams(texts, vocabulary, order), keep)]
+        counts = [store(ngrams.count_ngrams(texts, vocabulary, order), keep)]
         while len(counts) < order:
-            counts.insert(0, ngrams.store(regroup(counts[0], lambda keys, count: (keys[1:], [count]), ["count"]), keep))
+            counts.insert(0, store(regroup(counts[0], lambda keys, count: (keys[1:], [count]), ["count"]), keep))
         discounts = [good_turing_discounts(ngrams.counts_of_counts(c, MAX_DISCOUNTED_COUNT + 1)) for c in counts]
         levels: list[Level] = []
         for table in counts:
-            levels.append(Level(table, ngrams.store(_weigh_contexts(table, levels, discounts), keep)))
+            levels.append(Level(table, store(_weigh_contexts(table, levels, discounts), keep)))
         return KatzModel(vocabulary, levels, discounts)
 
 

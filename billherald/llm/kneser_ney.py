@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billherald.llm import ngrams
 from billherald.llm.ngrams import START, Evidence, Level, Splitter, Vocabulary
-from billherald.llm.shards import regroup
+from billherald.llm.shards import regroup, store
 from billherald.llm.words import lower_case_words
 from billherald.session import scratch_scope
 
@@ -39,10 +39,10 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER, split: Splitter = low
     """Learn from a ``text`` column without nulls. The tables are written to the shared folder."""
     with scratch_scope(texts.sparkSession) as keep:
         vocabulary = ngrams.build_vocabulary(texts, split)
-        counts = [ngrams.store(ngrams.count_ngrams(texts, vocabulary, order), keep)]
+        counts = [store(ngrams.count_ngrams(texts, vocabulary, order), keep)]
         while len(counts) < order:
-            counts.insert(0, ngrams.store(regroup(counts[0], _continuations, ["count"]), keep))
-        levels = [Level(c, ngrams.store(regroup(c, _followers, _CONTEXT_MEASURES), keep)) for c in counts]
+            counts.insert(0, store(regroup(counts[0], _continuations, ["count"]), keep))
+        levels = [Level(c, store(regroup(c, _followers, _CONTEXT_MEASURES), keep)) for c in counts]
         return KneserNeyModel(vocabulary, levels, [modified_discounts(ngrams.counts_of_counts(c, 4)) for c in counts])
 
 

@@ -183,8 +183,3 @@ def sum_over_tokens(
         if not sums or not own.isEmpty():
             sums.append(materialize(join_levels(own, levels, ngrams_of, add_up, schema), "token-sums"))
     return reduce(DataFrame.union, sums)
-
-
-def store(table: ShardedTable, write: Callable[..., DataFrame]) -> ShardedTable:
-    """Write a table to the shared folder, partitioned by shard, with a function like ``materialize``."""
-    return table._replace(rows=write(table.rows, "ngram-table", "shard").select(*table.rows.columns))

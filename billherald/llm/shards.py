@@ -5,14 +5,18 @@ the text. So a row here holds many n-grams, column by column and compressed: all
 *shard*. An n-gram's hash decides its shard, and a block names each n-gram only once, so no word or passage,
 however frequent, makes a shard hot. Spark shuffles, sorts and stores the rows, and a task holds one shard at a time.
 
+A block is never cut into more than ``FAN_OUT`` pieces, or on a large corpus they would shrink to single n-grams. With
+more shards than that, a piece first goes to a whole range of them. There it is bundled with those of other blocks,
+and the bundle is cut for narrower ranges. Three such hops reach 16 million shards.
+
 ``keys`` is always a matrix with a row per word position and a column per n-gram; ``values`` has a row per measure.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -25,11 +29,16 @@ from pyspark.sql import functions as F
 
 from billherald.llm.batches import Record, map_records
 from billherald.llm.words import hash_columns, starts_run
+from billherald.session import materialize
 
 PIECE = "shard int, keys binary, values binary"
+FAN_OUT = 256
 
+_QUESTION = "table int, shard int, block long, keys binary"
+_ANSWER = "block long, table int, part int, found binary"
 _HEADER = "<cHI"
-_ENTRIES_BETWEEN_MERGES = 1_000_000
+_NGRAMS_PER_BUNDLE = 1_000_000
+_MAX_TASKS = 1 << 17
 
 
 class ShardedTable(NamedTuple):
@@ -55,13 +64,13 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 class _Routing:
-    """The distinct n-grams among ``keys`` in the order of their shards, and the ``places`` of all keys in it."""
+    """The distinct n-grams among ``keys`` by their range of ``width`` shards, and the ``places`` of all keys there."""
 
-    def __init__(self, keys: np.ndarray, shards: int):
+    def __init__(self, keys: np.ndarray, shards: int, width: int):
         numbers, hashes = pd.factorize(hash_columns(keys, keys.shape[1]))
         occurrence = np.empty(len(hashes), np.int64)
         occurrence[numbers] = np.arange(len(numbers))
-        shard = hashes % shards
+        shard = hashes % shards // width
         # Within a shard n-grams go by their first word, which then compresses to almost nothing.
         first_word = keys[0, occurrence].view(np.uint64) if len(keys) else np.zeros(len(hashes), np.uint64)
         order = np.argsort(shard << 32 | np.minimum(first_word, 0xFFFFFFFF).view(np.int64), kind="stable")
@@ -78,9 +87,9 @@ class _Routing:
         return np.array([np.bincount(self.places, measure, self.keys.shape[1]) for measure in values], values.dtype)
 
 
-def scatter(keys: np.ndarray, values: Sequence[np.ndarray], shards: int) -> Iterator[Record]:
-    """Add up the values of equal keys, and cut the sums into a row of ``PIECE`` per shard."""
-    routing = _Routing(keys, shards)
+def scatter(keys: np.ndarray, values: Sequence[np.ndarray], shards: int, hop: int = 0) -> Iterator[Record]:
+    """Add up the values of equal keys, and cut the sums into rows of ``PIECE`` for one hop towards their shards."""
+    routing = _Routing(keys, shards, _range_widths(shards)[hop])
     sums = routing.sums(np.array(values))
     for shard, span in routing.spans():
         yield {"shard": shard, "keys": pack(routing.keys[:, span]), "values": pack(sums[:, span])}
@@ -94,27 +103,31 @@ def sum_by_key(
 ) -> ShardedTable:
     """Add up what :func:`scatter` gave. ``finish`` turns the sums of each n-gram into its ``measures``."""
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = (np.hstack(matrices) for matrices in zip(*parts))
-        parts.clear()
-        routing = _Routing(keys, 1)
-        return routing.keys, routing.sums(values)
+    def relay(records: Iterator[Record], hop: int) -> Iterator[Record]:
+        for _, own in groupby(records, itemgetter("shard")):
+            for bundle in _bundles(own):
+                yield from scatter(_joined(bundle, "keys"), _joined(bundle, "values"), shards, hop)
 
     def add_up(records: Iterator[Record]) -> Iterator[Record]:
         for shard, own in groupby(records, itemgetter("shard")):
-            parts, unmerged = [], 0
-            for piece in own:
-                if unmerged > _ENTRIES_BETWEEN_MERGES:
-                    parts, unmerged = [merged(parts)], 0
-                parts.append((unpack(piece["keys"]), unpack(piece["values"])))
-                unmerged += parts[-1][0].shape[1]
-            keys, sums = merged(parts)
-            yield {"shard": shard, "keys": pack(keys), "values": pack(np.array(finish(*sums)))}
-
-    by_shard = pieces.repartitionById(shards, "shard").sortWithinPartitions("shard")
+            keys, sums = [], []
+            for bundle in _bundles(own):
+                routing = _Routing(np.hstack([*keys, _joined(bundle, "keys")]), 1, 1)
+                keys, sums = [routing.keys], [routing.sums(np.hstack([*sums, _joined(bundle, "values")]))]
+            yield {"shard": shard, "keys": pack(keys[0]), "values": pack(np.array(finish(*sums[0])))}
+
+    for hop in range(1, len(_range_widths(shards))):
+        pieces = map_records(_by_range(pieces, "shard"), partial(relay, hop=hop), PIECE)
+    by_shard = _at_shards(pieces, shards).sortWithinPartitions("shard")
     return ShardedTable(map_records(by_shard, add_up, PIECE), shards, tuple(measures))
 
 
+def store(table: ShardedTable, write: Callable[..., DataFrame]) -> ShardedTable:
+    """Write a table to the shared folder with a function like ``materialize``, partitioned by range of shards."""
+    ranged = table.rows.withColumn("shard_range", F.expr(f"shard div {_range_widths(table.shards)[0]}"))
+    return table._replace(rows=write(ranged, "ngram-table", "shard_range").drop("shard_range"))
+
+
 def regroup(
     table: ShardedTable,
     rekey: Callable[..., tuple[np.ndarray, Sequence[np.ndarray]]],
@@ -141,22 +154,57 @@ def join_blocks(
     """Left-join the n-grams of blocks to tables that have the same shards, with zeros for those not found.
 
     ``blocks`` is a stored table whose rows have a unique ``block`` number, and ``wanted`` gives a block's keys for
-    each table. One shuffle takes the distinct keys to their shards, and another takes the values back to the
-    block. There ``conclude`` gets each table's measures, in the order of the wanted keys, and makes the result.
+    each table. The distinct keys go to their shards, and the values come back to the block the same way.
+    There ``conclude`` gets each table's measures, in the order of the wanted keys, and makes the result.
     """
-    shards, measures = tables[0].shards, [table.measures for table in tables]
+    measures = [table.measures for table in tables]
+
+    def by_name(block: Record, found: list[np.ndarray]) -> Iterable[Record]:
+        return conclude(block, [dict(zip(names, values)) for names, values in zip(measures, found)])
+
+    return _there_and_back(blocks, tables, lambda block: dict(enumerate(wanted(block))), by_name, schema, hop=0)
+
+
+def _there_and_back(
+    blocks: DataFrame,
+    tables: Sequence[ShardedTable],
+    wanted: Callable[[Record], Mapping[int, np.ndarray]],
+    conclude: Callable[[Record, list[np.ndarray]], Iterable[Record]],
+    schema: str,
+    hop: int,
+) -> DataFrame:
+    """One hop of :func:`join_blocks`. Answers need no keys, since routing a block again gives the same order."""
+    shards = tables[0].shards
+    width = _range_widths(shards)[hop]
 
     def ask(records: Iterator[Record]) -> Iterator[Record]:
         for block in records:
-            for table, keys in enumerate(wanted(block)):
-                routing = _Routing(keys, shards)
+            for table, keys in wanted(block).items():
+                routing = _Routing(keys, shards, width)
                 for shard, span in routing.spans():
                     yield {"table": table, "shard": shard, "block": block["block"], "keys": pack(routing.keys[:, span])}
 
-    def answer(records: Iterator[Record]) -> Iterator[Record]:
+    def reunite(records: Iterator[Record]) -> Iterator[Record]:
+        for _, (block, *answers) in groupby(records, itemgetter("block")):
+            by_table = zip(groupby(answers, itemgetter("table")), wanted(block).values(), strict=True)
+            found = [_joined(own, "found").take(_Routing(keys, shards, width).places, 1) for (_, own), keys in by_table]
+            yield from conclude(block, found)
+
+    questions = map_records(blocks, ask, _QUESTION)
+    answered = _answer(questions, tables) if width == 1 else _relay(questions, tables, hop + 1)
+    # Nulls sort first, which puts a block before its answers.
+    at_blocks = blocks.unionByName(answered, allowMissingColumns=True).repartition(min(shards, _MAX_TASKS), "block")
+    return map_records(at_blocks.sortWithinPartitions("block", "table", "part"), reunite, schema)
+
+
+def _answer(questions: DataFrame, tables: Sequence[ShardedTable]) -> DataFrame:
+    """Bring questions to their shards, each of which sorts before its own."""
+    widths = [len(table.measures) for table in tables]
+
+    def look_up(records: Iterator[Record]) -> Iterator[Record]:
         for (table, shard), own in groupby(records, itemgetter("table", "shard")):
             # A key that is not found gets the place -1, and with it the last column, which holds zeros.
-            index, values = pd.Index([], np.int64), np.zeros((len(measures[table]), 1), np.int64)
+            index, values = pd.Index([], np.int64), np.zeros((widths[table], 1), np.int64)
             for record in own:
                 keys = unpack(record["keys"])
                 hashes = hash_columns(keys, keys.shape[1])
@@ -166,19 +214,63 @@ def join_blocks(
                     found = values[:, index.get_indexer(hashes)]
                     yield {"block": record["block"], "table": table, "part": shard, "found": pack(found)}
 
-    def reunite(records: Iterator[Record]) -> Iterator[Record]:
-        for _, (block, *answers) in groupby(records, itemgetter("block")):
-            found = []
-            for (table, parts), keys in zip(groupby(answers, itemgetter("table")), wanted(block), strict=True):
-                values = np.hstack([unpack(part["found"]) for part in parts])
-                found.append(dict(zip(measures[table], values.take(_Routing(keys, shards).places, axis=1))))
-            yield from conclude(block, found)
-
     entries = reduce(DataFrame.union, (table.rows.withColumn("table", F.lit(n)) for n, table in enumerate(tables)))
-    questions = map_records(blocks, ask, "table int, shard int, block long, keys binary")
-    # Nulls sort first, which puts a shard before its questions and a block before its answers.
-    at_shards = entries.unionByName(questions, allowMissingColumns=True).repartitionById(shards, "shard")
-    in_order = at_shards.sortWithinPartitions("table", "shard", "block")
-    answers = map_records(in_order, answer, "block long, table int, part int, found binary")
-    at_blocks = blocks.unionByName(answers, allowMissingColumns=True).repartition(shards, "block")
-    return map_records(at_blocks.sortWithinPartitions("block", "table", "part"), reunite, schema)
+    met = _at_shards(entries.unionByName(questions, allowMissingColumns=True), tables[0].shards)
+    return map_records(met.sortWithinPartitions("table", "shard", "block"), look_up, _ANSWER)
+
+
+def _relay(questions: DataFrame, tables: Sequence[ShardedTable], hop: int) -> DataFrame:
+    """Answer questions to ranges of shards: a bundle of them is a block of the next hop."""
+
+    def gather(records: Iterator[Record]) -> Iterator[Record]:
+        for (table, shard), own in groupby(records, itemgetter("table", "shard")):
+            for bundle in _bundles(own):
+                askers = [(question["block"], _ngrams_in(question["keys"])) for question in bundle]
+                yield {"of_table": table, "of_range": shard, "askers": askers, "keys": pack(_joined(bundle, "keys"))}
+
+    def hand_out(bundle: Record, found: list[np.ndarray]) -> Iterator[Record]:
+        ends = np.cumsum([asker["ngrams"] for asker in bundle["askers"]])
+        for asker, own in zip(bundle["askers"], np.hsplit(found[0], ends)):
+            yield {"block": asker["block"], "table": bundle["of_table"], "part": bundle["of_range"], "found": pack(own)}
+
+    schema = "of_table int, of_range int, askers array<struct<block: long, ngrams: int>>, keys binary"
+    bundles = map_records(_by_range(questions, "table", "shard"), gather, schema)
+    stored = materialize(bundles.withColumn("block", F.monotonically_increasing_id()), "bundles")
+    return _there_and_back(stored, tables, lambda own: {own["of_table"]: unpack(own["keys"])}, hand_out, _ANSWER, hop)
+
+
+def _range_widths(shards: int) -> list[int]:
+    """How many shards a piece is meant for at each hop; 1 at the last."""
+    widths = [1]
+    while widths[0] * FAN_OUT < shards:
+        widths.insert(0, widths[0] * FAN_OUT)
+    return widths
+
+
+def _by_range(pieces: DataFrame, *columns: str) -> DataFrame:
+    """Bring many pieces of a range together, but not all: Spark splits large ranges over as many tasks as they need."""
+    return pieces.hint("rebalance", *columns).sortWithinPartitions(*columns)
+
+
+def _at_shards(pieces: DataFrame, shards: int) -> DataFrame:
+    tasks = min(shards, _MAX_TASKS)
+    return pieces.repartitionById(tasks, F.expr(f"int(bigint(shard) * {tasks} div {shards})"))
+
+
+def _bundles(pieces: Iterable[Record]) -> Iterator[list[Record]]:
+    bundle, ngrams = [], 0
+    for piece in pieces:
+        if ngrams >= _NGRAMS_PER_BUNDLE:
+            yield bundle
+            bundle, ngrams = [], 0
+        bundle.append(piece)
+        ngrams += _ngrams_in(piece["keys"])
+    yield bundle
+
+
+def _ngrams_in(packed: bytes) -> int:
+    return struct.unpack_from(_HEADER, packed)[2]
+
+
+def _joined(pieces: Iterable[Record], column: str) -> np.ndarray:
+    return np.hstack([unpack(piece[column]) for piece in pieces])

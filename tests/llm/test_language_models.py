@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from billherald.llm import batches
+from billherald.llm import batches, shards
 from billherald.llm.documents import texts_of
 from billherald.llm.katz import good_turing_discounts, score_katz, train_katz
 from billherald.llm.kneser_ney import FALLBACK_DISCOUNTS, modified_discounts, perplexities, train_kneser_ney
@@ -98,8 +98,12 @@ def assert_same_numbers(actual, expected):
         assert got[:2] == wanted[:2] and got[2:] == pytest.approx(wanted[2:], rel=1e-9)
 
 
-@pytest.mark.parametrize(("order", "short_codes"), [(2, 1 << 20), (3, 50)])
-def test_katz_scores(spark, order, short_codes):
+@pytest.mark.parametrize(
+    ("order", "short_codes", "fan_out"), [(2, 1 << 20, 2), (3, 50, 256)], ids=["bigrams in two hops", "hashed trigrams"]
+)
+def test_katz_scores(spark, monkeypatch, order, short_codes, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+    monkeypatch.setattr(shards, "_NGRAMS_PER_BUNDLE", 700)
     model = train_katz(documents(spark, TRAINING), order, short_codes)
     probability, seen = plain_katz(order, model.discounts)
     assert model.discounts[1].any() and model.vocabulary.complete == (short_codes > 50)
