@@ -104,7 +104,8 @@ def test_the_relational_history_needs_a_connection_and_counts_a_rewritten_row_on
         RelationalHistory(spark, None)
     database, at = RelationalHistory(spark, configured_url(spark)), START - timedelta(microseconds=1)
     for _ in range(2):
-        database.append(frame(spark, "contact_history", [contact("1", at=at), contact("2", status="CONTACTED ")]))
+        rows = [contact("1", at=at, campaign_id="LONG" * 100), contact("2", status="CONTACTED ")]
+        database.append(frame(spark, "contact_history", rows))
     assert [(row["history_id"], row["contact_ts"]) for row in records(database.recent_contacts(START))] == [("1", at)]
 
 
