@@ -53,7 +53,7 @@ def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of 8-byte numbers. Bytes of equal rank lie together, so small numbers cost little."""
     rows, columns = matrix.shape
     planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(rows, columns, 8).transpose(0, 2, 1)
-    return struct.pack(_HEADER, matrix.dtype.kind.encode(), rows, columns) + zstandard.compress(planes.tobytes(), 1)
+    return struct.pack(_HEADER, matrix.dtype.kind.encode(), rows, columns) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -68,15 +68,16 @@ class _Routing:
 
     def __init__(self, keys: np.ndarray, shards: int, width: int):
         numbers, hashes = pd.factorize(hash_columns(keys, keys.shape[1]))
-        occurrence = np.empty(len(hashes), np.int64)
-        occurrence[numbers] = np.arange(len(numbers))
-        shard = hashes % shards // width
-        # Within a shard n-grams go by their first word, which then compresses to almost nothing.
-        first_word = keys[0, occurrence].view(np.uint64) if len(keys) else np.zeros(len(hashes), np.uint64)
-        order = np.argsort(shard << 32 | np.minimum(first_word, 0xFFFFFFFF).view(np.int64), kind="stable")
-        place = np.empty_like(order)
-        place[order] = np.arange(len(order))
-        self.keys, self.places, self._shard = keys[:, occurrence[order]], place[numbers], shard[order]
+        occurrence = np.empty(len(hashes), np.int32)
+        occurrence[numbers] = np.arange(len(numbers), dtype=np.int32)
+        shard = ((hashes & 0xFFFFFFFF) * shards >> 32) // width
+        # Within a shard n-grams go by their first word, which then compresses well. Sorting plain numbers that end
+        # in their own index is several times faster than asking for the order.
+        first_word = keys[0].take(occurrence).clip(0, (1 << 21) - 1) if len(keys) else 0
+        order = np.sort((shard - shard.min()) << 52 | first_word << 31 | np.arange(len(hashes))) & 0x7FFFFFFF
+        place = np.empty(len(order), np.int32)
+        place[order] = np.arange(len(order), dtype=np.int32)
+        self.keys, self.places, self._shard = keys.take(occurrence[order], 1), place.take(numbers), shard.take(order)
 
     def spans(self) -> Iterator[tuple[int, slice]]:
         starts = np.flatnonzero(starts_run(self._shard)).tolist()
@@ -211,7 +212,7 @@ def _answer(questions: DataFrame, tables: Sequence[ShardedTable]) -> DataFrame:
                 if record["block"] is None:
                     index, values = pd.Index(hashes), np.hstack([unpack(record["values"]), values])
                 else:
-                    found = values[:, index.get_indexer(hashes)]
+                    found = values.take(index.get_indexer(hashes), 1)
                     yield {"block": record["block"], "table": table, "part": shard, "found": pack(found)}
 
     entries = reduce(DataFrame.union, (table.rows.withColumn("table", F.lit(n)) for n, table in enumerate(tables)))

@@ -12,6 +12,8 @@ import xxhash
 
 from billherald.llm.batches import as_lists, as_numpy, offsets_of
 
+_LONG_WORD_BYTES = 32
+
 
 class Words(NamedTuple):
     """The words of some texts. Work on a word is done once, in ``vocabulary``, however often the word occurs."""
@@ -46,9 +48,25 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def lower_case_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' words, with A to Z in lower case, and the texts' offsets among them."""
-    words = split_words(pc.ascii_lower(texts))
-    return words.hashes(), words.offsets
+    """The hashes of the words between ASCII white space, with A to Z in lower case, and the texts' offsets there."""
+    spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
+    bounds = offsets_of(as_numpy(pc.binary_length(spaced)))
+    data = np.append(np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1]), np.full(8, 0x20, np.uint8))
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 <= 0x0D - 0x09), prepend=True))
+    return _hash_spans(data, edges[::2], edges[1::2] - edges[::2]), np.searchsorted(edges[::2], bounds)
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash all spans side by side, eight bytes at a time, and the few long ones one by one."""
+    windows = np.ndarray(len(data) - 7, "<i8", data, strides=1)
+    hashes, unfinished = hash_columns([lengths], len(lengths)), slice(None)
+    for done in range(0, _LONG_WORD_BYTES, 8):
+        own_bytes = windows[starts[unfinished] + done] << 8 * np.maximum(done + 8 - lengths[unfinished], 0)
+        hashes[unfinished] = hash_columns([hashes[unfinished] + own_bytes], len(own_bytes))
+        unfinished = np.flatnonzero(lengths > done + 8)
+    for span in unfinished:
+        hashes.view(np.uint64)[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + lengths[span]])
+    return hashes
 
 
 def hash_columns(columns: Iterable[np.ndarray | int], shape: int | tuple[int, ...]) -> np.ndarray:
