@@ -104,8 +104,9 @@ def _items(benchmark: DataFrame) -> DataFrame:
 
 
 def _sieve(hashes: DataFrame) -> Broadcast:
-    """A bitmap of 8 MB that passes the given hashes and few others. Those others cost work but change no result."""
-    bits = hashes.select(F.pmod(hashes[0], F.lit(_SIEVE_BITS)).alias("bit"))
+    """A Bloom filter of 8 MB with two bits for each hash. What it lets through by mistake costs work, not results."""
+    either_half = F.explode(F.array(hashes[0], F.shiftright(hashes[0], 32))).alias("half")
+    bits = hashes.select(either_half).select(F.pmod("half", F.lit(_SIEVE_BITS)).alias("bit"))
     cells = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS int)))")).toArrow()
     bitmap = np.zeros(_SIEVE_BITS // 64, np.int64)
     bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
@@ -113,7 +114,12 @@ def _sieve(hashes: DataFrame) -> Broadcast:
 
 
 def _passes(hashes: np.ndarray, sieve: Broadcast) -> np.ndarray:
-    return (sieve.value[(hashes & (_SIEVE_BITS - 1)) >> 6] >> (hashes & 63) & 1).astype(bool)
+    def is_set(halves: np.ndarray) -> np.ndarray:
+        return (sieve.value[(halves & (_SIEVE_BITS - 1)) >> 6] >> (halves & 63) & 1).astype(bool)
+
+    passes = is_set(hashes)
+    passes[passes] = is_set(hashes[passes] >> 32)
+    return passes
 
 
 def _word_frequencies(texts: DataFrame, items: DataFrame) -> DataFrame:
