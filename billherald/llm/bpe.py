@@ -1,21 +1,21 @@
 """Encoding documents to token ids and back, with a tokenizer file in the format of the ``tokenizers`` library.
 
-The file must describe a lower-casing byte-level BPE with word-end marks. A task splits its texts at white space,
-encodes each distinct chunk once through :mod:`billherald.llm.bpe_trie`, and copies the ids to the chunk's places.
-Nothing is shuffled.
+The file must describe a lower-casing byte-level BPE with word-end marks. A task splits its texts into words, encodes
+each distinct word once through :mod:`billherald.llm.bpe_trie`, and copies the ids to the word's places. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tokenizers
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +27,10 @@ from billherald.llm.words import split_words
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_REMEMBERED_CHUNKS = 200_000
-_CHUNKS_AT_A_TIME = 30_000
-# Characters below the first combining mark are already normalized, and alike in all versions of Unicode.
-_FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
+_REMEMBERED_WORDS = 300_000
+# Printable Latin is already normalized, lower-cases letter by letter (but for U+0130, the dotted I), and is classed
+# alike by all versions of Unicode.
+_NOT_PLAIN_LATIN = r"[^!-~\x{A1}-\x{12F}\x{131}-\x{24F}]"
 _NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -46,9 +46,9 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     A special token's string in a text becomes that token. A null or blank text has no tokens.
     """
-    codec = _Codec(_broadcast_tokenizer(documents.sparkSession, tokenizer_path))
+    shared = _broadcast_tokenizer(documents.sparkSession, tokenizer_path)
     texts = texts_of(documents)
-    return map_column(texts, "text", lambda batch: {"token_ids": codec.encode(batch)}, "token_ids array<int>")
+    return map_column(texts, "text", lambda batch: {"token_ids": _codec(shared).encode(batch)}, "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -57,10 +57,10 @@ def decode(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> D
     With ``readable`` it is the normalized text instead: whole words, with a space between them. Special tokens are
     kept, ids outside the vocabulary are skipped, and a null array decodes as an empty one.
     """
-    codec = _Codec(_broadcast_tokenizer(encoded.sparkSession, tokenizer_path))
+    shared = _broadcast_tokenizer(encoded.sparkSession, tokenizer_path)
 
     def decode_batch(token_ids: pa.ListArray) -> dict[str, pa.Array]:
-        return {"token_ids": token_ids, "decoded": codec.decode(token_ids, readable)}
+        return {"token_ids": token_ids, "decoded": _codec(shared).decode(token_ids, readable)}
 
     ids = encoded.selectExpr("doc_id", "CAST(token_ids AS array<int>)")
     return map_column(ids, "token_ids", decode_batch, "token_ids array<int>, decoded string")
@@ -71,12 +71,12 @@ def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     ``packed_ids`` has the ids as training jobs read them from disk, as little-endian unsigned 32-bit integers.
     """
-    codec = _Codec(_broadcast_tokenizer(documents.sparkSession, tokenizer_path))
+    shared = _broadcast_tokenizer(documents.sparkSession, tokenizer_path)
 
     def both_ways(texts: pa.Array) -> dict[str, pa.Array | list]:
-        token_ids = codec.encode(texts)
+        token_ids = _codec(shared).encode(texts)
         packed = [ids.astype("<u4").tobytes() for ids in as_numpy(token_ids)]
-        return {"packed_ids": packed, "decoded": codec.decode(token_ids, readable=False)}
+        return {"packed_ids": packed, "decoded": _codec(shared).decode(token_ids, readable=False)}
 
     return map_column(texts_of(documents), "text", both_ways, "packed_ids binary, decoded string")
 
@@ -90,28 +90,22 @@ def _broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     normalizers = (spec.get("normalizer") or {}).get("normalizers")
     if normalizers != _NORMALIZERS or steps != ["Split", "ByteLevel"] or not spec["model"].get("end_of_word_suffix"):
         raise ValueError(f"{path} is not a lower-casing byte-level BPE with word-end marks")
-    return spark.sparkContext.broadcast(source)
+    return spark.sparkContext.broadcast({"source": source})
+
+
+def _codec(shared: Broadcast) -> _Codec:
+    """A Python worker keeps its copy of a broadcast from task to task, so the codec is built once and left there."""
+    return shared.value.setdefault("codec", _Codec(shared.value["source"]))
 
 
 class _Codec:
-    """A task's tables, built from the tokenizer file when the task first needs them."""
+    """The tables for both directions, each built from the tokenizer file when it is first needed."""
 
-    def __init__(self, source: Broadcast):
+    def __init__(self, source: str):
         self._source = source
-        self._remembered: dict[str, tuple[int, ...]] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
-        chunks = as_numpy(words.vocabulary).tolist()
-        missing = sorted((chunk for chunk in chunks if chunk not in self._remembered), key=str.lower)
-        fresh: dict[str, tuple[int, ...]] = {}
-        for start in range(0, len(missing), _CHUNKS_AT_A_TIME):
-            fresh |= self._chunk_encoder.encode(missing[start : start + _CHUNKS_AT_A_TIME])
-        ids = pa.array([fresh[c] if c in fresh else self._remembered[c] for c in chunks], pa.list_(pa.int32()))
-        # Chunks are remembered in the order in which they first occur, which favours the frequent ones.
-        room = _REMEMBERED_CHUNKS - len(self._remembered)
-        self._remembered.update(islice(((c, fresh[c]) for c in chunks if c in fresh and len(c) <= 32), room))
-        return as_lists(*words.expand(ids))
+        return self._encoder.encode(texts)
 
     def decode(self, token_ids: pa.ListArray, readable: bool) -> pa.Array:
         ids, spellings, word_end = self._spellings
@@ -125,49 +119,58 @@ class _Codec:
         return pa.array([s.rstrip(" ").translate(to_bytes).encode("latin-1").decode(errors="replace") for s in spelled])
 
     @cached_property
-    def _chunk_encoder(self) -> _ChunkEncoder:
-        return _ChunkEncoder(json.loads(self._source.value))
+    def _encoder(self) -> _Encoder:
+        return _Encoder(json.loads(self._source))
 
     @cached_property
     def _spellings(self) -> tuple[pa.Array, pa.Array, str]:
-        spec = json.loads(self._source.value)
+        spec = json.loads(self._source)
         ids = spec["model"]["vocab"] | {token["content"]: token["id"] for token in spec["added_tokens"]}
         return pa.array(ids.values(), pa.int32()), pa.array(ids.keys()), spec["model"]["end_of_word_suffix"]
 
 
-class _ChunkEncoder:
-    """Encodes runs of characters without ASCII white space, which the tokenizer never joins to their neighbours."""
+class _Encoder:
+    """Encodes batch after batch, and remembers the first words that it meets, among which are the frequent ones."""
 
     def __init__(self, spec: dict):
         model = spec["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._words = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
-        self._word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        specials = map(regex.escape, sorted(self._special_ids, key=len, reverse=True))
-        self._special_pattern = regex.compile(f"({'|'.join(specials) or '(?!)'})")
+        self._trie = TrieEncoder(model["vocab"], merges, model["end_of_word_suffix"])
+        self._remembered = {token["content"]: (token["id"],) for token in spec["added_tokens"]}
+        self._specials = [re.escape(special) for special in sorted(self._remembered, key=len, reverse=True)]
+        self._word_pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         without_model = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
         self._unicode_rules = tokenizers.Tokenizer.from_str(json.dumps(without_model))
 
-    def encode(self, chunks: Sequence[str]) -> dict[str, tuple[int, ...]]:
-        has_specials = self._special_pattern.search(" ".join(chunks))
-        pieces = list(map(self._words_and_specials if has_specials else self._split, chunks))
-        words = {piece for own in pieces for piece in own}.difference(self._special_ids.values())
-        ids = self._words.encode(words) | {special: [special] for special in self._special_ids.values()}
-        return {chunk: tuple([token for piece in own for token in ids[piece]]) for chunk, own in zip(chunks, pieces)}
-
-    def _words_and_specials(self, chunk: str) -> list[str | int]:
-        pieces: list[str | int] = []
-        for place, part in enumerate(self._special_pattern.split(chunk)):
-            pieces += [self._special_ids[part]] if place % 2 else self._split(part)
-        return pieces
-
-    def _split(self, text: str) -> list[str]:
-        """Normalized words, spelled byte by byte. Beyond Latin, only the format's own Unicode tables are exact."""
-        if text.isascii() and text.isprintable():
-            return self._word_pattern.findall(text.lower())
-        if max(text) < _FIRST_COMBINING_MARK:
-            words = self._word_pattern.findall(text.lower())
-            return [word.encode().decode("latin-1").translate(_BYTE_SPELLINGS) for word in words]
-        normalized = self._unicode_rules.normalizer.normalize_str(text)
-        return [word for word, _ in self._unicode_rules.pre_tokenizer.pre_tokenize_str(normalized)]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        chunks = split_words(texts)
+        words = chunks.respelled(self._normalized_words(chunks.vocabulary))
+        distinct = as_numpy(words.vocabulary).tolist()
+        ids = list(map(self._remembered.get, distinct))
+        new = {place: _spelled_by_byte(distinct[place]) for place, known in enumerate(ids) if known is None}
+        encodings = self._trie.encode(new.values())
+        for place, spelling in new.items():
+            ids[place] = encodings[spelling]
+        short = ((distinct[place], ids[place]) for place, spelling in new.items() if len(spelling) <= 32)
+        self._remembered.update(islice(short, _REMEMBERED_WORDS - len(self._remembered)))
+        return as_lists(*words.expand(pa.array(ids, pa.list_(pa.int32()))))
+
+    def _normalized_words(self, chunks: pa.Array) -> pa.Array:
+        """For each run of characters without ASCII white space, its words and special tokens with spaces between."""
+        plain = pc.replace_substring_regex(pc.utf8_lower(chunks), self._word_pattern, r"\0 ")
+        needs_care = pc.match_substring_regex(chunks, "|".join([_NOT_PLAIN_LATIN, *self._specials]))
+        careful = [" ".join(self._split_carefully(chunk)) for chunk in as_numpy(chunks.filter(needs_care))]
+        return pc.replace_with_mask(plain, needs_care, pa.array(careful, chunks.type))
+
+    def _split_carefully(self, chunk: str) -> Iterator[str]:
+        """Beyond Latin, only the Unicode tables that go with the file's format give exactly its words."""
+        for place, part in enumerate(re.split(f"({'|'.join(self._specials) or '(?!)'})", chunk)):
+            if place % 2:
+                yield part
+            else:
+                text = self._unicode_rules.normalizer.normalize_str(part)
+                yield from (text[slice(*span)] for _, span in self._unicode_rules.pre_tokenizer.pre_tokenize_str(text))
+
+
+def _spelled_by_byte(word: str) -> str:
+    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_BYTE_SPELLINGS)

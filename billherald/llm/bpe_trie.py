@@ -8,7 +8,7 @@ The walk finds it once for each node, however many words share the node.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import lru_cache
 
 _NO_TOKEN = -1
@@ -36,7 +36,7 @@ class TrieEncoder:
         self._may_follow = lru_cache(_CACHED_ANSWERS)(self._stay_apart)
         self._advance = lru_cache(_CACHED_ANSWERS)(self._read_symbol)
 
-    def encode(self, words: set[str]) -> dict[str, list[int]]:
+    def encode(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The tokens of each word. Words that sort together share a trie, which keeps every trie small."""
         ordered, encodings = sorted(words), {}
         for start in range(0, len(ordered), _WORDS_PER_TRIE):
@@ -53,7 +53,7 @@ class TrieEncoder:
             node[(*word[depth:-1], word[-1] + self._word_end)] = word
         return root
 
-    def _walk(self, trie: dict, encodings: dict[str, list[int]]) -> None:
+    def _walk(self, trie: dict, encodings: dict[str, tuple[int, ...]]) -> None:
         """Go depth first, with ``last[n]`` as the last token of the path's first n symbols."""
         advance, may_follow, lengths = self._advance, self._may_follow, self._lengths
         last, path = [_NO_TOKEN], [("", iter(trie.items()))]
@@ -74,7 +74,7 @@ class TrieEncoder:
                 while depth:
                     tokens.append(last[depth])
                     depth -= lengths[last[depth]]
-                encodings[child] = tokens[::-1]
+                encodings[child] = tuple(tokens[::-1])
                 del last[len(path) :]
             else:
                 last.pop()
