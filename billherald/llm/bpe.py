@@ -45,6 +45,9 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """Per row: ``doc_id`` and ``token_ids``, without added special tokens, truncation or padding.
 
     A special token's string in a text becomes that token. A null or blank text has no tokens.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
     """
     shared = _broadcast_tokenizer(documents.sparkSession, tokenizer_path)
     texts = texts_of(documents)

@@ -75,6 +75,9 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
     """Per row: ``doc_id``, ``contaminated``, ``n_items``, and its most similar copy by :func:`find_copies`.
 
     Of equally similar copies that of the least item is given. A clean, null or empty text has nulls there.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
     """
     copy = F.struct("item_id", "score", "similarity", "first_word", "last_word")
     closest = F.min_by(copy, F.struct(-F.col("similarity"), copy)).alias("closest")

@@ -48,7 +48,11 @@ def merkle_tree(text: Column | str) -> Column:
 
 
 def fingerprint(documents: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, the root hash as ``fingerprint``, and the whole ``tree``. Nothing is shuffled."""
+    """Per row: ``doc_id``, the root hash as ``fingerprint``, and the whole ``tree``. Nothing is shuffled.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
+    """
     trees = texts_of(documents).select("doc_id", merkle_tree("text").alias("tree"))
     return trees.select("doc_id", F.col("tree.hash").alias("fingerprint"), "tree")
 

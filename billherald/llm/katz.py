@@ -64,6 +64,8 @@ def score_katz(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     ``base_score`` is the same under an additively smoothed unigram model, as a yardstick. A null or empty text has
     one token, its end. Rows with a null or repeated id are scored like any other.
+
+    Very long texts are read whole, further columns are ignored, and an empty table gives an empty result.
     """
     vocabulary, levels, discounts = model
     baseline_total = vocabulary.n_tokens + BASELINE_PSEUDOCOUNT * (vocabulary.n_distinct + 1)

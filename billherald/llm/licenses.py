@@ -75,6 +75,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     phrase, overlapping ones too, by its first word, counted from 0. ``score`` is the restriction of the strictest
     terms that apply: a phrase inside a longer one or inside an expression does not apply by itself. An expression
     that is malformed or names an unlisted licence is labelled unknown. A text without terms, or a null one, scores 0.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
     """
 
     def scan_batch(texts: pa.Array) -> dict[str, list]:

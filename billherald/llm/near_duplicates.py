@@ -49,6 +49,8 @@ def group_near_duplicates(
     A text with fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing.
     Rows that share an id are separate documents, and the text's hash breaks their tie; a null id comes after all
     others. Repeated rows get the same result.
+
+    Very long texts are read whole, further columns are ignored, and an empty table gives an empty result.
     """
     with scratch_scope(documents.sparkSession) as keep:
         texts = keyed_texts(documents)

@@ -40,6 +40,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 
     A span has a ``kind`` (email, iban, card, ssn, phone, ip or date), and ``start`` and ``end`` in code points of the
     new text. Candidates that fail their check stay as they are. A null text stays null and has no spans.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
     """
     cipher = _cipher(key)
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))

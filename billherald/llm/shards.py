@@ -38,6 +38,8 @@ _QUESTION = "table int, shard int, block long, keys binary"
 _ANSWER = "block long, table int, part int, found binary"
 _HEADER = "<cHI"
 _NGRAMS_PER_BUNDLE = 1_000_000
+# What a piece itself takes in memory, in n-grams.
+_PIECE_OVERHEAD = 16
 _MAX_TASKS = 1 << 17
 
 
@@ -265,7 +267,7 @@ def _bundles(pieces: Iterable[Record]) -> Iterator[list[Record]]:
             yield bundle
             bundle, ngrams = [], 0
         bundle.append(piece)
-        ngrams += _ngrams_in(piece["keys"])
+        ngrams += _ngrams_in(piece["keys"]) + _PIECE_OVERHEAD
     yield bundle
 
 

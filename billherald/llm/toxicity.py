@@ -82,6 +82,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score is the chance of a toxic text if both classes were equally common. A text without letters or digits,
     or a null one, scores 0. The broadcast model has a fixed size of 8 MB.
+
+    Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
+    are ignored, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.machine and tuple(model.machine))
     curve = model.curve

@@ -53,8 +53,9 @@ def judge_urls(
     The longest of the ``rules`` that fit decides, not counting wildcards, and of two equally long ones the blocking
     one. If none fits, the ``fallback_rules`` decide in the same way, and otherwise the verdict is ``default``.
 
-    A null URL, or one without ``://``, has an empty host and path. Rows with null or repeated ids are judged like
-    any other, and further columns are ignored. For ``bare_hosts`` see :func:`canonical_parts`.
+    A null URL, or one without ``://``, has an empty host and path. Rows with null or repeated ids and very long
+    URLs are judged like any other. Further columns are ignored, and an empty table gives an empty result. For
+    ``bare_hosts`` see :func:`canonical_parts`.
     """
     if unknown := {default, *(rule.verdict for rule in (*rules, *fallback_rules))} - {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {sorted(unknown)}")
