@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from billherald.functions.messages import work_key_of
 from billherald.operators.candidates import read_contexts
 from billherald.operators.content import estimated_next_total, fan_out_channels
+from billherald.operators.history import CONTACTED
 from billherald.operators.outcomes import RECORD_KEY, outcome_counts
 from billherald.operators.skew import lookup
 from billherald.operators.work import STANDARD_ROUTES
@@ -38,7 +39,7 @@ CAMPAIGN_SETTINGS = (
     {"campaign_id": "PLAN_CHANGE"},
 )
 
-RESEND_TIME = datetime(2026, 9, 15, tzinfo=timezone.utc)
+RESEND_TIME = datetime(2026, 9, 7, tzinfo=timezone.utc)
 
 LAPSE_RUNS = (
     replace(RUN, run_id="run-1", now=datetime(2026, 8, 1, tzinfo=timezone.utc)),
@@ -124,11 +125,24 @@ def process_work_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resend_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the queue with no endpoint, then send what that left pending, and return each such item's outcome."""
+    """Process the queue with no endpoint, then send what that left pending, and return each such message's result."""
     warehouse = Warehouse(spark, data_dir)
     processor = _replaying_processor(warehouse)
     replace(processor, transport=NoEndpoint()).process(RUN.run_id, warehouse.table("work_items"))
-    return processor.resend("resend-1", RESEND_TIME).select("message_seq", "campaign_id", "outcome", "delivered_count")
+    outcomes, store = processor.resend("resend-1", RESEND_TIME).select("message_seq", "outcome"), processor.store
+    results = store.deliveries.read().select("transaction_id", "result", "attempts", "last_status")
+    contacts = store.ledger.read().where(F.col("status") == CONTACTED).select("transaction_id", "contact_ts")
+    messages = store.outbox.read().join(outcomes, "message_seq").join(results, "transaction_id", "left")
+    return messages.join(contacts, "transaction_id", "left").selectExpr(
+        "transaction_id",
+        "message_seq",
+        "campaign_id",
+        "moc",
+        "IF(outcome = 'SUPPRESSED', outcome, coalesce(result, 'PENDING')) AS result",
+        "coalesce(attempts, 0) AS attempts",
+        "last_status",
+        "contact_ts",
+    )
 
 
 def daily_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
