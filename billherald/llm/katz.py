@@ -97,7 +97,8 @@ def good_turing_discounts(numbers: np.ndarray) -> np.ndarray:
 
     Katz scales the Good-Turing estimates so that the discounted counts together give up the mass of the singletons.
     Sparse or much-copied text can make some of them negative or larger than the count; the range of discounted
-    counts then shrinks until all are sound, if need be to nothing.
+    counts then shrinks until all are sound. If no range is, the estimates come from smoothed numbers instead.
+    Only without any singletons is there no mass to free.
     """
     discounts = np.zeros(len(numbers))
     for largest in range(len(numbers) - 2, 1, -1):
@@ -106,10 +107,31 @@ def good_turing_discounts(numbers: np.ndarray) -> np.ndarray:
             taken = (counts - (counts + 1) * numbers[counts + 1] / numbers[counts]) / (1 - reliable_share)
             if np.all((taken >= 0) & (taken < counts)):
                 discounts[counts] = taken
-                break
+                return discounts
+    if numbers[1]:
+        discounts[1:-1] = _smoothed_discounts(numbers)
     return discounts
 
 
+def _smoothed_discounts(numbers: np.ndarray) -> np.ndarray:
+    """Simple Good-Turing (Gale and Sampson, 1995) for the discounted counts, scaled to free the singletons' mass.
+
+    Under a power law, the share that a count gives up falls as the count grows. So whatever the slope, no count gives
+    up all that it has, as long as the singletons are not the only ones to give.
+    """
+    counts, seen = np.arange(1, len(numbers) - 1), np.flatnonzero(numbers[1:]) + 1
+    if not numbers[counts[1:]].any():
+        # Together the singletons keep about one occurrence, so that none becomes impossible.
+        return (counts == 1) * numbers[1] / (numbers[1] + 1)
+    # Each number is spread over the counts around it that no n-gram has.
+    densities = numbers[seen] / np.gradient(np.append(0, seen))[1:]
+    slope = np.polyfit(np.log(seen), np.log(densities), 1)[0]
+    steps = np.log1p(1 / counts)
+    # A count r is estimated as r * (1 + 1 / r) ** (slope + 1). At a slope of -1, the limit gives the proportions.
+    proportions = counts * (np.expm1((slope + 1) * steps) if slope != -1 else steps)
+    return proportions * numbers[1] / (proportions @ numbers[counts])
+
+
 def _weigh_contexts(counts: ShardedTable, lower: Sequence[Level], discounts: Sequence[np.ndarray]) -> ShardedTable:
     """Per context, add up its count, what its n-grams give up, and their probability one order lower."""
     taken, shards = discounts[len(lower)], counts.shards

@@ -39,8 +39,8 @@ def followers(counts):
     return grouped
 
 
-def plain_katz(order, discounts):
-    seen = followers(Counter(each for n in range(1, order + 1) for _, text in TRAINING for each in ngrams(text, n)))
+def plain_katz(order, discounts, training=TRAINING):
+    seen = followers(Counter(each for n in range(1, order + 1) for _, text in training for each in ngrams(text, n)))
 
     @cache
     def own(context):
@@ -139,6 +139,35 @@ def test_good_turing_discounts_free_the_mass_of_the_singletons():
     assert taken[1] == pytest.approx(1 - (2 * 300 / 1000 - 0.21) / (1 - 0.21))
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [[0, 900, 600, 90, 130, 40, 50], [0, 3, 50, 90, 200, 300, 900], [0, 60, 30, 20, 15, 12, 10], [0, 9, 0, 0, 4, 0, 0]],
+    ids=["many pairs", "rising", "slope of -1", "gaps"],
+)
+def test_unsound_estimates_are_smoothed_and_free_the_same_mass(numbers):
+    taken = good_turing_discounts(np.array(numbers, float))
+    assert taken @ numbers == pytest.approx(numbers[1]) and taken[0] == taken[6] == 0
+    assert all(0 < taken[count] < count for count in range(1, 6))
+
+
+def test_singletons_alone_give_up_nearly_all_of_their_mass():
+    assert good_turing_discounts(np.array([0, 99, 0, 0, 0, 0, 2.0])) == pytest.approx([0, 0.99, 0, 0, 0, 0, 0])
+
+
+def test_unknown_words_keep_their_mass_when_a_third_of_the_documents_is_doubled(spark):
+    doubled = TRAINING + TRAINING[::3]
+    model = train_katz(documents(spark, doubled))
+    for order, taken in enumerate(model.discounts, start=1):
+        counts = list(Counter(each for _, text in doubled for each in ngrams(text, order)).values())
+        assert taken.take(counts, mode="clip").sum() == pytest.approx(counts.count(1))
+    probability, seen = plain_katz(2, model.discounts, doubled)
+    assert_sums_to_one(probability, seen, 2)
+    word_counts = list(seen[()].values())
+    assert probability((UNKNOWN,)) == pytest.approx(word_counts.count(1) / sum(word_counts))
+    (row,) = score_katz(documents(spark, [(1, "ba unheard ce")]), model).collect()
+    assert row.score == pytest.approx(sum(math.log10(probability(each)) for each in ngrams("ba unheard ce", 2)))
+
+
 def test_counts_too_sparse_for_discounts_fall_back():
     assert not good_turing_discounts(np.array([0, 0, 5, 0, 0, 0, 9.0])).any()
     assert tuple(modified_discounts(np.array([0, 7, 0, 0, 0.0]))) == FALLBACK_DISCOUNTS
