@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from billherald.llm import ngrams
 from billherald.llm.ngrams import START, Evidence, Level, Splitter, Vocabulary
-from billherald.llm.shards import regroup, store
+from billherald.llm.shards import regroup, store, unpack
 from billherald.llm.words import lower_case_words
 from billherald.session import scratch_scope
 
@@ -60,6 +60,14 @@ def perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
         return keep(scored.drop("log_probability"), "perplexities")
 
 
+def unknown_perplexity(model: KneserNeyModel) -> float:
+    """The perplexity of a long text in which the model knows no word."""
+    # The unigrams have one context, the empty one, or none in a model of no text.
+    contexts = [unpack(row["values"])[:, 0] for row in model.levels[0].contexts.rows.collect()]
+    evidence = [dict(zip(_CONTEXT_MEASURES, measures), count=0) for measures in contexts]
+    return float(1 / probability(evidence, model.discounts, 1 / (model.vocabulary.n_distinct + 1)))
+
+
 def probability(evidence: Sequence[Evidence], discounts: Sequence[np.ndarray], uniform: float) -> np.ndarray:
     """The probability of each token, interpolated from the ``uniform`` one up through every order."""
     result = uniform
