@@ -33,8 +33,8 @@ MIN_ITEM_WORDS = 4
 
 SEED_SIZES = (2, 3, 4)
 MAX_SEED_CHANCE = 1e-8
-# An n-gram that more items share is their template.
-MAX_ITEMS_PER_SEED = 10
+# An n-gram that more items share is their template, which must not crowd their own wording out of the seeds.
+TEMPLATE_ABOVE_ITEMS = 10
 MIN_SEEDS = 2
 
 _SIEVE_BITS = 1 << 26
@@ -143,7 +143,11 @@ def _word_frequencies(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _rare_seeds(items: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each item's rare n-grams, and in any case the rarer half of each size, so that plain wording is found too."""
+    """Each item's rare n-grams, and in any case the rarer half of each size, so that plain wording is found too.
+
+    These are seeds however many items share them. An item with a template also gets the rarer half that results
+    when its own wording goes first.
+    """
 
     def ngrams(batch: pa.RecordBatch) -> dict:
         words, offsets = as_numpy(batch["item_words"].flatten()), as_numpy(batch["item_words"].offsets)
@@ -158,13 +162,14 @@ def _rare_seeds(items: DataFrame, frequencies: DataFrame) -> DataFrame:
     held = map_batches(items, ngrams, "item long, seed long, words array<long>").distinct()
     shared = held.groupBy("seed", "words").agg(F.count("*").alias("items"))
     by_word = lookup(shared.select("seed", "items", F.explode("words").alias("word")), frequencies, ["word"])
-    rated = by_word.groupBy("seed", (F.col("items") > MAX_ITEMS_PER_SEED).alias("is_template")).agg(
+    rated = by_word.groupBy("seed", (F.col("items") > TEMPLATE_ABOVE_ITEMS).alias("is_template")).agg(
         F.count("*").alias("size"), F.count("log_chance").alias("known"), F.sum("log_chance").alias("log_chance")
     )
     # An n-gram with a word that no document has cannot occur.
     possible = lookup(held.drop("words"), rated.where("known = size"), ["seed"], "inner")
-    rank = F.percent_rank().over(Window.partitionBy("item", "size").orderBy("is_template", F.round("log_chance", 6)))
-    is_rare = ~F.col("is_template") & (F.col("log_chance") <= math.log(MAX_SEED_CHANCE))
+    peers, chance = Window.partitionBy("item", "size"), F.round("log_chance", 6)
+    rank = F.least(*(F.percent_rank().over(peers.orderBy(*order)) for order in ([chance], ["is_template", chance])))
+    is_rare = F.col("log_chance") <= math.log(MAX_SEED_CHANCE)
     return possible.withColumn("rank", rank).where(is_rare | (F.col("rank") <= 0.5)).select("item", "seed")
 
 
