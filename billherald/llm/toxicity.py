@@ -112,24 +112,28 @@ def _words(texts: pa.Array) -> Words:
     """Lower-case words without the signs in and around them. Long ones become overlapping pieces."""
     chunks = split_words(texts)
     spellings = pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pN]+", "")
-    too_long, step = pc.greater(pc.utf8_length(spellings), MAX_CHARACTERS), MAX_CHARACTERS // 2
-    pieces = [
-        " ".join(word[start : start + MAX_CHARACTERS] for start in range(0, len(word) - step, step))
-        for word in as_numpy(spellings.filter(too_long))
-    ]
+    too_long = pc.greater(pc.utf8_length(spellings), MAX_CHARACTERS)
+    pieces = [" ".join(_pieces(word).values()) for word in as_numpy(spellings.filter(too_long))]
     return _join_spelled_out(chunks.respelled(pc.replace_with_mask(spellings, too_long, pa.array(pieces, texts.type))))
 
 
+def _pieces(word: str) -> dict[int, str]:
+    """Overlapping pieces that the kernel can read, by where they start. A short word is its own only piece."""
+    step = MAX_CHARACTERS // 2
+    return {start: word[start : start + MAX_CHARACTERS] for start in range(0, max(len(word) - step, 1), step)}
+
+
 def _join_spelled_out(words: Words) -> Words:
-    """Put the word that a run of single letters spells in the place of its first letter."""
+    """Put the word that a run of single letters spells, or each of its pieces, in the place of its first letter."""
     is_letter = (as_numpy(pc.utf8_length(words.vocabulary)) == 1)[words.places]
     bounds = np.append(np.flatnonzero(starts_run(is_letter) | starts_run(owners_of(words.offsets))), len(is_letter))
     lengths = np.diff(bounds)
-    runs = np.flatnonzero(is_letter[bounds[:-1]] & (lengths >= _MIN_SPELLED_OUT_LETTERS) & (lengths <= MAX_CHARACTERS))
+    runs = np.flatnonzero(is_letter[bounds[:-1]] & (lengths >= _MIN_SPELLED_OUT_LETTERS))
     joined = ["".join(as_numpy(words.vocabulary.take(words.places[bounds[run] : bounds[run + 1]]))) for run in runs]
-    places = words.places.copy()
-    places[bounds[runs]] = len(words.vocabulary) + np.arange(len(runs))
-    return Words(pa.concat_arrays([words.vocabulary, pa.array(joined, words.vocabulary.type)]), places, words.offsets)
+    pieces = {bounds[run] + start: piece for run, word in zip(runs, joined) for start, piece in _pieces(word).items()}
+    places, added = words.places.copy(), pa.array(list(pieces.values()), words.vocabulary.type)
+    places[list(pieces)] = len(words.vocabulary) + np.arange(len(pieces))
+    return Words(pa.concat_arrays([words.vocabulary, added]), places, words.offsets)
 
 
 def _text_features(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:

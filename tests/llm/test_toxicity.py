@@ -62,6 +62,20 @@ def test_disguised_insults_are_caught_in_new_sentences_and_clean_ones_pass(spark
     assert [row.worst_word for row in rows[:8]] == [*INSULTS, "nitwit", "blockhead", "nitwit", "nitwit"]
 
 
+def test_a_long_run_of_spaced_letters_is_judged_like_the_word_that_it_spells(spark, model):
+    filler = "".join(prose("filler", 100))
+    runs = ["youaresuchablockheadx", f"{filler[:92]}blockhead", filler]
+    runs += [f"blockhead{filler}", f"{filler[:95]}blockhead{filler}"]
+    spaced, written = (
+        score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+        for texts in (map(" ".join, runs), runs)
+    )
+    assert [row.score >= TOXIC_FROM for row in spaced[:3]] == [True, True, False]
+    assert [row.worst_word for row in spaced] == [row.worst_word for row in written]
+    # Single letters count towards a text's length, which moves its score a little.
+    assert [row.score for row in spaced] == pytest.approx([row.score for row in written], abs=0.02)
+
+
 def test_odd_rows_get_low_scores_and_an_empty_table_none(spark, model):
     rows = score_toxicity(documents(spark, ODD, partitions=8), model).collect()
     assert len(rows) == len(ODD) and all(0 <= row.score < TOXIC_FROM for row in rows)
