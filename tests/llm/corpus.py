@@ -64,7 +64,7 @@ def assert_are_documents(spark, rows, expected):
 def assert_matches_sql(rows, sql, data_dir):
     """Compare the columns that a statement gives, with fractions rounded."""
     connection = duckdb.connect()
-    for name in ("documents", "pages", "benchmark"):
+    for name in ("documents", "pages", "benchmark", "conversations"):
         connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
     expected = connection.sql(sql).to_arrow_table()
     actual = rows.select(*expected.column_names).toArrow()
