@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from billherald.llm import bpe
 from billherald.llm.decontamination import flag_contaminated
 from billherald.llm.documents import read_table
+from billherald.llm.hash_tree import HashTree
 from billherald.llm.katz import score_katz, train_katz
+from billherald.llm.lexical_search import search
 from billherald.llm.licenses import scan_licenses
 from billherald.llm.near_duplicates import group_near_duplicates
 from billherald.llm.pseudonyms import pseudonymize
 from billherald.llm.quality import classify_quality
+from billherald.llm.sharding import assign_shards, shard_of
 from billherald.llm.toxicity import score_toxicity, train_toxicity
 from billherald.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from billherald.session import scratch_scope
@@ -26,6 +29,7 @@ EXAMPLE_PSEUDONYM_KEY = "example-pseudonym-key"
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
+SHARDS = 40
 
 # The site rules by which the pages are judged.
 SITE_RULES = (
@@ -128,5 +132,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(read_table(spark, data_dir, "documents"), trusted_ids(spark, data_dir)).drop("text_hash")
 
 
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard and slot, which its key decides, and the shard that it would have with one more."""
+    manifest = assign_shards(read_table(spark, data_dir, "documents"), HashTree.of_equal_shards(SHARDS))
+    grown = shard_of("doc_id", HashTree.of_equal_shards(SHARDS + 1)).alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown)
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the documents that match its terms best."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds

@@ -101,3 +101,25 @@ WITH items AS MATERIALIZED (SELECT trim(regexp_replace(lower(text), '[^\pL\pN]+'
 texts AS MATERIALIZED (SELECT doc_id, regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g') AS words FROM documents)
 SELECT doc_id, EXISTS (FROM items WHERE contains(texts.words, items.words)) AS contaminated FROM texts
 """
+
+# All of benchmark_rankings, from every pair of an item and a document that share a term.
+_TERMS = rf"unnest(regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term"
+BENCHMARK_RANKINGS_SQL = f"""
+WITH postings AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS} FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS length FROM postings GROUP BY doc_id),
+totals AS (SELECT count(*) AS n_documents, sum(length) AS n_terms FROM lengths),
+norms AS (SELECT doc_id, 100 - 25 + 25 * length * n_documents // n_terms AS norm FROM lengths, totals),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, totals GROUP BY term, n_documents
+),
+scores AS (
+    SELECT item_id, doc_id, sum(weight * (1000000000 * tf // (1000 * tf + 12 * norm)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""

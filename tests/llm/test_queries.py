@@ -19,6 +19,7 @@ STATED = {
     queries.license_findings: statements.BASE_PHRASE_PLACES_SQL,
     queries.near_duplicate_groups: statements.NEAR_DUPLICATE_GROUPS_SQL,
     queries.benchmark_contamination: statements.VERBATIM_CONTAMINATION_SQL,
+    queries.benchmark_rankings: statements.BENCHMARK_RANKINGS_SQL,
 }
 
 
