@@ -8,44 +8,24 @@ about one pair in 200.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billherald.operators.narrowing import bloom_bits, bloom_word
 from billherald.operators.skew import lookup
 from billherald.operators.suppression import ACCOUNT
 
 SUMMARY_SCHEMA = "word bigint, bits bigint, word_count bigint"
 
 PAIRS_PER_WORD = 4
-BITS_PER_PAIR = 6
-# Six bits of a hash name one of a word's 64 places.
-_PLACE_BITS = 6
-
-
-def _word(word_count: int) -> Column:
-    return F.pmod(F.xxhash64(*ACCOUNT), F.lit(word_count))
-
-
-def _mask() -> Column:
-    places = F.xxhash64(F.lit("places"), *ACCOUNT)
-    bits = (
-        F.call_function(
-            "shiftleft",
-            F.lit(1).cast("bigint"),
-            F.shiftrightunsigned(places, index * _PLACE_BITS).bitwiseAND(2**_PLACE_BITS - 1).cast("int"),
-        )
-        for index in range(BITS_PER_PAIR)
-    )
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
 def summarize_contacts(contacts: DataFrame) -> DataFrame:
     """Build the summary, sized by an estimate of the number of distinct pairs."""
     pairs = contacts.agg(F.approx_count_distinct(F.xxhash64(*ACCOUNT))).first()[0]
     word_count = pairs // PAIRS_PER_WORD + 1
-    words = contacts.groupBy(_word(word_count).alias("word")).agg(F.bit_or(_mask()).alias("bits"))
+    by_word = contacts.groupBy(bloom_word(ACCOUNT, word_count).alias("word"))
+    words = by_word.agg(F.bit_or(bloom_bits(ACCOUNT)).alias("bits"))
     return words.withColumn("word_count", F.lit(word_count).cast("bigint"))
 
 
@@ -57,8 +37,8 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
 def screen(items: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``maybe_suppressed``. Where it is false, the account is certain not to be in the summary."""
     any_word = summary.first()
-    located = items.withColumn("word", _word(any_word.word_count if any_word else 1))
-    mask = _mask()
+    located = items.withColumn("word", bloom_word(ACCOUNT, any_word.word_count if any_word else 1))
+    mask = bloom_bits(ACCOUNT)
     return (
         lookup(located, summary.select("word", "bits"), ["word"])
         .withColumn("maybe_suppressed", F.col("bits").bitwiseAND(mask).eqNullSafe(mask))

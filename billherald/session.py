@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
@@ -18,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+# Per session and setting: how many open blocks have changed it, and its value before the first.
+_changed_settings: dict[tuple[str, str], tuple[int, str | None]] = {}
+_changing_settings = threading.Lock()
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -74,25 +78,72 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     results that must outlive the block; they belong to the enclosing scope, if there is one.
     """
     keep = partial(copy_context().run, materialize)
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     opened = _scope_folders.set(folders := [])
     try:
-        yield keep
+        with temporary_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield keep
     finally:
         _scope_folders.reset(opened)
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
         for folder in folders:
             location, files = locate(spark, folder)
             files.delete(location, True)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings inside a block. Where blocks overlap, the last one to end restores them."""
+    session_id = spark._jsparkSession.sessionUUID()
+    with _changing_settings:
+        for name, value in settings.items():
+            blocks, original = _changed_settings.get((session_id, name)) or (0, spark.conf.get(name, None))
+            _changed_settings[session_id, name] = (blocks + 1, original)
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _changing_settings:
+            for name in settings:
+                blocks, original = _changed_settings.pop((session_id, name))
+                if blocks > 1:
+                    _changed_settings[session_id, name] = (blocks - 1, original)
+                elif original is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """A path as Hadoop knows it, and its file system."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    location, files = locate(spark, path)
+    return files.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    location, files = locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    location, files = locate(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    location, files = locate(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def list_paths(spark: SparkSession, pattern: str) -> str:
     """The paths that match a pattern. They leave the JVM as one text, since there may be thousands."""
     location, files = locate(spark, pattern)

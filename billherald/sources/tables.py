@@ -1,24 +1,30 @@
 """Parquet tables that jobs can write again after a stop without doubling or losing rows.
 
 A table is a folder of loads. A load is written to a hidden folder and renamed into place, so readers
-see all of it or none, and a load that is already there is not written again. Nothing is overwritten or
-deleted. Like streaming checkpoints, this needs a file system that renames folders atomically.
+see all of it or none, and a load that is already there is not written again. Like streaming checkpoints,
+this needs a file system that renames folders atomically.
+
+Compacting copies the loads into a *segment* and then starts a new *generation*: a folder for the loads to come, with
+a manifest that names the segments and the loads inside them. That too is one rename. Nothing is overwritten, and a
+table object deletes only what it has written itself, and only when asked to.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from billherald.session import list_paths, locate
+from billherald.session import exists, list_paths, locate, read_text, size_of, write_text
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +32,21 @@ LOAD_COLUMN, PART_COLUMN = "load_id", "state_part"
 
 KEY_BUCKETS, RUN_BUCKETS = 64, 4096
 
+# The size of the files that compacting aims at, and after how many loads jobs compact by themselves.
+FILE_BYTES, COMPACT_EVERY = 64 << 20, 12
+
+_SEGMENT_COLUMN, _MANIFEST = "merged_segment", "_manifest.json"
+
+Change = Callable[[DataFrame], DataFrame]
+
+
+class _Generation(NamedTuple):
+    """The ids of the loads that were merged so far, and the segments that hold them with their bytes, oldest first."""
+
+    number: int
+    loads: frozenset[str]
+    segments: Mapping[str, int]
+
 
 class LoadTable:
     """An append-only table. With a declared schema it reads as empty before its first load."""
@@ -35,22 +56,35 @@ class LoadTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
+        self._last_seen = _Generation(0, frozenset(), {})
+        self._own_paths: set[str] = set()
 
     def loads(self) -> list[str]:
-        """Ids of the stored loads, in text order."""
-        listing = list_paths(self.spark, f"{self.path}/{LOAD_COLUMN}=*")
+        """Ids of the stored loads, merged or not, in text order."""
+        return sorted([*self._generation().loads, *self.recent_loads()])
+
+    def recent_loads(self) -> list[str]:
+        """Ids of the loads since the table was last compacted, in text order."""
+        listing = list_paths(self.spark, f"{self._loads_folder()}/{LOAD_COLUMN}=*")
         return sorted(map(unquote, re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)", listing)))
 
     def newest_partitions(self) -> dict[int, str]:
-        """For a table partitioned by a number: each number with the last load that has it."""
+        """For a table that is partitioned by a number and never compacted: each with the last load that has it."""
         listing = list_paths(self.spark, f"{self.path}/{LOAD_COLUMN}=*/{self.partition_by}=*")
         found = re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)/{self.partition_by}=(\d+)", listing)
         return {int(number): unquote(load_id) for load_id, number in sorted(found)}
 
     def has(self, load_id: str) -> bool:
         """Whether a load has been published."""
-        folder, files = locate(self.spark, self._folder(load_id))
-        return files.exists(folder)
+        return load_id in self._generation().loads or exists(self.spark, self._folder(load_id))
+
+    def has_loads(self) -> bool:
+        """Whether any load has been published."""
+        return bool(self._generation().loads or self.recent_loads())
+
+    def lacking(self, load_ids: Iterable[str]) -> set[str]:
+        """Those of some loads that have not been published."""
+        return set(load_ids).difference(self.recent_loads()) - self._generation().loads
 
     def append(self, load_id: str, rows: DataFrame) -> DataFrame:
         """Store rows as a load, unless that load is already there, and return it as stored."""
@@ -58,13 +92,12 @@ class LoadTable:
             rows = rows.to(self._declared)
         self._schema = rows.schema
         if not self.has(load_id):
-            draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-            if self.partition_by:
-                # Rebalancing gives small partitions one file each and splits large ones over tasks.
-                rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(draft)
-            else:
-                rows.write.parquet(draft)
-            self._publish(draft, load_id)
+            draft = self._new_draft()
+            # Rebalancing gives small partitions one file each and splits large ones over tasks.
+            balanced = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+            balanced.write.parquet(draft, partitionBy=self.partition_by)
+            self._publish(draft, folder := self._folder(load_id))
+            self._own_paths.add(folder)
         return self.read([load_id])
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
@@ -73,38 +106,193 @@ class LoadTable:
 
     def read_with_load_ids(self, loads: Sequence[str] | None = None) -> DataFrame:
         """As :meth:`read`, with each row's ``load_id``."""
-        folders = [self.path] if loads is None and self.loads() else [self._folder(name) for name in loads or ()]
-        return self._read_folders(folders)
+        generation = self._generation()
+        if loads is None:
+            return self._read(generation.segments, self._all_recent())
+        merged = generation.loads.intersection(loads)
+        recent = [self._folder(load_id) for load_id in loads if load_id not in merged]
+        if not merged:
+            return self._read([], recent)
+        return self._read(generation.segments, recent).where(F.col(LOAD_COLUMN).isin(list(loads)))
 
     def read_partitions(self, loads: Mapping[int, str]) -> DataFrame:
         """Read each numbered partition from the load that is given for it."""
         folders = [f"{self._folder(load_id)}/{self.partition_by}={number}" for number, load_id in loads.items()]
-        return self._read_folders(folders).drop(LOAD_COLUMN)
+        return self._read([], folders).drop(LOAD_COLUMN)
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.path)
+    def stream(self) -> DataFrame:
+        """Read the loads of a table that has a declared schema and is never compacted as a stream, as they appear."""
+        return self.spark.readStream.schema(self._declared).parquet(f"{self.path}/{LOAD_COLUMN}=*")
+
+    def compact(self) -> None:
+        """Merge the recent loads, and a last segment that is still small, into as many files as their size asks for.
+
+        Every load is remembered and can still be read by itself. Larger segments are left as they are.
+        """
+        if not self.recent_loads():
+            return
+        segments, size, merged = self._generation().segments, self._recent_bytes(), []
+        for name in reversed(segments):
+            if segments[name] >= self._left_alone_from(size):
+                break
+            merged.append(name)
+            size += segments[name]
+        self._merge(merged, lambda rows: rows)
+
+    def rewrite(self, change: Change) -> None:
+        """Replace all rows at once by what ``change`` makes of them, one for one and with all of their columns."""
+        if self.has_loads():
+            self._merge(list(self._generation().segments), change)
+
+    def superseded(self) -> list[str]:
+        """The loads, segments and manifests that are still stored but no longer read."""
+        generation = self._generation()
+        if not generation.number:
+            return []
+        patterns = (f"{LOAD_COLUMN}=*", "_generations/*/*", "_segments/*")
+        listing = " ".join(list_paths(self.spark, f"{self.path}/{pattern}") for pattern in patterns)
+        names = rf"(?:_generations/\d+/)?(?:{LOAD_COLUMN}=[\w.~%-]*|{_MANIFEST})|_segments/\w+=\w+"
+        return sorted(self._unused({f"{self.path}/{name}" for name in re.findall(f"/({names})", listing)}))
+
+    def remove_superseded(self) -> None:
+        """Delete what this very object has written and compacting has replaced. DataFrames read before then fail."""
+        for path in self._unused(self._own_paths):
+            location, files = locate(self.spark, path)
+            files.delete(location, True)
+            self._own_paths.remove(path)
+
+    def tidy_if_due(self) -> None:
+        """For a stream's own table: once enough loads have come together, merge them and delete those it wrote."""
+        if len(self.recent_loads()) >= COMPACT_EVERY:
+            self.compact()
+            self.remove_superseded()
+
+    def _left_alone_from(self, merged_bytes: int) -> int:
+        """The size from which a segment stays out of a merge of so many bytes."""
+        return FILE_BYTES
+
+    def _arranged(self, rows: DataFrame, files: int) -> DataFrame:
+        """Rows as a segment holds them. Without a shuffle, a load's rows stay together and statistics stay sharp."""
+        return rows.coalesce(files)
+
+    def _rows_to_keep(self, rows: DataFrame, change: Change) -> DataFrame:
+        """As many rows as a new segment must have before it may replace ``rows``."""
+        return rows
+
+    def _merge(self, segments: Sequence[str], change: Change) -> None:
+        """Start a generation in which one new segment stands for some old ones and the recent loads."""
+        old, recent, name = self._generation(), self.recent_loads(), f"s{uuid.uuid4().hex}"
+        rows, folder = self._read(segments, self._all_recent()), self._segment_folder(name)
+        files = (self._recent_bytes() + sum(map(old.segments.get, segments))) // FILE_BYTES + 1
+        self._own_paths.add(folder)
+        self._arranged(change(rows).select(*rows.columns), files).write.parquet(folder, partitionBy=self.partition_by)
+        if (expected := self._rows_to_keep(rows, change).count()) != (found := self._read([name], []).count()):
+            raise OSError(f"Merging {self.path} gave {found} rows instead of {expected}; the table stays as it was")
+
+        kept = {other: size for other, size in old.segments.items() if other not in segments}
+        new = _Generation(old.number + 1, old.loads.union(recent), kept | {name: size_of(self.spark, folder)})
+        draft, target = self._new_draft(), self._generation_folder(new.number)
+        manifest = {"loads": sorted(new.loads), "segments": new.segments}
+        write_text(self.spark, f"{draft}/{_MANIFEST}", json.dumps(manifest))
+        self._publish(draft, target)
+        self._last_seen = new
+        self._own_paths.add(f"{target}/{_MANIFEST}")
+
+    def _unused(self, paths: set[str]) -> set[str]:
+        in_use, recent = set(map(self._segment_folder, self._generation().segments)), self._loads_folder()
+        return {path for path in paths - in_use if path.rpartition("/")[0] != recent}
+
+    def _read(self, segments: Iterable[str], load_folders: Sequence[str]) -> DataFrame:
+        segment_folders = list(map(self._segment_folder, segments))
+        places = {f"{self.path}/_segments": segment_folders, self._loads_folder(): load_folders}
+        readers = [(self.spark.read.option("basePath", base), own) for base, own in places.items() if own]
         if self._schema is None:
-            if not folders:
+            if not readers:
                 raise FileNotFoundError(f"Nothing has been written to {self.path}")
-            return reader.parquet(*folders)
+            reader, folders = readers[-1]
+            self._schema = reader.parquet(*folders).drop(LOAD_COLUMN, _SEGMENT_COLUMN).schema
         schema = StructType([*self._schema]).add(LOAD_COLUMN, "string")
-        if not folders:
+        if not readers:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(schema.toNullable()))))
-        return reader.schema(schema).parquet(*folders)
+        first, *second = (reader.schema(schema).parquet(*folders).drop(_SEGMENT_COLUMN) for reader, folders in readers)
+        return first.unionByName(*second) if second else first
 
-    def stream(self) -> DataFrame:
-        """Read the loads of a table with a declared schema as a stream, as they appear."""
-        return self.spark.readStream.schema(self._declared).parquet(f"{self.path}/{LOAD_COLUMN}=*")
+    def _generation(self) -> _Generation:
+        """The newest generation. Their folders are numbered without a gap, so one look tells if there is a new one."""
+        if exists(self.spark, self._generation_folder(self._last_seen.number + 1)):
+            listing = list_paths(self.spark, f"{self.path}/_generations/*")
+            number = max(map(int, re.findall(r"/_generations/(\d+)", listing)))
+            manifest = json.loads(read_text(self.spark, f"{self._generation_folder(number)}/{_MANIFEST}"))
+            self._last_seen = _Generation(number, frozenset(manifest["loads"]), manifest["segments"])
+        return self._last_seen
+
+    def _generation_folder(self, number: int) -> str:
+        return f"{self.path}/_generations/{number}" if number else self.path
+
+    def _loads_folder(self) -> str:
+        return self._generation_folder(self._generation().number)
+
+    def _recent_bytes(self) -> int:
+        return sum(size_of(self.spark, self._folder(load_id)) for load_id in self.recent_loads())
+
+    def _all_recent(self) -> list[str]:
+        return [self._loads_folder()] if self.recent_loads() else []
 
     def _folder(self, load_id: str) -> str:
-        return f"{self.path}/{LOAD_COLUMN}={quote(load_id, safe='')}"
+        return f"{self._loads_folder()}/{LOAD_COLUMN}={quote(load_id, safe='')}"
+
+    def _segment_folder(self, name: str) -> str:
+        return f"{self.path}/_segments/{_SEGMENT_COLUMN}={name}"
+
+    def _new_draft(self) -> str:
+        return f"{self.path}/_drafts/{uuid.uuid4().hex}"
 
-    def _publish(self, draft: str, load_id: str) -> None:
+    def _publish(self, draft: str, folder: str) -> None:
         source, files = locate(self.spark, draft)
-        target, _ = locate(self.spark, self._folder(load_id))
-        if files.exists(target) or not files.rename(source, target):
-            raise OSError(f"Could not publish load {load_id} of {self.path}; is another job writing it?")
-        log.info("Published load %s of %s", load_id, self.path)
+        target, _ = locate(self.spark, folder)
+        if files.exists(target) or not (files.mkdirs(target.getParent()) and files.rename(source, target)):
+            raise OSError(f"Could not publish {folder}; is another job writing it?")
+        log.info("Published %s", folder)
+
+
+class TieredTable(LoadTable):
+    """A table of changes to keys that a batch may draw from anywhere, such as accounts.
+
+    ``combine`` reduces any mix of stored and new rows to the current ones, and must give the same answer however they
+    are grouped. Compacting combines the recent loads with the segments that are not much larger, so a row is rewritten
+    only as often as its segment doubles, and a small batch never rewrites a large table. Segments are sorted by the
+    column ``key``, which lets Parquet skip to the rows of a few keys. A merged load is remembered, but its rows can no
+    longer be told from others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, combine: Change, schema: str | None = None):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.combine = combine
+
+    def merge(self, load_id: str, rows: DataFrame) -> None:
+        """Insert new keys and update known ones. A load that was already merged is skipped."""
+        self.append(load_id, self.combine(rows))
+
+    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
+        """The current rows, or those that the named recent loads alone would give."""
+        parts = [*self._generation().segments, *self.recent_loads()] if loads is None else loads
+        rows = super().read(loads)
+        return rows if len(parts) <= 1 else self.combine(rows)
+
+    def read_changes(self) -> DataFrame:
+        """The stored rows before they are combined, for readers that need few keys and shuffle only those."""
+        return super().read()
+
+    def _left_alone_from(self, merged_bytes: int) -> int:
+        return max(FILE_BYTES, 2 * merged_bytes)
+
+    def _arranged(self, rows: DataFrame, files: int) -> DataFrame:
+        combined = self.combine(rows.drop(LOAD_COLUMN)).to(self._schema.toNullable())
+        return combined.repartitionByRange(files, self.key).sortWithinPartitions(self.key)
+
+    def _rows_to_keep(self, rows: DataFrame, change: Change) -> DataFrame:
+        return self.combine(change(rows).drop(LOAD_COLUMN))
 
 
 def bucket_of(key: Column | str, buckets: int = KEY_BUCKETS) -> Column:
@@ -113,7 +301,7 @@ def bucket_of(key: Column | str, buckets: int = KEY_BUCKETS) -> Column:
 
 
 class KeyedTable:
-    """A table that is kept up to date by merging changes into it, by one writer at a time.
+    """A table of changes to keys of which a batch names few partitions, such as runs. It has one writer at a time.
 
     ``combine`` reduces any mix of stored and new rows to the current ones, and must give the same
     answer however they are grouped into loads. A merge writes only its own combined changes, so it costs
@@ -127,7 +315,7 @@ class KeyedTable:
         self,
         spark: SparkSession,
         path: str,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Change,
         schema: str | None = None,
         snapshot_every: int = 16,
         partition: Column | None = None,

@@ -31,7 +31,7 @@ class ScriptedService(Transport):
         self.notes = self.notes or self.folder / uuid.uuid4().hex
         with self.notes.open("a") as notes:
             print(json.dumps([request.idempotency_key, request.payload]), file=notes)
-        statuses = self.script.get(request.idempotency_key, [202])
+        statuses = self.script.get(request.idempotency_key, [202] * request.attempt)
         if request.attempt > len(statuses):
             return None
         if statuses[request.attempt - 1] == "timeout":
@@ -69,9 +69,9 @@ def stopped_at(table_path, published):
     """Expect the job inside to die as it writes the table, just before or just after the load is published."""
     publish = LoadTable._publish
 
-    def failing(table, draft, load_id):
+    def failing(table, draft, folder):
         if published or not table.path.endswith(table_path):
-            publish(table, draft, load_id)
+            publish(table, draft, folder)
         if table.path.endswith(table_path):
             raise RuntimeError("stopped on purpose")
 

@@ -98,3 +98,18 @@ def physical_plan(rows, mode="simple"):
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode)
     return printed.getvalue()
+
+
+def shuffled_rows(rows):
+    """Compute a result, and give the number of rows that each of its shuffles wrote."""
+    rows.collect()
+    waiting, counts = [rows._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        step = waiting.pop()
+        kind, children = step.getClass().getSimpleName(), step.children()
+        if kind == "ShuffleExchangeExec":
+            counts.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if kind == "AdaptiveSparkPlanExec":
+            waiting.append(step.executedPlan())
+        waiting += [step.plan()] if kind.endswith("QueryStageExec") else map(children.apply, range(children.size()))
+    return counts
