@@ -19,6 +19,9 @@ from billherald.sources.transports import KnownAnswers, RecordedAnswers, Transpo
 
 MAX_ATTEMPTS = 5
 
+# The columns of a result that say where its message stands.
+ENDING = ("result", "attempts", "last_status", "last_sent_ts", "last_response")
+
 _OUTCOME = "result string, attempts int, last_status int, last_sent_micros bigint, last_response string"
 
 
@@ -42,8 +45,7 @@ def has_failed() -> Column:
 
 def dead_letters(messages: DataFrame, results: DataFrame) -> DataFrame:
     """The messages that failed for good, whole, each with how it ended and what the service last said."""
-    ending = ("result", "attempts", "last_status", "last_sent_ts", "last_response")
-    return messages.join(results.where(has_failed()).select("transaction_id", *ending), "transaction_id")
+    return messages.join(results.where(has_failed()).select("transaction_id", *ENDING), "transaction_id")
 
 
 def deliver(
@@ -52,8 +54,9 @@ def deliver(
     """Send messages that ``transport.route`` has prepared, and give each one's ``result``.
 
     The messages are sent each time the result is computed, so it must be written once and then read back.
-    A failure touches only its own message. Optional columns: ``tries_used`` counts earlier tries, and those
-    of :func:`~billherald.operators.suppression.with_turn` make an account's calls go in order.
+    A failure touches only its own message. Tries come in sets of ``max_attempts``, and go on from the optional
+    column ``tries_used``. Those of :func:`~billherald.operators.suppression.with_turn` make an account's calls
+    go in order.
     """
     in_turns, makes_calls = "turn" in routed.columns, not isinstance(transport, KnownAnswers)
     # A task makes one call at a time, so the number of partitions limits the concurrent calls.
@@ -77,13 +80,15 @@ def deliver(
 
 def _known_outcome(max_attempts: int) -> Column:
     """An array with the one outcome that trying the answers in ``route`` would give. The first final one decides."""
-    tries = F.filter("route", lambda answer: answer.place > F.col("tries_used"))
+    used = F.col("tries_used")
+    last_try = used - used % max_attempts + max_attempts
+    tries = F.filter("route", lambda answer: (answer.place > used) & (answer.place <= last_try))
     final = F.filter(tries, lambda answer: answer_class(answer.http_status) != RETRYABLE)
 
     def outcome(last: Column) -> Column:
         kind = answer_class(last.http_status)
         settled = F.when(kind == SUCCESS, DELIVERED).when(kind == PERMANENT, REJECTED)
-        result = settled.when(last.place >= max_attempts, EXHAUSTED).otherwise(PENDING)
+        result = settled.when(last.place == last_try, EXHAUSTED).otherwise(PENDING)
         return F.struct(result, F.coalesce(last.place, "tries_used"), last.http_status, last.sent_micros, last.text)
 
     deciding = F.coalesce(F.get(final, 0), F.try_element_at(tries, F.lit(-1)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from billherald.functions.messages import work_key_of
 from billherald.functions.secrets import account_hash, hmac_sha256
-from billherald.functions.text import last_four
+from billherald.functions.text import last_four, or_empty, stripped
 from billherald.operators.skew import lookup
 
 
@@ -18,6 +18,18 @@ def with_ban_hash(rows: DataFrame, key: bytes) -> DataFrame:
     return rows.withColumn("ban_hash", account_hash("ban", key))
 
 
+def hash_changes(accounts: DataFrame, old_key: bytes, new_key: bytes) -> DataFrame:
+    """The ``ban_hash`` under one key and the ``new_hash`` under another, once for each account that a ``ban`` names."""
+    bans = accounts.select(stripped(or_empty("ban")).alias("ban")).distinct()
+    return bans.select(account_hash("ban", old_key).alias("ban_hash"), account_hash("ban", new_key).alias("new_hash"))
+
+
+def rehashed(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace each ``ban_hash`` that is among the :func:`hash_changes`, and add whether it was ``rehashed``."""
+    replaced = {"ban_hash": F.coalesce("new_hash", "ban_hash"), "rehashed": F.col("new_hash").isNotNull()}
+    return lookup(rows, changes, ["ban_hash"]).withColumns(replaced).drop("new_hash")
+
+
 def mask_identifiers(rows: DataFrame, masked_names: Mapping[str, str]) -> DataFrame:
     """Replace each given column by one with the given name that shows its last four characters."""
     return rows.withColumns({masked: last_four(name) for name, masked in masked_names.items()}).drop(*masked_names)

@@ -48,10 +48,14 @@ OUTCOME_TYPE = pa.struct(zip(Outcome._fields, ("string", "int32", "int32", "int6
 
 
 def try_message(transport: Transport, message: Message, max_attempts: int) -> Outcome:
-    """Try one message until it is accepted or refused, its tries are used up, or no answer comes."""
+    """Try one message until it is accepted or refused, its set of tries is used up, or no answer comes.
+
+    Counting goes on from ``tries_used``, so a message finishes a set that it has begun, or else starts a new one.
+    """
     outcome = Outcome(PENDING, message.tries_used)
     while outcome.result == PENDING and message.route is not None:
-        request = Request(message.transaction_id, message.payload, outcome.attempts + 1, message.route)
+        attempt = outcome.attempts + 1
+        request = Request(message.transaction_id, message.payload, attempt, message.route, message.tries_used)
         try:
             answer = transport.send(request)
         except Exception as error:
@@ -59,8 +63,8 @@ def try_message(transport: Transport, message: Message, max_attempts: int) -> Ou
             answer = Answer.now(None, type(error).__name__)
         if answer is None:
             break
-        unsettled = PENDING if request.attempt < max_attempts else EXHAUSTED
-        outcome = Outcome(settled_by(answer.http_status) or unsettled, request.attempt, *answer)
+        unsettled = PENDING if attempt % max_attempts else EXHAUSTED
+        outcome = Outcome(settled_by(answer.http_status) or unsettled, attempt, *answer)
     return outcome
 
 

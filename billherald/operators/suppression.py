@@ -8,7 +8,7 @@ have to be decided in queue order.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from billherald.functions.messages import work_key_of
 from billherald.functions.text import non_empty
-from billherald.functions.times import plus_days, utc_date
+from billherald.functions.times import EPOCH, plus_days, utc_date
 from billherald.operators.history import CONTACTED, on_days
 from billherald.operators.skew import lookup, newest, running, top_k
 from billherald.session import materialize
@@ -106,21 +106,30 @@ def flag_suppressed(items: DataFrame, history: DataFrame, days: Column | int = D
     return with_last_contact(items, history, days).withColumns(flags).drop("last_contact")
 
 
-def first_window_day(items: DataFrame, days: Column | int) -> date:
-    """The first day of any item's window, or the last possible day if there are no items."""
-    return items.agg(F.min(utc_date(plus_days("enqueued_ts", -F.lit(days))))).first()[0] or date.max
+def first_window_start(items: DataFrame, days: Column | int) -> datetime | None:
+    """The earliest instant in any item's window, or None if there are no items."""
+    (micros,) = items.agg(F.min(F.unix_micros(plus_days("enqueued_ts", -F.lit(days))))).first()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
 
 
-def flag_already_reached(items: DataFrame, earlier_contacts: DataFrame, days: Column | int) -> DataFrame:
-    """Add ``already_reached``, for contacts that are known to have been made before the items are processed.
+def contact_marks(history: DataFrame) -> DataFrame:
+    """Of each contact its account, its time, and the key of the item that it was ``made_by``, if any."""
+    return contacted(history).select(*ACCOUNT, work_key_of(F.col("transaction_id")).alias("made_by"), "contact_ts")
+
+
+def last_two_marks(marks: DataFrame) -> DataFrame:
+    """Each account's latest marks by two different items. If the latest is an item's own, the other one decides."""
+    by_item = marks.groupBy(*ACCOUNT, "made_by").agg(F.max("contact_ts").alias("contact_ts"))
+    return top_k(by_item, ACCOUNT, [F.desc("contact_ts"), "made_by"], 2, "recency").drop("recency")
+
+
+def flag_already_reached(items: DataFrame, marks: DataFrame, days: Column | int) -> DataFrame:
+    """Add ``already_reached``, by :func:`contact_marks` that are known to date from before the items are processed.
 
     The window has no upper end here, so an item that comes late is held back by a contact timed after it. An item's
     own contacts don't count, so one that is taken up again is not held back by its other channel.
     """
-    made_by = work_key_of(F.col("transaction_id")).alias("made_by")
-    by_item = contacted(earlier_contacts).groupBy(*ACCOUNT, made_by).agg(F.max("contact_ts").alias("contact_ts"))
-    # If the latest contact is the item's own, the one before it decides.
-    last_two = top_k(by_item, ACCOUNT, [F.desc("contact_ts")], 2, "recency").groupBy(*ACCOUNT)
+    last_two = last_two_marks(marks).groupBy(*ACCOUNT)
     latest = last_two.agg(F.collect_list(F.struct("made_by", "contact_ts")).alias("latest"))
 
     def holds_back(contact: Column) -> Column:

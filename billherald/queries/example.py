@@ -1,11 +1,13 @@
 """The run, keys and input with which the ready-made queries call the jobs."""
 
+import uuid
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from billherald.operators.work import accepted, triage
 from billherald.settings import Run
+from billherald.sources.relational import RelationalHistory, configured_url
 from billherald.sources.warehouse import Warehouse
 
 RUN = Run(
@@ -17,6 +19,7 @@ RUN = Run(
 
 # Made-up keys that protect nothing. A real job gets its own as arguments.
 HASH_KEY = b"test-secret"
+NEXT_HASH_KEY = b"next-secret"
 WORK_KEY = b"0123456789abcdef"
 OTHER_DOMAINS_KEY = b"fedcba9876543210"
 
@@ -24,3 +27,8 @@ OTHER_DOMAINS_KEY = b"fedcba9876543210"
 def accepted_items(spark: SparkSession, data_dir: str, campaign_id: str | None = None) -> DataFrame:
     """The queued items that pass triage, each with its candidate's brief."""
     return accepted(triage(Warehouse(spark, data_dir).table("work_items")), campaign_id)
+
+
+def new_history_table(spark: SparkSession) -> RelationalHistory:
+    """A history table of its own in the session's database, so that no example writes to the real one."""
+    return RelationalHistory(spark, configured_url(spark), f"example_history_{uuid.uuid4().hex[:8]}")

@@ -11,17 +11,18 @@ from billherald.operators import outcomes, privacy, suppression, work
 from billherald.operators.linking import linked_accounts
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS
 from billherald.plans.ledger import AudienceStates, ContactLedger
-from billherald.queries.example import HASH_KEY, RUN
+from billherald.plans.maintenance import rekey_history
+from billherald.queries.example import HASH_KEY, NEXT_HASH_KEY, RUN, new_history_table
 from billherald.reports import contacts as contact_reports
 from billherald.reports import messages as message_reports
 from billherald.session import materialize, scratch_folder
 from billherald.settings import PENDING_CREDITS
-from billherald.sources.relational import RelationalHistory, configured_url
 from billherald.sources.tables import LoadTable
 from billherald.sources.warehouse import Warehouse
 
 SECOND_LOAD_FROM = datetime(2026, 8, 1, tzinfo=timezone.utc)
 COMPARED_WINDOWS = (7, 14, 30, 60, 90)
+ROTATION_ID = "rotation-1"
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,12 +75,33 @@ def append_contact_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     in_second = F.col("contact_ts") >= SECOND_LOAD_FROM
     for load_id, belongs in (("first", ~in_second), ("second", in_second), ("second", in_second)):
         ledger.append_outcomes(load_id, reported.where(belongs))
-    return ledger.read().drop("transaction_id", "created_ts", "contact_month")
+    return ledger.read().drop("transaction_id", "created_ts", "rotation_id", "contact_month")
+
+
+def last_contacts_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a ledger grow in two loads, compacting after each, and return its index of every account's last contacts."""
+    history, ledger = _history(spark, data_dir), ContactLedger(spark, scratch_folder(spark, "ledger"))
+    in_second = F.col("created_ts") >= SECOND_LOAD_FROM
+    for load_id, belongs in (("first", ~in_second), ("second", in_second)):
+        ledger.append_contacts(load_id, history.where(belongs))
+        ledger.compact()
+    return ledger.last_contacts.read()
+
+
+def rekey_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history, replace the key that its accounts are hashed with, and read it back."""
+    warehouse, ledger = Warehouse(spark, data_dir), ContactLedger(spark, scratch_folder(spark, "ledger"))
+    history = warehouse.table("contact_history")
+    ledger.append_contacts("history", history)
+    known_bans = work.union_work(warehouse.table(name).select("ban") for name in ("accounts", "work_items"))
+    _published(rekey_history(ledger, ROTATION_ID, known_bans, HASH_KEY, NEXT_HASH_KEY), "unmatched-hashes")
+    rekeyed = F.col("rotation_id").eqNullSafe(ROTATION_ID).alias("rekeyed")
+    return ledger.read().select("history_id", "ban_hash", rekeyed, *history.drop("history_id", "ban_hash").columns)
 
 
 def relational_history_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the history into a database, and answer from there which accounts are inside their window."""
-    database = RelationalHistory(spark, configured_url(spark))
+    database = new_history_table(spark)
     database.append(_history(spark, data_dir))
     return suppression.latest_contact(database.recent_contacts(RUN.now), contact_count=F.count("*")).select(
         *suppression.ACCOUNT,

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ from billherald.plans.campaigns import STANDARD_CAMPAIGNS, configure, route_camp
 from billherald.plans.daily import run_campaigns
 from billherald.plans.gather import gather_domain
 from billherald.plans.lapsed_campaign import LAPSED_CAMPAIGN
+from billherald.plans.maintenance import compact_store
 from billherald.plans.outbox import Outbox
 from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
 from billherald.plans.store import NotificationStore
-from billherald.queries.example import HASH_KEY, RUN, WORK_KEY, accepted_items
+from billherald.queries.example import HASH_KEY, RUN, WORK_KEY, accepted_items, new_history_table
+from billherald.reports.stores import history_summary, store_summary
 from billherald.session import materialize, scratch_folder, scratch_scope
 from billherald.settings import PENDING_CREDITS, PROMOTION_EXPIRY
 from billherald.sources.transports import AcceptEverything, NoEndpoint, RecordedAnswers, Transport, configured_transport
@@ -41,6 +44,11 @@ CAMPAIGN_SETTINGS = (
 
 RESEND_TIME = datetime(2026, 9, 7, tzinfo=timezone.utc)
 
+LETTER_COLUMNS = (
+    *("transaction_id", "campaign_id", "moc", "dead_reason", "dead_response"),
+    *("result", "attempts", "last_status", "last_response"),
+)
+
 LAPSE_RUNS = (
     replace(RUN, run_id="run-1", now=datetime(2026, 8, 1, tzinfo=timezone.utc)),
     replace(RUN, run_id="run-2", now=datetime(2026, 8, 29, tzinfo=timezone.utc)),
@@ -56,6 +64,13 @@ def _replaying_processor(warehouse: Warehouse) -> Processor:
     return Processor(_new_store(warehouse.spark), HASH_KEY, answers, prior_history=warehouse.table("contact_history"))
 
 
+def _cut_in_queue_order(items: DataFrame, shares: list[float]) -> list[DataFrame]:
+    """Consecutive parts of the queue, cut after about the given shares of its items."""
+    cuts = items.agg(F.percentile_approx("message_seq", shares)).first()[0] or [0] * len(shares)
+    beyond = [F.lit(True), *(F.col("message_seq") > cut for cut in cuts), F.lit(False)]
+    return [items.where(beyond_start & ~beyond_end) for beyond_start, beyond_end in pairwise(beyond)]
+
+
 def _send_accepted(spark: SparkSession, data_dir: str, transport: Transport) -> DataFrame:
     items = accepted_items(spark, data_dir).select("campaign_id", "idempotency_key", "enqueued_ts", "candidate")
     outbox = Outbox(spark, scratch_folder(spark, "outbox"))
@@ -145,6 +160,38 @@ def resend_pending_work(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the queue, give the messages that ran out of tries five more, and return what became of each letter."""
+    warehouse = Warehouse(spark, data_dir)
+    processor = _replaying_processor(warehouse)
+    processor.process(RUN.run_id, warehouse.table("work_items"))
+    processor.redrive("redrive-1", RESEND_TIME)
+    return processor.store.dead_letters.ever_listed().select(*LETTER_COLUMNS)
+
+
+def process_with_relational_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the history into a database, process the queue in two runs that have no other, and summarize its table."""
+    warehouse, database, folder = Warehouse(spark, data_dir), new_history_table(spark), _new_store(spark).folder
+    database.append(warehouse.table("contact_history"))
+    answers = RecordedAnswers(warehouse.table("delivery_attempts"))
+    for number, items in enumerate(_cut_in_queue_order(warehouse.table("work_items"), [0.5]), start=1):
+        processor = Processor(NotificationStore(spark, folder), HASH_KEY, answers, shared_history=database)
+        processor.process(f"half-{number}", items)
+    return history_summary(database.read())
+
+
+def compact_processor_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the queue in five batches, compacting twice and submitting one again, and count what the store holds."""
+    warehouse = Warehouse(spark, data_dir)
+    processor = _replaying_processor(warehouse)
+    batches = _cut_in_queue_order(warehouse.table("work_items"), [0.125, 0.25, 0.375, 0.5])
+    for numbers in ((0, 1, 2, 3), (0, 4)):
+        for number in numbers:
+            processor.process(f"batch-{number}", batches[number])
+        compact_store(processor.store)
+    return store_summary(processor.store)
+
+
 def daily_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both campaigns for a day with no endpoint configured, and return the outbox."""
     warehouse, store = Warehouse(spark, data_dir), _new_store(spark)

@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billherald.operators.history import CONTACTED
+from billherald.operators.narrowing import with_keys_of
 from billherald.session import runs_locally, scratch_folder
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES
 
 URL_SETTING = "spark.billherald.history.url"
 
+# Texts may have any length, and databases neither index nor compare such text. So rows are found by these digests.
+# Their length is fixed, but Spark hands the database no filter on a CHAR column.
+_DIGEST = "VARCHAR(64) NOT NULL"
+_KEY_COLUMNS = {"id_digest": _DIGEST, "account_digest": _DIGEST}
+_VALUE_COLUMNS = {**TABLES["contact_history"], "added_by": "string"}
+_INDEXES = {"by_account": ("account_digest", "contact_ts"), "by_time": ("contact_ts",)}
+
 
 @dataclass(frozen=True, repr=False)
 class RelationalHistory:
-    """A history table reached over JDBC, by at most ``connections`` tasks at a time."""
+    """A history table reached over JDBC, by at most ``connections`` tasks at a time. A missing one is created.
+
+    Beside the history's own columns it has ``added_by``, the processor's load that wrote a row, which is null for
+    rows from elsewhere. Its key is the SHA-256 of ``history_id``, and that of ``ban_hash`` is indexed.
+    """
 
     spark: SparkSession
     url: str | None
@@ -30,31 +44,148 @@ class RelationalHistory:
 
     def __post_init__(self) -> None:
         if not self.url:
-            raise ValueError("The relational history needs a JDBC URL")
-
-    def append(self, history: DataFrame) -> None:
-        """Add history rows. A missing table is created, with the database's own type for text of any length."""
-        writer = history.select(*TABLES["contact_history"]).write.format("jdbc").options(**self._options())
-        writer.options(batchsize=10_000).mode("append").save()
+            raise ValueError(f"The relational history needs a JDBC URL, such as that in {URL_SETTING}")
+
+    def append(self, history: DataFrame, added_by: str | None = None) -> int:
+        """Add the rows whose ``history_id`` is not there yet, all or none of them, and return how many those were.
+
+        Tasks fill a new staging table side by side, where one that runs twice leaves its rows twice. A single
+        statement then moves one row of each new id, so the call can be stopped anywhere and made again.
+        """
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
+        with self._database() as database:
+            database.create(staging, {**_KEY_COLUMNS, "copy_id": "CHAR(36) NOT NULL"}, key=("id_digest", "copy_id"))
+        try:
+            self._stage(history.withColumn("added_by", F.lit(added_by).cast("string")), staging)
+            return self._insert_new(staging)
+        finally:
+            with self._database() as database:
+                database.run(f"DROP TABLE {staging}")
+
+    def read(self) -> DataFrame:
+        """Every row, read in parallel slices of time."""
+        with self._database() as database:
+            time = database.quoted("contact_ts")
+        span = f"(SELECT MIN({time}) AS first_ts, MAX({time}) AS last_ts FROM {self.table}) span"
+        bounds = self.spark.read.format("jdbc").options(**self._options(span)).load()
+        first, last = (seconds or 0 for seconds in bounds.select(*map(F.unix_seconds, bounds.columns)).first())
+        start = datetime.fromtimestamp(first, timezone.utc)
+        return self._sliced(start, timedelta(seconds=last - first + 1)).select(*_VALUE_COLUMNS)
 
     def recent_contacts(self, now: datetime, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
         """The contacts in the window that ends now."""
-        contacts = self.contacts_since(now.astimezone(timezone.utc) - timedelta(days), days)
-        # A task that is lost just after its commit writes its rows a second time.
-        return contacts.where(F.col("contact_ts") <= now).drop("transaction_id", "created_ts").distinct()
-
-    def contacts_since(self, start: datetime, expected_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
-        """All contacts from an instant on, read in parallel slices of the days over which they are expected."""
+        contacts = self.contacts_since(now.astimezone(timezone.utc) - timedelta(days), expected_days=days)
+        return contacts.where(F.col("contact_ts") <= now)
+
+    def contacts_since(
+        self, start: datetime, accounts: DataFrame | None = None, expected_days: int = DEFAULT_WINDOW_DAYS
+    ) -> DataFrame:
+        """The contacts from an instant on, read in parallel slices of the days over which they are expected.
+
+        With ``accounts``, hardly any but those of its ``ban_hash`` values come, and a few are found by the index.
+        """
+        stored = self._sliced(start, timedelta(expected_days))
+        contacts = stored.where((F.col("contact_ts") >= start) & (F.col("status") == CONTACTED))
+        if accounts is not None:
+            contacts = with_keys_of(contacts, accounts.select(_account_digest()), "account_digest")
+        return contacts.select(*_VALUE_COLUMNS)
+
+    def _stage(self, history: DataFrame, staging: str) -> None:
+        # Spark's own random numbers would come out the same when a task runs again.
+        copy_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("copy_id")
+        rows = history.select(F.sha2("history_id", 256).alias("id_digest"), _account_digest(), copy_id, *_VALUE_COLUMNS)
+        rows.write.format("jdbc").options(**self._options(staging), batchsize=10_000).mode("append").save()
+
+    def _insert_new(self, staging: str) -> int:
+        with self._database() as database:
+            columns = database.quoted(*_KEY_COLUMNS, *_VALUE_COLUMNS)
+            key, copy_id = database.quoted("id_digest"), database.quoted("copy_id")
+            return database.run(f"""
+                INSERT INTO {self.table} ({columns})
+                SELECT {columns} FROM {staging} staged
+                WHERE {copy_id} = (SELECT MIN(twin.{copy_id}) FROM {staging} twin WHERE twin.{key} = staged.{key})
+                AND NOT EXISTS (SELECT 1 FROM {self.table} known WHERE known.{key} = staged.{key})
+            """)
+
+    def _sliced(self, start: datetime, length: timedelta) -> DataFrame:
+        """The whole table. The span only says where it is cut into slices."""
         first = start.astimezone(timezone.utc).replace(tzinfo=None)
-        bounds = {"lowerBound": str(first), "upperBound": str(first + timedelta(expected_days))}
-        reader = self.spark.read.format("jdbc").options(**self._options(), **bounds, partitionColumn="contact_ts")
-        stored = reader.option("fetchsize", 10_000).load()
+        slices = {"partitionColumn": "contact_ts", "lowerBound": str(first), "upperBound": str(first + length)}
+        with self._database():
+            reader = self.spark.read.format("jdbc").options(**self._options(self.table), **slices, fetchsize=10_000)
+            stored = reader.load()
         # Databases may ignore trailing spaces or refuse to compare long text, so all text is compared in Spark.
-        texts = {name: F.col(name).cast("binary").cast("string") for name, kind in stored.dtypes if kind == "string"}
-        return stored.withColumns(texts).where((F.col("contact_ts") >= start) & (F.col("status") == CONTACTED))
-
-    def _options(self) -> dict[str, str]:
-        return {**self.properties, "url": self.url, "dbtable": self.table, "numPartitions": str(self.connections)}
+        texts = (name for name, kind in _VALUE_COLUMNS.items() if kind == "string")
+        return stored.withColumns({name: F.col(name).cast("binary").cast("string") for name in texts})
+
+    @contextmanager
+    def _database(self) -> Iterator[_Database]:
+        """A connection to a database that has the table."""
+        with closing(_Database(self.spark, self._options(self.table))) as database:
+            if not database.has_table():
+                database.create(self.table, _KEY_COLUMNS, key=("id_digest",), indexes=_INDEXES)
+            yield database
+
+    def _options(self, table: str) -> dict[str, str]:
+        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": str(self.connections)}
+
+
+class _Database:
+    """A connection of Spark's driver, for the statements that its JDBC writer doesn't offer. No row passes here."""
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+        self._spark = spark
+        self._jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
+        self._options = self._jdbc.JdbcOptionsInWrite(spark._jvm.PythonUtils.toScalaMap(dict(options)))
+        self._connection = self._dialect.createConnectionFactory(self._options).apply(-1)
+
+    def has_table(self) -> bool:
+        return self._jdbc.JdbcUtils.tableExists(self._connection, self._options)
+
+    def quoted(self, *columns: str) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
+
+    def create(
+        self,
+        table: str,
+        leading_columns: Mapping[str, str],
+        key: tuple[str, ...],
+        indexes: Mapping[str, tuple[str, ...]] | None = None,
+    ) -> None:
+        """Declare a table of history rows, with the database's own types for instants and text of any length."""
+        types = {**leading_columns, **{name: self._type_for(kind) for name, kind in _VALUE_COLUMNS.items()}}
+        columns = ", ".join(f"{self.quoted(name)} {kind}" for name, kind in types.items())
+        self.run(
+            f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({self.quoted(*key)}))",
+            *(
+                f"CREATE INDEX {table.rpartition('.')[2]}_{name} ON {table} ({self.quoted(*indexed)})"
+                for name, indexed in (indexes or {}).items()
+            ),
+        )
+
+    def run(self, *statements: str) -> int:
+        """Run statements as one transaction, and return the number of rows that they changed."""
+        self._connection.setAutoCommit(False)
+        try:
+            with closing(self._connection.createStatement()) as cursor:
+                changed = sum(map(cursor.executeUpdate, statements))
+        except BaseException:
+            self._connection.rollback()
+            raise
+        self._connection.commit()
+        return changed
+
+    def close(self) -> None:
+        self._connection.close()
+
+    def _type_for(self, spark_type: str) -> str:
+        parsed = self._spark._jsparkSession.parseDataType(f'"{spark_type}"')
+        return self._jdbc.JdbcUtils.getJdbcType(parsed, self._dialect).databaseTypeDefinition()
+
+
+def _account_digest() -> Column:
+    return F.sha2("ban_hash", 256).alias("account_digest")
 
 
 def configured_url(spark: SparkSession) -> str | None:

@@ -26,12 +26,16 @@ NOTIFICATIONS_PATH = "/v1/notifications"
 
 
 class Request(NamedTuple):
-    """One try at a message. ``attempt`` counts from 1; ``route`` is what :meth:`Transport.route` gave."""
+    """One try at a message, with the ``route`` that :meth:`Transport.route` gave.
+
+    ``attempt`` counts from 1, and includes the ``earlier_tries`` of other runs.
+    """
 
     idempotency_key: str
     payload: str
     attempt: int
     route: Any
+    earlier_tries: int = 0
 
 
 class Answer(NamedTuple):
@@ -51,8 +55,8 @@ class Transport(ABC):
 
     max_concurrent_calls: int | None = None
 
-    def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
-        """Add the column ``route`` with whatever :meth:`send` needs. Null means a message can't be sent."""
+    def route(self, messages: DataFrame, last_try: int) -> DataFrame:
+        """Add ``route`` with whatever :meth:`send` needs up to the ``last_try``. Null means it can't be sent."""
         return messages.withColumn("route", F.lit(""))
 
     @abstractmethod
@@ -76,7 +80,7 @@ class KnownAnswers(Transport):
 class NoEndpoint(KnownAnswers):
     """Has no answers, so that every message stays pending."""
 
-    def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
+    def route(self, messages: DataFrame, last_try: int) -> DataFrame:
         return messages.withColumn("route", F.lit(None).cast(self.ROUTE))
 
 
@@ -93,9 +97,9 @@ class RecordedAnswers(KnownAnswers):
     def __init__(self, attempts: DataFrame):
         self._attempts = attempts
 
-    def route(self, messages: DataFrame, max_attempts: int) -> DataFrame:
+    def route(self, messages: DataFrame, last_try: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("sent_ts", "attempt_id"))
-        firsts = self._attempts.withColumn("place", place).where(F.col("place") <= max_attempts)
+        firsts = self._attempts.withColumn("place", place).where(F.col("place") <= last_try)
         answer = F.struct("place", "http_status", F.unix_micros("sent_ts"), "response_text")
         route = F.sort_array(F.collect_list(answer)).cast(self.ROUTE).alias("route")
         return messages.join(firsts.groupBy("transaction_id").agg(route), "transaction_id", "left")
@@ -129,7 +133,8 @@ class HttpEndpoint(Transport):
         return http.client.HTTPSConnection(urlsplit(self.url).netloc, timeout=self.timeout_seconds)
 
     def send(self, request: Request) -> Answer:
-        backoff = self.first_wait_seconds * 2 ** (request.attempt - 2) if request.attempt > 1 else 0.0
+        failures = request.attempt - request.earlier_tries - 1
+        backoff = self.first_wait_seconds * 2 ** (failures - 1) if failures else 0.0
         time.sleep(min(max(backoff, self._asked_wait_seconds), self.longest_wait_seconds))
         self._asked_wait_seconds = 0.0
         self._connection = self._connection or self.connect()
