@@ -18,7 +18,7 @@ from billherald.operators.skew import lookup
 from billherald.operators.suppression import contacted, latest_contact, suppression_reason
 from billherald.session import materialize, scratch_scope
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_WINDOW_DAYS
-from billherald.sources.tables import RUN_BUCKETS, KeyedTable, bucket_of
+from billherald.sources.tables import RUN_BUCKETS, KeyedTable, TieredTable, bucket_of
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.job import StreamJob
 
@@ -29,13 +29,14 @@ class LatestContacts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = DEFAULT_WINDOW_DAYS):
         super().__init__(spark, folder)
         self.window_days = window_days
-        self.contacts = KeyedTable(spark, f"{folder}/contacts", latest_contact, partition=bucket_of("ban_hash"))
+        self.contacts = TieredTable(spark, f"{folder}/contacts/changes", "ban_hash", latest_contact)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return contacted(stream).drop("transaction_id", "created_ts")
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         self.contacts.merge(load_id, batch)
+        self.contacts.tidy_if_due()
 
     def result(self) -> DataFrame:
         return self.contacts.read().withColumns(
@@ -106,8 +107,7 @@ class CompletedPromotions(StreamJob):
     def __init__(self, warehouse: Warehouse, folder: str):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
-        by_line = bucket_of("line_id")
-        self.completions = KeyedTable(self.spark, f"{folder}/completions", _combine_completions, partition=by_line)
+        self.completions = TieredTable(self.spark, f"{folder}/completions/changes", "line_id", _combine_completions)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return eligibility.drop_soft_deleted(eligibility.completed_promotions(stream.where("load_ts IS NOT NULL")))
@@ -116,6 +116,7 @@ class CompletedPromotions(StreamJob):
         versions = eligibility.keep_trade_ins(batch, self.warehouse.table("promotions"))
         counted = versions.withColumns({"first_load_ts": F.col("load_ts"), "version_count": F.lit(1)})
         self.completions.merge(load_id, counted)
+        self.completions.tidy_if_due()
 
     def result(self) -> DataFrame:
         return self.completions.read()

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billherald.operators.skew import newest
-from billherald.session import scratch_scope
+from billherald.session import scratch_scope, temporary_settings
+
+# State lives on disk, and a batch uploads only its changes.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -17,10 +26,12 @@ class StreamJob(ABC):
 
     A batch is stored as the load that has its number, so one that Spark replays after a stop adds nothing.
     There are no watermarks, since every late row counts. State whose keys grow with the data is therefore
-    kept in the tables, where it costs no executor memory.
+    kept in the tables or in RocksDB, where it costs no executor memory.
     """
 
     output_mode = "append"
+    # Session settings that hold for this stream alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,14 +52,16 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at every ``interval``, or without one until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        # A stream takes its own copy of the settings as it starts.
+        with temporary_settings(stream.sparkSession, self.settings):
+            return writer.start()
 
     def drain(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, then stop and return the result."""

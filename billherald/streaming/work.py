@@ -7,21 +7,23 @@ from pyspark.sql import functions as F
 
 from billherald.functions.text import stripped
 from billherald.operators.privacy import with_ban_hash
-from billherald.operators.skew import lookup
-from billherald.operators.suppression import TURN_LENGTH, releases_among, with_blocker, with_turn
+from billherald.operators.releasing import running_releases
+from billherald.operators.suppression import with_blocker, with_turn
 from billherald.operators.work import dedupe_work, readable_items, with_key_run
 from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
+from billherald.session import materialize
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES, ddl
-from billherald.sources.tables import KeyedTable, LoadTable, bucket_of
-from billherald.streaming.job import StreamJob
+from billherald.sources.tables import LoadTable
+from billherald.streaming.job import ROCKSDB_STATE, StreamJob
 
 
 class ProcessWork(StreamJob):
     """The queue processor: route, suppress, send and record items as they arrive.
 
-    The stream holds work items, or the encrypted rows of ``queue`` if one is given.
+    The stream holds work items, or the encrypted rows of ``queue`` if one is given. When the store compacts itself,
+    the stream deletes the merged loads that it wrote since its own start.
     """
 
     def __init__(self, processor: Processor, queue: WorkQueue | None = None):
@@ -30,9 +32,13 @@ class ProcessWork(StreamJob):
         self.queue = queue
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        if not self.queue:
+        if self.queue:
+            self._decrypt_and_process(load_id, batch)
+        else:
             self.processor.process(load_id, batch)
-            return
+        self.processor.store.remove_superseded()
+
+    def _decrypt_and_process(self, load_id: str, batch: DataFrame) -> None:
         # Several steps read the batch, and keeping it spares decrypting it for each.
         decrypted = self.queue.decrypt(batch).persist()
         try:
@@ -77,50 +83,34 @@ def _last_releases(releases: DataFrame) -> DataFrame:
 
 
 class SuppressWork(StreamJob):
-    """Releases at most one item per campaign and account in a window. Manual and BAN-less items don't count."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        hash_key: bytes,
-        window_days: int = DEFAULT_WINDOW_DAYS,
-        turn_length: int = TURN_LENGTH,
-    ):
+    """Releases at most one item per campaign and account in a window. Manual and BAN-less items don't count.
+
+    Each account's last release is kept in RocksDB and never expires, so a batch reads and writes the state of its own
+    accounts only, and an item counts however late it is. The items themselves go around the state and meet their
+    account's releases in a join, which can split a busy account.
+    """
+
+    settings = ROCKSDB_STATE
+
+    def __init__(self, spark: SparkSession, folder: str, hash_key: bytes, window_days: int = DEFAULT_WINDOW_DAYS):
         super().__init__(spark, folder)
         self.window_days = window_days
-        self.turn_length = turn_length
         self.decisions = LoadTable(spark, f"{folder}/decisions")
-        by_account = bucket_of("account")
-        self.last_releases = KeyedTable(spark, f"{folder}/last_releases", _last_releases, partition=by_account)
         self._hash_key = hash_key
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(~F.col("manual_run").eqNullSafe(True) & (stripped("ban") != ""))
-        return counted.select("message_seq", "enqueued_ts", "campaign_id", "ban")
+        items = with_turn(with_ban_hash(counted, self._hash_key), self.window_days)
+        narrow = items.select("message_seq", "campaign_id", "account", "turn")
+        return narrow.unionByName(running_releases(items), allowMissingColumns=True)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        if not self.decisions.has(load_id):
-            self.decisions.append(load_id, self._decide(batch))
-        self.last_releases.merge(load_id, self.decisions.read([load_id]).where("released"))
-
-    def _decide(self, batch: DataFrame) -> DataFrame:
-        items = with_turn(with_ban_hash(batch, self._hash_key), self.window_days)
-        earlier_blocker = F.lit(None).cast("bigint")
-        if self.last_releases.loads():
-            last = self.last_releases.read(items.select("account").distinct()).withColumnRenamed("turn", "last")
-            items = lookup(items, last, ["account"])
-            earlier_blocker = F.when(F.col("turn.queued") <= F.col("last.until"), F.col("last.message_seq"))
-        releases = releases_among(items.where(earlier_blocker.isNull()), self.turn_length)
-        blocked_by = F.coalesce("blocked_by", earlier_blocker)
-        return with_blocker(items, releases).select(
-            "message_seq",
-            "campaign_id",
-            blocked_by.isNull().alias("released"),
-            blocked_by.alias("blocked_by"),
-            "account",
-            "turn",
+        # Computing the batch is what saves the state, so that happens exactly once, also when it is replayed.
+        rows, is_item = materialize(batch, "turns"), F.col("message_seq").isNotNull()
+        decided = with_blocker(rows.where(is_item), rows.where(~is_item))
+        self.decisions.append(
+            load_id, decided.selectExpr("message_seq", "campaign_id", "blocked_by IS NULL AS released", "blocked_by")
         )
 
     def result(self) -> DataFrame:
-        return self.decisions.read().drop("account", "turn")
+        return self.decisions.read()

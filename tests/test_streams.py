@@ -1,6 +1,8 @@
 """Streams give their stated result however they are cut into batches, stopped and replayed."""
 
+import random
 from collections import namedtuple
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY
 from billherald.queries.statements import statement
 from billherald.session import scratch_folder
+from billherald.sources.tables import COMPACT_EVERY
 from billherald.sources.transports import RecordedAnswers
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.answers import DeliveryHealth, OverdueWork, RetryLists, work_and_answers
@@ -34,7 +37,7 @@ Case = namedtuple("Case", "feed make_job stop_after")
 CASES = {
     "process_work_stream": Case("work_items", processor, "history/entries"),
     "dedupe_work_stream": Case("work_items", in_session(DedupeWork), "first_items"),
-    "suppress_work_stream": Case("work_items", in_session(SuppressWork, HASH_KEY), "last_releases/changes"),
+    "suppress_work_stream": Case("work_items", in_session(SuppressWork, HASH_KEY), "decisions"),
     "retry_or_dead_letter_stream": Case("delivery_attempts", in_session(RetryLists), "retry/changes"),
     "delivery_health_stream": Case("delivery_attempts", in_session(DeliveryHealth), "hours/changes"),
     "latest_contact_stream": Case("contact_history", in_session(LatestContacts), "contacts/changes"),
@@ -106,3 +109,45 @@ def test_deduplication_with_bounded_state(spark, folder):
         writer = passed.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
         writer.start(f"{folder}/passed").awaitTermination()
     assert sorted(row.message_seq for row in spark.read.parquet(f"{folder}/passed").collect()) == [1, 2, 4]
+
+
+def test_a_small_batch_touches_only_its_own_accounts_in_the_state_store(spark, folder):
+    def run(items):
+        add_file(folder, "work_items", items)
+        query = job.start(Warehouse(spark, folder).stream("work_items"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    job = SuppressWork(spark, f"{folder}/job", HASH_KEY)
+    run([work_item(seq, str(seq), day=100) for seq in range(10_000)])
+    # Of a thousand accounts, every other one is past its window, and the others come a hundred days late.
+    state = run([work_item(10_000 + n, str(n), day=131 * (n % 2)) for n in range(1_000)])
+    assert (state.numRowsTotal, state.numRowsUpdated) == (10_000, 500)
+    assert state.customMetrics["rocksdbGetCount"] <= 2_000 and state.customMetrics["rocksdbPutCount"] == 500
+    decided = dict(job.result().where("message_seq >= 10000").select("message_seq", "blocked_by").collect())
+    assert decided == {10_000 + n: None if n % 2 else n for n in range(1_000)}
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_a_busy_account_in_many_files_is_decided_as_by_walking_the_queue(spark, folder):
+    draw, items, expected, last = random.Random(4), [], {}, {}
+    for seq in range(30_000):
+        ban, day = draw.choice(["busy", "busy", str(seq % 50)]), seq / 100 - draw.choice([0, 0, 45])
+        items.append(work_item(seq, ban, day))
+        blocked = ban in last and last[ban]["enqueued_ts"] >= items[-1]["enqueued_ts"] - timedelta(30)
+        expected[seq] = last[ban]["message_seq"] if blocked else None
+        last[ban] = last[ban] if blocked else items[-1]
+    for batch in thirds(items):
+        for part in range(3):
+            add_file(folder, "work_items", batch[::-1][part::3])
+        decided = SuppressWork(spark, f"{folder}/job", HASH_KEY).drain(Warehouse(spark, folder).stream("work_items"))
+    assert dict(decided.select("message_seq", "blocked_by").collect()) == expected
+
+
+def test_a_fed_table_merges_its_loads_as_the_stream_runs(spark, odd_rows, odd_dir, folder):
+    for part in range(COMPACT_EVERY + 2):
+        add_file(folder, "promo_transactions", odd_rows["promo_transactions"][part :: COMPACT_EVERY + 2])
+    stream = Warehouse(spark, folder).stream("promo_transactions", max_files_per_batch=1)
+    completions = CompletedPromotions(Warehouse(spark, odd_dir), f"{folder}/job").drain(stream)
+    assert_stated_result(completions, "completed_promotions_stream", odd_dir)
+    assert len(list(Path(folder, "job").rglob("*.parquet"))) == 3
