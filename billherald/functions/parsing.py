@@ -20,6 +20,7 @@ ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 MAX_BYTES_PARSED_AT_ONCE = 8 << 20
 
 _STRICT_JSON = {**ANY_LENGTH, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BRACKET_AFTER_QUOTE_PATTERN = r'"(?:\[|\\u005[bB])'
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -79,5 +80,18 @@ def json_at(document: str, data_type: str, key: str | None = None) -> Column:
     at_once = F.try_variant_get(parsed.tree, f"$[0].{key}" if key else "$[0]", data_type)
     # Each entry or member becomes a variant of its own, which keeps numbers exact.
     pieces = "array<variant>" if data_type.startswith("array") else re.sub("string(?=[,>])", "variant", data_type)
-    value = F.from_json(parsed.long_text, f"value struct<{key}: {pieces}>" if key else f"value {pieces}", _STRICT_JSON)
-    return F.coalesce(at_once, (value["value"][key] if key else value["value"]).try_cast(data_type))
+    value = _value_in(parsed.long_text, pieces, key).try_cast(data_type)
+    if key and data_type.startswith("array"):
+        # This reader would keep an earlier array if the key's last value is none. As text every value can be read, so
+        # that shows the last one, once no string can pass for an array.
+        last_value = _value_in(F.regexp_replace(parsed.long_text, _BRACKET_AFTER_QUOTE_PATTERN, '"?'), "string", key)
+        value = F.when(last_value.startswith("["), value)
+    elif data_type == "string":
+        value = F.coalesce(value, _value_in(parsed.long_text, "string", key))
+    return F.coalesce(at_once, value)
+
+
+def _value_in(long_text: Column, data_type: str, key: str | None) -> Column:
+    if key:
+        return _value_in(long_text, f"struct<{key}: {data_type}>", None)[key]
+    return F.from_json(long_text, f"value {data_type}", _STRICT_JSON)["value"]

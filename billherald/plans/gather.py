@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -15,7 +15,7 @@ from billherald.operators.rollup import Audience
 from billherald.operators.work import work_items
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, active_campaigns
 from billherald.plans.queue import WorkQueue
-from billherald.session import concurrently
+from billherald.session import concurrently, scratch_scope
 from billherald.settings import DEFAULT_DOMAIN, Run
 from billherald.sources.exports import campaign_of_file, candidate_json, read_json_files, split_json_files
 from billherald.sources.warehouse import Warehouse
@@ -23,7 +23,6 @@ from billherald.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 COMPLETED, FAILED = "COMPLETED", "FAILED"
-_EMPTY_ARRAY_PATTERN = r"\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
 
 
 def gather(warehouse: Warehouse, queue: WorkQueue, campaign: Campaign, run: Run) -> None:
@@ -81,27 +80,38 @@ def gather_json_texts(
 
     A file that is no complete array of objects publishes nothing and is recorded as FAILED.
     """
+    _gather_entries(partial(split_json_files, files), queue, load_id, now, domain_name)
+
+
+def gather_json_files(path: str, queue: WorkQueue, load_id: str, now: datetime) -> None:
+    """As :func:`gather_json_texts`, for the files at a path, which may have any size. A missing path is an error."""
+    _gather_entries(partial(read_json_files, queue.spark, path), queue, load_id, now, DEFAULT_DOMAIN)
+
+
+def _gather_entries(
+    read: Callable[[], DataFrame], queue: WorkQueue, load_id: str, now: datetime, domain_name: str
+) -> None:
     started = datetime.now(timezone.utc)
-    entries = split_json_files(files).where("entry IS NOT NULL")
-    contexts = entries.selectExpr("file_name", "ids.BAN AS ban", "ids.ACCT_ID AS account_id", "entry AS source_context")
-    stored = queue.publish_work(load_id, work_items(contexts, F.col("file_name"), campaign_of_file(), domain_name), now)
-
-    # A readable file either published something or is an empty array, so no file is parsed a second time.
-    published = stored.groupBy(F.col("published_by").alias("file_name")).count()
-    names = files.groupBy("file_name").agg(F.bool_or(F.col("raw_text").rlike(_EMPTY_ARRAY_PATTERN)).alias("empty"))
-    readable = F.col("count").isNotNull() | F.col("empty")
+    with scratch_scope(queue.spark):
+        entries = read()
+        contexts = entries.where("entry IS NOT NULL").selectExpr(
+            "file_name", "ids.BAN AS ban", "ids.ACCT_ID AS account_id", "entry AS source_context"
+        )
+        queue.publish_work(load_id, work_items(contexts, F.col("file_name"), campaign_of_file(), domain_name), now)
+        queue.runs.append(load_id, _runs_of_files(entries, started))
+
+
+def _runs_of_files(entries: DataFrame, started: datetime) -> DataFrame:
+    files = entries.groupBy("file_name").agg(
+        F.bool_or("readable").alias("readable"), F.count("record_id").alias("published_count")
+    )
+    readable = F.col("readable")
     run_row = {
         "run_id": F.col("file_name"),
         "campaign_id": campaign_of_file(),
         "status": F.when(readable, COMPLETED).otherwise(FAILED),
-        "published_count": F.coalesce("count", F.lit(0)),
         "error": F.when(~readable, "Not a complete JSON array of objects"),
         "start_ts": F.lit(started),
         "end_ts": F.current_timestamp(),
     }
-    queue.runs.append(load_id, names.join(published, "file_name", "left").withColumns(run_row))
-
-
-def gather_json_files(path: str, queue: WorkQueue, load_id: str, now: datetime) -> None:
-    """As :func:`gather_json_texts`, for the files at a path. A missing path is an error."""
-    gather_json_texts(read_json_files(queue.spark, path), queue, load_id, now)
+    return files.withColumns(run_row)

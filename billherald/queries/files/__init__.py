@@ -18,7 +18,7 @@ from billherald.plans.gather import gather_json_texts
 from billherald.plans.queue import WorkQueue
 from billherald.queries.example import RUN, WORK_KEY
 from billherald.session import scratch_folder
-from billherald.sources.exports import exports_of, parse_json_files, typed_candidates
+from billherald.sources.exports import exports_of, parse_json_entries, split_json_files, typed_candidates
 from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT, LAYOUTS, CandidateLayout
 from billherald.sources.warehouse import Warehouse
 
@@ -105,8 +105,8 @@ def read_candidates_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both campaigns' candidates in the JSON exports. A broken one, or an unreadable file, has its ``problem``."""
 
     def candidates(layout: CandidateLayout) -> DataFrame:
-        files = exports_of(_exports(spark, data_dir), layout, ".json")
-        return typed_candidates(parse_json_files(files, layout), layout).select(
+        entries = split_json_files(exports_of(_exports(spark, data_dir), layout, ".json"))
+        return typed_candidates(parse_json_entries(entries, layout), layout).select(
             "file_name",
             F.lit(layout.campaign_id).alias("campaign_id"),
             *(name for name in CREDIT_LAYOUT.fields if name in EXPIRY_LAYOUT.fields),

@@ -1,7 +1,7 @@
 """Candidate files: CSV and JSON exports coming in, CSV audiences and JSON Lines payloads going out.
 
-Readers first make a table of ``file_name``, ``record_id`` and ``raw_text``, so that files and a table
-that holds their text are parsed by the same steps, and a rejected line can be shown as it was.
+Readers first make a table of lines or entries with their ``file_name`` and ``record_id``, so that files and a table
+that holds their text are parsed by the same steps, and a rejected candidate can be shown as it was.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from billherald.functions.parsing import computed_once, json_at, read_as, with_json
 from billherald.functions.text import non_empty
 from billherald.operators.candidates import detail_entries, summarize_records, typed_details
-from billherald.operators.skew import spread, top_k
+from billherald.operators.skew import lookup, spread, top_k
+from billherald.session import materialize, temporary_settings
 from billherald.settings import PENDING_CREDITS, PROMOTION_EXPIRY
+from billherald.sources import json_arrays
 from billherald.sources.schemas import CandidateLayout, ddl, text_record
 
 CREDIT_FILE_PREFIX = "credits_"
@@ -32,6 +34,9 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_COMPRESSED_FILE_PATTERN = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 EMPTY, PARSED, REPAIRED, UNREADABLE = "EMPTY", "PARSED", "REPAIRED", "UNREADABLE"
 
 
@@ -48,16 +53,17 @@ def exports_of(exports: DataFrame, layout: CandidateLayout, extension: str = ".c
     return exports.where(F.col("file_name").endswith(extension) & of_campaign)
 
 
-def _numbered(rows: DataFrame, text: Column | str) -> DataFrame:
-    """Name each row's file and its place in it: the start of its split, then its place in the task.
-
-    A name starts below the folder that all the files share, so equally named files in two folders stay apart.
-    """
+def _file_name(rows: DataFrame) -> Column:
+    """Each row's file, from below the folder that all the files share, so equally named files stay apart."""
     depth = len(commonprefix([re.split("/+", path)[:-1] for path in rows.inputFiles()]))
     folders = F.regexp_extract("_metadata.file_path", rf"\A(?:[^/]*+/++){{{depth}}}(.*/)?", 1)
-    name = F.concat(folders, "_metadata.file_name")
+    return F.concat(folders, "_metadata.file_name")
+
+
+def _numbered(rows: DataFrame, text: Column | str) -> DataFrame:
+    """Name each row's file and its place in it: the start of its split, then its place in the task."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    numbered = rows.withColumns({"file_name": name, "record_id": place, "raw_text": text})
+    numbered = rows.withColumns({"file_name": _file_name(rows), "record_id": place, "raw_text": text})
     return numbered.select("file_name", "record_id", "raw_text")
 
 
@@ -88,8 +94,25 @@ def read_csv_lines(spark: SparkSession, path: str, layout: CandidateLayout, mult
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON exports, a file to a row, since an array cannot be split. A missing path is an error."""
-    return _numbered(spark.read.text(path, wholetext=True), F.col("value"))
+    """As :func:`split_json_files`, for the files at a path. A missing path is an error.
+
+    Many tasks read a large file, each its own byte range, so only a single candidate has to fit in memory.
+    """
+    files = spark.read.text(path, lineSep=json_arrays.SEPARATOR)
+    lines = files.select(
+        _file_name(files).alias("file_name"),
+        F.col("_metadata.file_size").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.col("value").cast("binary").alias("text"),
+        F.expr("_metadata.file_block_length < _metadata.file_size AS is_split"),
+    )
+    # Both passes must see the same ranges, even if executors come or go in between.
+    least_splits = spark.conf.get(_LEAST_SPLITS_SETTING, None) or str(spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, {_LEAST_SPLITS_SETTING: least_splits}):
+        parts = json_arrays.cut_ranges(lines, json_arrays.range_starts(lines.where("is_split")))
+        # The text source swallows a byte order mark and a separator at the very end, and JSON allows neither.
+        nothing_lost = (F.col("bytes") == F.col("file_id")) | F.col("file_name").rlike(_COMPRESSED_FILE_PATTERN)
+        return _checked_entries(parts, nothing_lost)
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -142,25 +165,49 @@ def parse_csv_lines(lines: DataFrame, layout: CandidateLayout, limit: int = 0) -
 def split_json_files(files: DataFrame) -> DataFrame:
     """One row per candidate of each file, as the JSON text ``entry``, with whether the file is ``readable``.
 
-    The candidate's BAN and account id are in ``ids``, and its place in ``record_id``. A file that is empty, or is no
-    complete array of objects, gives one row without an entry.
+    The candidate's BAN and account id are in ``ids``, and its place in ``record_id``. A file that is an empty array,
+    or is no complete array of objects, gives one row without an entry. Here each file is one row of ``files``.
     """
-    ids = json_at("document", f"array<{text_record(['ban', 'acct_id'])}>")
-    parsed = with_json(spread(files), "document", "raw_text").withColumn("all_ids", ids)
-    checked = parsed.withColumn("readable", F.coalesce(F.forall("all_ids", F.isnotnull), F.lit(False)))
-    entries = F.arrays_zip(json_at("document", "array<string>").alias("entry"), F.col("all_ids").alias("ids"))
-    placed = F.posexplode_outer(F.when(F.col("readable"), entries)).alias("record_id", "found")
-    return checked.select("file_name", "readable", placed).select("file_name", "readable", "record_id", "found.*")
+    whole = spread(files).selectExpr("file_name", "record_id AS file_id", "0L AS offset", "binary(raw_text) AS text")
+    return _checked_entries(json_arrays.cut_ranges(whole, {}), F.lit(True))
+
+
+def _checked_entries(parts: DataFrame, is_whole: Column) -> DataFrame:
+    """Parse every entry by itself, and judge a file by all of them and by ``is_whole``, which may use its ``bytes``."""
+
+    def with_ids(texts: DataFrame) -> DataFrame:
+        parsed = with_json(texts, "document", F.col("text").cast("string"))
+        return parsed.withColumn("ids", json_at("document", text_record(["ban", "acct_id"]))).drop("document")
+
+    file = list(json_arrays.FILE)
+    stored = materialize(with_ids(parts), "json-parts")
+    numbered = json_arrays.number_parts(stored)
+    joined = materialize(with_ids(json_arrays.join_open_parts(numbered)), "json-joints")
+
+    # A range has a comma after each of its parts but the last.
+    length = (F.length("text") + (F.col("part") > 0).cast("int")).alias("bytes")
+    is_empty_array = (F.col("last_place") == 0) & json_arrays.without_padding("text").eqNullSafe("")
+    checks = stored.select(*file, length, (F.col("open") | F.isnotnull("ids")).alias("sound")).union(
+        joined.select(*file, F.lit(0), is_empty_array | F.isnotnull("ids"))
+    )
+    totals = checks.groupBy(*file).agg(F.sum("bytes").alias("bytes"), F.bool_and("sound").alias("sound"))
+    verdicts = materialize(totals.select(*file, (F.col("sound") & is_whole).alias("readable")), "json-files")
+
+    inner = numbered.where("NOT open").withColumn("text", F.col("text").cast("string")).select(*joined.columns)
+    judged = lookup(inner.union(joined), verdicts, file, "inner").where("readable OR place = 0")
+    found = {"record_id": F.col("place"), "entry": json_arrays.without_padding("text"), "ids": F.col("ids")}
+    is_candidate = F.col("readable") & F.isnotnull("ids")
+    return judged.select("file_name", "readable", *(F.when(is_candidate, v).alias(name) for name, v in found.items()))
 
 
-def parse_json_files(files: DataFrame, layout: CandidateLayout) -> DataFrame:
-    """As :func:`parse_csv_lines`, for the candidates in JSON files, whose ``record_id`` is their place in the array.
+def parse_json_entries(entries: DataFrame, layout: CandidateLayout) -> DataFrame:
+    """As :func:`parse_csv_lines`, for the rows of :func:`split_json_files`.
 
     An unreadable file is one broken row without a place or text.
     """
-    entries = split_json_files(files).where("entry IS NOT NULL OR NOT readable").withColumnRenamed("entry", "raw_text")
+    texts = entries.where("entry IS NOT NULL OR NOT readable").withColumnRenamed("entry", "raw_text")
     record = json_at("document", text_record([*layout.fields, "current_promo_count"]))
-    records = computed_once(with_json(entries, "document", "raw_text"), "record", record)
+    records = computed_once(with_json(texts, "document", "raw_text"), "record", record)
     parsed = _summarized(records, layout, "document", layout.details_field.upper(), F.col("readable"))
     return parsed.drop("readable", "ids", "document")
 
@@ -180,7 +227,7 @@ def read_candidates_csv(spark: SparkSession, path: str, layout: CandidateLayout,
 
 def read_candidates_json(spark: SparkSession, path: str, layout: CandidateLayout) -> DataFrame:
     """Read JSON exports as typed candidates with nested details; ``problem`` marks the broken ones."""
-    return typed_candidates(parse_json_files(read_json_files(spark, path), layout), layout)
+    return typed_candidates(parse_json_entries(read_json_files(spark, path), layout), layout)
 
 
 def broken_lines(parsed: DataFrame) -> DataFrame:

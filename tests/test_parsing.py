@@ -1,9 +1,11 @@
 """JSON and CSV are read exactly, at any size and in any session. Many texts here are broken on purpose."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from billherald.functions import parsing
 from billherald.operators.validation import validate_contexts
@@ -45,6 +47,60 @@ def test_long_texts_are_read_just_as_short_ones(spark, odd_rows, odd_dir, monkey
     assert_matches_statement(files.read_candidates_json(spark, odd_dir), "read_candidates_json", odd_dir)
 
 
+SCALARS = r"""
+    null true 0 -0 7 -1.25 1.10 1e2 1E400 0.125 123456789012345678901234567890123456789012 "" "x" "-2.50" "2026-02-30"
+    "2026-2-3" "[]" "\u005b]" "{}" "[{\"CREDIT_AMOUNT\":1}]" "\ud800" "é😀\n" "a\\" "\"[" [] {}
+""".split()
+KEYS = r"""
+    CREDIT_DETAILS CREDIT_DETAILS CREDIT_DETAIL\u0053 credit_details CREDIT_AMOUNT CREDIT_AMOUNT BAN
+    CURRENT_BILL_CYCLE_DATE CURRENT_PROMO_COUNT value
+""".split()
+
+
+def generated_text(draw):
+    """A candidate with repeated keys and values of every shape, now and then damaged in one place."""
+
+    def value(depth):
+        return draw.choice([scalar] * 2 + [array, array, record] * (depth < 3))(depth + 1)
+
+    def scalar(_):
+        return draw.choice(SCALARS)
+
+    def array(depth):
+        return "[" + ",".join(draw.choice([record] * 5 + [value])(depth + 1) for _ in range(draw.randrange(3))) + "]"
+
+    def record(depth):
+        return "{" + ", ".join(f'"{draw.choice(KEYS)}": {value(depth)}' for _ in range(draw.randrange(5))) + "}"
+
+    text = draw.choice([record] * 12 + [value])(0)
+    place, damage = draw.randrange(len(text)), draw.choice(["", ",", '"', "}", "]", "\\", "\t", "0", "NaN", "/**/"])
+    return draw.choice([text] * 4 + [text[:place] + damage + text[place + draw.randrange(2) :]])
+
+
+def test_no_generated_text_is_read_differently_for_its_size(spark, monkeypatch):
+    draw = random.Random(6)
+    rows = [{**work_item(number), "source_context": generated_text(draw)} for number in range(20_000)]
+    items = frame(spark, "work_items", rows)
+
+    def read():
+        return records(triage(items)) + records(validate_contexts(items, ["BAN", "CREDIT_DETAILS"]))
+
+    at_once = read()
+    monkeypatch.setattr(parsing, "MAX_BYTES_PARSED_AT_ONCE", 0)
+    assert_same_rows(read(), at_once)
+    assert {row.get("problem") for row in at_once} == {None, "NOT_A_RECORD", "BAD_DETAILS", "BAD_DATE", "BAD_NUMBER"}
+
+
+def test_the_last_of_repeated_details_counts_however_a_text_is_padded(spark):
+    details = '[{"CREDIT_AMOUNT":1}]'
+    pairs = {(details, '"x"'): "INVALID", ('"x"', details): "ACCEPTED", (details, json.dumps(details)): "INVALID"}
+    texts = (f'{{"CREDIT_DETAILS":{first},"CREDIT_DETAILS":{last}}}' for first, last in pairs)
+    items = frame(spark, "work_items", [{**work_item(n), "source_context": text} for n, text in enumerate(texts)])
+    for length in (100, parsing.MAX_BYTES_PARSED_AT_ONCE + 1):
+        judged = triage(items.repartition(8).withColumn("source_context", F.rpad("source_context", length, " ")))
+        assert dict(judged.select("message_seq", "verdict").collect()) == dict(enumerate(pairs.values()))
+
+
 def test_a_file_of_140_megabytes_publishes_every_object(spark, tmp_path):
     candidates = [{"BAN": str(number), "NOTE": "x" * 10_000} for number in range(14_000)]
     (tmp_path / "credits_large.json").write_text(json.dumps(candidates))
