@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billherald.functions.text import whole_number
 from billherald.operators.eligibility import scope_billing_system
-from billherald.operators.skew import lookup
+from billherald.operators.skew import lookup, match_in_buckets
 from billherald.sources.warehouse import Warehouse
 
 ACCOUNT_KEY = ("acct_id", "bill_sys_geo_id")
@@ -41,10 +41,12 @@ def current_statements() -> Column:
     return F.coalesce(F.filter("statements", lambda statement: statement.current_ind == "Y"), F.array())
 
 
-def join_subscription(facts: DataFrame, subscriptions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def join_subscription(
+    facts: DataFrame, subscriptions: DataFrame, keys: Sequence[str], bucketed_by: Sequence[str] = ()
+) -> DataFrame:
     """Match facts with subscriptions. A column that both have keeps the fact's value."""
     added = [name for name in subscriptions.columns if name in keys or name not in facts.columns]
-    return lookup(facts, subscriptions.select(*added), keys, "inner")
+    return match_in_buckets(facts, subscriptions.select(*added), keys, bucketed_by)
 
 
 def _current_bill() -> Column:
@@ -59,10 +61,10 @@ def _current_bill() -> Column:
     )
 
 
-def join_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+def join_account(lines: DataFrame, accounts: DataFrame, bucketed_by: Sequence[str] = ()) -> DataFrame:
     """Add each line's ``ban``, ``market_id`` and current ``bill``. The statements are reduced before the join."""
     billed = accounts.select(*ACCOUNT_KEY, "ban", "market_id", _current_bill().alias("bill"))
-    return lookup(lines, billed, ACCOUNT_KEY, "inner")
+    return match_in_buckets(lines, billed, ACCOUNT_KEY, bucketed_by)
 
 
 def join_bill_cycle(lines: DataFrame, bill_cycles: DataFrame) -> DataFrame:
@@ -97,14 +99,15 @@ def small_business_lines(
     """The lines that campaigns may address, each with its account and bill cycle.
 
     With ``facts``, the result is those facts matched with such lines on ``keys``. They are matched first,
-    so that only the lines they name go through the other joins.
+    so that only the lines they name go through the other joins. Bucketed subscriptions and accounts stay in place.
     """
     lines = scope_billing_system(warehouse.table("subscriptions"), billing_system)
     if facts is not None:
-        lines = join_subscription(facts, lines, keys)
+        lines = join_subscription(facts, lines, keys, warehouse.bucketed_by("subscriptions"))
+    accounts = scope_billing_system(warehouse.table("accounts"), billing_system)
     return (
         lines.transform(keep_segment, warehouse.table("organizations"))
-        .transform(join_account, scope_billing_system(warehouse.table("accounts"), billing_system))
+        .transform(join_account, accounts, warehouse.bucketed_by("accounts"))
         .transform(join_bill_cycle, warehouse.table("bill_cycles"))
     )
 

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billherald.functions.times import time_slice
+from billherald.session import materialize
 
 _SALTS = 256
 _PIECES_PER_SPLIT = 8
+# A key is hot if it has more than this many rows and more than one in so many of all, so there are at most that many.
+_HOT_ROWS, _MOST_HOT_KEYS = 50_000, 1_000
 
 
 def lookup(
@@ -35,6 +38,27 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def match_in_buckets(rows: DataFrame, table: DataFrame, keys: Sequence[str], bucketed_by: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` that doesn't shuffle a table which is bucketed by its first key, or by more of them.
+
+    The rows go to the table's buckets. Spark cannot split a bucket, so the rows of hot keys are counted out first and
+    take the usual way, together with the few rows of the table that match them.
+    """
+    if keys[0] not in bucketed_by or not set(bucketed_by) <= set(keys):
+        return lookup(rows, table, keys, "inner")
+    rows = materialize(rows.where(F.isnotnull(keys[0])), "bucket-probes")
+    hot = rows.groupBy(keys[0]).count().where(F.col("count") > max(_HOT_ROWS, rows.count() // _MOST_HOT_KEYS)).collect()
+    is_hot, renamed = F.col(keys[0]).isin([key for key, _ in hot]), {key: f"_table_{key}" for key in keys}
+    # Spark would shuffle both sides by all the keys that it sees compared as equal.
+    comparisons = (
+        f"{key} = {other}" if key in bucketed_by else f"{key} BETWEEN {other} AND {other}"
+        for key, other in renamed.items()
+    )
+    in_place = rows.where(~is_hot).join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(comparisons)))
+    matched = in_place.drop(*renamed.values())
+    return matched.union(lookup(rows.where(is_hot), table.where(is_hot), keys, "inner")) if hot else matched
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores, ahead of costly work on each row.
 

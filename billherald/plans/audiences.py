@@ -16,7 +16,9 @@ from billherald.operators.eligibility import (
     with_promo_key,
 )
 from billherald.operators.lines import attach_platform, join_statement, multiplied, small_business_lines
+from billherald.operators.narrowing import is_large, narrowed
 from billherald.operators.rollup import Audience
+from billherald.session import materialize
 from billherald.settings import DEFAULT_BILLING_SYSTEM
 from billherald.sources.exports import write_candidates_csv
 from billherald.sources.schemas import CREDIT_LAYOUT, EXPIRY_LAYOUT, CandidateLayout
@@ -52,6 +54,19 @@ def line_details(lines: DataFrame, layout: CandidateLayout) -> DataFrame:
     return lines.withColumn("applications_remaining", remaining).withColumnsRenamed(PROMO_DETAIL_NAMES)
 
 
+def _with_own_profiles(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The lines, and profiles among which are all those of their BANs.
+
+    A day has few accounts, so a large table of profiles is narrowed to them in its scan, before it is grouped. The
+    lines are then stored, since both the filter and the join need them.
+    """
+    profiles = warehouse.table("contact_profiles")
+    if not is_large(profiles):
+        return lines, profiles
+    stored = materialize(lines, "audience-lines")
+    return stored, narrowed(profiles, stored, [F.trim("ban")])
+
+
 def credit_audience(
     warehouse: Warehouse,
     first: date = date.min,
@@ -67,11 +82,11 @@ def credit_audience(
     credits = first_trade_in_credits(
         *map(warehouse.table, ("pending_activity", "promotions", "promo_transactions")), billing_system, first, last
     )
-    lines = (
-        small_business_lines(warehouse, billing_system, credits)
-        .transform(attach_platform, warehouse.table("organizations"), collapse_lookups)
-        .transform(attach_contacts, collapse_contacts(warehouse.table("contact_profiles")))
+    placed = small_business_lines(warehouse, billing_system, credits).drop("bill")
+    lines, profiles = _with_own_profiles(
+        attach_platform(placed, warehouse.table("organizations"), collapse_lookups), warehouse
     )
+    lines = attach_contacts(lines, collapse_contacts(profiles))
     if not collapse_lookups:
         lines = multiplied(lines, F.coalesce("profile_count", F.lit(1)))
     return Audience(CREDIT_LAYOUT, line_details(lines, CREDIT_LAYOUT))
@@ -96,8 +111,9 @@ def expiry_audience(
     An account comes once for each way in which its profiles pad its BAN, unless ``collapse_lookups`` is set.
     """
     completions = completed_trade_ins(warehouse, first, last)
-    lines = join_statement(small_business_lines(warehouse, billing_system, completions, ["line_id", "acct_id"]))
-    contacts = collapse_contacts(warehouse.table("contact_profiles"), by_spelling=not collapse_lookups)
+    placed = small_business_lines(warehouse, billing_system, completions, ["line_id", "acct_id"])
+    lines, profiles = _with_own_profiles(join_statement(placed), warehouse)
+    contacts = collapse_contacts(profiles, by_spelling=not collapse_lookups)
     return Audience(EXPIRY_LAYOUT, line_details(lines, EXPIRY_LAYOUT), contacts)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billherald.operators import contacts, eligibility, lines
@@ -11,7 +13,7 @@ from billherald.plans.campaigns import CREDIT_CAMPAIGN, EXPIRY_CAMPAIGN
 from billherald.queries.example import RUN
 from billherald.reports import audiences as reports
 from billherald.session import scratch_folder
-from billherald.sources.warehouse import Warehouse
+from billherald.sources.warehouse import Warehouse, bucket_tables
 
 
 def pending_credit_audience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +28,13 @@ def promotion_expiry_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.export_audience(audience, scratch_folder(spark, "expiry-audience"))
 
 
+def expiry_audience_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy subscriptions and accounts into bucketed tables, and choose the expiry audience without shuffling them."""
+    namespace, buckets = f"billing_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse = bucket_tables(Warehouse(spark, data_dir), namespace, scratch_folder(spark, "buckets"), buckets)
+    return EXPIRY_CAMPAIGN.candidates(warehouse, RUN).nested()
+
+
 def small_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that campaigns may address, with their account and bill cycle."""
     return lines.small_business_lines(Warehouse(spark, data_dir), RUN.billing_system).select(

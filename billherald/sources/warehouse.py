@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billherald.sources.schemas import TABLES, ddl
 
+# The tables that a day's audience would otherwise shuffle whole, with the column by which it joins them.
+BUCKET_COLUMNS = {"subscriptions": "line_id", "accounts": "acct_id"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -31,6 +34,10 @@ class Warehouse:
         # A file stream takes a single file only when its path is written as a pattern.
         return reader.parquet(f"{self.location}/{{{name}.parquet}}")
 
+    def bucketed_by(self, name: str) -> list[str]:
+        """The columns by which a table is bucketed. Only a catalog can know of any."""
+        return []
+
 
 class CatalogWarehouse(Warehouse):
     """Input tables in the namespace ``location`` of any Spark catalog, a JDBC catalog included."""
@@ -42,11 +49,31 @@ class CatalogWarehouse(Warehouse):
         options = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
         return self._declared(self.spark.readStream.options(**options).table(f"{self.location}.{name}"), name)
 
+    def bucketed_by(self, name: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(f"{self.location}.{name}")
+        return [column.name.lower() for column in columns if column.isBucket]
+
     @staticmethod
     def _declared(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()))
 
 
+def bucket_tables(files: Warehouse, namespace: str, folder: str, buckets: int) -> CatalogWarehouse:
+    """Offer a folder's tables in a new namespace, with the two that are joined by key copied into sorted buckets.
+
+    The copies go to ``folder``; the other tables stay where they are. It pays once several runs read them.
+    """
+    spark = files.spark
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
+    for name in TABLES:
+        rows, target = files.table(name), f"{namespace}.{name}"
+        if column := BUCKET_COLUMNS.get(name):
+            rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column).saveAsTable(target)
+        else:
+            spark.catalog.createTable(target, f"{files.location}/{name}.parquet", "parquet", rows.schema)
+    return CatalogWarehouse(spark, namespace)
+
+
 def scan_source(warehouse: Warehouse, query: str, parameters: Mapping[str, Any]) -> DataFrame:
     """Run a query that names tables as ``{table}`` and parameters as ``:name``.
 
