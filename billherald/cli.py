@@ -11,14 +11,16 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from billherald.functions.times import EPOCH
 from billherald.operators.outcomes import outcome_counts
 from billherald.plans import audiences, gather
 from billherald.plans.campaigns import STANDARD_CAMPAIGNS, Campaign, configure
 from billherald.plans.daily import run_campaigns
 from billherald.plans.dry_run import DryRun
-from billherald.plans.processing import EPOCH, Processor
+from billherald.plans.maintenance import compact_store, rekey_history
+from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
 from billherald.plans.store import NotificationStore
 from billherald.queries.catalog import QUERIES
@@ -27,10 +29,11 @@ from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_DOMAIN, PENDING_
 from billherald.sources.relational import URL_SETTING, RelationalHistory
 from billherald.sources.schemas import TABLES, ddl
 from billherald.sources.transports import configured_transport
-from billherald.sources.warehouse import CatalogWarehouse, Warehouse
+from billherald.sources.warehouse import CatalogWarehouse, Warehouse, bucket_tables
 from billherald.streaming.work import ProcessWork
 
 HASH_KEY_VARIABLE = "BILLHERALD_HASH_KEY"
+NEW_HASH_KEY_VARIABLE = "BILLHERALD_NEW_HASH_KEY"
 WORK_KEY_VARIABLE = "BILLHERALD_WORK_KEY"
 
 
@@ -43,11 +46,16 @@ def _instant(text: str) -> datetime:
 OPTIONS = {
     "tables": dict(help="folder of the input tables"),
     "catalog": dict(action="store_true", help="take --tables as the namespace of a Spark catalog instead"),
+    "namespace": dict(help="name of a new namespace in the session's catalog"),
+    "buckets": dict(type=int, help="buckets per table; about one for each 256 MB of subscriptions"),
     "out": dict(help="folder to write to"),
     "queue": dict(help="folder of the work queue"),
     "store": dict(help="folder of the processor's tables"),
     "files": dict(help="a file, folder or pattern of candidate files"),
     "history": dict(help="Parquet table of contacts made by other means, which also suppress"),
+    "history-in": dict(
+        choices=["ledger", "database"], help=f"where contacts are kept; by default the database if {URL_SETTING} is set"
+    ),
     "settings": dict(help="JSON file with the campaigns' settings"),
     "campaign": dict(choices=[campaign.campaign_id for campaign in STANDARD_CAMPAIGNS]),
     "domain": dict(default=DEFAULT_DOMAIN),
@@ -67,6 +75,7 @@ OPTIONS = {
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
 }
 _RUN = ("run-id", "now", "activity-date", "load-date")
+_PROCESSOR = ("history", "history-in", "settings")
 _AUDIENCE = ("catalog", "billing-system", "collapse-lookups")
 
 
@@ -96,16 +105,25 @@ def _queue(spark: SparkSession, args: Namespace) -> WorkQueue:
     return WorkQueue(spark, args.queue, _key(WORK_KEY_VARIABLE))
 
 
+def _history(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(ddl(TABLES["contact_history"])).parquet(args.history)
+
+
+def _database(spark: SparkSession) -> RelationalHistory:
+    if not (url := spark.conf.get(URL_SETTING, None)):
+        raise SystemExit(f"Set {URL_SETTING} to the JDBC URL of the database")
+    return RelationalHistory(spark, url)
+
+
 def _processor(spark: SparkSession, args: Namespace) -> Processor:
-    history = spark.read.schema(ddl(TABLES["contact_history"])).parquet(args.history) if args.history else None
-    url = spark.conf.get(URL_SETTING, None)
+    in_database = args.history_in == "database" if args.history_in else spark.conf.get(URL_SETTING, None)
     return Processor(
         NotificationStore(spark, args.store),
         _key(HASH_KEY_VARIABLE),
         configured_transport(spark),
         _campaigns(spark, args),
-        prior_history=history,
-        shared_history=RelationalHistory(spark, url) if url else None,
+        prior_history=_history(spark, args) if args.history else None,
+        shared_history=_database(spark) if in_database else None,
     )
 
 
@@ -123,6 +141,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     rebuild(_warehouse(spark, args), args.out, args.first, args.last, args.billing_system)
 
 
+def bucket(spark: SparkSession, args: Namespace) -> None:
+    """Offer the input tables in a new namespace, for --catalog, with subscriptions and accounts in buckets."""
+    bucket_tables(Warehouse(spark, args.tables), args.namespace, args.out, args.buckets)
+
+
 def gather_tables(spark: SparkSession, args: Namespace) -> None:
     """Publish the audiences of the active campaigns, or of one, to the work queue."""
     queue = _queue(spark, args)
@@ -149,6 +172,39 @@ def resend(spark: SparkSession, args: Namespace) -> None:
     outcome_counts(_processor(spark, args).resend(args.run_id, args.now, args.since)).show(truncate=False)
 
 
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """After an outage, send again the dead letters that ran out of tries, and count those that are left."""
+    processor = _processor(spark, args)
+    processor.redrive(args.run_id, args.now, args.since)
+    processor.store.dead_letters.read().groupBy("campaign_id", "result", "last_status").count().show(truncate=False)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small loads of a store, and list the paths that are no longer read."""
+    report = compact_store(NotificationStore(spark, args.store))
+    report.drop("superseded").show(truncate=False)
+    for table in report.collect():
+        for path in table.superseded:
+            print(f"No longer read: {path}")
+
+
+def rekey(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a store's ledger under a new hashing key, and write out the hashes of unknown accounts."""
+    store, keys = NotificationStore(spark, args.store), (_key(HASH_KEY_VARIABLE), _key(NEW_HASH_KEY_VARIABLE))
+    if stopped := store.unfinished():
+        raise SystemExit(f"Run {sorted(stopped)} to the end under the old key first")
+    bans = _warehouse(spark, args).table("accounts").select("ban")
+    if store.intake.has_loads():
+        bans = bans.union(store.intake.read().select("ban"))
+    rekey_history(store.ledger, args.run_id, bans, *keys).write.parquet(args.out)
+    print(f"{spark.read.parquet(args.out).count()} hashes match no known account; they are listed in {args.out}")
+
+
+def copy_history(spark: SparkSession, args: Namespace) -> None:
+    """Copy contacts made by other means into the database. Rows that it has already are skipped."""
+    print(f"{_database(spark).append(_history(spark, args))} rows added")
+
+
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Go from the input tables straight to notifications, without a queue."""
     processor = _processor(spark, args)
@@ -176,11 +232,16 @@ def query(spark: SparkSession, args: Namespace) -> None:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str], Sequence[str]]] = {
     "export-audience": (export_audience, ("tables", "campaign", "day", "out"), _AUDIENCE),
     "backfill": (backfill, ("tables", "campaign", "out"), ("first", "last", "catalog", "billing-system")),
+    "bucket-tables": (bucket, ("tables", "namespace", "out", "buckets"), ()),
     "gather": (gather_tables, ("tables", "queue", *_RUN), ("campaign", "domain", "settings", *_AUDIENCE)),
     "gather-files": (gather_files, ("files", "queue", "run-id", "now"), ()),
-    "process": (process, ("queue", "store"), ("history", "settings", "interval")),
-    "resend": (resend, ("store", "run-id", "now"), ("since", "history", "settings")),
-    "daily-run": (daily_run, ("tables", "store", *_RUN), ("history", "settings", *_AUDIENCE)),
+    "process": (process, ("queue", "store"), (*_PROCESSOR, "interval")),
+    "resend": (resend, ("store", "run-id", "now"), (*_PROCESSOR, "since")),
+    "redrive": (redrive, ("store", "run-id", "now"), (*_PROCESSOR, "since")),
+    "daily-run": (daily_run, ("tables", "store", *_RUN), (*_PROCESSOR, *_AUDIENCE)),
+    "compact": (compact, ("store",), ()),
+    "rekey": (rekey, ("store", "tables", "run-id", "out"), ("catalog",)),
+    "copy-history": (copy_history, ("history",), ()),
     "dry-run": (dry_run, ("campaign", "files", "out", "run-id", "day"), ("limit", "multiline", "settings")),
     "query": (query, ("name", "tables"), ("out",)),
 }

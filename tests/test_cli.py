@@ -4,11 +4,13 @@ import pytest
 
 from billherald import cli
 from billherald.plans.store import NotificationStore
-from billherald.queries.example import HASH_KEY, WORK_KEY
+from billherald.queries.example import HASH_KEY, NEXT_HASH_KEY, WORK_KEY
+from billherald.sources.relational import URL_SETTING, configured_url
 from billherald.sources.schemas import TABLES
 from billherald.sources.tables import DayTable
-from tests.builders import one_account
-from tests.support import write_tables
+from tests.builders import contact, one_account
+from tests.fake_service import ScriptedService
+from tests.support import session_settings, write_tables
 
 RUN = "--run-id run-1 --now 2026-09-05T08:00 --activity-date 2026-09-02 --load-date 2026-09-04"
 
@@ -60,3 +62,25 @@ def test_a_missing_key_stops_the_command(run, monkeypatch):
     monkeypatch.delenv(cli.WORK_KEY_VARIABLE)
     with pytest.raises(SystemExit, match=cli.WORK_KEY_VARIABLE):
         run("process --queue ~/queue --store ~/store")
+
+
+def test_a_store_is_redriven_compacted_and_given_a_new_key(spark, run, folder, monkeypatch):
+    monkeypatch.setenv(cli.NEW_HASH_KEY_VARIABLE, NEXT_HASH_KEY.decode())
+    monkeypatch.setattr(cli, "configured_transport", lambda _: service)
+    service = ScriptedService(folder, {"run-1:PENDING_CREDITS:1001-email": [503] * 5 + [202]})
+    run("bucket-tables --tables ~/tables --namespace bucketed_by_command --out ~/buckets --buckets 2")
+    run(f"daily-run --catalog --tables bucketed_by_command --store ~/store {RUN}")
+    assert "EXHAUSTED" not in run("redrive --store ~/store --run-id again --now 2026-09-06")
+    assert f"No longer read: {folder}/store/outbox/load_id=run-1" in run("compact --store ~/store")
+    assert "0 hashes" in run("rekey --store ~/store --tables ~/tables --run-id rotation --out ~/unmatched")
+    history = NotificationStore(spark, f"{folder}/store").ledger.read()
+    assert history.select("status", "rotation_id").collect() == [("CONTACTED", "rotation")] * 2
+
+
+def test_the_database_is_an_error_without_its_url_and_takes_a_history_once(spark, run, folder):
+    with pytest.raises(SystemExit, match=URL_SETTING):
+        run("process --queue ~/queue --store ~/store --history-in database")
+    write_tables(folder, {"contact_history": [contact("1"), contact("2")]})
+    with session_settings(spark, {URL_SETTING: configured_url(spark)}):
+        added = [run("copy-history --history ~/contact_history.parquet") for _ in range(2)]
+    assert added == ["2 rows added\n", "0 rows added\n"]
