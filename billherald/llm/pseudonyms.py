@@ -7,7 +7,11 @@ they are punctuated, different values never meet, and no table of values is buil
 
 from __future__ import annotations
 
+import ipaddress
 import re
+import sys
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from datetime import date
 from string import ascii_lowercase, digits
@@ -24,7 +28,8 @@ from billherald.llm.feistel import Feistel
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = f"(?P<m>{'|'.join(_MONTHS)})"
+_MONTH_NUMBERS = {spelling: number for number, name in enumerate(_MONTHS, start=1) for spelling in (name, name[:3])}
+_MONTH = f"(?P<m>{'|'.join(_MONTH_NUMBERS)})"
 # A date is read by the first of these layouts under which it exists.
 _DATE_LAYOUTS = (
     r"(?P<y>\d{4})[-/](?P<m>\d\d)[-/](?P<d>\d\d)",
@@ -34,6 +39,15 @@ _DATE_LAYOUTS = (
     rf"(?P<d>\d\d?) {_MONTH},? (?P<y>\d{{4}})",
 )
 
+# An international number has at least so many digits. From so many on, a shorter group after a space is no part of it.
+_SHORTEST_PHONE, _COMPLETE_PHONE = 8, 11
+# Addresses on the open IPv6 internet share their first three bits.
+_IPV6_FREE_BITS = 125
+# Scripts with fewer characters of a kind than this are pooled, so that none is left to stand for itself.
+_SMALLEST_ALPHABET = 10
+
+_alphabets: dict[str, str] = {}
+
 
 def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
     """Per row: ``doc_id``, the new ``text``, and the ``spans`` of its pseudonyms.
@@ -53,7 +67,9 @@ def pseudonymize(documents: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(documents: DataFrame, key: bytes, restore: bool = False) -> DataFrame:
     """The documents with all of their columns, and with the ``text`` that :func:`pseudonymize` gives.
 
-    With ``restore`` the same key turns pseudonyms back into their values; only a date's zero padding can differ.
+    With ``restore`` the same key turns pseudonyms back into their values; only the padding and abbreviations of
+    dates and IPv6 addresses can differ. Null texts stay null, other columns stay whatever their names, texts of any
+    length are rewritten whole, every row gives one row, and an empty table stays empty.
     """
     cipher = _cipher(key)._replace(backwards=restore)
     rewritten = F.arrow_udf(lambda texts: _rewrite_batch(texts, cipher)["text"], "string")
@@ -65,14 +81,15 @@ def rewrite(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]
     """One text with its personal data replaced, and the kind, start and end of each replacement."""
     pieces, spans, copied, length, position = [], [], 0, 0, 0
     while match := _CANDIDATE.search(text, position):
-        pseudonym = _KINDS[match.lastgroup][1](match[0], cipher)
+        value = _without_next_number(match[0]) if match.lastgroup == "phone" else match[0]
+        pseudonym = _KINDS[match.lastgroup][1](value, cipher)
         if pseudonym is None:
             position = match.start() + 1
             continue
         pieces += [text[copied : match.start()], pseudonym]
         length += match.start() - copied + len(pseudonym)
         spans.append((match.lastgroup, length - len(pseudonym), length))
-        copied = position = match.end()
+        copied = position = match.start() + len(value)
     return "".join([*pieces, text[copied:]]), spans
 
 
@@ -92,16 +109,38 @@ def _rewrite_batch(texts: pa.Array, cipher: Feistel) -> Mapping[str, pa.Array |
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """Letters stay letters of the same case and digits stay digits. The top-level domain stays."""
+    """Letters stay letters of the same script and case, and digits stay digits. The top-level domain stays."""
     characters = list(value)
-    places = [match.start() for match in re.finditer("[0-9A-Za-z]", value.rpartition(".")[0])]
-    symbols = [value[place].lower() for place in places]
-    alphabets = [digits if symbol in digits else ascii_lowercase for symbol in symbols]
-    for place, symbol in zip(places, cipher.permute_symbols(symbols, alphabets, "email")):
-        characters[place] = symbol.upper() if value[place].isupper() else symbol
+    places = [place for place, character in enumerate(value.rpartition(".")[0]) if character.isalnum()]
+    symbols = [_small(value[place]) for place in places]
+    images = cipher.permute_symbols(symbols, list(map(_alphabet_of, symbols)), "email")
+    for place, symbol, image in zip(places, symbols, images):
+        characters[place] = image if symbol == value[place] else image.upper()
     return "".join(characters)
 
 
+def _small(character: str) -> str:
+    """The small letter of a capital, if each is the other's only form; otherwise the character itself."""
+    return character.lower() if character.lower().upper() == character else character
+
+
+def _alphabet_of(character: str) -> str:
+    """The characters that can stand for a letter or digit which is no capital: those of its script and kind."""
+    if character.isascii():
+        return digits if character.isdigit() else ascii_lowercase
+    if not _alphabets:
+        by_script, pooled = defaultdict(list), defaultdict(list)
+        for other in filter(str.isalnum, map(chr, range(0x80, sys.maxunicode + 1))):
+            if _small(other) == other:
+                has_capital = other.upper() != other and other.upper().lower() == other
+                script = unicodedata.name(other, "").partition(" ")[0]
+                by_script[has_capital, script, unicodedata.category(other), ord(other) >> 16].append(other)
+        for kind, members in by_script.items():
+            pooled[kind if len(members) >= _SMALLEST_ALPHABET else kind[0]] += members
+        _alphabets.update({member: alphabet for alphabet in map("".join, pooled.values()) for member in alphabet})
+    return _alphabets[character]
+
+
 def _iban(value: str, cipher: Feistel) -> str | None:
     """The country and any letters stay, and the two check digits are computed anew."""
 
@@ -140,7 +179,7 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     """A North American number is the same with and without its leading 1. Of others the first two digits stay."""
     number = _digits_of(value)
     if value.startswith("+") and number[0] != "1":
-        return _with_digits(value, number[:2] + _permute_digits(number[2:], cipher, f"phone {number[:2]}"))
+        return _with_digits(value, _international_number(number, cipher))
     # No area code starts with 0 or 1, but a plus sign or brackets make even a mistyped number a phone's.
     first_digits = digits[:2] if number[-10] in digits[:2] else digits[2:]
     if first_digits == digits[:2] and not set(value) & set("+("):
@@ -149,8 +188,37 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     return _with_digits(value, number[:-10] + "".join(national))
 
 
+def _international_number(number: str, cipher: Feistel) -> str:
+    """Later digits never change earlier ones, so a number stays linked even if the next is taken for a part of it."""
+    image = number[:2] + _permute_digits(number[2:_SHORTEST_PHONE], cipher, f"phone {number[:2]}")
+    for place in range(_SHORTEST_PHONE, len(number)):
+        image += _permute_digits(number[place], cipher, f"phone {(image if cipher.backwards else number)[:place]}")
+    return image
+
+
+def _without_next_number(phone: str) -> str:
+    groups = phone.split(" ")
+    for count in range(1, len(groups)):
+        own = " ".join(groups[:count])
+        if len(_digits_of(own)) >= _COMPLETE_PHONE and len(groups[count]) < len(groups[count - 1]):
+            return own
+    return phone
+
+
+def _ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """An address that is written in full stays so, and any other is written in its shortest form."""
+    try:
+        fixed, free = divmod(int(ipaddress.IPv6Address(value)), 1 << _IPV6_FREE_BITS)
+    except ValueError:
+        return None
+    image = ipaddress.IPv6Address((fixed << _IPV6_FREE_BITS) + cipher.permute(free, 1 << _IPV6_FREE_BITS, "ip"))
+    return image.exploded if len(value) == len(image.exploded) else image.compressed
+
+
 def _ip_address(value: str, cipher: Feistel) -> str | None:
-    """Every part keeps its number of digits."""
+    """Every part of an IPv4 address keeps its number of digits."""
+    if ":" in value:
+        return _ipv6_address(value, cipher)
     parts = value.split(".")
     ranges = [(range(10), range(10, 100), range(100, 256))[len(part) - 1] for part in parts]
     if not all(int(part) in numbers for part, numbers in zip(parts, ranges)):
@@ -159,26 +227,28 @@ def _ip_address(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
-    """A day maps to the same day in every layout, unless that one would be read by another layout when written."""
+    """A day maps to the same day in every layout. Days past the 12th stay so, and never read as a month."""
     if not (found := _read_date(value)):
         return None
-    day, match = found
+    (day, match), image = found, None
     first, size = FIRST_DATE.toordinal(), (LAST_DATE - FIRST_DATE).days + 1
-    named_month = match["m"] in _MONTHS
-    width = 1 + match["d"].startswith("0") if named_month else min(len(match["m"]), len(match["d"]))
-    while True:
-        day = date.fromordinal(first + cipher.permute(day.toordinal() - first, size, "date"))
-        month = _MONTHS[day.month - 1] if named_month else f"{day.month:0{width}d}"
-        fields, written = {"y": str(day.year), "m": month, "d": f"{day.day:0{width}d}"}, value
-        for field in sorted(fields, key=match.start, reverse=True):
-            written = written[: match.start(field)] + fields[field] + written[match.end(field) :]
-        if _read_date(written)[1].re == match.re:
-            return written
+    while not image or (image.day > len(_MONTHS)) != (day.day > len(_MONTHS)):
+        image = date.fromordinal(first + cipher.permute((image or day).toordinal() - first, size, "date"))
+    if match["m"].isdigit():
+        width = min(len(match["m"]), len(match["d"]))
+        month = f"{image.month:0{width}d}"
+    else:
+        width = 1 + match["d"].startswith("0")
+        month = _MONTHS[image.month - 1][: None if match["m"] in _MONTHS else 3]
+    fields = {"y": str(image.year), "m": month, "d": f"{image.day:0{width}d}"}
+    for field in sorted(fields, key=match.start, reverse=True):
+        value = value[: match.start(field)] + fields[field] + value[match.end(field) :]
+    return value
 
 
 def _read_date(value: str) -> tuple[date, re.Match] | None:
     for match in filter(None, (re.fullmatch(layout, value) for layout in _DATE_LAYOUTS)):
-        month = _MONTHS.index(match["m"]) + 1 if match["m"] in _MONTHS else int(match["m"])
+        month = _MONTH_NUMBERS.get(match["m"]) or int(match["m"])
         try:
             day = date(int(match["y"]), month, int(match["d"]))
         except ValueError:
@@ -203,7 +273,7 @@ def _permute_digits(number: str, cipher: Feistel, tweak: str) -> str:
 
 # Per kind, the pattern of its candidates and the function that checks and replaces one. All repeats are bounded.
 _KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"(?u:[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8})[A-Za-z]{2,24}", _email),
+    "email": (r"(?u:[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|[^\W\d_A-Za-z]{2,24}))", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} \d{1,4})", _iban),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security_number),
@@ -211,7 +281,7 @@ _KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9](?:[ .-]?\d){7,14}",
         _phone,
     ),
-    "ip": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
+    "ip": (r"\d{1,3}(?:\.\d{1,3}){3}|(?i:[23][\da-f]{3}(?:::?[\da-f]{1,4}){1,7}(?:::)?)", _ip_address),
     "date": (re.sub(r"\?P<\w>", "?:", "|".join(_DATE_LAYOUTS)), _date),
 }
 # A candidate is no part of a longer word or dotted number, but a time of day may follow a date.

@@ -1,9 +1,13 @@
 """Pseudonyms keep formats and links, and can be undone. All keys, addresses and numbers here are made up."""
 
+import ipaddress
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from billherald.llm.feistel import Feistel
 from billherald.llm.pseudonyms import pseudonymize, replace_personal_data, rewrite
@@ -26,6 +30,7 @@ KINDS = {
     "1985-12-10": "date",
     "10.12.1985": "date",
     "25/12/1985": "date",
+    "Dec 25, 1985": "date",
 }
 
 
@@ -67,9 +72,42 @@ def test_equal_values_stay_linked_however_they_are_written():
         assert pseudonym(str(image), BACKWARDS) == str(day)
 
 
+@pytest.mark.parametrize("address", ["Иван.Петров@почта.ru", "иван@почта.рф", "张伟@example.com", "Zoë@example.com"])
+def test_names_in_any_script_are_replaced_within_it(address):
+    def scripts(text):
+        return [(unicodedata.name(character).split()[0], character.isupper()) for character in text]
+
+    new = pseudonym(address)
+    assert address.split("@")[0] not in new and scripts(new) == scripts(address)
+    assert pseudonym(new, BACKWARDS) == address and pseudonym(address.lower()) == new.lower()
+
+
+@settings(max_examples=300)
+@given(st.text(st.characters(categories=["L", "N"]) | st.sampled_from("ßİıſǅKςΣ"), min_size=1, max_size=64))
+def test_any_name_can_be_restored(name):
+    assert pseudonym(pseudonym(f"{name}@example.com"), BACKWARDS) == f"{name}@example.com"
+
+
+def test_all_days_of_some_years_get_distinct_images_that_agree_between_layouts():
+    days = [date(1983, 1, 1) + timedelta(number) for number in range(3_000)]
+    images = [date.fromisoformat(pseudonym(str(day))) for day in days]
+    assert len(set(images)) == len(days)
+    for day, image in zip(days, images):
+        layout = "%d/%m/%Y" if day.day > 12 else "%m/%d/%Y"
+        assert pseudonym(day.strftime(layout)) == image.strftime(layout)
+
+
+def test_a_phone_number_ignores_what_follows_it_and_an_ip_address_how_it_is_written():
+    assert pseudonym("+44 20 7946 0958 12 people") == f"{pseudonym('+44 20 7946 0958')} 12 people"
+    assert pseudonym("+33 1 99 00 12 34 56 people").startswith(pseudonym("+33 1 99 00 12 34"))
+    spellings = ("2001:db8::17", "2001:DB8:0:0:0:0:0:17", "2001:0db8:0000:0000:0000:0000:0000:0017")
+    (image,) = {ipaddress.ip_address(pseudonym(spelling)) for spelling in spellings}
+    assert ipaddress.ip_address(pseudonym(str(image), BACKWARDS)) == ipaddress.ip_address(spellings[0]) != image
+
+
 def test_what_fails_its_check_is_left_alone():
     text = "4111111111111112 DE00370400440532013000 666-12-3456 256.1.1.1 1.2.3.4.5 2023-02-30 v2.0 in 1985 a@b"
-    text += " 100 200 3000"
+    text += " 100 200 3000 2023:10:05 std::vector"
     assert rewrite(text, FORWARDS) == (text, [])
 
 

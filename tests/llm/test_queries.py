@@ -84,3 +84,9 @@ def test_a_stage_passes_an_empty_table_on_with_its_columns(spark, data_root, nam
         result = stage(spark, nothing, f"{data_root}/sf0.001")
     tokens = [("doc_id", "bigint"), ("token_ids", "array<int>"), ("n_tokens", "bigint")]
     assert result.collect() == [] and result.dtypes == (tokens if name == "tokens" else nothing.dtypes)
+
+
+def test_the_pseudonym_stage_counts_the_characters_that_it_leaves(spark, folder):
+    # The date is made up, and its pseudonym need not have the same length.
+    rows = corpus_pipeline.pseudonymize(spark, documents(spark, [(1, "May 25, 1985 😀"), *ODD]), folder).collect()
+    assert [row.n_chars for row in rows] == [len(row.text or "") for row in rows] and len(rows) == len(ODD) + 1
