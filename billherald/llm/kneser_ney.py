@@ -20,7 +20,7 @@ from billherald.llm.words import lower_case_words
 from billherald.session import scratch_scope
 
 ORDER = 2
-# The discounts of counts 0, 1, 2 and more, where the text is too sparse to estimate them.
+# The discounts of counts 0, 1, 2 and more, if the n-grams have fewer than two different counts up to 4.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 # A context's total count, and how many different words follow it once, twice and more often.
@@ -80,14 +80,21 @@ def probability(evidence: Sequence[Evidence], discounts: Sequence[np.ndarray], u
 
 
 def modified_discounts(numbers: np.ndarray) -> np.ndarray:
-    """The discounts of counts 0, 1, 2 and more, given how many n-grams have each count from 0 to 4."""
-    counts = np.arange(1, 4)
-    if numbers[1:].all():
-        scale = numbers[1] / (numbers[1] + 2 * numbers[2])
-        discounts = counts - (counts + 1) * scale * numbers[counts + 1] / numbers[counts]
-        if np.all(discounts > 0):
-            return np.append(0.0, discounts)
-    return np.array(FALLBACK_DISCOUNTS)
+    """The discounts of counts 0, 1, 2 and more, given how many n-grams have each count from 0 to 4.
+
+    Sparse or much-copied text can make an estimate negative. The numbers are then replaced by the power law that fits
+    them best, under which every discount lies between 0 and its count.
+    """
+
+    def estimated(have: np.ndarray) -> np.ndarray:
+        counts, scale = np.arange(1, 4), have[0] / (have[0] + 2 * have[1])
+        return np.append(0.0, counts - (counts + 1) * scale * have[1:] / have[:-1])
+
+    if numbers[1:].all() and np.all((discounts := estimated(numbers[1:]))[1:] > 0):
+        return discounts
+    if len(seen := np.flatnonzero(numbers[1:]) + 1) < 2:
+        return np.array(FALLBACK_DISCOUNTS)
+    return estimated(np.arange(1, 5) ** np.polyfit(np.log(seen), np.log(numbers[seen]), 1)[0])
 
 
 def _continuations(keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
