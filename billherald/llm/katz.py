@@ -3,7 +3,7 @@
 A seen n-gram gets its Good-Turing discounted count over the total of its context. What the discounts free goes to the
 words never seen in that context, in proportion to their probability in the next shorter one. Each context's backoff
 weight is computed from exactly those probabilities, so every context's distribution sums to one. Below the
-unigrams stands a single class for all unknown words.
+unigrams stands a model of spellings, which shares what they free among all unknown words.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from billherald.llm.batches import Record
 from billherald.llm.documents import texts_of
 from billherald.llm.ngrams import Evidence, Level, Vocabulary
 from billherald.llm.shards import PIECE, ShardedTable, regroup, scatter, store, sum_by_key, unpack
+from billherald.llm.spelling import train_spelling
 from billherald.llm.words import lower_case_words
 from billherald.session import scratch_scope
 
@@ -48,7 +49,7 @@ def train_katz(documents: DataFrame, order: int = ORDER, max_short_codes: int =
     """
     texts = texts_of(documents)
     with scratch_scope(documents.sparkSession) as keep:
-        vocabulary = ngrams.build_vocabulary(texts, lower_case_words, max_short_codes)
+        vocabulary = ngrams.build_vocabulary(texts, lower_case_words, max_short_codes, train_spelling(texts))
         counts = [store(ngrams.count_ngrams(texts, vocabulary, order), keep)]
         while len(counts) < order:
             counts.insert(0, store(regroup(counts[0], lambda keys, count: (keys[1:], [count]), ["count"]), keep))
@@ -72,10 +73,11 @@ def score_katz(documents: DataFrame, model: KatzModel) -> DataFrame:
 
     def measure(evidence: list[Evidence]) -> Mapping[str, np.ndarray]:
         count = evidence[0]["count"]
+        is_unknown = (count == 0) & (vocabulary.n_tokens > 0)
         return {
             "n_known": (count > 0).astype(np.int64),
             "base_score": np.log10((count + BASELINE_PSEUDOCOUNT) / baseline_total),
-            "score": np.log10(probability(evidence, discounts)),
+            "score": np.log10(probability(evidence, discounts)) + np.where(is_unknown, evidence[0]["spelled"], 0.0),
         }
 
     with scratch_scope(documents.sparkSession) as keep:
@@ -84,7 +86,10 @@ def score_katz(documents: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def probability(evidence: Sequence[Evidence], discounts: Sequence[np.ndarray]) -> np.ndarray | float:
-    """The probability of each token: its n-gram's own if that was seen, else the weighted one of the shorter n-gram."""
+    """The probability of each token: its n-gram's own if that was seen, else the weighted one of the shorter n-gram.
+
+    For an unknown word it is that of all unknown words together.
+    """
     if not evidence:
         return 1.0
     count, total, backoff = (evidence[-1][name] for name in ("count", *_CONTEXT_MEASURES))

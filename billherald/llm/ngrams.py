@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from billherald.llm.batches import Record, as_lists, declarations, map_batches, map_records
 from billherald.llm.shards import PIECE, ShardedTable, join_blocks, pack, scatter, sum_by_key, unpack
+from billherald.llm.spelling import Spelling
 from billherald.session import materialize
 
 START, END, UNSEEN, _FIRST_WORD = range(4)
@@ -43,6 +44,8 @@ class Vocabulary(NamedTuple):
 
     The most frequent words, at most ``MAX_SHORT_CODES`` of them, are coded by their rank, which packs into a byte or
     two. Only they are broadcast. Any other word is coded by its hash, so the limit changes sizes and not results.
+
+    With a ``spelling``, ``known_spellings`` is the chance that it gives to all the words of the training text.
     """
 
     split: Splitter
@@ -50,6 +53,8 @@ class Vocabulary(NamedTuple):
     n_distinct: int
     short_codes: Broadcast
     complete: bool
+    spelling: Spelling | None
+    known_spellings: float
 
     def tokens(self, texts: pa.Array) -> np.ndarray:
         """The codes of the texts' words, with an end mark after each text."""
@@ -63,22 +68,36 @@ class Vocabulary(NamedTuple):
             codes = np.where(known[place] == distinct, ranks[place], codes)
         return np.insert(codes[words.indices.to_numpy()], offsets[1:], END)
 
+    def spelled(self, texts: pa.Array, tokens: np.ndarray) -> np.ndarray:
+        """For the tokens that may be unknown, the log10 chance of their spelling among all unknown words."""
+        places = np.flatnonzero(_may_be_unknown(tokens[tokens != END]))
+        return self.spelling.log_chances(texts, places) - np.log10(1 - self.known_spellings)
+
 
-def build_vocabulary(texts: DataFrame, split: Splitter, max_short_codes: int = MAX_SHORT_CODES) -> Vocabulary:
+def build_vocabulary(
+    texts: DataFrame, split: Splitter, max_short_codes: int = MAX_SHORT_CODES, spelling: Spelling | None = None
+) -> Vocabulary:
     """Count all words of the ``text`` column, and rank the most frequent ones."""
 
     def count_batch(batch: pa.RecordBatch) -> Mapping[str, pa.Array]:
-        counted = pa.array(split(batch["text"])[0]).value_counts()
+        words = pa.array(split(batch["text"])[0]).dictionary_encode()
+        numbers, places = words.indices.to_numpy(), np.empty(len(words.dictionary), np.int64)
+        places[numbers] = np.arange(len(numbers))
+        chances = 10 ** spelling.log_chances(batch["text"], places) if spelling else np.zeros(len(places))
         # A null word stands for the end mark.
-        words = pa.concat_arrays([counted.field("values"), pa.nulls(1, pa.int64())])
-        return {"word": words, "count": np.append(counted.field("counts"), batch.num_rows)}
-
-    partial_counts = map_batches(texts.select("text"), count_batch, "word long, count long")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+        return {
+            "word": pa.concat_arrays([words.dictionary, pa.nulls(1, pa.int64())]),
+            "count": np.append(np.bincount(numbers), batch.num_rows),
+            "chance": np.append(chances, 0.0),
+        }
+
+    by_word = map_batches(texts.select("text"), count_batch, "word long, count long, chance double").groupBy("word")
+    counts = materialize(by_word.agg(F.sum("count").alias("count"), F.max("chance").alias("chance")), "word-counts")
     classed = counts.withColumn("magnitude", F.floor(4 * F.log2("count")))
-    classes = classed.groupBy("magnitude").agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).collect()
+    sums = (F.count("*").alias("words"), F.sum("count").alias("tokens"), F.sum("chance").alias("chance"))
+    classes = classed.groupBy("magnitude").agg(*sums).collect()
     n_distinct, too_rare = 0, -1
-    for magnitude, words, _ in sorted(classes, reverse=True):
+    for magnitude, words, *_ in sorted(classes, reverse=True):
         n_distinct += words
         if n_distinct > max_short_codes:
             too_rare = max(too_rare, magnitude)
@@ -86,7 +105,8 @@ def build_vocabulary(texts: DataFrame, split: Splitter, max_short_codes: int = M
     ranks = np.empty(len(frequent), np.int32)
     ranks[np.argsort(-frequent["count"].to_numpy(), kind="stable")] = _FIRST_WORD + np.arange(len(frequent))
     short_codes = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), ranks))
-    return Vocabulary(split, sum(row.tokens for row in classes), n_distinct, short_codes, too_rare < 0)
+    n_tokens, known_spellings = sum(row.tokens for row in classes), sum(row.chance for row in classes)
+    return Vocabulary(split, n_tokens, n_distinct, short_codes, too_rare < 0, spelling, known_spellings)
 
 
 def ngrams_ending_at(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -153,26 +173,35 @@ def sum_over_tokens(
     measure: Callable[[list[Evidence]], Mapping[str, np.ndarray]],
     added: str,
 ) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` and by the sums of what ``measure`` gives for each token."""
+    """Replace ``text`` by ``n_tokens`` and by the sums of what ``measure`` gives for each token.
+
+    If the vocabulary has a spelling, the unigrams' evidence also says how unknown words are ``spelled``.
+    """
     carried, order = [name for name in texts.columns if name != "text"], len(levels)
     declared = ", ".join(declarations(texts, carried))
 
     def to_block(batch: pa.RecordBatch) -> Mapping[str, pa.Array | list]:
         rows = as_lists(batch.select(carried).to_struct_array(), np.array([0, batch.num_rows]))
-        return {"rows": rows, "tokens": [pack(vocabulary.tokens(batch["text"])[None])]}
+        tokens = vocabulary.tokens(batch["text"])
+        spelled = vocabulary.spelling and vocabulary.spelled(batch["text"], tokens).tobytes()
+        return {"rows": rows, "tokens": [pack(tokens[None])], "spelled": [spelled]}
 
     def ngrams_of(block: Record) -> np.ndarray:
         return ngrams_ending_at(unpack(block["tokens"])[0], order)
 
     def add_up(block: Record, evidence: list[Evidence]) -> Iterator[Record]:
-        ends = np.flatnonzero(unpack(block["tokens"])[0] == END) + 1
+        (tokens,) = unpack(block["tokens"])
+        if vocabulary.spelling:
+            evidence[0]["spelled"] = np.zeros(len(tokens))
+            evidence[0]["spelled"][_may_be_unknown(tokens)] = np.frombuffer(block["spelled"])
+        ends = np.flatnonzero(tokens == END) + 1
         starts = np.append(0, ends[:-1])
         sums = {name: np.add.reduceat(values, starts) for name, values in measure(evidence).items()}
         sums["n_tokens"] = ends - starts
         for number, row in enumerate(block["rows"]):
             yield row | {name: values[number].item() for name, values in sums.items()}
 
-    blocks = map_batches(texts, to_block, f"rows array<struct<{declared}>>, tokens binary")
+    blocks = map_batches(texts, to_block, f"rows array<struct<{declared}>>, tokens binary, spelled binary")
     wave = (F.spark_partition_id() + F.col("block")) % WAVES
     numbered = blocks.withColumn("block", F.monotonically_increasing_id()).withColumn("wave", wave)
     # Storing the blocks fixes their numbers and contents, whatever tasks are run again later.
@@ -183,3 +212,7 @@ def sum_over_tokens(
         if not sums or not own.isEmpty():
             sums.append(materialize(join_levels(own, levels, ngrams_of, add_up, schema), "token-sums"))
     return reduce(DataFrame.union, sums)
+
+
+def _may_be_unknown(tokens: np.ndarray) -> np.ndarray:
+    return (tokens < 0) | (tokens == UNSEEN)

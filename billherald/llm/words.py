@@ -49,11 +49,17 @@ def split_words(texts: pa.Array) -> Words:
 
 def lower_case_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words between ASCII white space, with A to Z in lower case, and the texts' offsets there."""
+    data, starts, lengths, offsets = lower_case_spans(texts)
+    return _hash_spans(data, starts, lengths), offsets
+
+
+def lower_case_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes behind :func:`lower_case_words`, each word's start and length in them, and the texts' offsets."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts), "", " ")
     bounds = offsets_of(as_numpy(pc.binary_length(spaced)))
     data = np.append(np.frombuffer(spaced.buffers()[2], np.uint8, bounds[-1]), np.full(8, 0x20, np.uint8))
     edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 <= 0x0D - 0x09), prepend=True))
-    return _hash_spans(data, edges[::2], edges[1::2] - edges[::2]), np.searchsorted(edges[::2], bounds)
+    return data, edges[::2], edges[1::2] - edges[::2], np.searchsorted(edges[::2], bounds)
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """The sharded models give what the textbook formulas give on plain dictionaries."""
 
 import math
+import random
+import string
 from collections import Counter, defaultdict
 from functools import cache
 
@@ -8,7 +10,7 @@ import numpy as np
 import pytest
 
 from billherald.llm import batches, shards
-from billherald.llm.documents import texts_of
+from billherald.llm.documents import read_table, texts_of
 from billherald.llm.katz import good_turing_discounts, score_katz, train_katz
 from billherald.llm.kneser_ney import FALLBACK_DISCOUNTS, modified_discounts, perplexities, train_kneser_ney
 from billherald.llm.shards import pack, scatter, unpack
@@ -52,13 +54,30 @@ def plain_katz(order, discounts, training=TRAINING):
     def backoff(context):
         return (1 - sum(own(context).values())) / (1 - sum(probability((*context[1:], word)) for word in own(context)))
 
+    words = Counter({word: count for word, count in seen[()].items() if word != END})
+    alphabet = bytes(range(256)).translate(None, (string.whitespace + string.ascii_uppercase).encode())
+    letters = Counter("".join(words.elements()).encode() + alphabet)
+    n_letters = letters.total()
+    ends = (words.total() + 1) / n_letters
+
+    def spelled(word):
+        going_on = (len(word.encode()) - 1) * math.log10(1 - ends)
+        return sum(math.log10(letters[byte] / n_letters) for byte in word.encode()) + going_on + math.log10(ends)
+
+    unknown_share = 1 - sum(10 ** spelled(word) for word in words)
+
+    def score(ngram):
+        is_known = ngram[-1] in seen[()]
+        return math.log10(probability(ngram)) + (0 if is_known else spelled(ngram[-1]) - math.log10(unknown_share))
+
+    @cache
     def probability(ngram):
         context, word = ngram[:-1], ngram[-1]
         if word in own(context):
             return own(context)[word]
         return backoff(context) * probability(ngram[1:]) if context else 1 - sum(own(()).values())
 
-    return cache(probability), seen
+    return probability, seen, score
 
 
 def plain_kneser_ney(order):
@@ -105,11 +124,11 @@ def test_katz_scores(spark, monkeypatch, order, short_codes, fan_out):
     monkeypatch.setattr(shards, "FAN_OUT", fan_out)
     monkeypatch.setattr(shards, "_NGRAMS_PER_BUNDLE", 700)
     model = train_katz(documents(spark, TRAINING), order, short_codes)
-    probability, seen = plain_katz(order, model.discounts)
+    probability, seen, score = plain_katz(order, model.discounts)
     assert model.discounts[1].any() and model.vocabulary.complete == (short_codes > 50)
     assert_sums_to_one(probability, seen, order)
     expected = [
-        (doc_id, len(own), sum(each[-1] in seen[()] for each in own), sum(map(math.log10, map(probability, own))))
+        (doc_id, len(own), sum(each[-1] in seen[()] for each in own), sum(map(score, own)))
         for doc_id, own in ((doc_id, ngrams(text, order)) for doc_id, text in SCORED)
     ]
     assert_same_numbers(score_katz(documents(spark, SCORED), model).drop("base_score").collect(), expected)
@@ -160,12 +179,29 @@ def test_unknown_words_keep_their_mass_when_a_third_of_the_documents_is_doubled(
     for order, taken in enumerate(model.discounts, start=1):
         counts = list(Counter(each for _, text in doubled for each in ngrams(text, order)).values())
         assert taken.take(counts, mode="clip").sum() == pytest.approx(counts.count(1))
-    probability, seen = plain_katz(2, model.discounts, doubled)
+    probability, seen, score = plain_katz(2, model.discounts, doubled)
     assert_sums_to_one(probability, seen, 2)
     word_counts = list(seen[()].values())
     assert probability((UNKNOWN,)) == pytest.approx(word_counts.count(1) / sum(word_counts))
     (row,) = score_katz(documents(spark, [(1, "ba unheard ce")]), model).collect()
-    assert row.score == pytest.approx(sum(math.log10(probability(each)) for each in ngrams("ba unheard ce", 2)))
+    assert row.score == pytest.approx(sum(map(score, ngrams("ba unheard ce", 2))))
+
+
+def test_random_strings_score_below_nearly_all_held_out_documents(spark, data_root):
+    table, draw = read_table(spark, f"{data_root}/sf0.001", "documents").select("doc_id", "text"), random.Random(1)
+    # Gibberish, made up for the test.
+    words = ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))) for _ in range(2_000)]
+    gibberish = documents(spark, [(-1, " ".join(words[start::20])) for start in range(20)]).select(*table.columns)
+    scored = score_katz(table.where("doc_id % 2 = 0").union(gibberish), train_katz(table.where("doc_id % 2 = 1")))
+    rows = scored.selectExpr("doc_id", "score / n_tokens AS score").collect()
+    best_gibberish = max(row.score for row in rows if row.doc_id < 0)
+    assert np.mean([row.score > best_gibberish for row in rows if row.doc_id >= 0]) >= 0.9
+
+
+@pytest.mark.parametrize("numbers", [[0, 900, 60, 20, 200], [0, 3, 50, 90, 900], [0, 9, 0, 0, 4]])
+def test_unsound_kneser_ney_estimates_are_smoothed(numbers):
+    discounts = modified_discounts(np.array(numbers, float))
+    assert all(0 < discounts[count] < count for count in (1, 2, 3)) and tuple(discounts) != FALLBACK_DISCOUNTS
 
 
 def test_counts_too_sparse_for_discounts_fall_back():
