@@ -4,40 +4,47 @@ Rare n-grams of the items are the *seeds*. Passages around their occurrences are
 Smith-Waterman alignment scores each pair. Only those passages are shuffled, and neither table is broadcast.
 
 An n-gram is rare if the corpus's word frequencies make it unlikely by chance. Its own count is not used, since that
-would hide exactly the items that have leaked most often.
+would hide exactly the items that have leaked most often. N-grams are taken of neighbouring words and of every other
+word, and either kind matches either, so a copy is found even if no two of its words are left side by side.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billherald.llm.alignment import MATCH, align
 from billherald.llm.batches import as_lists, as_numpy, map_batches, map_column, owners_of
 from billherald.llm.documents import KEY, key_of, keyed_texts, whole_text, without
-from billherald.llm.words import ngram_hashes, split_words, starts_run, words_left
+from billherald.llm.words import split_words, words_left
 from billherald.operators.skew import lookup
 from billherald.session import materialize, scratch_scope
 
 # An alignment is a copy if it earns this share of the item's full score, or as much as this many unedited words.
 MIN_SIMILARITY = 0.5
 MIN_COPIED_WORDS = 13
-# A shorter item could stand in any text.
-MIN_ITEM_WORDS = 4
 
-SEED_SIZES = (2, 3, 4)
+# How many words a seed has, and how far apart they stand.
+SEED_SHAPES = ((2, 1), (3, 1), (4, 1), (2, 2), (3, 2))
+# Wording is rare if it is at most this likely at any one place.
 MAX_SEED_CHANCE = 1e-8
 # An n-gram that more items share is their template, which must not crowd their own wording out of the seeds.
 TEMPLATE_ABOVE_ITEMS = 10
-MIN_SEEDS = 2
 
+# Frequencies are taken as if the corpus had so many other words more, or a tiny one would have no rare word.
+_PRIOR_WORDS = 10_000
 _SIEVE_BITS = 1 << 26
+_MULTIPLIER = 0x1E3779B97F4A7C15
+
+log = logging.getLogger(__name__)
 
 
 def find_copies(
@@ -52,16 +59,19 @@ def find_copies(
     ``doc_id``, ``text_hash``, ``item_id``, the alignment's ``score``, its share of the item's full score as
     ``similarity``, and the document's ``first_word`` and ``last_word`` in it, counted from 0.
 
-    Items with the same words count as one, under their least id. Null, empty and very short items match nothing.
+    Items with the same words count as one, under their least id. The :func:`unjudged_items` match nothing.
     Repeated documents give one row, and of equally good copies the first is reported.
     """
     with scratch_scope(documents.sparkSession) as keep:
         texts = keyed_texts(documents)
         items = materialize(_items(benchmark), "items")
-        seeds = materialize(_rare_seeds(items, _word_frequencies(texts, items)), "seeds")
-        # More inserted words than this would cost all that an item can earn.
-        reach = items.agg(F.max((MATCH + 1) * F.size("item_words"))).first()[0] or 0
-        passages = materialize(_passages(texts, _sieve(seeds.select("seed")), reach), "passages")
+        frequencies = _word_frequencies(texts, items)
+        rated = materialize(_with_rarity(items, frequencies), "rated-items")
+        if unjudged := rated.where("NOT is_rare").count():
+            log.warning("%d benchmark items could stand in any text and are not looked for", unjudged)
+        items = rated.where("is_rare")
+        seeds = materialize(_rare_seeds(items, frequencies), "seeds")
+        passages = materialize(_passages(texts, seeds), "passages")
 
         aligned = _align(_candidates(passages, seeds, items))
         scored = aligned.withColumn("similarity", F.col("score") / (MATCH * F.col("item_length")))
@@ -87,10 +97,25 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: fl
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
-    """The documents, with all of their columns, in which :func:`find_copies` finds nothing."""
+    """The documents, with all of their columns, in which :func:`find_copies` finds nothing.
+
+    Null and empty texts stay, long ones are searched whole, repeated rows stay or go together, other columns may have
+    any names, and an empty table stays empty.
+    """
     return without(documents, find_copies(documents, benchmark, **settings))
 
 
+def unjudged_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items whose whole wording is not rare, so a match proves nothing.
+
+    Length alone doesn't decide: three rare words can be judged, while five very common ones, or none, cannot.
+    """
+    with scratch_scope(documents.sparkSession) as keep:
+        items = materialize(_items(benchmark), "items")
+        rated = _with_rarity(items, _word_frequencies(keyed_texts(documents), items))
+        return keep(rated.where("NOT is_rare").selectExpr("item_id", "size(item_words) AS n_words"), "unjudged-items")
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and offsets of lower-case words. In scripts without spaces every character is a word."""
     chunks = split_words(texts)
@@ -102,8 +127,31 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _items(benchmark: DataFrame) -> DataFrame:
     texts = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     split = map_column(texts, "text", lambda batch: {"item_words": as_lists(*_words(batch))}, "item_words array<long>")
-    distinct = split.where(F.size("item_words") >= MIN_ITEM_WORDS).groupBy("item_words")
-    return distinct.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("item_words"))
+    distinct = split.groupBy("item_words").agg(F.min("item_id").alias("item_id"))
+    return distinct.withColumn("item", F.xxhash64("item_words"))
+
+
+def _with_rarity(items: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Add whether an item ``is_rare`` as a whole. One with a word that no document has is."""
+    words = lookup(items.select("item", F.explode("item_words").alias("word")), frequencies, ["word"])
+    is_rare = (F.sum("log_chance") <= math.log(MAX_SEED_CHANCE)) | F.bool_or(F.isnull("log_chance"))
+    return items.join(words.groupBy("item").agg(is_rare.alias("is_rare")), "item", "left").fillna({"is_rare": False})
+
+
+def _reach() -> Column:
+    """More inserted words than this would cost all that an item can earn."""
+    return (MATCH + 1) * F.size("item_words")
+
+
+def _ngrams(words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each shape, how far its words lie from its first, and its hash at every place with enough words after it."""
+    for size, stride in SEED_SHAPES:
+        steps = stride * np.arange(size)
+        hashes = words[: max(len(words) - steps[-1], 0)].copy()
+        for step in steps[1:]:
+            hashes *= _MULTIPLIER
+            hashes += words[step:][: len(hashes)]
+        yield steps, hashes
 
 
 def _sieve(hashes: DataFrame) -> Broadcast:
@@ -138,12 +186,12 @@ def _word_frequencies(texts: DataFrame, items: DataFrame) -> DataFrame:
 
     partial_counts = map_batches(texts.select("text"), count_batch, "word long, count long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    total = counts.agg(F.max("count")).first()[0] or 1
+    total = (counts.agg(F.max("count")).first()[0] or 0) + _PRIOR_WORDS
     return counts.dropna().select("word", F.log(F.col("count") / total).alias("log_chance"))
 
 
 def _rare_seeds(items: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Each item's rare n-grams, and in any case the rarer half of each size, so that plain wording is found too.
+    """Each item's rare n-grams, and in any case the rarer half of each shape, so that plain wording is found too.
 
     These are seeds however many items share them. An item with a template also gets the rarer half that results
     when its own wording goes first.
@@ -152,45 +200,57 @@ def _rare_seeds(items: DataFrame, frequencies: DataFrame) -> DataFrame:
     def ngrams(batch: pa.RecordBatch) -> dict:
         words, offsets = as_numpy(batch["item_words"].flatten()), as_numpy(batch["item_words"].offsets)
         left, columns = words_left(offsets), []
-        for size in SEED_SIZES:
-            starts = np.flatnonzero(left >= size)
-            own_words = as_lists(words[starts[:, None] + np.arange(size)].ravel(), size * np.arange(len(starts) + 1))
-            seeds = pa.array(ngram_hashes(words, left, size)[starts])
-            columns.append((batch["item"].take(owners_of(offsets)[starts]), seeds, own_words))
-        return dict(zip(("item", "seed", "words"), map(pa.concat_arrays, zip(*columns))))
-
-    held = map_batches(items, ngrams, "item long, seed long, words array<long>").distinct()
-    shared = held.groupBy("seed", "words").agg(F.count("*").alias("items"))
+        for steps, hashes in _ngrams(words):
+            starts = np.flatnonzero(left > steps[-1])
+            own_words = as_lists(words[starts[:, None] + steps].ravel(), len(steps) * np.arange(len(starts) + 1))
+            shape = pa.array(np.full(len(starts), len(columns)))
+            columns.append((batch["item"].take(owners_of(offsets)[starts]), pa.array(hashes[starts]), own_words, shape))
+        return dict(zip(("item", "seed", "words", "shape"), map(pa.concat_arrays, zip(*columns))))
+
+    held = map_batches(items, ngrams, "item long, seed long, words array<long>, shape long").distinct()
+    shared = held.groupBy("seed", "words").agg(F.count_distinct("item").alias("items"))
     by_word = lookup(shared.select("seed", "items", F.explode("words").alias("word")), frequencies, ["word"])
     rated = by_word.groupBy("seed", (F.col("items") > TEMPLATE_ABOVE_ITEMS).alias("is_template")).agg(
         F.count("*").alias("size"), F.count("log_chance").alias("known"), F.sum("log_chance").alias("log_chance")
     )
     # An n-gram with a word that no document has cannot occur.
     possible = lookup(held.drop("words"), rated.where("known = size"), ["seed"], "inner")
-    peers, chance = Window.partitionBy("item", "size"), F.round("log_chance", 6)
+    peers, chance = Window.partitionBy("item", "shape"), F.round("log_chance", 6)
     rank = F.least(*(F.percent_rank().over(peers.orderBy(*order)) for order in ([chance], ["is_template", chance])))
     is_rare = F.col("log_chance") <= math.log(MAX_SEED_CHANCE)
-    return possible.withColumn("rank", rank).where(is_rare | (F.col("rank") <= 0.5)).select("item", "seed")
+    chosen = possible.withColumn("rank", rank).where(is_rare | (F.col("rank") <= 0.5)).select("item", "seed", "size")
+    classed = items.select("item", F.size("item_words").alias("length"), F.ceil(F.log2(_reach())).alias("reach_bits"))
+    return chosen.distinct().join(classed, "item").selectExpr("item", "seed", "reach_bits", "size = length AS is_whole")
 
 
-def _passages(texts: DataFrame, sieve: Broadcast, reach: int) -> DataFrame:
-    """The stretches of words within ``reach`` of possible seeds, each with those ``hits``. They never overlap."""
+def _passages(texts: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The stretches of words in reach of possible seeds, each with those ``hits``. They never overlap.
+
+    The filter also holds every seed marked with its item's reach, so a long item widens only its own passages.
+    """
+    marks = {bits: bits * _MULTIPLIER % 2**63 for (bits,) in sorted(seeds.select("reach_bits").distinct().collect())}
+    mark = F.map_from_arrays(*(F.lit(list(side)).cast("array<long>") for side in (marks, marks.values())))
+    sieve = _sieve(seeds.select(F.explode(F.array("seed", F.col("seed").bitwiseXOR(mark[F.col("reach_bits")])))))
 
     def cut(batch: pa.RecordBatch) -> dict:
         words, offsets = _words(batch["text"])
         left, found = words_left(offsets), []
-        for size in SEED_SIZES:
-            ngrams = ngram_hashes(words, left, size)
-            places = np.flatnonzero(_passes(ngrams, sieve) & (left >= size))
-            found.append([places, ngrams[places]])
-        places, seeds = np.unique(np.hstack(found), axis=1)
+        for steps, hashes in _ngrams(words):
+            places = np.flatnonzero(_passes(hashes, sieve))
+            places = places[left[places] > steps[-1]]
+            found.append([places, hashes[places]])
+        places, hashes = np.unique(np.hstack(found), axis=1)
+        reach = np.zeros(len(places), np.int64)
+        for bits, own_mark in marks.items():
+            reach[_passes(hashes ^ own_mark, sieve)] = 1 << bits
+        places, hashes, reach = places[reach > 0], hashes[reach > 0], reach[reach > 0]
+
         rows = np.searchsorted(offsets, places, "right") - 1
-        opens_passage = starts_run(rows) | (np.diff(places, prepend=0) > 2 * reach)
-        bounds = np.append(np.flatnonzero(opens_passage), len(places))
-        rows = rows[bounds[:-1]]
-        starts = np.maximum(places[bounds[:-1]] - reach, offsets[rows])
-        ends = np.minimum(places[bounds[1:] - 1] + reach, offsets[rows + 1])
-        hits = pa.StructArray.from_arrays([seeds, places - starts[owners_of(bounds)]], ["seed", "place"])
+        starts = np.minimum.accumulate(np.maximum(places - reach, offsets[rows])[::-1])[::-1]
+        ends = np.maximum.accumulate(np.minimum(places + reach, offsets[rows + 1]))
+        bounds = np.append(np.flatnonzero(starts >= np.append(0, ends[:-1])), len(places))
+        rows, starts, ends = rows[bounds[:-1]], starts[bounds[:-1]], ends[bounds[1:] - 1]
+        hits = pa.StructArray.from_arrays([hashes, places - starts[owners_of(bounds)]], ["seed", "place"])
         return {name: batch[name].take(rows) for name in KEY} | {
             "offset": starts - offsets[rows],
             "words": [words[start:end] for start, end in zip(starts, ends)],
@@ -202,16 +262,14 @@ def _passages(texts: DataFrame, sieve: Broadcast, reach: int) -> DataFrame:
 
 
 def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Each item with the part of each passage that lies around the seeds which they share."""
+    """Each item with the part of each passage around the seeds that they share: two at least, or the whole item."""
     hits = lookup(passages.select("passage", F.inline("hits")), seeds, ["seed"], "inner")
-    spans = hits.groupBy("passage", "item").agg(
-        F.count("*").alias("seeds"), F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    with_items = lookup(spans.where(F.col("seeds") >= MIN_SEEDS), items, ["item"], "inner")
+    enough = F.expr("min(seed) != max(seed) OR bool_or(is_whole) AS enough")
+    spans = hits.groupBy("passage", "item").agg(enough, F.min("place").alias("first"), F.max("place").alias("last"))
+    with_items = lookup(spans.where("enough"), items, ["item"], "inner")
     paired = lookup(with_items, passages.drop("hits"), ["passage"], "inner")
-    reach = (MATCH + 1) * F.size("item_words")
-    start = F.greatest(F.col("first") - reach, F.lit(0))
-    around = F.slice("words", (start + 1).cast("int"), (F.col("last") + reach - start).cast("int"))
+    start = F.greatest(F.col("first") - _reach(), F.lit(0))
+    around = F.slice("words", (start + 1).cast("int"), (F.col("last") + _reach() - start).cast("int"))
     return paired.select(
         *KEY, "item", "item_id", "item_words", (F.col("offset") + start).alias("offset"), around.alias("words")
     )
