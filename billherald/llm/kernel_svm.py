@@ -3,7 +3,8 @@
 A clean text has no toxic word and a toxic one has at least one, its *witness* (Andrews, Tsochantaridis and Hofmann,
 "Support Vector Machines for Multiple-Instance Learning", 2002). Training alternates between fitting the machine,
 choosing each toxic text's best witness, and adding the clean words that the machine gets most wrong. Words that the
-counts alone give away are witnesses throughout, so that no insult hides behind a commoner one.
+counts alone give away are witnesses throughout, so that no insult hides behind a commoner one. Each witness is also
+shown with letters inserted, so that the margin leaves room for them.
 
 The kernel is approximated through landmark words (Williams and Seeger's Nyström method, 2001), which makes each fit
 a linear one.
@@ -16,18 +17,20 @@ from typing import NamedTuple
 import numpy as np
 
 from billherald.llm.batches import offsets_of, owners_of
-from billherald.llm.string_kernel import fold_landmarks, kernel_matrix, kernel_sums
+from billherald.llm.string_kernel import LETTERS, fold_landmarks, kernel_matrix, kernel_sums
 from billherald.llm.words import hash_columns, starts_run
 
 LANDMARKS = 384
 # The price of a margin violation against the length of the weight vector.
 PENALTY = 10.0
 
-_FITS = 3
-_CLEAN_WORDS_PER_FIT = 700
+_FITS = 5
+_CLEAN_WORDS_PER_FIT = 1_500
 _EVIDENT_WORDS_PER_TEXT = 5
 # A word is evident if toxic texts use it this many times as often, and no word of its text outdoes it as much again.
 _EVIDENT_RATIO = 3
+# So many copies of witnesses get so many letters each, and together weigh so many times as much as the witnesses.
+_DISGUISES, _INSERTED_LETTERS, _DISGUISE_WEIGHT = 600, 2, 2.0
 _FRAGMENT_SYMBOLS = 6
 _FRAGMENT_CELLS = 1 << 22
 
@@ -75,10 +78,11 @@ def fit_machine(bags: Bags, landmarks: int = LANDMARKS) -> Machine:
         positives = np.flatnonzero(witnessed)
         chosen = _highest(positives, witnessed, landmarks // 2)
         chosen = np.union1d(chosen, _highest(negatives, margins, landmarks - len(chosen)))
-        examples = np.concatenate([positives, negatives])
-        signs = np.where(np.arange(len(examples)) < len(positives), 1.0, -1.0)
         weights = PENALTY * np.sqrt(np.concatenate([witnessed[positives], clean_counts[negatives]]))
-        machine = _fit_on_landmarks(bags.symbols[examples], signs, weights, bags.symbols[chosen])
+        weights = np.append([_DISGUISE_WEIGHT * weights[: len(positives)].sum() / _DISGUISES] * _DISGUISES, weights)
+        examples = np.vstack([_disguised(bags.symbols, witnessed), bags.symbols[positives], bags.symbols[negatives]])
+        signs = np.where(np.arange(len(examples)) < len(examples) - len(negatives), 1.0, -1.0)
+        machine = _fit_on_landmarks(examples, signs, weights, bags.symbols[chosen])
         margins = machine.margins(bags.symbols)
         negatives = np.union1d(negatives, _highest(clean_words, margins, _CLEAN_WORDS_PER_FIT))
     return machine
@@ -94,6 +98,18 @@ def _highest(words: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return words[np.argsort(-values[words], kind="stable")[:count]]
 
 
+def _disguised(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Words drawn by their counts, with random letters inserted where there is room. Every run draws the same."""
+    draw, columns = np.random.default_rng(0), np.arange(symbols.shape[1])
+    words = symbols[draw.choice(len(symbols), _DISGUISES, p=counts / counts.sum())]
+    for _ in range(_INSERTED_LETTERS):
+        place = draw.integers(2, np.maximum(np.count_nonzero(words, axis=1) - 1, 3))[:, None]
+        letter = draw.choice(LETTERS, place.shape).astype(words.dtype)
+        longer = np.select([columns < place, columns == place], [words, letter], np.roll(words, 1, axis=1))
+        words = np.where(words[:, -1:] == 0, longer, words)
+    return words
+
+
 def _suspicion(symbols: np.ndarray, toxic_counts: np.ndarray, clean_counts: np.ndarray) -> np.ndarray:
     """The first guess at witnesses: how far toxic texts outdo clean ones in using some fragment of the word."""
     lengths = np.count_nonzero(symbols, axis=1)

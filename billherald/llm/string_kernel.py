@@ -17,6 +17,7 @@ MAX_CHARACTERS = 20
 
 # Symbol 0 pads, 1 marks the ends and 2 to 27 are a to z. All other characters share the rest by code point.
 _SYMBOLS, _MARK, _FIRST_OTHER = 128, 1, 28
+LETTERS = range(_MARK + 1, _FIRST_OTHER)
 _CELLS_AT_A_TIME = 1 << 16
 
 
@@ -24,8 +25,13 @@ def to_symbols(strings: Sequence[str]) -> np.ndarray:
     """A row of symbols for each string of 1 to ``MAX_CHARACTERS`` characters."""
     code_points = np.array(strings, f"U{MAX_CHARACTERS}").view(np.uint32).reshape(-1, MAX_CHARACTERS)
     alphabet = np.arange(max(ord("z"), code_points.max(initial=0)) + 1) % (_SYMBOLS - _FIRST_OTHER) + _FIRST_OTHER
-    alphabet[0], alphabet[ord("a") : ord("z") + 1] = 0, np.arange(_MARK + 1, _FIRST_OTHER)
-    symbols = np.pad(alphabet.astype(np.uint8)[code_points], [(0, 0), (1, 1)])
+    alphabet[0], alphabet[ord("a") : ord("z") + 1] = 0, LETTERS
+    return with_marks(alphabet.astype(np.uint8)[code_points])
+
+
+def with_marks(characters: np.ndarray) -> np.ndarray:
+    """Put a mark at both ends of each padded row of symbols."""
+    symbols = np.pad(characters, [(0, 0), (1, 1)])
     symbols[:, 0] = _MARK
     symbols[np.arange(len(symbols)), np.count_nonzero(symbols, axis=1)] = _MARK
     return symbols
@@ -61,6 +67,17 @@ def kernel_sums(symbols: np.ndarray, folded: np.ndarray) -> np.ndarray:
     return sums
 
 
+def opening_sums(openings: np.ndarray, folded: np.ndarray) -> np.ndarray:
+    """What the first characters of strings, a row of equally many each, add to their sums before normalizing."""
+    marked = np.pad(openings.T, [(1, 0), (0, 0)], constant_values=_MARK).astype(np.int32, order="C")
+    sums = np.zeros(len(openings), np.float32)
+    for first, second in combinations(range(len(marked) - 1), 2):
+        pairs = (marked[first] * _SYMBOLS + marked[second]) * _SYMBOLS
+        for third in range(second + 1, len(marked)):
+            sums += DECAY ** (third - first - 2) * folded.take(pairs + marked[third])
+    return sums
+
+
 def _features(symbols: np.ndarray) -> list[np.ndarray]:
     """Every occurrence of a subsequence: its string, its number and its normalized weight."""
     parts = [

@@ -3,6 +3,8 @@
 The machine (:mod:`billherald.llm.kernel_svm`) learns from labelled sentences, or from longer texts in which the
 toxic sentence is not marked, and gives every word a margin. A logistic curve turns the margins of a text's worst
 words into its score. Only a bounded sample is fitted on; scoring reads every word and shuffles nothing.
+
+Spaces hide nothing: a word also stands for the windows that start with it (:mod:`billherald.llm.letter_windows`).
 """
 
 from __future__ import annotations
@@ -11,15 +13,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from billherald.llm.batches import as_numpy, map_column, owners_of
+from billherald.llm.batches import map_column
 from billherald.llm.documents import sample_ids, texts_for, texts_of
 from billherald.llm.kernel_svm import Bags, Machine, best_places, fit_machine
-from billherald.llm.string_kernel import MAX_CHARACTERS, to_symbols
-from billherald.llm.words import Words, split_words, starts_run
+from billherald.llm.letter_windows import LetterWindows
 from billherald.operators.skew import lookup
 
 MAX_TEXTS_PER_CLASS = 2_000
@@ -28,13 +28,13 @@ MAX_CHARACTERS_PER_CLASS = 4_000_000
 WORST_WORDS = 3
 
 _FOLDS = 2
-_MIN_SPELLED_OUT_LETTERS = 4
 
 
 class ToxicityModel(NamedTuple):
-    """The machine, if both classes were seen, and the logistic curve's weights for :func:`_text_features`."""
+    """The machine, if both classes were seen, how a window must open, and the weights for :func:`_text_features`."""
 
     machine: Machine | None
+    least_opening: float
     curve: np.ndarray
 
 
@@ -62,35 +62,40 @@ def train_toxicity(
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Fit the machine on all texts, and the curve on margins from machines that have not seen the text."""
-    words = _words(texts)
-    bags = Bags(to_symbols(as_numpy(words.vocabulary)), words.places, words.offsets, toxic)
+    windows = LetterWindows(texts)
+    bags = Bags(windows.symbols, windows.words.places, windows.words.offsets, toxic)
     bags = bags.subset(np.diff(bags.offsets) > 0)
     if bags.toxic.all() or not bags.toxic.any():
-        return ToxicityModel(None, np.empty(0))
-    machine, folds = fit_machine(bags), np.arange(len(bags.toxic)) % _FOLDS
-    features = _text_features(machine.margins(bags.symbols)[bags.places], bags.offsets)
+        return ToxicityModel(None, 0.0, np.empty(0))
+
+    def fit(seen: Bags) -> tuple[Machine, float, np.ndarray]:
+        fitted = fit_machine(seen)
+        opening = windows.least_opening(fitted, ~bags.toxic.repeat(np.diff(bags.offsets)))
+        return fitted, opening, _text_features(windows.best(fitted, opening)[0], bags.offsets)
+
+    (machine, least_opening, features), folds = fit(bags), np.arange(len(bags.toxic)) % _FOLDS
     for fold in range(_FOLDS):
-        seen, unseen = bags.subset(folds != fold), bags.subset(folds == fold)
+        seen = bags.subset(folds != fold)
         if seen.toxic.any() and not seen.toxic.all():
-            margins = fit_machine(seen).margins(bags.symbols)
-            features[folds == fold] = _text_features(margins[unseen.places], unseen.offsets)
-    return ToxicityModel(machine, _fit_curve(features, bags.toxic))
+            features[folds == fold] = fit(seen)[2][folds == fold]
+    return ToxicityModel(machine, least_opening, _fit_curve(features, bags.toxic))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, and the ``worst_word`` if any is on the toxic side.
 
     The score is the chance of a toxic text if both classes were equally common. A text without letters or digits,
-    or a null one, scores 0. The broadcast model has a fixed size of 8 MB.
+    or a null one, scores 0. Of equally bad words the first is given, without the spaces and signs in it. The broadcast
+    model has a fixed size of 8 MB.
 
     Rows with a null or repeated id, repeated rows and very long texts are handled like any other. Further columns
     are ignored, and an empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model.machine and tuple(model.machine))
-    curve = model.curve
+    calibration = model[1:]
 
     def score_batch(texts: pa.Array) -> dict:
-        return score_texts(texts, ToxicityModel(shared.value and Machine(*shared.value), curve))
+        return score_texts(texts, ToxicityModel(shared.value and Machine(*shared.value), *calibration))
 
     return map_column(texts_of(documents), "text", score_batch, "score double, worst_word string")
 
@@ -99,43 +104,15 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> dict[str, np.ndarray]:
     """The ``score`` and ``worst_word`` of each text of a batch."""
     scores, worst_words = np.zeros(len(texts)), np.full(len(texts), None)
     if model.machine:
-        words = _words(texts)
-        spellings, worded, offsets = as_numpy(words.vocabulary), np.diff(words.offsets) > 0, np.unique(words.offsets)
-        margins = model.machine.margins(to_symbols(spellings))[words.places]
+        windows = LetterWindows(texts)
+        worded, offsets = np.diff(windows.words.offsets) > 0, np.unique(windows.words.offsets)
+        margins, n_words = windows.best(model.machine, model.least_opening)
         worst = best_places(margins, offsets)
-        worst_words[worded] = np.where(margins[worst] > 0, spellings[words.places[worst]], None)
+        worst_words[worded] = [windows.spell(place, n_words[place]) if margins[place] > 0 else None for place in worst]
         scores[worded] = _logistic(_text_features(margins, offsets) @ model.curve)
     return {"score": scores, "worst_word": worst_words}
 
 
-def _words(texts: pa.Array) -> Words:
-    """Lower-case words without the signs in and around them. Long ones become overlapping pieces."""
-    chunks = split_words(texts)
-    spellings = pc.replace_substring_regex(pc.utf8_lower(chunks.vocabulary), r"[^\pL\pN]+", "")
-    too_long = pc.greater(pc.utf8_length(spellings), MAX_CHARACTERS)
-    pieces = [" ".join(_pieces(word).values()) for word in as_numpy(spellings.filter(too_long))]
-    return _join_spelled_out(chunks.respelled(pc.replace_with_mask(spellings, too_long, pa.array(pieces, texts.type))))
-
-
-def _pieces(word: str) -> dict[int, str]:
-    """Overlapping pieces that the kernel can read, by where they start. A short word is its own only piece."""
-    step = MAX_CHARACTERS // 2
-    return {start: word[start : start + MAX_CHARACTERS] for start in range(0, max(len(word) - step, 1), step)}
-
-
-def _join_spelled_out(words: Words) -> Words:
-    """Put the word that a run of single letters spells, or each of its pieces, in the place of its first letter."""
-    is_letter = (as_numpy(pc.utf8_length(words.vocabulary)) == 1)[words.places]
-    bounds = np.append(np.flatnonzero(starts_run(is_letter) | starts_run(owners_of(words.offsets))), len(is_letter))
-    lengths = np.diff(bounds)
-    runs = np.flatnonzero(is_letter[bounds[:-1]] & (lengths >= _MIN_SPELLED_OUT_LETTERS))
-    joined = ["".join(as_numpy(words.vocabulary.take(words.places[bounds[run] : bounds[run + 1]]))) for run in runs]
-    pieces = {bounds[run] + start: piece for run, word in zip(runs, joined) for start, piece in _pieces(word).items()}
-    places, added = words.places.copy(), pa.array(list(pieces.values()), words.vocabulary.type)
-    places[list(pieces)] = len(words.vocabulary) + np.arange(len(pieces))
-    return Words(pa.concat_arrays([words.vocabulary, added]), places, words.offsets)
-
-
 def _text_features(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: a constant, the logarithm of its length, and how far its worst words are past the clean margin."""
     excess = np.clip(margins + 1, 0, 2)

@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billherald.llm.documents import read_table
+from billherald.llm.letter_windows import JOINING_COST, LetterWindows
 from billherald.llm.queries import TOXIC_FROM, toxicity_scores
 from billherald.llm.string_kernel import DECAY, fold_landmarks, kernel_matrix, kernel_sums, to_symbols
 from billherald.llm.toxicity import score_toxicity, train_toxicity
@@ -70,10 +73,35 @@ def test_a_long_run_of_spaced_letters_is_judged_like_the_word_that_it_spells(spa
         score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
         for texts in (map(" ".join, runs), runs)
     )
-    assert [row.score >= TOXIC_FROM for row in spaced[:3]] == [True, True, False]
+    assert [row.score >= TOXIC_FROM for row in spaced] == [True, True, False, True, True]
     assert [row.worst_word for row in spaced] == [row.worst_word for row in written]
-    # Single letters count towards a text's length, which moves its score a little.
-    assert [row.score for row in spaced] == pytest.approx([row.score for row in written], abs=0.02)
+    assert [row.score for row in spaced] == pytest.approx([row.score for row in written])
+
+
+def test_an_insult_is_found_wherever_it_lies_in_a_long_word_or_is_cut_by_spaces(spark, model):
+    filler = "".join(prose("filler", 30))
+    texts = [f"{filler[:place]}numbskull{filler[place:]}" for place in range(25)]
+    texts += [sentence(cut, f"{'numbskull'[:cut]} {'numbskull'[cut:]}") for cut in range(1, 9)]
+    assert score_toxicity(documents(spark, list(enumerate(texts))), model).where(f"score < {TOXIC_FROM}").isEmpty()
+
+
+def test_windows_equal_scoring_every_run_of_words(model):
+    texts = [sentence(seed, "nit wit").rstrip(".").split() for seed in range(20)] + [list("blockhead" * 3), []]
+    runs = [accumulate(words[first:]) for words in texts for first in range(len(words))]
+    margins = (model.machine.margins(to_symbols([run for run in own if len(run) <= 20])) for own in runs)
+    expected = np.array([max([own[0], *own[1:] - JOINING_COST]) for own in margins])
+    windows = LetterWindows(pa.array(map(" ".join, texts)))
+    assert windows.best(model.machine, -np.inf)[0] == pytest.approx(expected, abs=1e-5)
+    # Screening may skip a window that starts a word early, but must leave each text its worst one.
+    screened, starts = windows.best(model.machine, model.least_opening)[0], windows.words.offsets[:-2]
+    assert np.maximum.reduceat(screened, starts) == pytest.approx(np.maximum.reduceat(expected, starts), abs=1e-5)
+
+
+def test_of_equally_bad_words_the_first_is_given(spark, model):
+    # The last characters lie a hundred code points apart, so the kernel reads them as one symbol.
+    one, other = "nitwit\u4e00", "nitwit\u4e64"
+    rows = score_toxicity(documents(spark, [(1, f"{one} {other}"), (2, f"{other} {one}")]), model)
+    assert dict(rows.select("doc_id", "worst_word").collect()) == {1: one, 2: other}
 
 
 def test_odd_rows_get_low_scores_and_an_empty_table_none(spark, model):
@@ -94,3 +122,24 @@ def test_held_out_accuracy_on_the_sample_table(spark, data_root):
     held_out = toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     counts = Counter(held_out.select("toxic", "predicted").collect())
     assert counts[1, 1] >= 0.9 * (counts[1, 1] + counts[1, 0]) and counts[1, 1] >= 0.9 * (counts[1, 1] + counts[0, 1])
+
+
+def test_held_out_recall_when_the_insults_of_the_sample_table_are_disguised(spark, data_root):
+    table, marks = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    held_out, draw = "crc32(string(doc_id)) % 3 = 1", random.Random(1)
+    trained = train_toxicity(table, marks.where(f"NOT {held_out}"))
+    texts = sorted(row.text.lower() for row in table.join(marks.where(f"{held_out} AND toxic = 1"), "doc_id").collect())
+    words = sorted({word for text in texts for word in re.findall(r"\w+", text) if 1 < len(word) <= 20})
+    insults = {word for word, margin in zip(words, trained.machine.margins(to_symbols(words))) if margin > 0}
+
+    def recall(alphabet, count):
+        def disguised(match):
+            word = match[0]
+            for character in draw.choices(alphabet, k=count * (word in insults)):
+                word = word[: (place := draw.randrange(1, len(word)))] + character + word[place:]
+            return word
+
+        rows = documents(spark, [(number, re.sub(r"\w+", disguised, text)) for number, text in enumerate(texts)])
+        return score_toxicity(rows, trained).where(f"score >= {TOXIC_FROM}").count() / len(texts)
+
+    assert recall(" ", 1) >= 0.88 and recall("abcdefghijklmnopqrstuvwxyz", 2) >= 0.8
