@@ -1,18 +1,23 @@
 """The tree of the beginnings that conversations share, and what storing or encoding each only once would save.
 
-Every turn gets an id of 16 bytes, and a conversation's key is its ids in a row, so no text is shuffled. The keys are
+Every turn gets an id of 16 bytes, and a key is a conversation's ids in a row, so no text is shuffled. The keys are
 sorted and cut into *stretches* of bounded size, each of which becomes an adaptive radix tree. A common first turn, or
 a conversation with countless copies, is thus spread over many tasks.
 
 The members of a node are neighbours in that order. So only the nodes above a stretch's first and last key, its *rim*,
 can reach into another stretch. Those few are added up afterwards; all others are final when they are written.
+
+A very long conversation is cut into *chapters* with a key each. Such a key starts with the id of the node at which the
+chapter begins, so the chapters that begin at one node form a trie of their own. Those tries are measured first, and
+their totals are handed up along their least member.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,18 +28,22 @@ from pyspark.sql import functions as F
 from billherald.llm.batches import Record, map_records
 from billherald.llm.documents import whole_text
 from billherald.llm.radix_tree import RadixTree
-from billherald.operators.skew import lookup
-from billherald.session import materialize
+from billherald.operators.skew import lookup, running
+from billherald.session import materialize, scratch_scope
 
-# A turn's id is a big-endian number: the start of the SHA-256 of its role and text, then its size.
+# A turn's id is a big-endian number: a digest of its place, role and text, then its size. A node's id is the
+# exclusive or of the digests on its path.
 DIGEST_BYTES, SIZE_BYTES = 12, 4
 TURN_ID_BYTES = DIGEST_BYTES + SIZE_BYTES
 
-STRETCH_TURNS = 100_000
+STRETCH_TURNS, CHAPTER_TURNS = 100_000, 1024
 
-_COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+# Spark holds a digest as two numbers.
+_HALVES = ("upper", "lower")
+_COUNTS = ("n_convs", "n_children", "n_leaves", "saved_tokens", "later_children")
+_SEQUEL = ("later_children", "later_leaves", "later_tokens")
 _PIECE = f"""
-    node binary, parent binary, depth long, size long, conv_id long, parent_conv_id long,
+    node binary, parent binary, chapter long, depth long, size long, conv_id long, parent_conv_id long,
     {", ".join(f"{name} long" for name in _COUNTS)}, ending array<long>, rim_of long
 """
 
@@ -56,33 +65,37 @@ class PrefixTrie(NamedTuple):
 
 
 def build_trie(
-    turns: DataFrame, conv_ids: DataFrame | None = None, size: Column | None = None, stretch_turns: int = STRETCH_TURNS
+    turns: DataFrame,
+    conv_ids: DataFrame | None = None,
+    size: Column | None = None,
+    stretch_turns: int = STRETCH_TURNS,
+    chapter_turns: int = CHAPTER_TURNS,
 ) -> PrefixTrie:
-    """The trie of the conversations in ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
+    """The trie of the conversations in ``turns``, which has ``conv_id``, the number ``turn``, ``role`` and ``text``.
 
     ``conv_ids`` may name further conversations, which have no turns and end at the root. ``size`` measures a turn,
-    for instance by a column of token counts; by default it is the text's bytes in UTF-8. ``stretch_turns`` bounds
-    the memory of a task and changes no result. One conversation is never cut, and takes 16 bytes a turn.
+    for instance by a column of token counts; by default it is the text's bytes in UTF-8. The two lengths bound the
+    memory of a task and change no result.
 
     A null role or text is an empty one, and texts of any length count whole. A null turn number comes first. Rows
-    with the same number, repeated rows too, are separate turns in the order of their ids. Rows without a ``conv_id``
-    belong to no conversation. Further columns are ignored, and without any conversation there is not even a root.
+    with the same number, repeated rows too, are separate turns in the order of their hashes. Rows without a
+    ``conv_id`` belong to no conversation. Further columns are ignored, and without any conversation there is not
+    even a root.
     """
-
-    def describe(conversations: Iterator[Record]) -> Iterator[Record]:
-        for number, tree in enumerate(_stretches(conversations, stretch_turns)):
-            yield from _pieces(tree, TaskContext.get().partitionId() << 32 | number)
-
-    keys = _keys(turns, conv_ids, F.octet_length(whole_text()) if size is None else size)
-    in_order = keys.repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id")
-    pieces = materialize(map_records(in_order, describe, _PIECE), "trie-pieces")
-
-    rim = _joined_rims(pieces.where("rim_of IS NOT NULL"))
-    inner = pieces.where("rim_of IS NULL").drop("ending", "rim_of")
-    below_rim = rim.unionByName(inner.where("parent_conv_id IS NULL").drop("parent_conv_id"))
-    attached = lookup(below_rim, rim.selectExpr("node AS parent", "conv_id AS parent_conv_id"), ["parent"])
-    endings = pieces.where("size(ending) > 0").selectExpr("node", "ending AS conv_ids")
-    return PrefixTrie(inner.where("parent_conv_id IS NOT NULL").unionByName(attached), endings)
+    pieces_of = partial(_pieces_of, stretch_turns=stretch_turns, chapter_turns=chapter_turns)
+    with scratch_scope(turns.sparkSession) as keep:
+        placed = _placed(turns, conv_ids, F.octet_length(whole_text()) if size is None else size)
+        chapters = materialize(_chapters(placed, chapter_turns), "chapters")
+        keys = chapters.withColumns(dict.fromkeys(_SEQUEL, F.lit(0)))
+        if not (later := keys.where("chapter > 0")).isEmpty():
+            sequels = _sequels(later, _nodes(materialize(pieces_of(later), "later-pieces")))
+            keys = chapters.join(sequels, ["conv_id", "chapter"], "left").fillna(0)
+        pieces = keep(pieces_of(keys), "trie-pieces")
+    # The root of a later chapter is also the last node of the chapter before.
+    once_each = _nodes(pieces).where("chapter = 0 OR parent IS NOT NULL")
+    depth, n_children = F.expr(f"chapter * {chapter_turns} + depth"), F.expr("n_children + later_children")
+    nodes = once_each.withColumns({"depth": depth, "n_children": n_children}).drop("chapter", "later_children")
+    return PrefixTrie(nodes, pieces.where("size(ending) > 0").selectExpr("node", "ending AS conv_ids"))
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
@@ -104,23 +117,64 @@ def with_ending_digests(trie: PrefixTrie) -> DataFrame:
     return trie.nodes.join(digests, "node", "left").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _keys(turns: DataFrame, conv_ids: DataFrame | None, size: Column) -> DataFrame:
+def _placed(turns: DataFrame, conv_ids: DataFrame | None, size: Column) -> DataFrame:
+    """Each turn's ``content`` hash, ``size`` and ``place`` from 1. One more place marks a conversation's end."""
     role, conv_id = whole_text("role"), F.col("conv_id").cast("long")
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256)
-    size_digits = F.lpad(F.hex(F.greatest(size.cast("int"), F.lit(0))), 2 * SIZE_BYTES, "0")
-    turn_id = F.unhex(F.concat(F.substring(digest, 1, 2 * DIGEST_BYTES), size_digits))
-    steps = turns.select(conv_id, F.struct("turn", turn_id.alias("id")).alias("step"))
-    if conv_ids is not None:
-        steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    key = F.expr("unhex(concat_ws('', transform(sort_array(collect_list(step)), step -> hex(step.id)))) AS key")
-    return steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(key)
+    content = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length(role), role, whole_text()), 256), 1, 32))
+    measures = (content.alias("content"), F.greatest(size.cast("int"), F.lit(0)).alias("size"))
+    steps = materialize(turns.select(conv_id, F.col("turn").cast("long"), *measures), "turn-hashes")
+    named = steps.select("conv_id") if conv_ids is None else steps.select("conv_id").union(conv_ids.select(conv_id))
+    rows = steps.unionByName(named.distinct(), allowMissingColumns=True).where("conv_id IS NOT NULL")
+    counted = rows.withColumns({"is_end": F.isnull("content"), "place": F.lit(1)})
+    by_number = F.struct("is_end", F.expr(f"turn div {CHAPTER_TURNS}"))
+    return running(counted, ["conv_id"], ["is_end", "turn", "content", "size"], {"place": F.sum}, slice_of=by_number)
+
+
+def _chapters(placed: DataFrame, chapter_turns: int) -> DataFrame:
+    """Each ``chapter`` with its ``key``. Only a conversation's last one is not full, and it may be empty."""
+
+    def symbol(number: str) -> Column:
+        digits = [*((half, DIGEST_BYTES) for half in _HALVES), (number, 2 * SIZE_BYTES)]
+        return F.concat(*(F.lpad(F.hex(name), length, "0") for name, length in digits))
+
+    digest = F.sha2(F.concat("content", F.col("place").cast("string").cast("binary")), 256)
+    halves = {
+        half: F.conv(F.substring(digest, 1 + index * DIGEST_BYTES, DIGEST_BYTES), 16, 10).cast("long")
+        for index, half in enumerate(_HALVES)
+    }
+    by_chapter = placed.withColumns(halves).groupBy("conv_id", F.expr(f"(place - 1) div {chapter_turns} AS chapter"))
+    in_order = F.concat_ws("", F.sort_array(F.collect_list(F.struct("place", symbol("size").alias("id"))))["id"])
+    together = (F.coalesce(F.bit_xor(half), F.lit(0)).alias(half) for half in _HALVES)
+    chapters = by_chapter.agg(F.unhex(in_order).alias("ids"), *together)
+    so_far = Window.partitionBy("conv_id").orderBy("chapter")
+    anchored = chapters.withColumns({half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(half)) for half in _HALVES})
+    return anchored.select("conv_id", "chapter", F.concat(F.unhex(symbol("chapter")), "ids").alias("key"))
+
+
+def _sequels(later_chapters: DataFrame, later_nodes: DataFrame) -> DataFrame:
+    """For the chapter before each later one, the totals of the tries below it whose least member it belongs to."""
+    key = ["conv_id", "chapter"]
+    owned = later_chapters.select(key).join(later_nodes.where("parent IS NULL"), key, "left")
+    from_here_on = Window.partitionBy("conv_id").orderBy(F.desc("chapter"))
+    # The node at which a trie begins already counts as one leaf of the chapter before.
+    totals = (F.col("n_children"), *(F.sum(F.expr(own)).over(from_here_on) for own in ("n_leaves - 1", "saved_tokens")))
+    return owned.select("conv_id", F.expr("chapter - 1 AS chapter"), *totals).toDF(*key, *_SEQUEL)
+
+
+def _pieces_of(keys: DataFrame, stretch_turns: int, chapter_turns: int) -> DataFrame:
+    def describe(chapters: Iterator[Record]) -> Iterator[Record]:
+        for number, tree in enumerate(_stretches(chapters, stretch_turns)):
+            yield from _pieces(tree, TaskContext.get().partitionId() << 32 | number, chapter_turns)
+
+    in_order = keys.repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id")
+    return map_records(in_order, describe, _PIECE)
 
 
-def _stretches(conversations: Iterable[Record], stretch_turns: int) -> Iterator[RadixTree]:
+def _stretches(chapters: Iterable[Record], stretch_turns: int) -> Iterator[RadixTree]:
     tree, filled = RadixTree(), 0
-    for conversation in conversations:
-        tree.insert(conversation["key"], conversation["conv_id"])
-        filled += 1 + len(conversation["key"]) // TURN_ID_BYTES
+    for chapter in chapters:
+        tree.insert(key := chapter.pop("key"), chapter)
+        filled += len(key) // TURN_ID_BYTES
         if filled >= stretch_turns:
             yield tree
             tree, filled = RadixTree(), 0
@@ -128,41 +182,64 @@ def _stretches(conversations: Iterable[Record], stretch_turns: int) -> Iterator[
         yield tree
 
 
-def _pieces(tree: RadixTree, stretch: int) -> list[Record]:
+def _pieces(tree: RadixTree, stretch: int, chapter_turns: int) -> list[Record]:
     """The nodes as one stretch sees them. Those on its rim are marked, and their children's parent is left open."""
     pieces, parents, path, before_first_key = [], [], [], True
-    for depth, turn_id, ending in tree.aligned_prefixes(TURN_ID_BYTES):
-        del path[depth:]
-        parent_node = path[-1]["node"] if path else None
-        piece = dict.fromkeys(_COUNTS, 0) | {
-            "node": hashlib.blake2b((parent_node or b"") + turn_id, digest_size=TURN_ID_BYTES).digest(),
-            "parent": parent_node,
-            "depth": depth,
-            "size": int.from_bytes(turn_id[DIGEST_BYTES:]),
-            "conv_id": min(ending, default=float("inf")),
-            "n_convs": len(ending),
-            "ending": ending,
+    for symbols, symbol, chapters in islice(tree.aligned_prefixes(TURN_ID_BYTES), 1, None):
+        del path[symbols - 1 :]
+        parent = path[-1] if path else None
+        own_ids = [chapter["conv_id"] for chapter in chapters]
+        later_children, later_leaves, later_tokens = (sum(map(itemgetter(name), chapters)) for name in _SEQUEL)
+        piece = _position(parent, symbol) | {
+            "conv_id": min(own_ids, default=float("inf")),
+            "n_convs": len(own_ids),
+            "n_children": 0,
+            "n_leaves": later_leaves,
+            "saved_tokens": later_tokens,
+            "later_children": later_children,
+            "ending": own_ids if len(path) < chapter_turns else [],
             "rim_of": stretch if before_first_key else None,
         }
-        before_first_key = before_first_key and not ending
-        parents += path[-1:]
+        before_first_key = before_first_key and not chapters
         pieces.append(piece)
+        parents.append(parent)
         path.append(piece)
     for piece in path:
         piece["rim_of"] = stretch
+    _add_up_subtrees(pieces, parents)
+    for piece, parent in zip(pieces, parents):
+        piece["parent_conv_id"] = parent["conv_id"] if parent and parent["rim_of"] is None else None
+    return pieces
+
+
+def _position(parent: Record | None, symbol: bytes) -> Record:
+    """A key's first symbol names its chapter and the node at which that begins. All others are turn ids."""
+    digest, number = symbol[:DIGEST_BYTES], int.from_bytes(symbol[DIGEST_BYTES:])
+    if not parent:
+        return dict(node=digest, parent=None, chapter=number, depth=0, size=0)
+    node = (int.from_bytes(parent["node"]) ^ int.from_bytes(digest)).to_bytes(DIGEST_BYTES)
+    return dict(node=node, parent=parent["node"], chapter=parent["chapter"], depth=parent["depth"] + 1, size=number)
 
-    edges = list(zip(pieces[1:], parents))
-    pieces[0]["n_leaves"] = int(not edges)
-    for piece, parent in reversed(edges):
+
+def _add_up_subtrees(pieces: list[Record], parents: list[Record | None]) -> None:
+    """Parents come before their children, so going backwards finishes every piece before it is added to its parent."""
+    for piece, parent in zip(reversed(pieces), reversed(parents)):
         piece["n_leaves"] += not piece["n_children"]
         piece["saved_tokens"] += (piece["n_convs"] - 1) * piece["size"]
-        parent["conv_id"] = min(parent["conv_id"], piece["conv_id"])
-        parent["n_children"] += 1
-        for name in ("n_convs", "n_leaves", "saved_tokens"):
-            parent[name] += piece[name]
-    for piece, parent in edges:
-        piece["parent_conv_id"] = parent["conv_id"] if parent["rim_of"] is None else None
-    return pieces
+        if parent:
+            parent["conv_id"] = min(parent["conv_id"], piece["conv_id"])
+            parent["n_children"] += 1
+            for name in ("n_convs", "n_leaves", "saved_tokens"):
+                parent[name] += piece[name]
+
+
+def _nodes(pieces: DataFrame) -> DataFrame:
+    """One row per node and chapter, each with its parent's least member."""
+    rim = _joined_rims(pieces.where("rim_of IS NOT NULL"))
+    inner = pieces.where("rim_of IS NULL").drop("ending", "rim_of")
+    below_rim = rim.unionByName(inner.where("parent_conv_id IS NULL").drop("parent_conv_id"))
+    parents = rim.selectExpr("node AS parent", "chapter", "conv_id AS parent_conv_id")
+    return inner.where("parent_conv_id IS NOT NULL").unionByName(lookup(below_rim, parents, ["parent", "chapter"]))
 
 
 def _joined_rims(pieces: DataFrame) -> DataFrame:
@@ -171,11 +248,10 @@ def _joined_rims(pieces: DataFrame) -> DataFrame:
     So the later stretch takes back the seam's edges, and its end if that was a leaf before, and its first member
     saves the seam's turns too. A node has at most one piece per stretch, so these windows are small.
     """
-    children_before = F.lag("n_children").over(Window.partitionBy("node").orderBy("rim_of"))
+    children_before = F.lag("n_children").over(Window.partitionBy("node", "chapter").orderBy("rim_of"))
     on_seam = F.col("children_before").isNotNull()
     rest_of_seam = Window.partitionBy("rim_of", on_seam).orderBy(F.desc("depth"))
     corrections = {
-        "n_convs": F.lit(0),
         "n_children": -(F.row_number().over(rest_of_seam) > 1).cast("long"),
         "n_leaves": -(F.first("children_before").over(rest_of_seam) == 0).cast("long"),
         "saved_tokens": F.sum("size").over(rest_of_seam),
@@ -184,4 +260,4 @@ def _joined_rims(pieces: DataFrame) -> DataFrame:
         {name: F.col(name) + F.when(on_seam, change).otherwise(0) for name, change in corrections.items()}
     )
     sums = (F.sum(name).alias(name) for name in _COUNTS)
-    return corrected.groupBy("node", "parent", "depth", "size").agg(F.min("conv_id").alias("conv_id"), *sums)
+    return corrected.groupBy("node", "parent", "chapter", "depth", "size").agg(F.min("conv_id").alias("conv_id"), *sums)

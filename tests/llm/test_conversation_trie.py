@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from billherald.llm.conversation_trie import STRETCH_TURNS, build_trie, with_ending_digests
+from billherald.llm.conversation_trie import CHAPTER_TURNS, STRETCH_TURNS, build_trie, with_ending_digests
 from billherald.llm.radix_tree import Layout4, Layout16, Layout48, Layout256, RadixTree
 from tests.support import frame, session_settings
 
@@ -72,13 +72,19 @@ def test_only_whole_symbols_give_prefixes(keys):
     assert [(depth, symbol, list(values)) for depth, symbol, values in tree.aligned_prefixes(3)] == expected
 
 
-@pytest.mark.parametrize("stretch_turns", [1, 17, STRETCH_TURNS])
-def test_the_trie_is_the_same_however_the_keys_are_cut(spark, stretch_turns):
+@pytest.mark.parametrize(
+    ("stretch_turns", "chapter_turns"), [(1, CHAPTER_TURNS), (1, 1), (17, 3), (STRETCH_TURNS, CHAPTER_TURNS)]
+)
+def test_the_trie_is_the_same_however_the_keys_are_cut(spark, stretch_turns, chapter_turns):
     draw, turns = random.Random(2), [("user", "hi"), ("assistant", "hi"), ("user", "héllo 😀"), ("use", "rhi")]
     conversations = {conv_id: draw.choices(turns, [5, 2, 1, 1], k=draw.randrange(8)) for conv_id in range(-20, 280)}
     conversations |= dict.fromkeys(range(950, 1100), turns[:3])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert described(trie_of(spark, conversations, stretch_turns=stretch_turns)) == by_brute_force(conversations)
+        trie = trie_of(spark, conversations, stretch_turns=stretch_turns, chapter_turns=chapter_turns)
+    assert described(trie) == by_brute_force(conversations)
+    nodes = {row.node: row for row in trie.nodes.collect()}
+    links = [(row, nodes[row.parent]) for row in nodes.values() if row.depth]
+    assert all((row.parent_conv_id, row.depth - 1) == (parent.conv_id, parent.depth) for row, parent in links)
 
 
 def test_odd_rows(spark):
@@ -108,7 +114,7 @@ def test_empty_tables(spark, conversations):
     assert described(trie_of(spark, conversations)) == by_brute_force(conversations)
 
 
-def test_copies_of_one_conversation_are_spread_and_a_long_one_needs_no_recursion(spark):
+def test_copies_of_one_conversation_and_a_very_long_one_are_spread_over_stretches(spark):
     copies = spark.range(60_000).selectExpr("id DIV 2 AS conv_id", "id % 2 AS turn", "'user' AS role", "'same' AS text")
     long_one = spark.range(20_000).selectExpr("-1L AS conv_id", "id AS turn", "'user' AS role", "'same' AS text")
     trie = build_trie(copies.union(long_one), size=F.lit(10), stretch_turns=3_000)
