@@ -31,6 +31,8 @@ MIN_PERCENT = 80
 BANDS, BINS_PER_BAND = 48, 6
 
 _DIFFERENCE = ("hub", "shingle")
+# A node's differences are also summarized in a bitmap of these words.
+_BITMAP = [f"bits_{number}" for number in range(8)]
 
 
 def group_near_duplicates(
@@ -74,7 +76,8 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **settings: int) -> DataFrame:
     """One row, with all of its columns, for each group of :func:`group_near_duplicates`.
 
-    Of rows with the same id and text, the one whose other columns have the least hash stays.
+    Of rows with the same id and text, the one whose other columns have the least hash stays. Null and empty texts
+    are linked with nothing, long ones are read whole, other columns may have any names, and an empty table stays so.
     """
     copies = group_near_duplicates(documents, **settings).where("NOT is_representative")
     keyed = documents.select(F.struct(*key_of(documents)).alias("key"), F.struct("*").alias("document"))
@@ -171,8 +174,12 @@ def _prefixes(spokes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     # Only a difference that several groups have can be common to a link between groups.
     bridges = F.expr("min(group) != max(group) AS bridges")
     holders = held.groupBy(*_DIFFERENCE).agg(F.count("*").alias("holders"), bridges).where("bridges").drop("bridges")
-    left = F.row_number().over(Window.partitionBy("hub", "node").orderBy(F.desc("holders"), F.desc("shingle")))
-    ranked = lookup(held, holders, _DIFFERENCE, "inner").withColumn("left", left.cast("long"))
+    of_node, bit = Window.partitionBy("hub", "node"), F.expr("shiftleft(1L, int(shingle & 63))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_BITMAP)))
+    measures = {name: F.bit_or(F.when(word == n, bit).otherwise(0)).over(of_node) for n, name in enumerate(_BITMAP)}
+    measures["n_differences"] = F.count("*").over(of_node)
+    measures["left"] = F.row_number().over(of_node.orderBy(F.desc("holders"), F.desc("shingle"))).cast("long")
+    ranked = lookup(held, holders, _DIFFERENCE, "inner").withColumns(measures)
     roles = {
         "nearer": (100 + min_percent) * F.col("left") >= F.expr("cost + greatest(excess, 1)"),
         "farther": F.expr("excess > 0 AND 100 * left >= excess"),
@@ -181,7 +188,11 @@ def _prefixes(spokes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
 
 
 def _pairs_across_groups(prefixes: DataFrame, min_percent: int) -> DataFrame:
-    """Nodes of different groups that share a difference early enough. Nodes of one group are never paired."""
+    """Nodes of different groups that share a difference early enough. Nodes of one group are never paired.
+
+    Every bit in which two bitmaps differ stands for a difference that only one of the nodes has (Sandes and others,
+    "Bitmap Filter", 2020). That rules out most pairs inside the join, before they are shuffled or meet their sets.
+    """
     # Differences with the same nodes give the same pairs, and the rarest of them passes every test that the others do.
     companies = prefixes.groupBy(*_DIFFERENCE, "holders").agg(
         F.bit_xor(F.xxhash64("node")).alias("company"), F.expr("any(nearer) AND any(farther) AS gives_pairs")
@@ -190,13 +201,14 @@ def _pairs_across_groups(prefixes: DataFrame, min_percent: int) -> DataFrame:
     needed = companies.where("gives_pairs").groupBy("hub", "company").agg(rarest)
     kept = lookup(prefixes, needed.select(*_DIFFERENCE), _DIFFERENCE, "left_semi")
 
-    others = kept.where("farther").selectExpr(
-        *_DIFFERENCE, "group AS other_group", "node AS other", "excess AS other_excess", "left AS other_left"
-    )
+    renamed = (f"{name} AS other_{name}" for name in ("group", "excess", "left", "n_differences", *_BITMAP))
+    others = kept.where("farther").selectExpr(*_DIFFERENCE, "node AS other", *renamed)
     other_groups = others.select(*_DIFFERENCE, "other_group").distinct()
     probes = lookup(kept.where("nearer"), other_groups, _DIFFERENCE, "inner").where("group != other_group")
     paired = lookup(probes, others, [*_DIFFERENCE, "other_group"], "inner").where("excess <= other_excess")
-    possible = paired.where((100 + min_percent) * F.least("left", "other_left") >= F.expr("cost + other_excess"))
+    unshared = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
+    most_common = F.expr(f"least(left, other_left, (n_differences + other_n_differences - ({unshared})) div 2)")
+    possible = paired.where((100 + min_percent) * most_common >= F.expr("cost + other_excess"))
     return possible.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
 
 

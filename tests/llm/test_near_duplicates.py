@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from billherald.llm import near_duplicates
 from billherald.llm.minhash import signatures
 from billherald.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD, assert_are_documents, documents, prose, words_of
@@ -62,6 +64,21 @@ def test_groups_equal_those_of_all_pairs(spark, bins_per_band):
     assert Counter(groups.select("doc_id", "n_shingles", "component_id").collect()) == all_pairs(rows, 4)
 
 
+def test_copies_that_draw_on_few_edits_are_grouped_by_five_words_with_few_confirmations(spark):
+    def noting_pairs(pairs, *others):
+        confirmed.append(pairs.count())
+        return confirm(pairs, *others)
+
+    original, draw, confirm, confirmed = prose("original", 200), random.Random(3), near_duplicates._confirm, []
+    choices = (draw.sample(range(5, 195, 5), 6) for _ in range(1_000))
+    texts = (" ".join(f"x{place}" if place in own else word for place, word in enumerate(original)) for own in choices)
+    rows = list(enumerate(texts))
+    with patch.object(near_duplicates, "_confirm", noting_pairs):
+        groups = group_near_duplicates(documents(spark, rows))
+    assert Counter(groups.select("doc_id", "n_shingles", "component_id").collect()) == all_pairs(rows, 5)
+    assert sum(confirmed) <= 48 * len(rows), confirmed
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     original = prose("original", 200)
     copies = [(7, " ".join(original)), (3, " ".join(edited(original, 1, 2))), (None, " ".join(original))]
