@@ -76,6 +76,24 @@ def first_difference(tree: Column, other: Column) -> Column:
     return _with(paragraphs, lambda pair: F.coalesce(pair["left"]["number"], pair["right"]["number"]))
 
 
+def compare_versions(documents: DataFrame, *versions: str) -> DataFrame:
+    """Add the ``fingerprint`` of each row's ``text``, and compare it with the texts in some further columns.
+
+    For a column ``v`` that adds ``v_fingerprint``, ``v_likeness`` and ``v_first_difference``, replacing any columns of
+    those names. A null text is an empty one, texts of any length are read whole, and every row gives one row.
+    """
+    trees = {name: f"_{name}_tree" for name in ("text", *versions)}
+    own = F.col(trees["text"])
+    added = {"fingerprint": own["hash"]}
+    for name in versions:
+        other = F.col(trees[name])
+        added[f"{name}_fingerprint"] = other["hash"]
+        added[f"{name}_likeness"] = likeness(own, other)
+        added[f"{name}_first_difference"] = first_difference(own, other)
+    grown = documents.withColumns({tree: merkle_tree(name) for name, tree in trees.items()})
+    return grown.withColumns(added).drop(*trees.values())
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """The paragraphs by which two results of :func:`fingerprint` differ. The texts are not needed.
 

@@ -6,7 +6,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from billherald.llm.fingerprints import fingerprint, first_difference, likeness, locate_edits, merkle_tree
+from billherald.llm.fingerprints import (
+    compare_versions,
+    fingerprint,
+    first_difference,
+    likeness,
+    locate_edits,
+    merkle_tree,
+)
 from tests.llm.corpus import ODD, documents, prose
 from tests.support import frame, physical_plan
 
@@ -14,17 +21,21 @@ LINES = [f"{' '.join(prose(number, 6))}. Line {number}!\n" for number in range(6
 TEXT = "".join(LINES)
 
 
-def plain_root(text):
+def plain_nodes(text):
+    """The hashes of all nodes of a text's tree, the root last."""
+
     def digest(kind, parts):
-        return hashlib.sha256(f"{kind}:{''.join(parts)}".encode()).hexdigest()
+        nodes.append(hashlib.sha256(f"{kind}:{''.join(parts)}".encode()).hexdigest())
+        return nodes[-1]
 
-    sections = [[]]
+    nodes, sections = [], [[]]
     for paragraph in re.findall(r"[^\n]+[\r\n]*|[\r\n]+", text or ""):
         sentences = re.findall(r"[^.!?]+[.!?]*|[.!?]+", paragraph)
         sections[-1].append(digest("paragraph", (digest("sentence", each) for each in sentences)))
         if sections[-1][-1][0] in "01" or paragraph.endswith(("\n\n", "\n\r\n")):
             sections.append([])
-    return digest("root", (digest("section", section) for section in sections if section))
+    digest("root", (digest("section", section) for section in sections if section))
+    return nodes
 
 
 def test_roots_equal_a_plain_tree_and_tell_all_texts_apart(spark):
@@ -32,7 +43,7 @@ def test_roots_equal_a_plain_tree_and_tell_all_texts_apart(spark):
     rows = [*enumerate(similar), *ODD]
     fingerprints = fingerprint(documents(spark, rows)).drop("tree")
     found = fingerprints.collect()
-    assert Counter(found) == Counter((doc_id, plain_root(text)) for doc_id, text in rows)
+    assert Counter(found) == Counter((doc_id, plain_nodes(text)[-1]) for doc_id, text in rows)
     assert len({row.fingerprint for row in found}) == len({text or "" for _, text in rows})
     assert not re.search("Python|Pandas|MapInArrow", physical_plan(fingerprints))
 
@@ -48,6 +59,17 @@ def test_likeness_falls_with_the_edit_and_the_first_difference_is_found(spark):
     assert same == both_null == 1 > longer > 0.9 and 1 > changed > 0.9 > half > unrelated == null == 0
 
 
+def test_versions_are_as_alike_as_their_plain_trees(spark):
+    rows = [*ODD, *((length, "".join(LINES[:length]) + "Another end.") for length in range(0, 61, 6)), (61, TEXT)]
+    compared = compare_versions(documents(spark, rows).withColumn("first", F.lit(TEXT)), "first").collect()
+    first = plain_nodes(TEXT)
+    for row in compared:
+        own = plain_nodes(row.text)
+        assert (row.fingerprint, row.first_fingerprint, row.tree) == (own[-1], first[-1], "untouched")
+        assert row.first_likeness == 2 * len({*own} & {*first}) / (len({*own}) + len({*first}))
+    assert {row.doc_id: row.first_first_difference for row in compared}[30] == 30 and len(compared) == len(rows)
+
+
 def test_edits_are_located_by_paragraph(spark):
     changed = ["New first line.\n", *LINES[:20], "Replaced.\n", *LINES[21:50], *LINES[51:]]
     before = [(1, TEXT), (2, TEXT), (3, "Gone."), (4, "Once.\n"), *ODD]

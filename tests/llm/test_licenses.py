@@ -1,8 +1,11 @@
 """Licence notices and expressions. The notices are made up for the tests and say nothing about this file."""
 
+import random
+import re
+
 import pytest
 
-from billherald.llm.licenses import evaluate_expression, scan_licenses
+from billherald.llm.licenses import FAMILIES, evaluate_expression, scan_licenses
 from tests.llm.corpus import ODD, documents
 
 TAG = "SPDX-License-Identifier:"
@@ -25,6 +28,22 @@ def test_notices_and_tags_are_found_where_they_stand(spark):
     assert found == list(FINDINGS.values())
 
 
+def test_notices_are_those_that_trying_every_phrase_at_every_word_finds(spark):
+    phrases, draw = [phrase.split() for terms in FAMILIES.values() for phrase in terms.phrases], random.Random(1)
+    texts = [
+        "".join(
+            draw.choice([word, word.upper()]) + draw.choice([" ", " ", "-", ",\n", "é "])
+            for phrase in draw.choices(phrases, k=20)
+            for word in phrase[draw.randrange(2) :]
+        )
+        for _ in range(100)
+    ]
+    for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
+        words = re.findall(r"\w+", texts[row.doc_id].lower())
+        expected = [(n, " ".join(own)) for n in range(len(words)) for own in phrases if words[n : n + len(own)] == own]
+        assert sorted((notice.word, notice.phrase) for notice in row.notices) == sorted(expected)
+
+
 def test_odd_rows_state_nothing_and_an_empty_table_gives_no_rows(spark):
     rows = scan_licenses(documents(spark, ODD)).collect()
     assert [row[2:] for row in rows] == [([], [], [], 0.0)] * len(ODD)
