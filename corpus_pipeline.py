@@ -1,8 +1,9 @@
 """From raw documents to training tokens: drop junk, near duplicates and benchmark leaks, pseudonymize, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All but
-the last return the columns that they were given. What becomes of null, empty and repeated rows is said by the
-operator that a stage calls.
+the last return the columns that they were given, whatever their names. Every stage reads texts of any length whole
+and passes an empty table on. Null and empty texts go in the first stage and repeated rows in the second; the later
+stages would keep both, a null text giving no tokens.
 """
 
 from __future__ import annotations
