@@ -55,6 +55,7 @@ class WorkQueue:
     def set_aside(self, load_id: str, decrypted: DataFrame) -> None:
         """Copy the items that were not readable to the quarantine."""
         self.quarantine.append(load_id, decrypted.where("NOT readable"))
+        self.quarantine.tidy_if_due()
 
     def readable(self) -> DataFrame:
         """All work items on the queue that pass authentication."""

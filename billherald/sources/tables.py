@@ -188,6 +188,8 @@ class LoadTable:
         self._arranged(change(rows).select(*rows.columns), files).write.parquet(folder, partitionBy=self.partition_by)
         if (expected := self._rows_to_keep(rows, change).count()) != (found := self._read([name], []).count()):
             raise OSError(f"Merging {self.path} gave {found} rows instead of {expected}; the table stays as it was")
+        if self.recent_loads() != recent:
+            raise OSError(f"Another job wrote to {self.path} while it was merged; the table stays as it was")
 
         kept = {other: size for other, size in old.segments.items() if other not in segments}
         new = _Generation(old.number + 1, old.loads.union(recent), kept | {name: size_of(self.spark, folder)})

@@ -68,6 +68,18 @@ def test_a_merge_that_loses_a_row_replaces_nothing(spark, folder):
     assert table.recent_loads() == ["first"] and ids(table.read()) == [0, 1, 2]
 
 
+def test_a_load_that_another_job_adds_during_a_merge_is_not_lost(spark, folder):
+    def while_another_job_writes(rows):
+        LoadTable(spark, folder).append("second", spark.range(3, 4))
+        return rows
+
+    table = LoadTable(spark, folder)
+    table.append("first", spark.range(3))
+    with pytest.raises(OSError, match="Another job"):
+        table.rewrite(while_another_job_writes)
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
 def test_small_batches_leave_a_large_tier_alone_and_its_files_follow_its_size(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "FILE_BYTES", 200_000)
     table = TieredTable(spark, folder, "id", lambda rows: rows.groupBy("id").agg(F.sum("amount").alias("amount")))
