@@ -99,6 +99,7 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     Many tasks read a large file, each its own byte range, so only a single candidate has to fit in memory.
     """
     files = spark.read.text(path, lineSep=json_arrays.SEPARATOR)
+    # Names already tell these files apart, so their ids are free to carry their sizes.
     lines = files.select(
         _file_name(files).alias("file_name"),
         F.col("_metadata.file_size").alias("file_id"),
