@@ -33,6 +33,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of the processor compiles more stages than the default cache holds, and the next needs the same.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the whole plan anew after every stage, at length unless told otherwise.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds classes to its session, so executors need not ask Spark's driver for them when they compile code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
