@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 4 << 20
 
 Record = dict[str, Any]
+Batches = Iterable[pa.RecordBatch]
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -30,8 +32,7 @@ def map_batches(rows: DataFrame, derive: Callable[[pa.RecordBatch], Mapping[str,
         for batch in batches:
             yield pa.RecordBatch.from_pydict(derive(batch), arrow_schema)
 
-    limit_batches(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return _map_partitions(rows, run, schema)
 
 
 def map_column(rows: DataFrame, name: str, derive: Callable[[pa.Array], Mapping[str, Any]], added: str) -> DataFrame:
@@ -59,8 +60,20 @@ def map_records(rows: DataFrame, process: Callable[[Iterator[Record]], Iterable[
         if waiting:
             yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
 
+    return _map_partitions(rows, run, schema)
+
+
+def _map_partitions(rows: DataFrame, run: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Workers are kept between tasks, so each hands its freed memory back, or idle ones would add up to a lot."""
+
+    def run_and_release(batches: Batches) -> Batches:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def declarations(rows: DataFrame, names: Sequence[str]) -> list[str]:
