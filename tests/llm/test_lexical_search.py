@@ -51,7 +51,7 @@ def test_terms_are_those_of_the_pattern(texts):
 
 
 def test_many_items_over_copies_and_a_word_that_all_documents_have(spark):
-    texts = [(number, " ".join(["everywhere", *prose(max(number, 200), 5 + number // 200 * 40)])) for number in range(600)]
+    texts = [(n, " ".join(["everywhere", *prose(max(n, 200), 5 + n // 200 * 40)])) for n in range(600)]
     items = [(number, " ".join(prose(number, number % 12))) for number in range(300)] + [(300, "everywhere")]
     expected = by_brute_force(texts, items, 20)
     assert searched(spark, texts, items) == expected and len(expected) > 4_000
