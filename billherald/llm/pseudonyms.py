@@ -45,6 +45,8 @@ _SHORTEST_PHONE, _COMPLETE_PHONE = 8, 11
 _IPV6_FREE_BITS = 125
 # Scripts with fewer characters of a kind than this are pooled, so that none is left to stand for itself.
 _SMALLEST_ALPHABET = 10
+# The accents and vowel signs of Unicode's basic plane, which belong to the letter before them.
+_MARKS = "".join(mark for mark in map(chr, range(1 << 16)) if unicodedata.category(mark).startswith("M"))
 
 _alphabets: dict[str, str] = {}
 
@@ -109,9 +111,9 @@ def _rewrite_batch(texts: pa.Array, cipher: Feistel) -> Mapping[str, pa.Array |
 
 
 def _email(value: str, cipher: Feistel) -> str:
-    """Letters stay letters of the same script and case, and digits stay digits. The top-level domain stays."""
+    """Letters and their marks keep their script and case, and digits stay digits. The top-level domain stays."""
     characters = list(value)
-    places = [place for place, character in enumerate(value.rpartition(".")[0]) if character.isalnum()]
+    places = [place for place, character in enumerate(value.rpartition(".")[0]) if _spells_names(character)]
     symbols = [_small(value[place]) for place in places]
     images = cipher.permute_symbols(symbols, list(map(_alphabet_of, symbols)), "email")
     for place, symbol, image in zip(places, symbols, images):
@@ -119,24 +121,28 @@ def _email(value: str, cipher: Feistel) -> str:
     return "".join(characters)
 
 
+def _spells_names(character: str) -> bool:
+    return character.isalnum() or character in _MARKS
+
+
 def _small(character: str) -> str:
     """The small letter of a capital, if each is the other's only form; otherwise the character itself."""
     return character.lower() if character.lower().upper() == character else character
 
 
 def _alphabet_of(character: str) -> str:
-    """The characters that can stand for a letter or digit which is no capital: those of its script and kind."""
+    """The characters that can stand for a letter, mark or digit which is no capital: those of its script and kind."""
     if character.isascii():
         return digits if character.isdigit() else ascii_lowercase
     if not _alphabets:
         by_script, pooled = defaultdict(list), defaultdict(list)
-        for other in filter(str.isalnum, map(chr, range(0x80, sys.maxunicode + 1))):
+        for other in filter(_spells_names, map(chr, range(0x80, sys.maxunicode + 1))):
             if _small(other) == other:
                 has_capital = other.upper() != other and other.upper().lower() == other
                 script = unicodedata.name(other, "").partition(" ")[0]
                 by_script[has_capital, script, unicodedata.category(other), ord(other) >> 16].append(other)
         for kind, members in by_script.items():
-            pooled[kind if len(members) >= _SMALLEST_ALPHABET else kind[0]] += members
+            pooled[kind if len(members) >= _SMALLEST_ALPHABET else (kind[0], members[0] in _MARKS)] += members
         _alphabets.update({member: alphabet for alphabet in map("".join, pooled.values()) for member in alphabet})
     return _alphabets[character]
 
@@ -271,9 +277,13 @@ def _permute_digits(number: str, cipher: Feistel, tweak: str) -> str:
     return "".join(cipher.permute_symbols(number, [digits] * len(number), tweak))
 
 
+_EMAIL = (
+    rf"(?u:[\w.%+-][\w.%+{_MARKS}-]{{0,63}}+@(?:[\w{_MARKS}-]{{1,63}}+\.){{1,8}}"
+    rf"(?:[A-Za-z]{{2,24}}|[^\W\d_A-Za-z](?:[^\W\d_A-Za-z]|[{_MARKS}]){{1,23}}))"
+)
 # Per kind, the pattern of its candidates and the function that checks and replaces one. All repeats are bounded.
 _KINDS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
-    "email": (r"(?u:[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}(?:[A-Za-z]{2,24}|[^\W\d_A-Za-z]{2,24}))", _email),
+    "email": (_EMAIL, _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} \d{1,4})", _iban),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security_number),

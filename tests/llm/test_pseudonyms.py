@@ -1,9 +1,11 @@
 """Pseudonyms keep formats and links, and can be undone. All keys, addresses and numbers here are made up."""
 
 import ipaddress
+import random
 import re
 import unicodedata
 from datetime import date, datetime, timedelta
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 
 from billherald.llm.feistel import Feistel
 from billherald.llm.pseudonyms import pseudonymize, replace_personal_data, rewrite
-from tests.llm.corpus import ODD, assert_are_documents, documents
+from tests.llm.corpus import ODD, assert_are_documents, documents, prose
 
 KEY = b"made-up key"
 FORWARDS, BACKWARDS = Feistel(KEY), Feistel(KEY, backwards=True)
@@ -72,7 +74,18 @@ def test_equal_values_stay_linked_however_they_are_written():
         assert pseudonym(str(image), BACKWARDS) == str(day)
 
 
-@pytest.mark.parametrize("address", ["Иван.Петров@почта.ru", "иван@почта.рф", "张伟@example.com", "Zoë@example.com"])
+@pytest.mark.parametrize(
+    "address",
+    [
+        "Иван.Петров@почта.ru",
+        "иван@почта.рф",
+        "张伟@example.com",
+        "Zoë@example.com",
+        "Zoe\u0308@example.com",
+        "प्रिया.शर्मा@उदाहरण.भारत",
+        "สมศักดิ์@example.com",
+    ],
+)
 def test_names_in_any_script_are_replaced_within_it(address):
     def scripts(text):
         return [(unicodedata.name(character).split()[0], character.isupper()) for character in text]
@@ -83,11 +96,22 @@ def test_names_in_any_script_are_replaced_within_it(address):
 
 
 @settings(max_examples=300)
-@given(st.text(st.characters(categories=["L", "N"]) | st.sampled_from("ßİıſǅKςΣ"), min_size=1, max_size=64))
+@given(st.text(st.characters(categories=["L", "M", "N"]) | st.sampled_from("ßİıſǅKςΣ"), min_size=1, max_size=64))
 def test_any_name_can_be_restored(name):
     assert pseudonym(pseudonym(f"{name}@example.com"), BACKWARDS) == f"{name}@example.com"
 
 
+def test_a_mark_neither_cuts_a_name_nor_starts_one():
+    assert "rene" not in pseudonym("rene\u0301e.martin@example.com")
+    assert pseudonym("\u2709\ufe0fada@example.com") == "\u2709\ufe0f" + pseudonym("ada@example.com")
+
+
+def test_all_values_of_a_small_format_are_permuted_among_themselves():
+    addresses = [".".join(parts) for parts in product("0123456789", repeat=4)]
+    images = pseudonym(" and ".join(addresses)).split(" and ")
+    assert sorted(images) == addresses and sum(map(str.__eq__, images, addresses)) < 10
+
+
 def test_all_days_of_some_years_get_distinct_images_that_agree_between_layouts():
     days = [date(1983, 1, 1) + timedelta(number) for number in range(3_000)]
     images = [date.fromisoformat(pseudonym(str(day))) for day in days]
@@ -116,6 +140,57 @@ def test_neighbours_are_told_apart_and_long_runs_take_no_long_time():
     assert all(rewrite(unit * 50_000, FORWARDS)[1] == [] for unit in ("1", "1.", "a.", "a@", "1-"))
 
 
+def luhn_holds(number):
+    return sum(sum(map(int, str(int(digit) * (1 + place % 2)))) for place, digit in enumerate(number[::-1])) % 10 == 0
+
+
+def iban_holds(iban):
+    return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
+
+
+def value_of(kind, spelling):
+    """What a spelling stands for, read without the library. An invalid one fails."""
+    if kind == "date":
+        return datetime.strptime(spelling, "%Y-%m-%d" if "-" in spelling else "%d.%m.%Y")
+    plain = spelling.lower() if kind == "email" else re.sub(r"\W", "", spelling)
+    assert {"card": luhn_holds, "iban": iban_holds}.get(kind, bool)(plain)
+    return plain[-10:] if kind == "phone" else plain
+
+
+def spellings_of_one_person(draw):
+    """Each value in two spellings. Check digits are found by trying all."""
+    body, phone = f"{draw.randrange(10**14):014d}", f"{draw.randrange(200, 1000)}55501{draw.randrange(100):02d}"
+    card = next(filter(luhn_holds, (f"4{body}{last}" for last in range(10))))
+    iban = next(filter(iban_holds, (f"DE{check:02d}0000{body}" for check in range(2, 99))))
+    day, email = date(1950, 1, 1) + timedelta(draw.randrange(20_000)), f"user{body[:5]}@example.org"
+    return [
+        *product(["card"], [card, "-".join(re.findall("....", card))]),
+        *product(["iban"], [iban, " ".join(re.findall(".{1,4}", iban))]),
+        *product(["phone"], [f"+1{phone}", f"({phone[:3]}) {phone[3:6]}-{phone[6:]}"]),
+        *product(["date"], [str(day), day.strftime("%d.%m.%Y")]),
+        *product(["email"], [email, email.upper()]),
+    ]
+
+
+def test_planted_values_are_all_found_and_every_pair_is_linked_just_if_it_was(spark):
+    draw = random.Random(2)
+    spellings = [spelling for _ in range(8) for spelling in spellings_of_one_person(draw)]
+    planted = {doc_id: draw.choices(spellings, k=doc_id % 7) for doc_id in range(80)}
+
+    def text_with(doc_id, values):
+        return " ".join(f"{word} {value};" for word, value in zip(prose(doc_id, 7), values))
+
+    rows = [(doc_id, text_with(doc_id, [value for _, value in own])) for doc_id, own in planted.items()]
+    changes = []
+    for row in pseudonymize(documents(spark, rows), KEY).collect():
+        own, images = planted[row.doc_id], [row.text[span.start : span.end] for span in row.spans]
+        assert [span.kind for span in row.spans] == [kind for kind, _ in own]
+        assert row.text == text_with(row.doc_id, images)
+        changes += [(value_of(kind, value), value_of(kind, image)) for (kind, value), image in zip(own, images)]
+    assert len(changes) == sum(map(len, planted.values())) and all(old != new for old, new in changes)
+    assert all((one[0] == other[0]) == (one[1] == other[1]) for one, other in combinations(changes, 2))
+
+
 def test_tables_keep_their_rows_and_columns(spark):
     private = [(1, "😀 " + " and ".join(KINDS)), (None, "ada@example.com")]
     table = documents(spark, private + ODD)
