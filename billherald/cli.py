@@ -115,15 +115,19 @@ def _database(spark: SparkSession) -> RelationalHistory:
     return RelationalHistory(spark, url)
 
 
-def _processor(spark: SparkSession, args: Namespace) -> Processor:
+def _chosen_database(spark: SparkSession, args: Namespace) -> RelationalHistory | None:
     in_database = args.history_in == "database" if args.history_in else spark.conf.get(URL_SETTING, None)
+    return _database(spark) if in_database else None
+
+
+def _processor(spark: SparkSession, args: Namespace) -> Processor:
     return Processor(
         NotificationStore(spark, args.store),
         _key(HASH_KEY_VARIABLE),
         configured_transport(spark),
         _campaigns(spark, args),
         prior_history=_history(spark, args) if args.history else None,
-        shared_history=_database(spark) if in_database else None,
+        shared_history=_chosen_database(spark, args),
     )
 
 
@@ -189,14 +193,14 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def rekey(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a store's ledger under a new hashing key, and write out the hashes of unknown accounts."""
+    """Rewrite the contact history under a new hashing key, and write out the hashes of unknown accounts."""
     store, keys = NotificationStore(spark, args.store), (_key(HASH_KEY_VARIABLE), _key(NEW_HASH_KEY_VARIABLE))
     if stopped := store.unfinished():
         raise SystemExit(f"Run {sorted(stopped)} to the end under the old key first")
     bans = _warehouse(spark, args).table("accounts").select("ban")
     if store.intake.has_loads():
         bans = bans.union(store.intake.read().select("ban"))
-    rekey_history(store.ledger, args.run_id, bans, *keys).write.parquet(args.out)
+    rekey_history(_chosen_database(spark, args) or store.ledger, args.run_id, bans, *keys).write.parquet(args.out)
     print(f"{spark.read.parquet(args.out).count()} hashes match no known account; they are listed in {args.out}")
 
 
@@ -240,7 +244,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[st
     "redrive": (redrive, ("store", "run-id", "now"), (*_PROCESSOR, "since")),
     "daily-run": (daily_run, ("tables", "store", *_RUN), (*_PROCESSOR, *_AUDIENCE)),
     "compact": (compact, ("store",), ()),
-    "rekey": (rekey, ("store", "tables", "run-id", "out"), ("catalog",)),
+    "rekey": (rekey, ("store", "tables", "run-id", "out"), ("catalog", "history-in")),
     "copy-history": (copy_history, ("history",), ()),
     "dry-run": (dry_run, ("campaign", "files", "out", "run-id", "day"), ("limit", "multiline", "settings")),
     "query": (query, ("name", "tables"), ("out",)),

@@ -11,6 +11,7 @@ from billherald.operators.privacy import hash_changes
 from billherald.plans.ledger import ContactLedger
 from billherald.plans.store import NotificationStore
 from billherald.session import concurrently, materialize, scratch_scope
+from billherald.sources.relational import RelationalHistory
 from billherald.sources.tables import LoadTable
 
 COMPACTION_REPORT_SCHEMA = """
@@ -44,7 +45,7 @@ def compact_store(store: NotificationStore) -> DataFrame:
 
 
 def rekey_history(
-    ledger: ContactLedger, rotation_id: str, known_bans: DataFrame, old_key: bytes, new_key: bytes
+    history: ContactLedger | RelationalHistory, rotation_id: str, known_bans: DataFrame, old_key: bytes, new_key: bytes
 ) -> DataFrame:
     """Rewrite a history under a new hashing key, and report the ``row_count`` of each ``ban_hash`` that had to stay.
 
@@ -54,7 +55,7 @@ def rekey_history(
     """
     if old_key == new_key:
         raise ValueError("The new key is the old one")
-    with scratch_scope(ledger.spark):
-        ledger.rehash(rotation_id, materialize(hash_changes(known_bans, old_key, new_key), "hash-changes"))
-    unmatched = ledger.read().where(~F.col("rotation_id").eqNullSafe(rotation_id))
+    with scratch_scope(history.spark):
+        history.rehash(rotation_id, materialize(hash_changes(known_bans, old_key, new_key), "hash-changes"))
+    unmatched = history.rotations().where(~F.col("rotation_id").eqNullSafe(rotation_id))
     return unmatched.groupBy("ban_hash").agg(F.count("*").alias("row_count"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from billherald.operators.history import CONTACTED
 from billherald.operators.narrowing import with_keys_of
+from billherald.operators.skew import lookup
 from billherald.session import runs_locally, scratch_folder
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES
@@ -25,6 +26,8 @@ URL_SETTING = "spark.billherald.history.url"
 _DIGEST = "VARCHAR(64) NOT NULL"
 _KEY_COLUMNS = {"id_digest": _DIGEST, "account_digest": _DIGEST}
 _VALUE_COLUMNS = {**TABLES["contact_history"], "added_by": "string"}
+_STORED_COLUMNS = {**_VALUE_COLUMNS, "rotation_id": "string"}
+_CHANGE_COLUMNS = {"account_digest": _DIGEST, "new_digest": _DIGEST, "new_hash": _DIGEST}
 _INDEXES = {"by_account": ("account_digest", "contact_ts"), "by_time": ("contact_ts",)}
 
 
@@ -33,7 +36,8 @@ class RelationalHistory:
     """A history table reached over JDBC, by at most ``connections`` tasks at a time. A missing one is created.
 
     Beside the history's own columns it has ``added_by``, the processor's load that wrote a row, which is null for
-    rows from elsewhere. Its key is the SHA-256 of ``history_id``, and that of ``ban_hash`` is indexed.
+    rows from elsewhere, and the ``rotation_id`` under which a row last got a new hash. Its key is the SHA-256 of
+    ``history_id``, and that of ``ban_hash`` is indexed.
     """
 
     spark: SparkSession
@@ -52,25 +56,30 @@ class RelationalHistory:
         Tasks fill a new staging table side by side, where one that runs twice leaves its rows twice. A single
         statement then moves one row of each new id, so the call can be stopped anywhere and made again.
         """
-        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
-        with self._database() as database:
-            database.create(staging, {**_KEY_COLUMNS, "copy_id": "CHAR(36) NOT NULL"}, key=("id_digest", "copy_id"))
-        try:
-            self._stage(history.withColumn("added_by", F.lit(added_by).cast("string")), staging)
+        stored = history.withColumn("added_by", F.lit(added_by).cast("string"))
+        rows = stored.select(F.sha2("history_id", 256).alias("id_digest"), _account_digest(), *_VALUE_COLUMNS)
+        with self._staging_table("id_digest", _KEY_COLUMNS, _VALUE_COLUMNS) as staging:
+            self._stage(rows, staging)
             return self._insert_new(staging)
-        finally:
-            with self._database() as database:
-                database.run(f"DROP TABLE {staging}")
+
+    def rehash(self, rotation_id: str, changes: DataFrame) -> None:
+        """Give every row whose ``ban_hash`` is among the changes its ``new_hash`` and the ``rotation_id``, or none.
+
+        Tasks stage one row for each account that has a history, and a single statement changes all of their rows.
+        """
+        in_use = lookup(changes, self._all_rows().select("ban_hash").distinct(), ["ban_hash"], "left_semi")
+        rows = in_use.select(_account_digest(), F.sha2("new_hash", 256).alias("new_digest"), "new_hash")
+        with self._staging_table("account_digest", _CHANGE_COLUMNS, {}) as staging:
+            self._stage(rows, staging)
+            self._replace_hashes(staging, rotation_id)
 
     def read(self) -> DataFrame:
         """Every row, read in parallel slices of time."""
-        with self._database() as database:
-            time = database.quoted("contact_ts")
-        span = f"(SELECT MIN({time}) AS first_ts, MAX({time}) AS last_ts FROM {self.table}) span"
-        bounds = self.spark.read.format("jdbc").options(**self._options(span)).load()
-        first, last = (seconds or 0 for seconds in bounds.select(*map(F.unix_seconds, bounds.columns)).first())
-        start = datetime.fromtimestamp(first, timezone.utc)
-        return self._sliced(start, timedelta(seconds=last - first + 1)).select(*_VALUE_COLUMNS)
+        return self._all_rows().select(*_VALUE_COLUMNS)
+
+    def rotations(self) -> DataFrame:
+        """The ``ban_hash`` and ``rotation_id`` of every row."""
+        return self._all_rows().select("ban_hash", "rotation_id")
 
     def recent_contacts(self, now: datetime, days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
         """The contacts in the window that ends now."""
@@ -90,11 +99,22 @@ class RelationalHistory:
             contacts = with_keys_of(contacts, accounts.select(_account_digest()), "account_digest")
         return contacts.select(*_VALUE_COLUMNS)
 
-    def _stage(self, history: DataFrame, staging: str) -> None:
+    @contextmanager
+    def _staging_table(self, key: str, declared: Mapping[str, str], values: Mapping[str, str]) -> Iterator[str]:
+        """A new table for the time of a block, in which a ``copy_id`` tells apart the rows of one key."""
+        staging = f"{self.table}_staging_{uuid.uuid4().hex[:12]}"
+        with self._database() as database:
+            database.create(staging, {**declared, "copy_id": "CHAR(36) NOT NULL"}, values, key=(key, "copy_id"))
+        try:
+            yield staging
+        finally:
+            with self._database() as database:
+                database.run(f"DROP TABLE {staging}")
+
+    def _stage(self, rows: DataFrame, staging: str) -> None:
         # Spark's own random numbers would come out the same when a task runs again.
-        copy_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias("copy_id")
-        rows = history.select(F.sha2("history_id", 256).alias("id_digest"), _account_digest(), copy_id, *_VALUE_COLUMNS)
-        rows.write.format("jdbc").options(**self._options(staging), batchsize=10_000).mode("append").save()
+        copies = rows.withColumn("copy_id", F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")))
+        copies.write.format("jdbc").options(**self._options(staging), batchsize=10_000).mode("append").save()
 
     def _insert_new(self, staging: str) -> int:
         with self._database() as database:
@@ -107,6 +127,27 @@ class RelationalHistory:
                 AND NOT EXISTS (SELECT 1 FROM {self.table} known WHERE known.{key} = staged.{key})
             """)
 
+    def _replace_hashes(self, staging: str, rotation_id: str) -> None:
+        with self._database() as database:
+            key = database.quoted("account_digest")
+            own_change = f"FROM {staging} staged WHERE staged.{key} = {self.table}.{key}"
+            # The digest is set last, since some databases let an assignment see those before it.
+            database.run(f"""
+                UPDATE {self.table}
+                SET {database.quoted("rotation_id")} = {database.literal(rotation_id)},
+                    {database.quoted("ban_hash")} = (SELECT MAX({database.quoted("new_hash")}) {own_change}),
+                    {key} = (SELECT MAX({database.quoted("new_digest")}) {own_change})
+                WHERE EXISTS (SELECT 1 {own_change})
+            """)
+
+    def _all_rows(self) -> DataFrame:
+        with self._database() as database:
+            time = database.quoted("contact_ts")
+        span = f"(SELECT MIN({time}) AS first_ts, MAX({time}) AS last_ts FROM {self.table}) span"
+        bounds = self.spark.read.format("jdbc").options(**self._options(span)).load()
+        first, last = (seconds or 0 for seconds in bounds.select(*map(F.unix_seconds, bounds.columns)).first())
+        return self._sliced(datetime.fromtimestamp(first, timezone.utc), timedelta(seconds=last - first + 1))
+
     def _sliced(self, start: datetime, length: timedelta) -> DataFrame:
         """The whole table. The span only says where it is cut into slices."""
         first = start.astimezone(timezone.utc).replace(tzinfo=None)
@@ -115,7 +156,7 @@ class RelationalHistory:
             reader = self.spark.read.format("jdbc").options(**self._options(self.table), **slices, fetchsize=10_000)
             stored = reader.load()
         # Databases may ignore trailing spaces or refuse to compare long text, so all text is compared in Spark.
-        texts = (name for name, kind in _VALUE_COLUMNS.items() if kind == "string")
+        texts = (name for name, kind in _STORED_COLUMNS.items() if kind == "string")
         return stored.withColumns({name: F.col(name).cast("binary").cast("string") for name in texts})
 
     @contextmanager
@@ -123,7 +164,7 @@ class RelationalHistory:
         """A connection to a database that has the table."""
         with closing(_Database(self.spark, self._options(self.table))) as database:
             if not database.has_table():
-                database.create(self.table, _KEY_COLUMNS, key=("id_digest",), indexes=_INDEXES)
+                database.create(self.table, _KEY_COLUMNS, _STORED_COLUMNS, key=("id_digest",), indexes=_INDEXES)
             yield database
 
     def _options(self, table: str) -> dict[str, str]:
@@ -146,15 +187,19 @@ class _Database:
     def quoted(self, *columns: str) -> str:
         return ", ".join(map(self._dialect.quoteIdentifier, columns))
 
+    def literal(self, text: str) -> str:
+        return self._dialect.compileValue(text)
+
     def create(
         self,
         table: str,
-        leading_columns: Mapping[str, str],
+        declared: Mapping[str, str],
+        values: Mapping[str, str],
         key: tuple[str, ...],
         indexes: Mapping[str, tuple[str, ...]] | None = None,
     ) -> None:
-        """Declare a table of history rows, with the database's own types for instants and text of any length."""
-        types = {**leading_columns, **{name: self._type_for(kind) for name, kind in _VALUE_COLUMNS.items()}}
+        """Declare a table. The ``values`` have Spark's types, and get the database's own for instants and long text."""
+        types = {**declared, **{name: self._type_for(kind) for name, kind in values.items()}}
         columns = ", ".join(f"{self.quoted(name)} {kind}" for name, kind in types.items())
         self.run(
             f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({self.quoted(*key)}))",

@@ -5,7 +5,7 @@ import pytest
 from billherald import cli
 from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY, NEXT_HASH_KEY, WORK_KEY
-from billherald.sources.relational import URL_SETTING, configured_url
+from billherald.sources.relational import URL_SETTING, RelationalHistory, configured_url
 from billherald.sources.schemas import TABLES
 from billherald.sources.tables import DayTable
 from tests.builders import contact, one_account
@@ -84,3 +84,13 @@ def test_the_database_is_an_error_without_its_url_and_takes_a_history_once(spark
     with session_settings(spark, {URL_SETTING: configured_url(spark)}):
         added = [run("copy-history --history ~/contact_history.parquet") for _ in range(2)]
     assert added == ["2 rows added\n", "0 rows added\n"]
+
+
+def test_a_new_key_goes_to_the_database_if_the_history_is_there(spark, run, folder, monkeypatch):
+    monkeypatch.setenv(cli.NEW_HASH_KEY_VARIABLE, NEXT_HASH_KEY.decode())
+    write_tables(folder, {"contact_history": [contact("1"), contact("2", "closed account")]})
+    database = RelationalHistory(spark, configured_url(spark))
+    with session_settings(spark, {URL_SETTING: database.url}):
+        run("copy-history --history ~/contact_history.parquet")
+        assert "1 hashes" in run("rekey --store ~/store --tables ~/tables --run-id rotation --out ~/unmatched")
+    assert {row.rotation_id for row in database.rotations().collect()} == {"rotation", None}
