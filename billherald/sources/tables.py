@@ -41,11 +41,15 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 class _Generation(NamedTuple):
-    """The ids of the loads that were merged so far, and the segments that hold them with their bytes, oldest first."""
+    """The ids of the loads that were merged so far, and the segments that hold them with their bytes, oldest first.
+
+    ``moved_to`` says where the rows of retired loads are kept instead.
+    """
 
     number: int
     loads: frozenset[str]
     segments: Mapping[str, int]
+    moved_to: Mapping[str, str]
 
 
 class LoadTable:
@@ -56,7 +60,7 @@ class LoadTable:
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
-        self._last_seen = _Generation(0, frozenset(), {})
+        self._last_seen = _Generation(0, frozenset(), {}, {})
         self._own_paths: set[str] = set()
 
     def loads(self) -> list[str]:
@@ -68,11 +72,10 @@ class LoadTable:
         listing = list_paths(self.spark, f"{self._loads_folder()}/{LOAD_COLUMN}=*")
         return sorted(map(unquote, re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)", listing)))
 
-    def newest_partitions(self) -> dict[int, str]:
-        """For a table that is partitioned by a number and never compacted: each with the last load that has it."""
-        listing = list_paths(self.spark, f"{self.path}/{LOAD_COLUMN}=*/{self.partition_by}=*")
-        found = re.findall(rf"/{LOAD_COLUMN}=([\w.~%-]*)/{self.partition_by}=(\d+)", listing)
-        return {int(number): unquote(load_id) for load_id, number in sorted(found)}
+    def partitions(self, load_id: str) -> set[int]:
+        """For a table that is partitioned by a number and never compacted: those in which a load has rows."""
+        listing = list_paths(self.spark, f"{self._folder(load_id)}/{self.partition_by}=*")
+        return set(map(int, re.findall(rf"/{self.partition_by}=(\d+)", listing)))
 
     def has(self, load_id: str) -> bool:
         """Whether a load has been published."""
@@ -144,6 +147,17 @@ class LoadTable:
         if self.has_loads():
             self._merge(list(self._generation().segments), change)
 
+    def retire(self, moved_to: Mapping[str, str]) -> None:
+        """Empty the table and note where its rows have been copied, in one step. Every load is remembered."""
+        recent, name = self.recent_loads(), self._new_segment()
+        # A segment without rows keeps the columns known.
+        self.read_with_load_ids().limit(0).write.parquet(self._segment_folder(name))
+        self._start_generation(recent, {name: 0}, moved_to)
+
+    def moved_to(self) -> Mapping[str, str]:
+        """What was noted when the table last retired its loads."""
+        return self._generation().moved_to
+
     def superseded(self) -> list[str]:
         """The loads, segments and manifests that are still stored but no longer read."""
         generation = self._generation()
@@ -156,10 +170,11 @@ class LoadTable:
 
     def remove_superseded(self) -> None:
         """Delete what this very object has written and compacting has replaced. DataFrames read before then fail."""
-        for path in self._unused(self._own_paths):
-            location, files = locate(self.spark, path)
-            files.delete(location, True)
-            self._own_paths.remove(path)
+        self._remove_own(self._unused(self._own_paths))
+
+    def remove_own_loads(self, needed: Iterable[str]) -> None:
+        """For a table that is never compacted: delete the loads that this very object has written, but for some."""
+        self._remove_own(self._own_paths.difference(map(self._folder, needed)))
 
     def tidy_if_due(self) -> None:
         """For a stream's own table: once enough loads have come together, merge them and delete those it wrote."""
@@ -181,25 +196,38 @@ class LoadTable:
 
     def _merge(self, segments: Sequence[str], change: Change) -> None:
         """Start a generation in which one new segment stands for some old ones and the recent loads."""
-        old, recent, name = self._generation(), self.recent_loads(), f"s{uuid.uuid4().hex}"
+        old, recent, name = self._generation(), self.recent_loads(), self._new_segment()
         rows, folder = self._read(segments, self._all_recent()), self._segment_folder(name)
         files = (self._recent_bytes() + sum(map(old.segments.get, segments))) // FILE_BYTES + 1
-        self._own_paths.add(folder)
         self._arranged(change(rows).select(*rows.columns), files).write.parquet(folder, partitionBy=self.partition_by)
         if (expected := self._rows_to_keep(rows, change).count()) != (found := self._read([name], []).count()):
             raise OSError(f"Merging {self.path} gave {found} rows instead of {expected}; the table stays as it was")
+        kept = {other: size for other, size in old.segments.items() if other not in segments}
+        self._start_generation(recent, kept | {name: size_of(self.spark, folder)}, old.moved_to)
+
+    def _start_generation(self, recent: list[str], segments: Mapping[str, int], moved_to: Mapping[str, str]) -> None:
         if self.recent_loads() != recent:
             raise OSError(f"Another job wrote to {self.path} while it was merged; the table stays as it was")
-
-        kept = {other: size for other, size in old.segments.items() if other not in segments}
-        new = _Generation(old.number + 1, old.loads.union(recent), kept | {name: size_of(self.spark, folder)})
+        old = self._generation()
+        new = _Generation(old.number + 1, old.loads.union(recent), segments, moved_to)
         draft, target = self._new_draft(), self._generation_folder(new.number)
-        manifest = {"loads": sorted(new.loads), "segments": new.segments}
+        manifest = {"loads": sorted(new.loads), "segments": new.segments, "moved_to": new.moved_to}
         write_text(self.spark, f"{draft}/{_MANIFEST}", json.dumps(manifest))
         self._publish(draft, target)
         self._last_seen = new
         self._own_paths.add(f"{target}/{_MANIFEST}")
 
+    def _new_segment(self) -> str:
+        name = f"s{uuid.uuid4().hex}"
+        self._own_paths.add(self._segment_folder(name))
+        return name
+
+    def _remove_own(self, paths: set[str]) -> None:
+        for path in paths & self._own_paths:
+            location, files = locate(self.spark, path)
+            files.delete(location, True)
+            self._own_paths.remove(path)
+
     def _unused(self, paths: set[str]) -> set[str]:
         in_use, recent = set(map(self._segment_folder, self._generation().segments)), self._loads_folder()
         return {path for path in paths - in_use if path.rpartition("/")[0] != recent}
@@ -225,7 +253,8 @@ class LoadTable:
             listing = list_paths(self.spark, f"{self.path}/_generations/*")
             number = max(map(int, re.findall(r"/_generations/(\d+)", listing)))
             manifest = json.loads(read_text(self.spark, f"{self._generation_folder(number)}/{_MANIFEST}"))
-            self._last_seen = _Generation(number, frozenset(manifest["loads"]), manifest["segments"])
+            loads, moved_to = frozenset(manifest["loads"]), manifest.get("moved_to", {})
+            self._last_seen = _Generation(number, loads, manifest["segments"], moved_to)
         return self._last_seen
 
     def _generation_folder(self, number: int) -> str:
@@ -310,7 +339,8 @@ class KeyedTable:
     what the changes cost and not what the table does. Reading combines the snapshots with the changes since.
 
     ``partition`` is the :func:`bucket_of` some part of the key. Every ``snapshot_every`` merges, the partitions that
-    have changed get a new snapshot and the others keep theirs. Reading by keys opens only their partitions.
+    have changed get a new snapshot and the others keep theirs. The changes are then retired with a note of each
+    partition's snapshot, so old ones are never listed. Reading by keys opens only their partitions.
     """
 
     def __init__(
@@ -339,14 +369,23 @@ class KeyedTable:
             # Sorting lets Parquet's statistics skip other partitions, without a small file for each.
             changes = self.combine(rows).withColumn(PART_COLUMN, self._partition).sortWithinPartitions(PART_COLUMN)
             self._changes.append(f"{_next_version(self._changes)}_{load_id}", changes)
-            if len(self._recent_changes()) >= self.snapshot_every:
+            if len(self._changes.recent_loads()) >= self.snapshot_every:
                 self.snapshot()
 
     def snapshot(self) -> None:
         """Store the current rows of the changed partitions, so that readers no longer need the changes so far."""
-        if changes := self._recent_changes():
-            current = self.combine(self._stored_rows(self._partitions_of(self._changes.read(changes))))
-            self._snapshots.append(changes[-1], current.withColumn(PART_COLUMN, self._partition))
+        if changes := self._changes.recent_loads():
+            name, changed = changes[-1], self._partitions_of(self._changes.read(changes))
+            current = self.combine(self._stored_rows(changed))
+            self._snapshots.append(name, current.withColumn(PART_COLUMN, self._partition))
+            kept = {number: load_id for number, load_id in self._current_snapshots().items() if number not in changed}
+            snapshots = kept | dict.fromkeys(self._snapshots.partitions(name), name)
+            self._changes.retire({str(number): load_id for number, load_id in snapshots.items()})
+
+    def remove_superseded(self) -> None:
+        """Delete what this very object has written and snapshots have replaced. DataFrames read before then fail."""
+        self._changes.remove_superseded()
+        self._snapshots.remove_own_loads(needed=set(self._current_snapshots().values()))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that match a row of ``keys``."""
@@ -354,15 +393,15 @@ class KeyedTable:
             rows = self._stored_rows()
         else:
             rows = self._stored_rows(self._partitions_of(keys)).join(keys, keys.columns, "left_semi")
-        return rows if bool(self._snapshots.loads()) + len(self._recent_changes()) == 1 else self.combine(rows)
+        sources = bool(self._current_snapshots()) + len(self._changes.recent_loads())
+        return rows if sources == 1 else self.combine(rows)
 
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.select(self._partition).distinct().collect()}
 
     def _stored_rows(self, partitions: set[int] | None = None) -> DataFrame:
-        snapshots, changes = self._snapshots.newest_partitions(), self._recent_changes()
-        # Without recent changes, the last load only lends its columns.
-        rows = self._changes.read(changes) if changes else self._changes.read(self._changes.loads()[-1:]).limit(0)
+        snapshots, changes = self._current_snapshots(), self._changes.recent_loads()
+        rows = self._changes.read(changes) if changes else self._changes.read().limit(0)
         if partitions is not None:
             rows = rows.where(F.col(PART_COLUMN).isin(sorted(partitions)))
             snapshots = {number: load_id for number, load_id in snapshots.items() if number in partitions}
@@ -370,9 +409,8 @@ class KeyedTable:
             rows = rows.unionByName(self._snapshots.read_partitions(snapshots))
         return rows.drop(PART_COLUMN)
 
-    def _recent_changes(self) -> list[str]:
-        last_snapshot = max(self._snapshots.loads(), default="")
-        return [name for name in self._changes.loads() if name > last_snapshot]
+    def _current_snapshots(self) -> dict[int, str]:
+        return {int(number): load_id for number, load_id in self._changes.moved_to().items()}
 
 
 class DayTable:

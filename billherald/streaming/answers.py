@@ -70,6 +70,8 @@ class RetryLists(StreamJob):
         counted = self.attempts.read(batch.select("transaction_id").distinct())
         verdicts = materialize(as_of(retry_or_dead_letter(counted, self.max_attempts), load_id), "verdicts")
         concurrently(self.spark, *(partial(self._update, name, load_id, verdicts) for name in self.tables))
+        for table in (self.attempts, *self.tables.values()):
+            table.remove_superseded()
 
     def _update(self, destination: str, load_id: str, verdicts: DataFrame) -> None:
         belongs = F.col("destination") == destination
@@ -112,6 +114,7 @@ class DeliveryHealth(StreamJob):
             # Spark saves its state only when the batch is computed, so a replayed one has to be as well.
             batch.write.format("noop").mode("append").save()
         self.hours.merge(load_id, as_of(batch, load_id))
+        self.hours.remove_superseded()
 
     def result(self) -> DataFrame:
         attempts = F.col("success_count") + F.col("permanent_count") + F.col("retryable_count")
@@ -177,6 +180,8 @@ class OverdueWork(StreamJob):
             items.where("message_seq IS NOT NULL"), answers.where("message_seq IS NULL"), self.allowed_micros
         )
         self.items.merge(load_id, as_of(counted, load_id))
+        self.items.remove_superseded()
+        self.events.tidy_if_due()
 
     def _affected_by(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored events of the arrived keys: those in reach of the new ones, and those in reach of these."""

@@ -90,6 +90,7 @@ class FirstCredits(StreamJob):
         owners = distinct_lines(self.warehouse, self.billing_system, ["line_id", "ban"], batch.select("line_id"))
         by_line = _add_up_credits(credits, ("added_date", "line_id"))
         self.accounts.merge(load_id, lookup(by_line, owners.where("ban != ''"), ["line_id"], "inner"))
+        self.accounts.remove_superseded()
 
     def result(self) -> DataFrame:
         return self.accounts.read()

@@ -63,8 +63,9 @@ class DedupeWork(StreamJob):
         self.first_items = LoadTable(spark, f"{folder}/first_items", schema)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
-        seen = self.first_items.read() if self.first_items.loads() else None
+        seen = self.first_items.read() if self.first_items.has_loads() else None
         self.first_items.append(load_id, with_key_run(dedupe_work(batch, seen)))
+        self.first_items.tidy_if_due()
 
     def result(self) -> DataFrame:
         return self.first_items.read().drop("key_run")

@@ -3,6 +3,7 @@
 import random
 from collections import namedtuple
 from datetime import timedelta
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from billherald.plans.store import NotificationStore
 from billherald.queries.example import HASH_KEY
 from billherald.queries.statements import statement
 from billherald.session import scratch_folder
-from billherald.sources.tables import COMPACT_EVERY
+from billherald.sources.tables import COMPACT_EVERY, KeyedTable
 from billherald.sources.transports import RecordedAnswers
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.answers import DeliveryHealth, OverdueWork, RetryLists, work_and_answers
@@ -55,6 +56,16 @@ def assert_stated_result(result, name, data_dir):
     assert_matches_statement(result.select(*database(data_dir).sql(statement(name)).columns), name, data_dir)
 
 
+def stored_loads(folder, batch):
+    return list(Path(folder, "job").rglob(f"load_id=*batch-{batch:010d}"))
+
+
+@pytest.fixture
+def frequent_merges(monkeypatch):
+    monkeypatch.setattr("billherald.sources.tables.COMPACT_EVERY", 2)
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, snapshot_every=2))
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_three_batches_with_a_stop_after_the_second_was_written(spark, odd_rows, odd_dir, folder, name):
     case = CASES[name]
@@ -151,3 +162,26 @@ def test_a_fed_table_merges_its_loads_as_the_stream_runs(spark, odd_rows, odd_di
     completions = CompletedPromotions(Warehouse(spark, odd_dir), f"{folder}/job").drain(stream)
     assert_stated_result(completions, "completed_promotions_stream", odd_dir)
     assert len(list(Path(folder, "job").rglob("*.parquet"))) == 3
+
+
+@pytest.mark.parametrize(
+    "name", ["dedupe_work_stream", "retry_or_dead_letter_stream", "delivery_health_stream", "first_credits_stream"]
+)
+def test_a_stream_clears_away_its_merged_loads(spark, odd_rows, odd_dir, folder, frequent_merges, name):
+    case = CASES[name]
+    for rows in thirds(odd_rows[case.feed]):
+        add_file(folder, case.feed, rows)
+    job = case.make_job(Warehouse(spark, odd_dir), f"{folder}/job")
+    assert_stated_result(job.drain(Warehouse(spark, folder).stream(case.feed, max_files_per_batch=1)), name, odd_dir)
+    assert stored_loads(folder, 2) and not stored_loads(folder, 0)
+
+
+def test_overdue_work_finds_merged_events(spark, odd_rows, odd_dir, folder, frequent_merges):
+    feeds = ("work_items", "delivery_attempts")
+    for feed, step in zip(feeds, (1, -1)):
+        for rows in thirds(odd_rows[feed])[::step]:
+            add_file(folder, feed, rows)
+    streams = (Warehouse(spark, folder).stream(feed, max_files_per_batch=1) for feed in feeds)
+    overdue = OverdueWork(spark, f"{folder}/job").drain(work_and_answers(*streams))
+    assert_stated_result(overdue, "overdue_work_stream", odd_dir)
+    assert stored_loads(folder, 2) and not stored_loads(folder, 0)

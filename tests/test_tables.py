@@ -3,11 +3,12 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from billherald.session import concurrently, materialize, scratch_folder, scratch_scope
+from billherald.session import concurrently, list_paths, materialize, scratch_folder, scratch_scope
 from billherald.sources.tables import DayTable, KeyedTable, LoadTable, bucket_of
 from tests.fake_service import stopped_at
 from tests.support import frame
@@ -66,6 +67,45 @@ def test_a_stop_during_a_merge_leaves_the_table_readable(spark, folder, part):
     assert table.read().first().amount == 2
 
 
+def test_a_snapshot_counts_only_once_its_changes_are_retired(spark, folder):
+    def table():
+        return KeyedTable(spark, folder, sums, snapshot_every=2)
+
+    rows = spark.range(1).withColumn("amount", F.lit(1))
+    table().merge("first", rows)
+    with stopped_at("snapshots", published=True):
+        table().merge("second", rows)
+    assert table().read().collect() == [(0, 2)]
+    for load_id in ("second", "third", "first"):
+        table().merge(load_id, rows)
+    assert table().read().collect() == [(0, 3)] and table().loads() == ["first", "second", "third"]
+
+
+def test_a_table_of_empty_loads_keeps_its_columns_through_a_snapshot(spark, folder):
+    KeyedTable(spark, folder, sums, snapshot_every=1).merge("empty", spark.range(0).withColumn("amount", F.lit(1)))
+    stored = KeyedTable(spark, folder, sums).read()
+    assert stored.columns == ["id", "amount"] and stored.isEmpty()
+
+
+def test_a_late_merge_lists_and_keeps_as_many_files_as_an_early_one(spark, folder):
+    def counted(*arguments):
+        listing = list_paths(*arguments)
+        listed[-1] += listing.count(folder)
+        return listing
+
+    KeyedTable(spark, folder, sums).merge("earlier run", spark.range(0).withColumn("amount", F.lit(1)))
+    earlier = set(Path(folder).rglob("*.parquet"))
+    table, listed, kept = KeyedTable(spark, folder, sums, snapshot_every=2, partition=bucket_of("id", 4)), [], []
+    with patch("billherald.sources.tables.list_paths", counted):
+        for number in range(12):
+            listed.append(0)
+            table.merge(str(number), spark.range(20, numPartitions=1).withColumn("amount", F.lit(1)))
+            table.remove_superseded()
+            kept.append(set(Path(folder).rglob("*.parquet")))
+    assert listed[-2:] == listed[2:4] and len(kept[-2]) == len(kept[2]) and earlier < kept[-1]
+    assert dict(table.read().collect()) == dict.fromkeys(range(20), 12)
+
+
 def test_writing_days_again_replaces_them_even_by_nothing(spark, folder):
     def days(label, *numbers):
         return frame(spark, "day date, label string", [dict(day=date(2026, 1, n), label=label) for n in numbers])
