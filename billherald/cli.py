@@ -168,7 +168,7 @@ def gather_files(spark: SparkSession, args: Namespace) -> None:
 def process(spark: SparkSession, args: Namespace) -> None:
     """Suppress, send and record the work on the queue."""
     queue = _queue(spark, args)
-    ProcessWork(_processor(spark, args), queue).start(queue.items.stream(), args.interval).awaitTermination()
+    ProcessWork(_processor(spark, args), queue).follow(queue.items, args.interval).awaitTermination()
 
 
 def resend(spark: SparkSession, args: Namespace) -> None:

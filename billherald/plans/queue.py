@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billherald.operators.work import protect_work, readable_items, unprotect_work
 from billherald.session import list_paths, locate
-from billherald.sources.tables import LoadTable
+from billherald.sources.tables import FeedTable, LoadTable
 
 ITEM_SCHEMA = "message_seq bigint, enqueued_ts timestamp, published_by string, body binary"
 RUN_SCHEMA = """
@@ -31,7 +31,7 @@ class WorkQueue:
     def __init__(self, spark: SparkSession, folder: str, key: bytes, domain_keys: Mapping[str, bytes] | None = None):
         """Items are read with ``key``, and written with it unless their domain is in ``domain_keys``."""
         self.spark = spark
-        self.items = LoadTable(spark, f"{folder}/items", ITEM_SCHEMA)
+        self.items = FeedTable(spark, f"{folder}/items", ITEM_SCHEMA)
         self.runs = LoadTable(spark, f"{folder}/runs", RUN_SCHEMA)
         self.quarantine = LoadTable(spark, f"{folder}/quarantine", ITEM_SCHEMA)
         self._key = key

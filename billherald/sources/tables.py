@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -43,7 +44,7 @@ Change = Callable[[DataFrame], DataFrame]
 class _Generation(NamedTuple):
     """The ids of the loads that were merged so far, and the segments that hold them with their bytes, oldest first.
 
-    ``moved_to`` says where the rows of retired loads are kept instead.
+    ``moved_to`` says where to find the rows of earlier loads that no segment holds.
     """
 
     number: int
@@ -99,8 +100,7 @@ class LoadTable:
             # Rebalancing gives small partitions one file each and splits large ones over tasks.
             balanced = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
             balanced.write.parquet(draft, partitionBy=self.partition_by)
-            self._publish(draft, folder := self._folder(load_id))
-            self._own_paths.add(folder)
+            self._publish_load(draft, load_id)
         return self.read([load_id])
 
     def read(self, loads: Sequence[str] | None = None) -> DataFrame:
@@ -123,10 +123,6 @@ class LoadTable:
         folders = [f"{self._folder(load_id)}/{self.partition_by}={number}" for number, load_id in loads.items()]
         return self._read([], folders).drop(LOAD_COLUMN)
 
-    def stream(self) -> DataFrame:
-        """Read the loads of a table that has a declared schema and is never compacted as a stream, as they appear."""
-        return self.spark.readStream.schema(self._declared).parquet(f"{self.path}/{LOAD_COLUMN}=*")
-
     def compact(self) -> None:
         """Merge the recent loads, and a last segment that is still small, into as many files as their size asks for.
 
@@ -278,6 +274,10 @@ class LoadTable:
     def _new_draft(self) -> str:
         return f"{self.path}/_drafts/{uuid.uuid4().hex}"
 
+    def _publish_load(self, draft: str, load_id: str) -> None:
+        self._publish(draft, folder := self._folder(load_id))
+        self._own_paths.add(folder)
+
     def _publish(self, draft: str, folder: str) -> None:
         source, files = locate(self.spark, draft)
         target, _ = locate(self.spark, folder)
@@ -286,6 +286,72 @@ class LoadTable:
         log.info("Published %s", folder)
 
 
+class FeedTable(LoadTable):
+    """A table with a declared schema that streams read as it grows. They know loads by their paths, so none moves.
+
+    Instead of being merged, a full generation is *sealed*: later loads go to the next one's folder. A stream that has
+    finished a sealed generation need not list it again. Threads of one process may append side by side.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._publishing = threading.RLock()
+
+    def open_generation(self) -> int:
+        """The number of the generation that takes new loads. All before it are sealed."""
+        return self._generation().number
+
+    def stream(self, first_generation: int = 0) -> DataFrame:
+        """The loads of a generation and of all later ones, as they appear."""
+        folders = [f"_generations/{numbers}/" for numbers in _numbers_from(first_generation)]
+        patterns = (f"{folder}{LOAD_COLUMN}=*" for folder in (folders if first_generation else ["", *folders]))
+        return self.spark.readStream.schema(self._declared).parquet(f"{self.path}/{{{','.join(patterns)}}}")
+
+    def read_with_load_ids(self, loads: Sequence[str] | None = None) -> DataFrame:
+        folders = list(map(self._folder, self.loads() if loads is None else loads))
+        if not folders:
+            return self._read([], [])
+        in_path = F.regexp_extract("_metadata.file_path", rf"/{LOAD_COLUMN}=([^/]*)/[^/]*$", 1)
+        # An id is escaped once in its folder's name, and once more in the file's address.
+        load_id = F.url_decode(F.url_decode(in_path))
+        return self.spark.read.schema(self._declared).parquet(*folders).withColumn(LOAD_COLUMN, load_id)
+
+    def compact(self) -> None:
+        """Seal the open generation, if it has any loads."""
+        with self._publishing:
+            if recent := self.recent_loads():
+                sealed = dict.fromkeys(recent, str(self.open_generation()))
+                self._start_generation(recent, {}, {**self.moved_to(), **sealed})
+
+    def rewrite(self, change: Change) -> None:
+        raise TypeError(f"Streams read {self.path}, so its rows cannot be replaced")
+
+    def _unused(self, paths: set[str]) -> set[str]:
+        return {path for path in super()._unused(paths) if path.endswith(f"/{_MANIFEST}")}
+
+    def _folder(self, load_id: str) -> str:
+        generation = self._generation()
+        number = int(generation.moved_to.get(load_id, generation.number))
+        return f"{self._generation_folder(number)}/{LOAD_COLUMN}={quote(load_id, safe='')}"
+
+    def _publish_load(self, draft: str, load_id: str) -> None:
+        with self._publishing:
+            if len(self.recent_loads()) >= COMPACT_EVERY:
+                self.compact()
+            super()._publish_load(draft, load_id)
+
+
+def _numbers_from(first: int) -> list[str]:
+    """Path patterns that together match a number and all greater ones."""
+    digits = str(first)
+    equally_long = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * len(digits[place + 1 :])}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return [digits, *equally_long, f"{'?' * len(digits)}?*"]
+
+
 class TieredTable(LoadTable):
     """A table of changes to keys that a batch may draw from anywhere, such as accounts.
 

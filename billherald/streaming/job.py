@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billherald.operators.skew import newest
-from billherald.session import scratch_scope, temporary_settings
+from billherald.session import exists, list_paths, scratch_scope, temporary_settings, write_text
+from billherald.sources.tables import FeedTable
 
 # State lives on disk, and a batch uploads only its changes.
 ROCKSDB_STATE = {
@@ -20,6 +23,8 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchSink = Callable[[DataFrame, int], None]
+
 
 class StreamJob(ABC):
     """A stream whose micro-batches are applied to tables under ``folder``, beside its checkpoint.
@@ -51,28 +56,59 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint: at every ``interval``, or without one until the input is used up."""
+        return self._start(stream, interval, self._apply_and_tidy)
+
+    def follow(self, feed: FeedTable, interval: str | None = None) -> StreamingQuery:
+        """As :meth:`start`, without listing the generations of a feed that earlier starts have finished.
+
+        The first batch that this start plans takes all that was sealed before it, and leaves a mark in the checkpoint.
+        One that is only replayed leaves none, since more may have come after it was planned.
+        """
+        marks = f"{self._checkpoint}/feeds/{sha256(feed.path.encode()).hexdigest()}"
+        first, newest = _highest_number(self.spark, marks, 0), feed.open_generation()
+        if first > newest:
+            raise ValueError(f"{self._checkpoint} belongs to an earlier table at {feed.path}")
+        last_planned = _highest_number(self.spark, f"{self._checkpoint}/offsets", -1)
+
+        def apply_and_mark(batch: DataFrame, number: int) -> None:
+            self._apply_and_tidy(batch, number)
+            if number > last_planned and newest > first and not exists(self.spark, f"{marks}/{newest}"):
+                write_text(self.spark, f"{marks}/{newest}", "")
+
+        return self._start(feed.stream(first), interval, apply_and_mark)
+
+    def drain(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived, then stop and return the result."""
+        self.start(stream).awaitTermination()
+        return self.result()
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.folder}/checkpoint"
+
+    def _start(self, stream: DataFrame, interval: str | None, sink: BatchSink) -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply_and_tidy)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(sink)
+            .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
         )
         # A stream takes its own copy of the settings as it starts.
         with temporary_settings(stream.sparkSession, self.settings):
             return writer.start()
 
-    def drain(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, then stop and return the result."""
-        self.start(stream).awaitTermination()
-        return self.result()
-
     def _apply_and_tidy(self, batch: DataFrame, number: int) -> None:
         with scratch_scope(self.spark):
             self.apply(f"batch-{number:010d}", batch)
 
 
+def _highest_number(spark: SparkSession, folder: str, default: int) -> int:
+    """Of the files in a folder whose names are numbers."""
+    return max(map(int, re.findall(r"/(\d+)(?:,|}$)", list_paths(spark, f"{folder}/*"))), default=default)
+
+
 def as_of(rows: DataFrame, load_id: str) -> DataFrame:
     """Mark rows with the batch that wrote them, for :func:`from_latest_batch`."""
     return rows.withColumn("as_of_batch", F.lit(load_id))
