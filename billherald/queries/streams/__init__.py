@@ -9,7 +9,7 @@ from billherald.queries.example import HASH_KEY
 from billherald.session import scratch_folder
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.answers import DeliveryHealth, OverdueWork, RetryLists, work_and_answers
-from billherald.streaming.feeds import CompletedPromotions, FirstCredits, LatestContacts
+from billherald.streaming.feeds import CompletedPromotions, ExpiredPromotions, FirstCredits, LatestContacts
 from billherald.streaming.work import DedupeWork, SuppressWork
 
 
@@ -45,6 +45,12 @@ def first_credits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return FirstCredits(warehouse, scratch_folder(spark, "first-credits")).drain(warehouse.stream("pending_activity"))
 
 
+def expired_promotions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the promotions that ever expired on a line, so that first credits are judged without the whole history."""
+    job = ExpiredPromotions(spark, scratch_folder(spark, "expirations"))
+    return job.drain(Warehouse(spark, data_dir).stream("promo_transactions"))
+
+
 def completed_promotions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect finished trade-ins in the transaction feed, each once."""
     warehouse = Warehouse(spark, data_dir)

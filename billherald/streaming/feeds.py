@@ -14,13 +14,16 @@ from billherald.functions.money import total
 from billherald.functions.times import plus_days
 from billherald.operators import eligibility
 from billherald.operators.lines import distinct_lines
+from billherald.operators.narrowing import narrowed
 from billherald.operators.skew import lookup
 from billherald.operators.suppression import contacted, latest_contact, suppression_reason
 from billherald.session import materialize, scratch_scope
 from billherald.settings import DEFAULT_BILLING_SYSTEM, DEFAULT_WINDOW_DAYS
 from billherald.sources.tables import RUN_BUCKETS, KeyedTable, TieredTable, bucket_of
 from billherald.sources.warehouse import Warehouse
-from billherald.streaming.job import StreamJob
+from billherald.streaming.job import BatchSink, StreamJob
+
+EXPIRATION_SCHEMA = "line_id bigint, promo_key string, first_status_date date, version_count bigint"
 
 
 class LatestContacts(StreamJob):
@@ -44,6 +47,37 @@ class LatestContacts(StreamJob):
         )
 
 
+def _combine_expirations(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("line_id", "promo_key").agg(
+        F.min("first_status_date").alias("first_status_date"), F.sum("version_count").alias("version_count")
+    )
+
+
+class ExpiredPromotions(StreamJob):
+    """The promotions that ever expired on a line, from the transaction feed. No later version undoes that."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.pairs = TieredTable(spark, f"{folder}/pairs/changes", "line_id", _combine_expirations, EXPIRATION_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        expired = eligibility.with_promo_key(eligibility.expirations(stream))
+        return expired.where("line_id IS NOT NULL AND promo_key IS NOT NULL").selectExpr(
+            "line_id", "promo_key", "status_date AS first_status_date", "1 AS version_count"
+        )
+
+    def apply(self, load_id: str, batch: DataFrame) -> None:
+        self.pairs.merge(load_id, batch)
+        self.pairs.tidy_if_due()
+
+    def on_lines(self, lines: DataFrame) -> DataFrame:
+        """The expired pairs of some ``line_id`` values and of hardly any others, without shuffling the table."""
+        return narrowed(self.pairs.read_changes(), lines, ["line_id"]).select("line_id", "promo_key")
+
+    def result(self) -> DataFrame:
+        return self.pairs.read()
+
+
 def _add_up_credits(rows: DataFrame, keys: tuple[str, ...] = ("added_date", "ban")) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.sum("credit_count").alias("credit_count"),
@@ -55,20 +89,37 @@ def _add_up_credits(rows: DataFrame, keys: tuple[str, ...] = ("added_date", "ban
 class FirstCredits(StreamJob):
     """Each day's accounts with first trade-in credits, from the activity feed, late loads included.
 
-    The expired promotions are looked up once at each start, so that a batch need not scan their whole history.
+    The expired promotions are looked up once at each start, so that a batch need not scan their whole history. If the
+    transactions are only ever appended to, ``follow_expirations`` reads them as a stream too. Each batch then knows
+    the expirations that arrived before it, and a restart reads only the new transactions. A counted credit stays.
     """
 
-    def __init__(self, warehouse: Warehouse, folder: str, billing_system: int = DEFAULT_BILLING_SYSTEM):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        folder: str,
+        billing_system: int = DEFAULT_BILLING_SYSTEM,
+        follow_expirations: bool = False,
+    ):
         super().__init__(warehouse.spark, folder)
         self.warehouse = warehouse
         self.billing_system = billing_system
         by_day = bucket_of("added_date", RUN_BUCKETS)
         self.accounts = KeyedTable(self.spark, f"{folder}/accounts", _add_up_credits, partition=by_day)
-        self._expired: DataFrame | None = None
+        self.expirations = ExpiredPromotions(self.spark, f"{folder}/expired") if follow_expirations else None
+        self._expired_at_start: DataFrame | None = None
+
+    def _start(self, stream: DataFrame, interval: str | None, sink: BatchSink) -> StreamingQuery:
+        if not self.expirations:
+            transactions = self.warehouse.table("promo_transactions")
+            self._expired_at_start = materialize(eligibility.expired_pairs(transactions), "expired")
+        return super()._start(stream, interval, sink)
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        self._expired = materialize(eligibility.expired_pairs(self.warehouse.table("promo_transactions")), "expired")
-        return super().start(stream, interval)
+    def _expired(self, batch: DataFrame) -> DataFrame:
+        if not self.expirations:
+            return self._expired_at_start
+        self.expirations.drain(self.warehouse.stream("promo_transactions"))
+        return self.expirations.on_lines(batch)
 
     def drain(self, stream: DataFrame) -> DataFrame:
         with scratch_scope(self.spark):
@@ -86,7 +137,7 @@ class FirstCredits(StreamJob):
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         trade_ins = eligibility.keep_trade_ins(batch, self.warehouse.table("promotions"), allow_blank=True)
-        credits = eligibility.drop_expired_pairs(trade_ins, self._expired)
+        credits = eligibility.drop_expired_pairs(trade_ins, self._expired(batch))
         owners = distinct_lines(self.warehouse, self.billing_system, ["line_id", "ban"], batch.select("line_id"))
         by_line = _add_up_credits(credits, ("added_date", "line_id"))
         self.accounts.merge(load_id, lookup(by_line, owners.where("ban != ''"), ["line_id"], "inner"))

@@ -18,11 +18,11 @@ from billherald.sources.tables import COMPACT_EVERY, KeyedTable
 from billherald.sources.transports import RecordedAnswers
 from billherald.sources.warehouse import Warehouse
 from billherald.streaming.answers import DeliveryHealth, OverdueWork, RetryLists, work_and_answers
-from billherald.streaming.feeds import CompletedPromotions, FirstCredits, LatestContacts
+from billherald.streaming.feeds import CompletedPromotions, ExpiredPromotions, FirstCredits, LatestContacts
 from billherald.streaming.work import DedupeWork, ProcessWork, SuppressWork, dedupe_within
-from tests.builders import work_item
+from tests.builders import one_account, work_item
 from tests.fake_service import stopped_at
-from tests.support import add_file, assert_matches_statement, database, frame
+from tests.support import add_file, assert_matches_statement, database, frame, write_tables
 
 
 def processor(tables, folder):
@@ -43,6 +43,7 @@ CASES = {
     "delivery_health_stream": Case("delivery_attempts", in_session(DeliveryHealth), "hours/changes"),
     "latest_contact_stream": Case("contact_history", in_session(LatestContacts), "contacts/changes"),
     "first_credits_stream": Case("pending_activity", FirstCredits, "accounts/changes"),
+    "expired_promotions_stream": Case("promo_transactions", in_session(ExpiredPromotions), "pairs/changes"),
     "completed_promotions_stream": Case("promo_transactions", CompletedPromotions, "completions/changes"),
 }
 
@@ -185,3 +186,28 @@ def test_overdue_work_finds_merged_events(spark, odd_rows, odd_dir, folder, freq
     overdue = OverdueWork(spark, f"{folder}/job").drain(work_and_answers(*streams))
     assert_stated_result(overdue, "overdue_work_stream", odd_dir)
     assert stored_loads(folder, 2) and not stored_loads(folder, 0)
+
+
+def test_first_credits_are_the_same_when_expirations_are_followed(spark, odd_dir, folder):
+    tables = Warehouse(spark, odd_dir)
+    credits = FirstCredits(tables, folder, follow_expirations=True).drain(tables.stream("pending_activity"))
+    assert_stated_result(credits, "first_credits_stream", odd_dir)
+
+
+def test_a_running_stream_of_first_credits_learns_of_later_expirations(spark, folder):
+    rows, tables = one_account(lines=3), Warehouse(spark, folder)
+    first, *later = rows["pending_activity"]
+    write_tables(folder, rows | {"pending_activity": [first]})
+    job = FirstCredits(tables, f"{folder}/job", follow_expirations=True)
+    query = job.start(tables.stream("pending_activity"), "1 second")
+    try:
+        query.processAllAvailable()
+        add_file(folder, "promo_transactions", [dict(line_id=n, promo_id=" t1", status_cd="e") for n in (0, 1)])
+        # A running stream must not see a file that is half written.
+        add_file(f"{folder}/draft", "pending_activity", later)
+        next(Path(folder, "draft").glob("*/*")).rename(Path(folder, "pending_activity.parquet", "later.parquet"))
+        while len([batch for batch in query.recentProgress if batch.numInputRows]) < 2:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().select("ban", "credit_count").collect() == [("1001", 2)]
