@@ -1,61 +1,108 @@
-"""Releasing at most one item per account in a window, with each account's last release in Spark's state store."""
+"""Releasing at most one item per account in a window, with each account's last release in Spark's state store.
+
+Only an account's *contenders* matter, the items that were queued later than all before them, since whatever blocks or
+releases an earlier item also blocks the others. The items of a run share their time, so there are usually very few.
+
+Where there are many, the first ones are kept and one *stand-in* takes the place of the rest, with the first of their
+places in the queue and the last of their times. If a release blocks the stand-in, it blocks them all. Otherwise the
+account is too busy for one task: the stand-in stays in its state, and tells the caller to decide it from there on.
+"""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # This code travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_CONTENDERS = 256
+
 _FIELDS = ("message_seq", "queued", "until")
 _SEQ, _QUEUED, _UNTIL = range(len(_FIELDS))
 _RELEASE = ", ".join(f"{name} bigint" for name in _FIELDS)
+_PACKED = pa.schema({"account": pa.string(), "contenders": pa.binary()})
+# The ``until`` of a stand-in. No later item gets past it.
+_FOREVER = (1 << 63) - 1
 
 
-def running_releases(turns: DataFrame) -> DataFrame:
+def running_releases(turns: DataFrame, max_contenders: int = MAX_CONTENDERS) -> DataFrame:
     """For a stream of ``turn`` values: those that each batch releases, and the last earlier one of its accounts.
 
-    Every task first reduces its items to one packed row per account. It keeps only those queued later than all
-    before them, since whatever blocks or releases an earlier item also blocks the others. The items of a run share
-    their time, so however many an account has, about one per run and task is shuffled.
+    An account's last turn may be a stand-in. Its items from that ``message_seq`` on are then left undecided, in this
+    batch and in all later ones.
     """
-    contenders = turns.select("turn.*").mapInArrow(_pack_contenders, "account string, contenders binary")
-    releases = contenders.groupBy("account").applyInPandasWithState(
-        _release, f"account string, {_RELEASE}", _RELEASE, "append", GroupStateTimeout.NoTimeout
+    by_account = packed_contenders(turns, max_contenders).groupBy("account")
+    releases = by_account.applyInPandasWithState(
+        lambda key, parts, state: _release(key, parts, state, max_contenders),
+        f"account string, {_RELEASE}",
+        _RELEASE,
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
     return releases.selectExpr("struct(*) AS turn")
 
 
-def _pack_contenders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def is_stand_in() -> Column:
+    """Whether a ``turn`` from :func:`running_releases` is a stand-in and no release."""
+    return F.col("turn.until") == _FOREVER
+
+
+def packed_contenders(turns: DataFrame, max_contenders: int) -> DataFrame:
+    """What is shuffled. However many items an account has, each task reduces them to about one row of bounded size."""
+    return turns.select("turn.*").mapInArrow(partial(_pack, limit=max_contenders), "account string, contenders binary")
+
+
+def _pack(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Most accounts leave with their batch. Those with more than ``limit`` items in one wait for the task's end."""
+    busy: dict[str, np.ndarray] = {}
     for batch in filter(len, batches):
-        accounts = batch["account"].dictionary_encode()
-        numbers = accounts.indices.to_numpy()
-        turns = np.column_stack(batch.drop_columns("account").columns)[np.argsort(numbers)]
-        packed = [_contenders(own).tobytes() for own in np.split(turns, np.cumsum(np.bincount(numbers))[:-1])]
-        yield pa.RecordBatch.from_pydict({"account": accounts.dictionary, "contenders": packed})
+        quiet = {}
+        for account, own in _by_account(batch):
+            if account in busy or len(own) > limit:
+                busy[account] = _contenders(np.vstack([busy.get(account, own[:0]), own]), limit)
+            else:
+                quiet[account] = _contenders(own, limit)
+        yield _as_rows(quiet)
+    yield _as_rows(busy)
+
+
+def _by_account(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    accounts = batch["account"].dictionary_encode()
+    numbers = accounts.indices.to_numpy()
+    turns = np.column_stack(batch.drop_columns("account").columns)[np.argsort(numbers)]
+    return zip(accounts.dictionary.to_pylist(), np.split(turns, np.cumsum(np.bincount(numbers))[:-1]))
+
+
+def _as_rows(contenders: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch([list(contenders), [own.tobytes() for own in contenders.values()]], _PACKED)
 
 
-def _contenders(turns: np.ndarray) -> np.ndarray:
-    """In queue order, the turns that were queued later than all before them."""
+def _contenders(turns: np.ndarray, limit: int) -> np.ndarray:
+    """In queue order, the first ``limit`` contenders and a stand-in for any others. Stand-ins contend like items."""
     in_order = turns[np.argsort(turns[:, _SEQ])]
     latest = np.maximum.accumulate(in_order[:, _QUEUED])
-    return in_order[np.append(True, latest[1:] > latest[:-1])]
+    rising = in_order[np.append(True, latest[1:] > latest[:-1])]
+    if len(rising) <= limit:
+        return rising
+    return np.vstack([rising[:limit], [rising[limit, _SEQ], latest[-1], _FOREVER]])
 
 
-def _release(key: tuple[str], parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _release(key: tuple[str], parts: Iterable[pd.DataFrame], state: GroupState, limit: int) -> Iterator[pd.DataFrame]:
     """Contenders rise in time, so a binary search leads from each release to the next."""
     turns = np.empty(0, np.int64)
     for part in parts:
         packed = b"".join([turns.tobytes(), *part["contenders"]])
-        turns = _contenders(np.frombuffer(packed, np.int64).reshape(-1, len(_FIELDS)))
+        turns = _contenders(np.frombuffer(packed, np.int64).reshape(-1, len(_FIELDS)), limit)
     releases = [state.get if state.exists else tuple(turns[0].tolist())]
     while (place := np.searchsorted(turns[:, _QUEUED], releases[-1][_UNTIL], "right")) < len(turns):
         releases.append(tuple(turns[place].tolist()))

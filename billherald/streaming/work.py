@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from billherald.functions.text import stripped
 from billherald.operators.privacy import with_ban_hash
-from billherald.operators.releasing import running_releases
-from billherald.operators.suppression import with_blocker, with_turn
+from billherald.operators.releasing import MAX_CONTENDERS, is_stand_in, running_releases
+from billherald.operators.skew import lookup
+from billherald.operators.suppression import releases_among, with_blocker, with_turn
 from billherald.operators.work import dedupe_work, readable_items, with_key_run
 from billherald.plans.processing import Processor
 from billherald.plans.queue import WorkQueue
 from billherald.session import materialize
 from billherald.settings import DEFAULT_WINDOW_DAYS
 from billherald.sources.schemas import TABLES, ddl
-from billherald.sources.tables import LoadTable
+from billherald.sources.tables import LoadTable, TieredTable
 from billherald.streaming.job import ROCKSDB_STATE, StreamJob
 
 
@@ -89,29 +90,60 @@ class SuppressWork(StreamJob):
     Each account's last release is kept in RocksDB and never expires, so a batch reads and writes the state of its own
     accounts only, and an item counts however late it is. The items themselves go around the state and meet their
     account's releases in a join, which can split a busy account.
+
+    The state's task sees at most ``max_contenders`` of an account's items from each other task. If those are ever too
+    few to tell its releases, the account is from then on decided by all tasks together, and remembered in the small
+    table ``busy_releases``. That changes no decision.
     """
 
     settings = ROCKSDB_STATE
 
-    def __init__(self, spark: SparkSession, folder: str, hash_key: bytes, window_days: int = DEFAULT_WINDOW_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        hash_key: bytes,
+        window_days: int = DEFAULT_WINDOW_DAYS,
+        max_contenders: int = MAX_CONTENDERS,
+    ):
+        if max_contenders < 1:
+            raise ValueError("The state has to see at least one item of an account")
         super().__init__(spark, folder)
         self.window_days = window_days
+        self.max_contenders = max_contenders
         self.decisions = LoadTable(spark, f"{folder}/decisions")
+        self.busy_releases = TieredTable(spark, f"{folder}/busy_releases", "account", _last_releases)
         self._hash_key = hash_key
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = stream.where(~F.col("manual_run").eqNullSafe(True) & (stripped("ban") != ""))
         items = with_turn(with_ban_hash(counted, self._hash_key), self.window_days)
         narrow = items.select("message_seq", "campaign_id", "account", "turn")
-        return narrow.unionByName(running_releases(items), allowMissingColumns=True)
+        return narrow.unionByName(running_releases(items, self.max_contenders), allowMissingColumns=True)
 
     def apply(self, load_id: str, batch: DataFrame) -> None:
         # Computing the batch is what saves the state, so that happens exactly once, also when it is replayed.
         rows, is_item = materialize(batch, "turns"), F.col("message_seq").isNotNull()
-        decided = with_blocker(rows.where(is_item), rows.where(~is_item))
-        self.decisions.append(
-            load_id, decided.selectExpr("message_seq", "campaign_id", "blocked_by IS NULL AS released", "blocked_by")
-        )
+        if not self.decisions.has(load_id):
+            items, from_state = rows.where(is_item), rows.where(~is_item).select("turn.account", "turn")
+            releases, busy = from_state.where(~is_stand_in()), from_state.where(is_stand_in())
+            if not busy.isEmpty():
+                releases = releases.union(self._releases_of(busy, load_id, items, releases))
+            decided = with_blocker(items, releases).withColumn("released", F.isnull("blocked_by"))
+            self.decisions.append(load_id, decided.select("message_seq", "campaign_id", "released", "blocked_by"))
+        self.decisions.tidy_if_due()
+        self.busy_releases.tidy_if_due()
+
+    def _releases_of(self, busy: DataFrame, load_id: str, items: DataFrame, from_state: DataFrame) -> DataFrame:
+        """Store and return the busy accounts' last release before their undecided items, and all among those."""
+        if self.busy_releases.has(load_id):
+            return self.busy_releases.read([load_id])
+        starts = busy.selectExpr("account", "turn.message_seq AS undecided_from")
+        known = from_state.union(self.busy_releases.read_changes()) if self.busy_releases.has_loads() else from_state
+        last = _last_releases(lookup(known, starts, ["account"], "left_semi"))
+        undecided = lookup(items, starts, ["account"], "inner").where("message_seq >= undecided_from")
+        waiting = with_blocker(undecided, last).where("blocked_by IS NULL").select("account", "message_seq", "turn")
+        return self.busy_releases.append(load_id, last.union(releases_among(waiting).select("turn.account", "turn")))
 
     def result(self) -> DataFrame:
         return self.decisions.read()

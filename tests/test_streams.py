@@ -166,7 +166,14 @@ def test_a_fed_table_merges_its_loads_as_the_stream_runs(spark, odd_rows, odd_di
 
 
 @pytest.mark.parametrize(
-    "name", ["dedupe_work_stream", "retry_or_dead_letter_stream", "delivery_health_stream", "first_credits_stream"]
+    "name",
+    [
+        "dedupe_work_stream",
+        "suppress_work_stream",
+        "retry_or_dead_letter_stream",
+        "delivery_health_stream",
+        "first_credits_stream",
+    ],
 )
 def test_a_stream_clears_away_its_merged_loads(spark, odd_rows, odd_dir, folder, frequent_merges, name):
     case = CASES[name]
