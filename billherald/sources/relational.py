@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ _STORED_COLUMNS = {**_VALUE_COLUMNS, "rotation_id": "string"}
 _CHANGE_COLUMNS = {"account_digest": _DIGEST, "new_digest": _DIGEST, "new_hash": _DIGEST}
 _INDEXES = {"by_account": ("account_digest", "contact_ts"), "by_time": ("contact_ts",)}
 
+# The classes of SQLSTATE with which a writer loses a race: a violated constraint, and a rolled-back transaction.
+_CONFLICT_STATES = ("23", "40")
+_TRIES_IN_CONFLICT = 5
+
 
 @dataclass(frozen=True, repr=False)
 class RelationalHistory:
@@ -54,7 +60,8 @@ class RelationalHistory:
         """Add the rows whose ``history_id`` is not there yet, all or none of them, and return how many those were.
 
         Tasks fill a new staging table side by side, where one that runs twice leaves its rows twice. A single
-        statement then moves one row of each new id, so the call can be stopped anywhere and made again.
+        statement then moves one row of each new id, so the call can be stopped anywhere and made again. If another
+        writer adds one of the ids meanwhile, the key refuses that statement and it is run again without that id.
         """
         stored = history.withColumn("added_by", F.lit(added_by).cast("string"))
         rows = stored.select(F.sha2("history_id", 256).alias("id_digest"), _account_digest(), *_VALUE_COLUMNS)
@@ -120,7 +127,7 @@ class RelationalHistory:
         with self._database() as database:
             columns = database.quoted(*_KEY_COLUMNS, *_VALUE_COLUMNS)
             key, copy_id = database.quoted("id_digest"), database.quoted("copy_id")
-            return database.run(f"""
+            return database.run_among_writers(f"""
                 INSERT INTO {self.table} ({columns})
                 SELECT {columns} FROM {staging} staged
                 WHERE {copy_id} = (SELECT MIN(twin.{copy_id}) FROM {staging} twin WHERE twin.{key} = staged.{key})
@@ -164,7 +171,12 @@ class RelationalHistory:
         """A connection to a database that has the table."""
         with closing(_Database(self.spark, self._options(self.table))) as database:
             if not database.has_table():
-                database.create(self.table, _KEY_COLUMNS, _STORED_COLUMNS, key=("id_digest",), indexes=_INDEXES)
+                try:
+                    database.create(self.table, _KEY_COLUMNS, _STORED_COLUMNS, key=("id_digest",), indexes=_INDEXES)
+                except Py4JJavaError:
+                    # Another writer may have been quicker.
+                    if not database.has_table():
+                        raise
             yield database
 
     def _options(self, table: str) -> dict[str, str]:
@@ -215,15 +227,32 @@ class _Database:
         try:
             with closing(self._connection.createStatement()) as cursor:
                 changed = sum(map(cursor.executeUpdate, statements))
+            self._connection.commit()
         except BaseException:
             self._connection.rollback()
             raise
-        self._connection.commit()
+        finally:
+            self._connection.setAutoCommit(True)
         return changed
 
+    def run_among_writers(self, statement: str) -> int:
+        """As :meth:`run`, trying a few times more if the statement conflicts with another transaction."""
+        for _ in range(_TRIES_IN_CONFLICT - 1):
+            try:
+                return self.run(statement)
+            except Py4JJavaError as error:
+                if not self._is_conflict(error):
+                    raise
+        return self.run(statement)
+
     def close(self) -> None:
         self._connection.close()
 
+    def _is_conflict(self, error: Py4JJavaError) -> bool:
+        cause = error.java_exception
+        from_database = is_instance_of(self._spark.sparkContext._gateway, cause, "java.sql.SQLException")
+        return from_database and (cause.getSQLState() or "").startswith(_CONFLICT_STATES)
+
     def _type_for(self, spark_type: str) -> str:
         parsed = self._spark._jsparkSession.parseDataType(f'"{spark_type}"')
         return self._jdbc.JdbcUtils.getJdbcType(parsed, self._dialect).databaseTypeDefinition()
