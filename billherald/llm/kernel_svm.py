@@ -6,6 +6,9 @@ choosing each toxic text's best witness, and adding the clean words that the mac
 counts alone give away are witnesses throughout, so that no insult hides behind a commoner one. Each witness is also
 shown with letters inserted, so that the margin leaves room for them.
 
+Inserted letters still dilute a short word's similarities. So a word that is not clearly clean is also read without a
+few of its letters, at a cost for each, and training learns the worst such forms of clean words as clean.
+
 The kernel is approximated through landmark words (Williams and Seeger's Nyström method, 2001), which makes each fit
 a linear one.
 """
@@ -23,14 +26,20 @@ from billherald.llm.words import hash_columns, starts_run
 LANDMARKS = 384
 # The price of a margin violation against the length of the weight vector.
 PENALTY = 10.0
+# So many of a word's letters may be left out, each for so much of its margin, as long as so many remain.
+DROPPED_LETTERS, DROPPING_COST, FEWEST_LETTERS = 2, 0.3, 4
+# A word with this margin or less is clearly clean.
+CLEAN_MARGIN = -1.0
 
 _FITS = 5
 _CLEAN_WORDS_PER_FIT = 1_500
 _EVIDENT_WORDS_PER_TEXT = 5
 # A word is evident if toxic texts use it this many times as often, and no word of its text outdoes it as much again.
-_EVIDENT_RATIO = 3
+_EVIDENT_RATIO = 4
 # So many copies of witnesses get so many letters each, and together weigh so many times as much as the witnesses.
 _DISGUISES, _INSERTED_LETTERS, _DISGUISE_WEIGHT = 600, 2, 2.0
+# This share of the toxic texts may be mislabelled, and a witness from such a text would be a clean word.
+_DOUBTED_SHARE = 0.1
 _FRAGMENT_SYMBOLS = 6
 _FRAGMENT_CELLS = 1 << 22
 
@@ -64,6 +73,30 @@ class Machine(NamedTuple):
         """Positive for words on the toxic side."""
         return kernel_sums(symbols, self.folded_landmarks) + self.bias
 
+    def worst_forms(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's worst form as the inner letters that dilute it most go one by one, and its margin after costs."""
+        forms, margins = symbols.copy(), self.margins(symbols)
+        rows = np.flatnonzero(margins > CLEAN_MARGIN)
+        words = symbols[rows]
+        for dropped in range(1, DROPPED_LETTERS + 1):
+            words, found = self._without_a_letter(words)
+            found -= dropped * DROPPING_COST
+            worse = found > margins[rows]
+            forms[rows[worse]], margins[rows[worse]] = words[worse], found[worse]
+        return forms, margins
+
+    def _without_a_letter(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's worst form with one inner letter less, and its margin. Too short a word gets minus infinity."""
+        n_letters = np.count_nonzero(words, axis=1) - 2
+        forms, margins = words.copy(), np.full(len(words), -np.inf)
+        for place in range(2, n_letters.max(initial=0)):
+            rows = np.flatnonzero(n_letters > max(place, FEWEST_LETTERS))
+            shorter = np.pad(np.delete(words[rows], place, axis=1), [(0, 0), (0, 1)])
+            found = self.margins(shorter)
+            worse = found > margins[rows]
+            forms[rows[worse]], margins[rows[worse]] = shorter[worse], found[worse]
+        return forms, margins
+
 
 def fit_machine(bags: Bags, landmarks: int = LANDMARKS) -> Machine:
     """Train on texts of both classes."""
@@ -71,20 +104,25 @@ def fit_machine(bags: Bags, landmarks: int = LANDMARKS) -> Machine:
     margins = _suspicion(bags.symbols, toxic_bags.word_counts(), clean_counts)
     clean_words = np.flatnonzero(clean_counts)
     negatives = _highest(clean_words, clean_counts, _CLEAN_WORDS_PER_FIT)
-    evident = _evident_places(toxic_bags, margins)
+    evident, shortened = _evident_places(toxic_bags, margins), bags.symbols[:0]
     for _ in range(_FITS):
-        best = best_places(margins[toxic_bags.places], toxic_bags.offsets)
+        best = _witness_places(toxic_bags, margins)
         witnessed = np.bincount(toxic_bags.places[np.union1d(evident, best)], minlength=len(margins))
         positives = np.flatnonzero(witnessed)
         chosen = _highest(positives, witnessed, landmarks // 2)
         chosen = np.union1d(chosen, _highest(negatives, margins, landmarks - len(chosen)))
-        weights = PENALTY * np.sqrt(np.concatenate([witnessed[positives], clean_counts[negatives]]))
+        counts = np.concatenate([witnessed[positives], clean_counts[negatives], np.ones(len(shortened))])
+        weights = PENALTY * np.sqrt(counts)
         weights = np.append([_DISGUISE_WEIGHT * weights[: len(positives)].sum() / _DISGUISES] * _DISGUISES, weights)
-        examples = np.vstack([_disguised(bags.symbols, witnessed), bags.symbols[positives], bags.symbols[negatives]])
-        signs = np.where(np.arange(len(examples)) < len(examples) - len(negatives), 1.0, -1.0)
+        written = bags.symbols[np.append(positives, negatives)]
+        examples = np.vstack([_disguised(bags.symbols, witnessed), written, shortened])
+        signs = np.where(np.arange(len(examples)) < _DISGUISES + len(positives), 1.0, -1.0)
         machine = _fit_on_landmarks(examples, signs, weights, bags.symbols[chosen])
         margins = machine.margins(bags.symbols)
         negatives = np.union1d(negatives, _highest(clean_words, margins, _CLEAN_WORDS_PER_FIT))
+        forms, after_costs = machine.worst_forms(bags.symbols[negatives])
+        misread = after_costs > np.maximum(margins[negatives], CLEAN_MARGIN)
+        shortened = np.unique(np.vstack([shortened, forms[misread]]), axis=0)
     return machine
 
 
@@ -94,14 +132,26 @@ def best_places(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return places[starts_run(owners_of(offsets)[places])]
 
 
+def _witness_places(toxic_bags: Bags, margins: np.ndarray) -> np.ndarray:
+    """Where each toxic text has its worst word, but for the few texts whose worst is the mildest."""
+    best = best_places(margins[toxic_bags.places], toxic_bags.offsets)
+    worst = margins[toxic_bags.places[best]]
+    return best[worst >= np.quantile(worst, _DOUBTED_SHARE, method="lower")]
+
+
 def _highest(words: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return words[np.argsort(-values[words], kind="stable")[:count]]
 
 
 def _disguised(symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Words drawn by their counts, with random letters inserted where there is room. Every run draws the same."""
-    draw, columns = np.random.default_rng(0), np.arange(symbols.shape[1])
-    words = symbols[draw.choice(len(symbols), _DISGUISES, p=counts / counts.sum())]
+    """Words drawn by their counts, with letters inserted. Every run draws the same."""
+    draw = np.random.default_rng(0)
+    return with_inserted_letters(symbols[draw.choice(len(symbols), _DISGUISES, p=counts / counts.sum())], draw)
+
+
+def with_inserted_letters(words: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+    """Rows of symbols with random letters inserted where there is room."""
+    columns = np.arange(words.shape[1])
     for _ in range(_INSERTED_LETTERS):
         place = draw.integers(2, np.maximum(np.count_nonzero(words, axis=1) - 1, 3))[:, None]
         letter = draw.choice(LETTERS, place.shape).astype(words.dtype)

@@ -42,7 +42,7 @@ class LetterWindows:
 
     def best(self, machine: Machine, least_opening: float) -> tuple[np.ndarray, np.ndarray]:
         """For every word, the greatest margin of a window that starts with it, and that window's number of words."""
-        margins = machine.margins(self.symbols)[self.words.places]
+        margins = machine.worst_forms(self.symbols)[1][self.words.places]
         n_words, left = np.ones(len(margins), np.int8), words_left(self.words.offsets)
         firsts = np.flatnonzero(self._openings(machine) > least_opening)
         for count in range(2, MAX_CHARACTERS + 1):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from billherald.llm.batches import map_column
 from billherald.llm.documents import sample_ids, texts_for, texts_of
-from billherald.llm.kernel_svm import Bags, Machine, best_places, fit_machine
+from billherald.llm.kernel_svm import Bags, Machine, best_places, fit_machine, with_inserted_letters
 from billherald.llm.letter_windows import LetterWindows
 from billherald.operators.skew import lookup
 
@@ -61,7 +61,10 @@ def train_toxicity(
 
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
-    """Fit the machine on all texts, and the curve on margins from machines that have not seen the text."""
+    """Fit the machine on all texts, and the curve on margins from machines that have not seen the text.
+
+    The curve gets each toxic text twice: as it is written, and with letters inserted into its toxic words.
+    """
     windows = LetterWindows(texts)
     bags = Bags(windows.symbols, windows.words.places, windows.words.offsets, toxic)
     bags = bags.subset(np.diff(bags.offsets) > 0)
@@ -71,14 +74,27 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     def fit(seen: Bags) -> tuple[Machine, float, np.ndarray]:
         fitted = fit_machine(seen)
         opening = windows.least_opening(fitted, ~bags.toxic.repeat(np.diff(bags.offsets)))
-        return fitted, opening, _text_features(windows.best(fitted, opening)[0], bags.offsets)
+        written = windows.best(fitted, opening)[0]
+        both = (written, _in_disguise(written, bags, fitted))
+        return fitted, opening, np.stack([_text_features(margins, bags.offsets) for margins in both], axis=1)
 
     (machine, least_opening, features), folds = fit(bags), np.arange(len(bags.toxic)) % _FOLDS
     for fold in range(_FOLDS):
         seen = bags.subset(folds != fold)
         if seen.toxic.any() and not seen.toxic.all():
             features[folds == fold] = fit(seen)[2][folds == fold]
-    return ToxicityModel(machine, least_opening, _fit_curve(features, bags.toxic))
+    examples = np.vstack([features[:, 0], features[bags.toxic, 1]])
+    return ToxicityModel(machine, least_opening, _fit_curve(examples, np.append(bags.toxic, bags.toxic[bags.toxic])))
+
+
+def _in_disguise(margins: np.ndarray, bags: Bags, machine: Machine) -> np.ndarray:
+    """The margins of the texts' words once letters are inserted into those that are toxic as written."""
+    places = np.flatnonzero(margins > 0)
+    places = places[machine.margins(bags.symbols[bags.places[places]]) > 0]
+    longer = with_inserted_letters(bags.symbols[bags.places[places]], np.random.default_rng(1))
+    disguised = margins.copy()
+    disguised[places] = machine.worst_forms(longer)[1]
+    return disguised
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

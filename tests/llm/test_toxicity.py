@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from billherald.llm.documents import read_table
+from billherald.llm.kernel_svm import DROPPING_COST
 from billherald.llm.letter_windows import JOINING_COST, LetterWindows
 from billherald.llm.queries import TOXIC_FROM, toxicity_scores
 from billherald.llm.string_kernel import DECAY, fold_landmarks, kernel_matrix, kernel_sums, to_symbols
@@ -32,6 +33,16 @@ def labels(spark, rows):
     return frame(spark, "doc_id long, toxic int, text int", [dict(doc_id=i, toxic=toxic) for i, toxic in rows])
 
 
+def margin_without_letters(machine, word):
+    def margin(form):
+        return machine.margins(to_symbols([form]))[0]
+
+    forms = [word]
+    while margin(word) > -1 and len(forms) <= 2 and len(last := forms[-1]) > 4:
+        forms.append(max((last[:place] + last[place + 1 :] for place in range(1, len(last) - 1)), key=margin))
+    return max(margin(form) - DROPPING_COST * dropped for dropped, form in enumerate(forms))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, sentence(number, *INSULTS[number % 9 :][:1])) for number in range(600)]
@@ -89,7 +100,8 @@ def test_windows_equal_scoring_every_run_of_words(model):
     texts = [sentence(seed, "nit wit").rstrip(".").split() for seed in range(20)] + [list("blockhead" * 3), []]
     runs = [accumulate(words[first:]) for words in texts for first in range(len(words))]
     margins = (model.machine.margins(to_symbols([run for run in own if len(run) <= 20])) for own in runs)
-    expected = np.array([max([own[0], *own[1:] - JOINING_COST]) for own in margins])
+    alone = (margin_without_letters(model.machine, word) for words in texts for word in words)
+    expected = np.array([max([single, *own[1:] - JOINING_COST]) for single, own in zip(alone, margins)])
     windows = LetterWindows(pa.array(map(" ".join, texts)))
     assert windows.best(model.machine, -np.inf)[0] == pytest.approx(expected, abs=1e-5)
     # Screening may skip a window that starts a word early, but must leave each text its worst one.
@@ -97,6 +109,13 @@ def test_windows_equal_scoring_every_run_of_words(model):
     assert np.maximum.reduceat(screened, starts) == pytest.approx(np.maximum.reduceat(expected, starts), abs=1e-5)
 
 
+def test_dropping_letters_equals_trying_each_one_in_turn(model):
+    words = ["nixtwqit", "nitwzit", "bloqckhexad", "nitw", "a", "numbskull" * 2, *INSULTS, *prose("words", 200)]
+    _, found = model.machine.worst_forms(to_symbols(words))
+    assert found == pytest.approx([margin_without_letters(model.machine, word) for word in words], abs=1e-5)
+    assert found[0] > max(0, model.machine.margins(to_symbols(words[:1]))[0])
+
+
 def test_of_equally_bad_words_the_first_is_given(spark, model):
     # The last characters lie a hundred code points apart, so the kernel reads them as one symbol.
     one, other = "nitwit\u4e00", "nitwit\u4e64"
@@ -142,4 +161,4 @@ def test_held_out_recall_when_the_insults_of_the_sample_table_are_disguised(spar
         rows = documents(spark, [(number, re.sub(r"\w+", disguised, text)) for number, text in enumerate(texts)])
         return score_toxicity(rows, trained).where(f"score >= {TOXIC_FROM}").count() / len(texts)
 
-    assert recall(" ", 1) >= 0.88 and recall("abcdefghijklmnopqrstuvwxyz", 2) >= 0.8
+    assert recall(" ", 1) >= 0.9 and recall("abcdefghijklmnopqrstuvwxyz", 2) >= 0.9
