@@ -10,13 +10,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billherald.llm import ngrams
-from billherald.llm.ngrams import START, Evidence, Level, Splitter, Vocabulary
+from billherald.llm.batches import Record
+from billherald.llm.ngrams import END, START, Evidence, Level, Splitter, Vocabulary
 from billherald.llm.shards import regroup, store, unpack
-from billherald.llm.words import lower_case_words
+from billherald.llm.words import hash_columns, lower_case_words, starts_run
 from billherald.session import scratch_scope
 
 ORDER = 2
@@ -46,16 +48,24 @@ def train_kneser_ney(texts: DataFrame, order: int = ORDER, split: Splitter = low
         return KneserNeyModel(vocabulary, levels, [modified_discounts(ngrams.counts_of_counts(c, 4)) for c in counts])
 
 
-def perplexities(texts: DataFrame, model: KneserNeyModel) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` and ``perplexity``. Under a model of no text, every perplexity is 1."""
+def perplexities(texts: DataFrame, model: KneserNeyModel, leave_out: str | None = None) -> DataFrame:
+    """Replace ``text`` by ``n_tokens`` and ``perplexity``. Under a model of no text, every perplexity is 1.
+
+    ``leave_out`` names a column that is true only for texts that the model has learned. Each of those is scored by the
+    counts of all the other training texts, with the discounts and vocabulary size of the whole model.
+    """
     vocabulary, levels, discounts = model
     uniform = 1 / (vocabulary.n_distinct + 1)
 
     def measure(evidence: list[Evidence]) -> dict[str, np.ndarray]:
         return {"log_probability": np.log(probability(evidence, discounts, uniform))}
 
+    def revise(evidence: list[Evidence], tokens: np.ndarray, rows: list[Record]) -> list[Evidence]:
+        learned = np.array([bool(leave_out and row[leave_out]) for row in rows])
+        return _without_own_counts(evidence, tokens, learned) if learned.any() else evidence
+
     with scratch_scope(texts.sparkSession) as keep:
-        summed = ngrams.sum_over_tokens(texts, vocabulary, levels, measure, "log_probability double")
+        summed = ngrams.sum_over_tokens(texts, vocabulary, levels, measure, "log_probability double", revise)
         scored = summed.withColumn("perplexity", F.exp(-F.col("log_probability") / F.col("n_tokens")))
         return keep(scored.drop("log_probability"), "perplexities")
 
@@ -97,6 +107,30 @@ def modified_discounts(numbers: np.ndarray) -> np.ndarray:
     return estimated(np.arange(1, 5) ** np.polyfit(np.log(seen), np.log(numbers[seen]), 1)[0])
 
 
+def _without_own_counts(evidence: list[Evidence], tokens: np.ndarray, learned: np.ndarray) -> list[Evidence]:
+    """Take from the evidence for each ``learned`` text what that text alone has added to the model."""
+    owners = np.cumsum(tokens == END) - (tokens == END)
+
+    def numbered_by_text(keys: np.ndarray) -> np.ndarray:
+        return pd.factorize(hash_columns([owners, *keys], len(tokens)))[0]
+
+    def summed_over(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(groups, values).astype(np.int64)[groups]
+
+    keys, added, revised = ngrams.ngrams_ending_at(tokens, len(evidence)), learned[owners], []
+    for level in reversed(evidence):
+        ngram, context = numbered_by_text(keys), numbered_by_text(keys[:-1])
+        # Numbers are given in the order of appearance, so an n-gram's first place sets a new maximum.
+        is_first = starts_run(np.maximum.accumulate(ngram))
+        count, left = level["count"], level["count"] - summed_over(ngram, added)
+        shares = is_first * (np.array(_followers(keys, count)[1]) - np.array(_followers(keys, left)[1]))
+        measures = {name: level[name] - summed_over(context, share) for name, share in zip(_CONTEXT_MEASURES, shares)}
+        revised.insert(0, measures | {"count": left})
+        if len(keys := keys[1:]):
+            added = is_first * np.where(keys[0] == START, count - left, (count > 0) & (left == 0))
+    return revised
+
+
 def _continuations(keys: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each n-gram counts once for its suffix. One that starts a text follows no word, and keeps its own count."""
     return keys[1:], [np.where(keys[1] == START, count, 1)]

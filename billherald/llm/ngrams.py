@@ -23,6 +23,8 @@ from billherald.session import materialize
 
 START, END, UNSEEN, _FIRST_WORD = range(4)
 MAX_SHORT_CODES = 1 << 20
+# The filter of the words without a short code has so many cells of 64 bits, which is 16 MB.
+_FILTER_CELLS = 1 << 21
 TOKENS_PER_SHARD = 2_000_000
 # Texts are joined with a model in this many turns. Only one turn's shuffle files take up disk at a time.
 WAVES = 2
@@ -44,6 +46,7 @@ class Vocabulary(NamedTuple):
 
     The most frequent words, at most ``MAX_SHORT_CODES`` of them, are coded by their rank, which packs into a byte or
     two. Only they are broadcast. Any other word is coded by its hash, so the limit changes sizes and not results.
+    ``rare_words`` is a Bloom filter of those others, if there are any, which spares most unknown words their hash.
 
     With a ``spelling``, ``known_spellings`` is the chance that it gives to all the words of the training text.
     """
@@ -52,16 +55,24 @@ class Vocabulary(NamedTuple):
     n_tokens: int
     n_distinct: int
     short_codes: Broadcast
-    complete: bool
+    rare_words: Broadcast | None
     spelling: Spelling | None
     known_spellings: float
 
+    @property
+    def complete(self) -> bool:
+        """Whether every word of the training text has a short code."""
+        return self.rare_words is None
+
     def tokens(self, texts: pa.Array) -> np.ndarray:
         """The codes of the texts' words, with an end mark after each text."""
         hashes, offsets = self.split(texts)
         words = pa.array(hashes).dictionary_encode()
         distinct = words.dictionary.to_numpy()
-        codes = np.full(len(distinct), UNSEEN) if self.complete else distinct | np.iinfo(np.int64).min
+        codes = np.full(len(distinct), UNSEEN)
+        if not self.complete:
+            may_be_known = self.rare_words.value[(distinct >> 6) % _FILTER_CELLS] >> (distinct & 63) & 1
+            codes = np.where(may_be_known, distinct | np.iinfo(np.int64).min, codes)
         known, ranks = self.short_codes.value
         if len(known):
             place = np.searchsorted(known, distinct) % len(known)
@@ -106,7 +117,17 @@ def build_vocabulary(
     ranks[np.argsort(-frequent["count"].to_numpy(), kind="stable")] = _FIRST_WORD + np.arange(len(frequent))
     short_codes = texts.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), ranks))
     n_tokens, known_spellings = sum(row.tokens for row in classes), sum(row.chance for row in classes)
-    return Vocabulary(split, n_tokens, n_distinct, short_codes, too_rare < 0, spelling, known_spellings)
+    rare_words = None if too_rare < 0 else _filter_of(classed.where(F.col("magnitude") <= too_rare).dropna())
+    return Vocabulary(split, n_tokens, n_distinct, short_codes, rare_words, spelling, known_spellings)
+
+
+def _filter_of(words: DataFrame) -> Broadcast:
+    """Each ``word`` sets one bit. The six lowest bits of its hash give the place, and the next ones the cell."""
+    by_cell = words.groupBy(F.expr(f"int(pmod(shiftright(word, 6), {_FILTER_CELLS})) AS cell"))
+    filled = by_cell.agg(F.expr("bit_or(shiftleft(1L, int(word & 63))) AS bits")).toArrow()
+    cells = np.zeros(_FILTER_CELLS, np.int64)
+    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return words.sparkSession.sparkContext.broadcast(cells)
 
 
 def ngrams_ending_at(tokens: np.ndarray, order: int) -> np.ndarray:
@@ -172,10 +193,12 @@ def sum_over_tokens(
     levels: Sequence[Level],
     measure: Callable[[list[Evidence]], Mapping[str, np.ndarray]],
     added: str,
+    revise: Callable[[list[Evidence], np.ndarray, list[Record]], list[Evidence]] | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and by the sums of what ``measure`` gives for each token.
 
-    If the vocabulary has a spelling, the unigrams' evidence also says how unknown words are ``spelled``.
+    If the vocabulary has a spelling, the unigrams' evidence also says how unknown words are ``spelled``. ``revise``
+    may change the evidence first, given the tokens of some consecutive texts and the other columns of each.
     """
     carried, order = [name for name in texts.columns if name != "text"], len(levels)
     declared = ", ".join(declarations(texts, carried))
@@ -194,6 +217,8 @@ def sum_over_tokens(
         if vocabulary.spelling:
             evidence[0]["spelled"] = np.zeros(len(tokens))
             evidence[0]["spelled"][_may_be_unknown(tokens)] = np.frombuffer(block["spelled"])
+        if revise:
+            evidence = revise(evidence, tokens, block["rows"])
         ends = np.flatnonzero(tokens == END) + 1
         starts = np.append(0, ends[:-1])
         sums = {name: np.add.reduceat(values, starts) for name, values in measure(evidence).items()}

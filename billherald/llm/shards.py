@@ -36,7 +36,7 @@ FAN_OUT = 256
 
 _QUESTION = "table int, shard int, block long, keys binary"
 _ANSWER = "block long, table int, part int, found binary"
-_HEADER = "<cHI"
+_HEADER = "<cHII"
 _NGRAMS_PER_BUNDLE = 1_000_000
 # What a piece itself takes in memory, in n-grams.
 _PIECE_OVERHEAD = 16
@@ -52,17 +52,28 @@ class ShardedTable(NamedTuple):
 
 
 def pack(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 8-byte numbers. Bytes of equal rank lie together, so small numbers cost little."""
+    """Compress a matrix of 8-byte numbers. Bytes of equal rank lie together, so small numbers cost little.
+
+    Negative integers are hashes, which would break up the runs of zeros. They are kept apart and leave only their sign.
+    """
     rows, columns = matrix.shape
+    hashes = np.empty(0, np.int64)
+    if matrix.dtype.kind == "i" and (is_hash := matrix < 0).any():
+        hashes, matrix = matrix[is_hash], np.where(is_hash, np.iinfo(np.int64).min, matrix)
     planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(rows, columns, 8).transpose(0, 2, 1)
-    return struct.pack(_HEADER, matrix.dtype.kind.encode(), rows, columns) + zstandard.compress(planes.ravel(), 1)
+    header = struct.pack(_HEADER, matrix.dtype.kind.encode(), rows, columns, len(hashes))
+    return header + hashes.tobytes() + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """Undo :func:`pack`."""
-    kind, rows, columns = struct.unpack_from(_HEADER, packed)
-    planes = np.frombuffer(zstandard.decompress(packed[struct.calcsize(_HEADER) :]), np.uint8).reshape(rows, 8, columns)
-    return np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(f"{kind.decode()}8").reshape(rows, columns)
+    kind, rows, columns, n_hashes = struct.unpack_from(_HEADER, packed)
+    hashes = np.frombuffer(packed, np.int64, n_hashes, start := struct.calcsize(_HEADER))
+    planes = np.frombuffer(zstandard.decompress(packed[start + hashes.nbytes :]), np.uint8).reshape(rows, 8, columns)
+    matrix = np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view(f"{kind.decode()}8").reshape(rows, columns)
+    if n_hashes:
+        matrix[matrix < 0] = hashes
+    return matrix
 
 
 class _Routing:

@@ -151,6 +151,21 @@ def test_kneser_ney_perplexities(spark):
     assert_same_numbers(perplexities(texts_of(documents(spark, SCORED)), model).collect(), expected)
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_text_that_is_left_out_is_scored_as_by_training_without_it(spark, order):
+    own = [(2000, " ".join(prose(2000, 40) * 2 + ["solitary"] * 3)), (2001, TRAINING[30][1] + " solitary")]
+    table = texts_of(documents(spark, TRAINING + own))
+    model, unseen = train_kneser_ney(table, order), texts_of(documents(spark, [(3000, own[0][1] + " more")]))
+    expected = perplexities(unseen, model).collect()
+    for doc_id, _ in own:
+        others = train_kneser_ney(table.where(f"doc_id IS DISTINCT FROM {doc_id}"), order)
+        vocabulary = others.vocabulary._replace(n_distinct=model.vocabulary.n_distinct)
+        recounted = model._replace(vocabulary=vocabulary, levels=others.levels)
+        expected += perplexities(table.where(f"doc_id = {doc_id}"), recounted).collect()
+    asked = table.where("doc_id IN (2000, 2001)").union(unseen).selectExpr("*", "doc_id < 3000 AS learned").coalesce(1)
+    assert_same_numbers(perplexities(asked, model, leave_out="learned").drop("learned").collect(), expected)
+
+
 def test_good_turing_discounts_free_the_mass_of_the_singletons():
     numbers = np.array([0, 1000, 300, 140, 80, 50, 35], float)
     taken = good_turing_discounts(numbers)
@@ -214,6 +229,14 @@ def test_packing_loses_nothing():
         assert np.array_equal(unpack(pack(matrix)), matrix)
 
 
+def test_a_hash_among_short_codes_costs_little_more_than_its_own_bytes():
+    draw = np.random.default_rng(1)
+    short = draw.integers(0, 1000, (2, 50_000))
+    mixed = np.where(draw.random(short.shape) < 0.03, draw.integers(-(2**63), 0, short.shape), short)
+    assert np.array_equal(unpack(pack(mixed)), mixed)
+    assert len(pack(mixed)) - len(pack(short)) < 16 * (mixed < 0).sum()
+
+
 def test_a_word_that_starts_every_ngram_makes_no_shard_hot():
     keys = np.array([np.full(90_000, 3), np.maximum(np.arange(90_000), 30_000)])
     sizes = [unpack(piece["keys"]).shape[1] for piece in scatter(keys, [np.ones(90_000, int)], 20)]

@@ -58,7 +58,7 @@ def test_every_row_gets_a_verdict_by_its_own_languages_threshold(spark, trusted)
     assert all(row.keep == (row.n_tokens > 1 and row.perplexity <= row.threshold) for row in rows)
 
 
-def thresholds_by_sorting(rows, training_ids, reference_ids, unknown):
+def thresholds_by_sorting(rows, reference_ids, unknown):
     def level(share, own):
         in_order = sorted(row.perplexity for row in own)
         return math.exp(math.ceil(100 * math.log(in_order[math.ceil(share * len(in_order)) - 1])) / 100)
@@ -72,8 +72,8 @@ def thresholds_by_sorting(rows, training_ids, reference_ids, unknown):
         references[row.lang] += [row] * (row.doc_id in reference_ids)
     spread = geometric_mean(level(quality.QUANTILE, own) / level(0.5, own) for own in references.values() for _ in own)
     for language, own in references.items():
-        unseen = [row for row in languages[language] if row.doc_id not in training_ids] or languages[language]
-        median = geometric_mean([level(0.5, own) for _ in own] + [level(0.5, unseen)] * quality.REFERENCES_FOR_MEDIAN)
+        usual = level(0.5, languages[language])
+        median = geometric_mean([level(0.5, own) for _ in own] + [usual] * quality.REFERENCES_FOR_MEDIAN)
         estimate = max(quality.MARGIN * median, raised(median, quality.MARGIN * spread))
         votes = [raised(level(quality.QUANTILE, own), quality.MARGIN) for _ in own]
         thresholds[language] = geometric_mean(votes + [estimate] * quality.REFERENCES_FOR_QUANTILE)
@@ -81,17 +81,16 @@ def thresholds_by_sorting(rows, training_ids, reference_ids, unknown):
 
 
 def test_thresholds_and_verdicts_equal_those_from_sorting_all_perplexities(spark, trusted):
-    # Some documents go to a language with few references, and all trusted ones of another train the model.
-    training = trusted.where("doc_id IS NOT NULL AND hash(doc_id) % 2 = 0")
-    training_ids = {row.doc_id for row in training.collect()}
-    moved = dict.fromkeys(range(240, 260), "sco") | dict.fromkeys(sorted(training_ids)[:3], "fy")
+    # Some documents go to a language with few references, and another has only trusted ones.
+    some_ids = {row.doc_id for row in trusted.where("doc_id IS NOT NULL AND hash(doc_id) % 2 = 0").collect()}
+    moved = dict.fromkeys(range(240, 260), "sco") | dict.fromkeys(sorted(some_ids)[:3], "fy")
     table = documents(spark, [(doc_id, text, moved.get(doc_id, lang)) for doc_id, text, lang in CLEAN + JUNK] + ODD[:5])
-    texts = table.join(training, "doc_id", "left_semi").select("text").distinct()
+    texts = table.join(trusted, "doc_id", "left_semi").select("text").distinct()
     unknown = unknown_perplexity(train_kneser_ney(texts, ORDER, words_with_repeats_marked))
 
     rows = classify_quality(table, trusted).collect()
-    reference_ids = {row.doc_id for row in trusted.dropna().collect()} - training_ids
-    by_language = thresholds_by_sorting([row for row in rows if row.n_tokens > 1], training_ids, reference_ids, unknown)
+    reference_ids = {row.doc_id for row in trusted.dropna().collect()}
+    by_language = thresholds_by_sorting([row for row in rows if row.n_tokens > 1], reference_ids, unknown)
     expected = [by_language[row.lang] * math.exp(quality.ALLOWANCE / row.n_tokens) for row in rows]
     assert len(by_language) == 5 and [row.threshold for row in rows] == pytest.approx(expected, rel=1e-9)
     verdicts = [row.n_tokens > 1 and row.perplexity <= threshold for row, threshold in zip(rows, expected)]
@@ -138,6 +137,23 @@ def test_copies_of_training_texts_change_no_perplexity(spark, trusted):
     assert copied == pytest.approx(plain)
 
 
+def test_every_one_of_many_trusted_documents_teaches_the_model(spark):
+    # Each trusted text has a word of its own. Another document asks about that word, and the last about an unknown one.
+    count = 20_000
+    taught = [(number, f"w{number} follows") for number in range(count)]
+    asking = [(count + number, f"w{number}") for number in range(count + 1)]
+    verdicts = classify_quality(documents(spark, taught + asking), spark.range(count).toDF("doc_id"))
+    *known, unknown = (row.perplexity for row in verdicts.where(f"doc_id >= {count}").orderBy("doc_id").collect())
+    assert sum(perplexity < 0.99 * unknown for perplexity in known) == count
+
+
+def test_a_trusted_text_and_its_untrusted_copies_have_one_perplexity(spark, trusted):
+    copies = [(doc_id, *ENGLISH[5][1:]) for doc_id in (5, 900, None)]
+    rows = classify_quality(documents(spark, ENGLISH + copies), trusted).collect()
+    own = [row.perplexity for row in rows if row.doc_id in (5, 900, None)]
+    assert own == pytest.approx([own[0]] * 4, rel=1e-9)
+
+
 def test_a_document_exactly_on_its_threshold_is_kept(spark, trusted, monkeypatch):
     monkeypatch.setattr(quality, "ALLOWANCE", 0.0)
     (row,) = classify_quality(documents(spark, ENGLISH[:1]), trusted.limit(0), margin=1.0).collect()
