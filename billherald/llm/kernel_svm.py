@@ -121,7 +121,8 @@ def fit_machine(bags: Bags, landmarks: int = LANDMARKS) -> Machine:
         margins = machine.margins(bags.symbols)
         negatives = np.union1d(negatives, _highest(clean_words, margins, _CLEAN_WORDS_PER_FIT))
         forms, after_costs = machine.worst_forms(bags.symbols[negatives])
-        misread = after_costs > np.maximum(margins[negatives], CLEAN_MARGIN)
+        # Comparing margins would not tell whether a word lost letters: they round differently from batch to batch.
+        misread = (forms != bags.symbols[negatives]).any(axis=1) & (after_costs > CLEAN_MARGIN)
         shortened = np.unique(np.vstack([shortened, forms[misread]]), axis=0)
     return machine
 

@@ -5,13 +5,14 @@ import random
 import re
 from collections import Counter
 from itertools import accumulate, combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from billherald.llm.documents import read_table
-from billherald.llm.kernel_svm import DROPPING_COST
+from billherald.llm.kernel_svm import DROPPING_COST, Bags, fit_machine
 from billherald.llm.letter_windows import JOINING_COST, LetterWindows
 from billherald.llm.queries import TOXIC_FROM, toxicity_scores
 from billherald.llm.string_kernel import DECAY, fold_landmarks, kernel_matrix, kernel_sums, to_symbols
@@ -116,6 +117,18 @@ def test_dropping_letters_equals_trying_each_one_in_turn(model):
     assert found[0] > max(0, model.machine.margins(to_symbols(words[:1]))[0])
 
 
+def test_rounding_errors_in_the_margins_do_not_change_what_is_learned():
+    def rounded_otherwise(symbols, folded):
+        return kernel_sums(symbols, folded) * draw.normal(1, 1e-9, len(symbols))
+
+    windows = LetterWindows(pa.array([sentence(number, *INSULTS[number % 9 :][:1]) for number in range(300)]))
+    bags = Bags(windows.symbols, windows.words.places, windows.words.offsets, np.arange(300) % 9 < len(INSULTS))
+    machine, draw = fit_machine(bags), np.random.default_rng(0)
+    with patch("billherald.llm.kernel_svm.kernel_sums", rounded_otherwise):
+        other = fit_machine(bags)
+    assert other.margins(bags.symbols) == pytest.approx(machine.margins(bags.symbols), abs=1e-5)
+
+
 def test_of_equally_bad_words_the_first_is_given(spark, model):
     # The last characters lie a hundred code points apart, so the kernel reads them as one symbol.
     one, other = "nitwit\u4e00", "nitwit\u4e64"
