Stop repeating scans in compact_processor_store

Symptom: compact_processor_store read the answer log and the contact history twice per batch, counted every table four times per compaction, and scanned a batch that was already finished.
Evidence: On 13,700 work items it read 2,125,544 rows in 324 scans and 497 stages and shuffled 66 MB, with 10 scans of the log and 10 of the history; these are lower bounds, as the run hit its 1,500 MB driver memory limit in the final summary.
Fix: Use each read once: replay all campaigns in one pass over the log, share the suppression timeline's shuffle, reuse a merge's row counts for the report, count history rows in one pass, return early for a finished batch, and skip the two-scan split when a join is broadcast anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2886 -> 2587 s, shuffle 6.36 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 7.81 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9665 -> 7010 s, shuffle 37.66 -> 31.64 GB, spill 1.39 -> 0.00 GB, read 61.96 -> 45.86 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 773 -> 478 MB; with hot keys, at 1 GB of input CPU 2948 -> 2402 s, shuffle 6.37 -> 5.26 GB, spill 0.00 -> 0.00 GB, read 10.50 -> 7.81 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -63,7 +63,9 @@ def split_by_keys(table: DataFrame, wanted: DataFrame, key: Sequence[Column | st
 
 def join_few(rows: DataFrame, few: DataFrame, column: str, how: str) -> DataFrame:
     """A ``left`` or ``left_anti`` join with a stored table that matches few rows. Hardly any other row is shuffled."""
-    if not is_large(rows):
+    few = few.select(column) if how == "left_anti" else few
+    # Splitting reads the rows twice, which pays only if the join would shuffle them.
+    if not is_large(rows) or _is_broadcast(few):
         return rows.join(few, column, how)
     likely, others = split_by_keys(rows, few, [F.col(column).cast(few.schema[column].dataType)])
     return likely.join(few, column, how).unionByName(others, allowMissingColumns=True)
@@ -77,4 +79,13 @@ def with_keys_of(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
 def is_large(table: DataFrame) -> bool:
     """Whether a table is worth narrowing, by Spark's estimate of its size. One of unknown size is."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_TABLE_BYTES
+    return _estimated_bytes(table) > SMALL_TABLE_BYTES
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    """Whether Spark, with the session's settings, broadcasts a table in a join without being told to."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

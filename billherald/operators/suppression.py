@@ -83,10 +83,11 @@ def with_last_contact(items: DataFrame, history: DataFrame, look_back_days: Colu
         # All items of a scheduled run ask about the same instant, which needs no timeline.
         return lookup(items, contacts.groupBy(*ACCOUNT).agg(F.max("last_contact").alias("last_contact")), ACCOUNT)
     questions = items.select(*ACCOUNT, "enqueued_ts", F.lit(True).alias("asked"))
-    events = contacts.unionByName(questions, allowMissingColumns=True)
+    events = contacts.withColumn("asked", F.lit(False)).unionByName(questions, allowMissingColumns=True)
     instant = [*ACCOUNT, "enqueued_ts"]
-    timeline = events.groupBy(*instant).agg(F.max("last_contact").alias("last_contact"), F.max("asked").alias("asked"))
-    carried = running(timeline, ACCOUNT, ["enqueued_ts"], {"last_contact": F.max})
+    # As a key, ``asked`` puts an instant's contacts first, and both uses of the timeline share one scan and shuffle.
+    timeline = events.groupBy(*instant, "asked").agg(F.max("last_contact").alias("last_contact"))
+    carried = running(timeline, ACCOUNT, ["enqueued_ts", "asked"], {"last_contact": F.max})
     return lookup(items, carried.where("asked AND last_contact IS NOT NULL").drop("asked"), instant)
 
 

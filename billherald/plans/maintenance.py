@@ -28,7 +28,7 @@ def compact_store(store: NotificationStore) -> DataFrame:
     """
 
     def measure(table: LoadTable) -> tuple[int, int]:
-        return (rows := table.read()).count(), len(rows.inputFiles())
+        return table.count(), len(table.read().inputFiles())
 
     def measure_all() -> dict[str, tuple[int, int]]:
         written = {name: table for name, table in store.tables.items() if table.has_loads()}

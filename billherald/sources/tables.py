@@ -41,6 +41,10 @@ _SEGMENT_COLUMN, _MANIFEST = "merged_segment", "_manifest.json"
 Change = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class _Generation(NamedTuple):
     """The ids of the loads that were merged so far, and the segments that hold them with their bytes, oldest first.
 
@@ -63,6 +67,7 @@ class LoadTable:
         self._declared = self._schema = StructType.fromDDL(schema) if schema else None
         self._last_seen = _Generation(0, frozenset(), {}, {})
         self._own_paths: set[str] = set()
+        self._row_counts: dict[tuple[frozenset[str], frozenset[str], Change], int] = {}
 
     def loads(self) -> list[str]:
         """Ids of the stored loads, merged or not, in text order."""
@@ -118,6 +123,10 @@ class LoadTable:
             return self._read([], recent)
         return self._read(generation.segments, recent).where(F.col(LOAD_COLUMN).isin(list(loads)))
 
+    def count(self) -> int:
+        """The number of rows that :meth:`read` gives."""
+        return self._stored_count(self._generation().segments, self.recent_loads())
+
     def read_partitions(self, loads: Mapping[int, str]) -> DataFrame:
         """Read each numbered partition from the load that is given for it."""
         folders = [f"{self._folder(load_id)}/{self.partition_by}={number}" for number, load_id in loads.items()]
@@ -136,7 +145,7 @@ class LoadTable:
                 break
             merged.append(name)
             size += segments[name]
-        self._merge(merged, lambda rows: rows)
+        self._merge(merged, _unchanged)
 
     def rewrite(self, change: Change) -> None:
         """Replace all rows at once by what ``change`` makes of them, one for one and with all of their columns."""
@@ -186,9 +195,20 @@ class LoadTable:
         """Rows as a segment holds them. Without a shuffle, a load's rows stay together and statistics stay sharp."""
         return rows.coalesce(files)
 
-    def _rows_to_keep(self, rows: DataFrame, change: Change) -> DataFrame:
-        """As many rows as a new segment must have before it may replace ``rows``."""
-        return rows
+    def _rows_to_keep(self, segments: Sequence[str], loads: Sequence[str], change: Change) -> int:
+        """How many rows a new segment must have before it may replace some segments and recent loads."""
+        return self._stored_count(segments, loads)
+
+    def _stored_count(self, segments: Iterable[str], loads: Sequence[str]) -> int:
+        return sum(self._count_once([name], []) for name in segments) + (self._count_once([], loads) if loads else 0)
+
+    def _count_once(self, segments: Sequence[str], loads: Sequence[str], combine: Change = _unchanged) -> int:
+        """Segments and loads never change, so a merge's check and the counts before and after it share one look."""
+        key = (frozenset(segments), frozenset(loads), combine)
+        if key not in self._row_counts:
+            rows = self._read(segments, list(map(self._folder, loads)))
+            self._row_counts[key] = combine(rows.drop(LOAD_COLUMN)).count()
+        return self._row_counts[key]
 
     def _merge(self, segments: Sequence[str], change: Change) -> None:
         """Start a generation in which one new segment stands for some old ones and the recent loads."""
@@ -196,10 +216,12 @@ class LoadTable:
         rows, folder = self._read(segments, self._all_recent()), self._segment_folder(name)
         files = (self._recent_bytes() + sum(map(old.segments.get, segments))) // FILE_BYTES + 1
         self._arranged(change(rows).select(*rows.columns), files).write.parquet(folder, partitionBy=self.partition_by)
-        if (expected := self._rows_to_keep(rows, change).count()) != (found := self._read([name], []).count()):
+        if (expected := self._rows_to_keep(segments, recent, change)) != (found := self._count_once([name], [])):
             raise OSError(f"Merging {self.path} gave {found} rows instead of {expected}; the table stays as it was")
         kept = {other: size for other, size in old.segments.items() if other not in segments}
         self._start_generation(recent, kept | {name: size_of(self.spark, folder)}, old.moved_to)
+        in_use = {(frozenset([segment]), frozenset(), _unchanged) for segment in (*kept, name)}
+        self._row_counts = {key: count for key, count in self._row_counts.items() if key in in_use}
 
     def _start_generation(self, recent: list[str], segments: Mapping[str, int], moved_to: Mapping[str, str]) -> None:
         if self.recent_loads() != recent:
@@ -316,6 +338,9 @@ class FeedTable(LoadTable):
         load_id = F.url_decode(F.url_decode(in_path))
         return self.spark.read.schema(self._declared).parquet(*folders).withColumn(LOAD_COLUMN, load_id)
 
+    def count(self) -> int:
+        return self.read().count()
+
     def compact(self) -> None:
         """Seal the open generation, if it has any loads."""
         with self._publishing:
@@ -381,6 +406,10 @@ class TieredTable(LoadTable):
         """The stored rows before they are combined, for readers that need few keys and shuffle only those."""
         return super().read()
 
+    def count(self) -> int:
+        segments, loads = list(self._generation().segments), self.recent_loads()
+        return super().count() if len(segments) + len(loads) <= 1 else self._count_once(segments, loads, self.combine)
+
     def _left_alone_from(self, merged_bytes: int) -> int:
         return max(FILE_BYTES, 2 * merged_bytes)
 
@@ -388,8 +417,10 @@ class TieredTable(LoadTable):
         combined = self.combine(rows.drop(LOAD_COLUMN)).to(self._schema.toNullable())
         return combined.repartitionByRange(files, self.key).sortWithinPartitions(self.key)
 
-    def _rows_to_keep(self, rows: DataFrame, change: Change) -> DataFrame:
-        return self.combine(change(rows).drop(LOAD_COLUMN))
+    def _rows_to_keep(self, segments: Sequence[str], loads: Sequence[str], change: Change) -> int:
+        if change is _unchanged:
+            return self._count_once(segments, loads, self.combine)
+        return self.combine(change(self._read(segments, list(map(self._folder, loads)))).drop(LOAD_COLUMN)).count()
 
 
 def bucket_of(key: Column | str, buckets: int = KEY_BUCKETS) -> Column:

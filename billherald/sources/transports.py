@@ -98,11 +98,14 @@ class RecordedAnswers(KnownAnswers):
         self._attempts = attempts
 
     def route(self, messages: DataFrame, last_try: int) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("transaction_id").orderBy("sent_ts", "attempt_id"))
-        firsts = self._attempts.withColumn("place", place).where(F.col("place") <= last_try)
+        in_order = Window.partitionBy("transaction_id").orderBy("sent_ts", "attempt_id")
+        firsts = self._attempts.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= last_try)
         answer = F.struct("place", "http_status", F.unix_micros("sent_ts"), "response_text")
-        route = F.sort_array(F.collect_list(answer)).cast(self.ROUTE).alias("route")
-        return messages.join(firsts.groupBy("transaction_id").agg(route), "transaction_id", "left")
+        # Unlike a grouping, the window keeps the log sorted, so the join need not sort it again.
+        all_tries = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        route = F.sort_array(F.collect_list(answer).over(all_tries)).cast(self.ROUTE)
+        routes = firsts.withColumn("route", route).where("place = 1").select("transaction_id", "route")
+        return messages.join(routes, "transaction_id", "left")
 
 
 @dataclass

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -100,6 +101,20 @@ def physical_plan(rows, mode="simple"):
     return printed.getvalue()
 
 
+def rows_read(spark, action):
+    """Run an action, and give the number of rows that its tasks read from their sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in jobs.getJobIdsForGroup(group) for stage in jobs.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if jobs.getStageInfo(stage))
+
+
 def shuffled_rows(rows):
     """Compute a result, and give the number of rows that each of its shuffles wrote."""
     rows.collect()
