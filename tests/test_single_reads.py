@@ -9,7 +9,7 @@ from billherald.operators import narrowing
 from billherald.operators.suppression import flag_suppressed
 from billherald.plans.maintenance import compact_store
 from billherald.plans.processing import Processor
-from billherald.plans.store import NotificationStore
+from billherald.plans.store import DELIVERY_SCHEMA, OUTBOX_SCHEMA, NotificationStore
 from billherald.queries.example import HASH_KEY
 from billherald.reports.stores import store_summary
 from billherald.session import materialize
@@ -96,3 +96,28 @@ def test_a_count_follows_the_loads_and_merges_of_any_writer(spark, folder, monke
     assert table.count() == 202
     other.compact()
     assert table.count() == table.read().count() == 202
+
+
+def test_letters_are_followed_and_added_in_one_pass(spark, folder):
+    def messages(*keys):
+        return frame(spark, OUTBOX_SCHEMA, [dict(transaction_id=key, payload="text") for key in keys])
+
+    def results(attempts, endings):
+        rows = [dict(transaction_id=key, result=result, attempts=attempts) for key, result in endings.items()]
+        return frame(spark, DELIVERY_SCHEMA, rows)
+
+    letters, listed = NotificationStore(spark, folder).dead_letters, ("again", "sent", "held", "left", None)
+    letters.add("first", messages(*listed, "again"), results(5, dict.fromkeys(listed, "EXHAUSTED")))
+    keys = ("again", "sent", "held", "new", None, *map(str, range(MANY)))
+    verdicts = [dict(transaction_id=key, resend_nbr=1, suppressed=key == "held") for key in keys]
+    taken_up = stored(spark, "transaction_id string, resend_nbr int, suppressed boolean", verdicts)
+    now = results(6, {"again": "REJECTED", "sent": "DELIVERED", "new": "REJECTED", "0": "DELIVERED"})
+    assert rows_read(spark, lambda: letters.update("second", taken_up, messages("again", "new"), now)) // MANY == 1
+    columns = ("transaction_id", "resend_nbr", "dead_reason", "result", "attempts", "payload")
+    assert letters.ever_listed().select(*columns).orderBy("transaction_id").collect() == [
+        ("again", 1, "EXHAUSTED", "REJECTED", 6, "text"),
+        ("held", 1, "EXHAUSTED", "SUPPRESSED", 5, None),
+        ("left", 0, "EXHAUSTED", "EXHAUSTED", 5, "text"),
+        ("new", 1, "REJECTED", "REJECTED", 6, "text"),
+        ("sent", 1, "EXHAUSTED", "DELIVERED", 6, None),
+    ]
