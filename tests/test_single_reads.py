@@ -1,6 +1,7 @@
 """Processing and compacting read their tables no more often than they must. All items and answers are made up."""
 
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from billherald.session import materialize
 from billherald.sources import tables
 from billherald.sources.transports import RecordedAnswers
 from tests.builders import START, contact, work_item
-from tests.support import frame, rows_read, session_settings
+from tests.support import frame, physical_plan, rows_read, session_settings
 
 MANY = 20_000
 
@@ -121,3 +122,21 @@ def test_letters_are_followed_and_added_in_one_pass(spark, folder):
         ("new", 1, "REJECTED", "REJECTED", 6, "text"),
         ("sent", 1, "EXHAUSTED", "DELIVERED", 6, None),
     ]
+
+
+def test_a_resends_outcomes_scan_the_outbox_once_and_count_earlier_results(spark, folder):
+    items = [work_item(1), work_item(1), work_item(2, "2002"), work_item(3, None), work_item(4, "4004", CG_EMAIL=None)]
+    first, _, second, third, _ = (item["idempotency_key"] for item in items)
+    earlier = [answer(1, f"{second}-email", 400), answer(2, f"{third}-email", 202)]
+    later = [answer(3, f"{first}-sms", 202), answer(4, f"{second}-sms", 202), answer(5, f"{third}-sms", 202)]
+    store = NotificationStore(spark, folder)
+
+    def replaying(log):
+        return Processor(store, HASH_KEY, RecordedAnswers(frame(spark, "delivery_attempts", log)))
+
+    replaying(earlier).process("first", frame(spark, "work_items", items))
+    with patch.object(store.outcomes, "append", wraps=store.outcomes.append) as storing:
+        outcomes = replaying(earlier + later).resend("again", START + timedelta(1))
+    expected = [(1, "PENDING", 1), (2, "FAILED", 1), (3, "HANDED_OFF", 2), (4, "PENDING", 0)]
+    assert sorted(outcomes.select("message_seq", "outcome", "delivered_count").collect()) == expected
+    assert physical_plan(storing.call_args.args[1], "formatted").count(store.outbox.path) == 1
